@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NUMERAL = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
+NUMERAL = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 _WHOLE_NUMBER = r"\A[+-]?\d++\z"
 
 
 def is_numeral(text: Column) -> Column:
     """Whether the text is a decimal numeral, with optional sign, exponent and outer spaces."""
-    return text.rlike(_NUMERAL)
+    return text.rlike(NUMERAL)
 
 
 def to_number(text: Column, data_type: str = "double") -> Column:

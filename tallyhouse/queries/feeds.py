@@ -1,4 +1,4 @@
-"""The six retail feeds and how each is loaded."""
+"""What the retail dataset delivers: six CSV feeds, each with its way of loading, and scorecard workbooks."""
 
 from __future__ import annotations
 
@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.loads import FullLoad, MergeLoad, PartitionLoad, land_deliveries
+from tallyhouse.plans.payloads import DataSource
 from tallyhouse.sources.dataset import ORDER_FIELDS, read_table
+from tallyhouse.sources.landing import land_files
+from tallyhouse.sources.staged import body_records, split_records
 from tallyhouse.sources.warehouse import Warehouse
 
 DAU_FIELDS = ("id", "day", "X_3", "users")
@@ -24,6 +27,21 @@ FEEDS = {
     "shows": MergeLoad("ods.shows", [0], "latest", columns=SHOW_FIELDS),
 }
 
+# The job payload for stock snapshots: their typed columns, what drives the job and what it is about.
+INVENTORY_PAYLOAD = """
+{"data_sources": {"model.inventory": {
+    "column_items": [
+        {"data_item": "snapshot_date", "data_type": "date"},
+        {"data_item": "warehouse_id", "data_type": "string"},
+        {"data_item": "barcode", "data_type": "string"},
+        {"data_item": "stock", "data_type": "int"}],
+    "driven_items": [
+        {"data_item": "snapshot_date", "data_type": "date"},
+        {"data_item": "stock", "data_type": "int"}],
+    "target_items": [
+        {"data_item": "barcode", "data_type": "string"}]}}}
+"""
+
 
 def feed_files(spark: SparkSession, data_dir: str, *feeds: str) -> DataFrame:
     """The dataset's staged files of the given feeds."""
@@ -35,3 +53,16 @@ def land_feeds(warehouse: Warehouse, data_dir: str, *feeds: str) -> str:
     staging_folder = f"{warehouse.root}/stg.db"
     land_deliveries(feed_files(warehouse.spark, data_dir, *feeds), staging_folder)
     return staging_folder
+
+
+def inventory_records(spark: SparkSession, data_dir: str, source: DataSource) -> DataFrame:
+    """The staged stock records of all deliveries, with their ``load_no`` and text fields named by a payload."""
+    records = body_records(feed_files(spark, data_dir, "inventory"))
+    return split_records(records, [field.name for field in source.columns], keep=["load_no"])
+
+
+def land_workbooks(warehouse: Warehouse, data_dir: str) -> str:
+    """Land the dataset's workbooks in the warehouse's staging area, and return their folder."""
+    folder = warehouse.folder("stg.workbooks")
+    land_files(read_table(warehouse.spark, data_dir, "workbooks"), folder)
+    return folder

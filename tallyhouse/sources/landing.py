@@ -11,7 +11,7 @@ from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import utc_seconds, utc_text
@@ -19,7 +19,7 @@ from tallyhouse.functions.paths import escape_path, folders_above, parent_path,
 from tallyhouse.scratch import materialize_and_measure
 from tallyhouse.sources.folders import Folder
 
-_ENTRY = pa.schema([("path", pa.string()), ("is_file", pa.bool_()), ("size_bytes", pa.int64()), ("seconds", pa.int64())])
+_ENTRY = pa.schema({"path": pa.string(), "is_file": pa.bool_(), "size_bytes": pa.int64(), "seconds": pa.int64()})
 
 
 def _file_system(uri: str) -> tuple[arrow_fs.FileSystem, str]:
@@ -64,6 +64,13 @@ def land_files(files: DataFrame, folder: str, content: str = "content") -> None:
     rows.mapInArrow(write, "path string").write.format("noop").mode("append").save()
 
 
+def relative_path(spark: SparkSession, folder: str) -> Column:
+    """For rows read by one of Spark's file sources, the path of their file relative to ``folder``."""
+    encoded = F.substr(F.col("_metadata.file_path"), F.lit(len(Folder(spark, folder).uri) + 2))
+    decoded = unescape_path(F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))))
+    return F.when(encoded.contains("%"), decoded).otherwise(encoded)
+
+
 def list_files(spark: SparkSession, folder: str, entries_per_task: int = 10_000) -> DataFrame:
     """``(path, size_bytes, seconds)`` of every visible file below ``folder``, with paths relative to it.
 

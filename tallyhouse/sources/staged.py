@@ -13,10 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.paths import unescape_path
 from tallyhouse.functions.text import is_well_quoted, named_fields, null_if_empty, split_fields, split_quoted_fields
 from tallyhouse.sources.folders import Folder
-from tallyhouse.sources.landing import list_files
+from tallyhouse.sources.landing import list_files, relative_path
 
 # A blank header name becomes this prefix and the column's 1-based position.
 UNNAMED_PREFIX = "X_"
@@ -29,10 +28,8 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     for the part of the file that holds the header.
     """
     text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
-    encoded = F.substr(F.col("_metadata.file_path"), F.lit(len(Folder(spark, folder).uri) + 2))
-    decoded = unescape_path(F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))))
     return text.select(
-        F.when(encoded.contains("%"), decoded).otherwise(encoded).alias("path"),
+        relative_path(spark, folder).alias("path"),
         F.expr("struct(_metadata.file_block_start AS split, monotonically_increasing_id() AS row) AS position"),
         F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line"),
     )

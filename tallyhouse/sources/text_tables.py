@@ -6,6 +6,8 @@ Their rows carry a ``prt_path`` such as ``p_date=2016-03-01``, which names the f
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,18 +27,25 @@ def with_partition_columns(rows: DataFrame, partition_by: Sequence[str]) -> Data
     return values.withColumns({name: folder_value(name, column(name)) for name in partition_by})
 
 
-def write_delimited(rows: DataFrame, folder: str, partition_by: Sequence[str]) -> DataFrame:
-    """Write rows as Ctrl-A text with no header, quoting or escaping, replacing the partitions they belong to.
+def write_delimited(
+    rows: DataFrame, folder: str, partition_by: Sequence[str] = (), allow_carriage_return: bool = False
+) -> DataFrame:
+    """Write rows as Ctrl-A text with no header, quoting or escaping, and return those that cannot be written.
 
-    Null and empty text are both written as nothing. Rows with a separator or line break in a value cannot be
-    written; they are left out and returned.
+    A partitioned write replaces the partitions that the rows belong to; an unpartitioned one needs a new folder.
+    Null and empty text are both written as nothing. A value cannot hold the separator or a line feed. Many tools
+    also end a line at a carriage return, though :func:`read_delimited` does not.
     """
     values = [column(name).cast("string") for name in rows.columns]
     content = F.concat_ws("", *values)
-    unwritable = content.rlike(rf"[{SEPARATOR}\r\n]")
-    placed = with_partition_columns(rows.where(~unwritable), partition_by)
-    lines = placed.select(join_fields(values, SEPARATOR).alias("_line"), *map(column, partition_by))
-    overwrite_partitions(lines, folder, partition_by, "text")
+    forbidden = [SEPARATOR, "\n"] if allow_carriage_return else [SEPARATOR, "\n", "\r"]
+    unwritable = reduce(or_, map(content.contains, forbidden))
+    line = join_fields(values, SEPARATOR).alias("_line")
+    if partition_by:
+        placed = with_partition_columns(rows.where(~unwritable), partition_by)
+        overwrite_partitions(placed.select(line, *map(column, partition_by)), folder, partition_by, "text")
+    else:
+        rows.where(~unwritable).select(line).write.text(folder)
     return rows.where(unwritable)
 
 
@@ -47,11 +56,6 @@ def read_delimited(spark: SparkSession, folder: str, names: Sequence[str]) -> Da
     return fields.select(*named_fields(F.col("fields"), names))
 
 
-def write_json_lines(rows: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
-    """Write one JSON object per row, null fields included, replacing the partitions the rows belong to."""
-    overwrite_partitions(with_partition_columns(rows, partition_by), folder, partition_by, "json")
-
-
 def read_json_lines(spark: SparkSession, folder: str, schema: StructType, partition_by: Sequence[str]) -> DataFrame:
     """Read partitioned JSON lines: the fields of ``schema``, then the partition columns as text."""
     full = StructType([*schema.fields, *(StructField(name, StringType()) for name in partition_by)])

@@ -8,10 +8,12 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tallyhouse.scratch import scratch_folder
-from tallyhouse.sources.tables import PartitionedTable, VersionedTable
+from tallyhouse.sources.tables import PartitionedTable, VersionedTable, register_table
 
 
 @dataclass(frozen=True)
@@ -57,6 +59,11 @@ class Warehouse:
         self.create_database(_name_parts(name)[0])
         return PartitionedTable(self.spark, self.folder(name), self.catalog_name(name), partition_by)
 
+    def register(self, name: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
+        """Register Parquet files that already lie in the table's folder, if the catalog does not know the table."""
+        self.create_database(_name_parts(name)[0])
+        register_table(self.spark, self.catalog_name(name), self.folder(name), schema, partition_by)
+
     def has_table(self, name: str) -> bool:
         """Whether the catalog knows the table."""
         return self.spark.catalog.tableExists(self.catalog_name(name))
@@ -67,9 +74,14 @@ class Warehouse:
 
     def describe(self, name: str) -> DataFrame:
         """``(position, name, type, comment)`` for each column of a registered table."""
-        columns = self.spark.catalog.listColumns(self.catalog_name(name))
-        described = [(place, found.name, found.dataType, found.description) for place, found in enumerate(columns, 1)]
-        return self.spark.createDataFrame(described, "position int, name string, type string, comment string")
+        fields = self.read(name).schema.fields
+        described = {
+            "position": pa.array(range(1, len(fields) + 1), pa.int32()),
+            "name": [field.name for field in fields],
+            "type": [field.dataType.simpleString() for field in fields],
+            "comment": pa.array([field.metadata.get("comment") for field in fields], pa.string()),
+        }
+        return self.spark.createDataFrame(pa.table(described))
 
 
 def _name_parts(name: str) -> list[str]:
@@ -78,6 +90,11 @@ def _name_parts(name: str) -> list[str]:
     return name.split(".")
 
 
+def preview(rows: DataFrame, size: int = 100) -> DataFrame:
+    """Some rows of a table, in no defined order. Spark stops reading once it has them."""
+    return rows.limit(size)
+
+
 def run_sql(
     spark: SparkSession, statement: str, parameters: Mapping[str, Any] | None = None, **tables: DataFrame
 ) -> DataFrame:

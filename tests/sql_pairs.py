@@ -1,8 +1,24 @@
 """Each query that SQL can state, with that SQL."""
 
 from tallyhouse.queries import (
+    browse,
+    browse_sql,
+    derive,
+    derive_sql,
+    dimensions,
+    dimensions_sql,
     loads,
     loads_sql,
+    reports,
+    reports_sql,
+    scores,
+    scores_sql,
+    sheets,
+    sheets_sql,
+    staging,
+    staging_sql,
+    warehouse,
+    warehouse_sql,
 )
 
 SQL_OF_QUERY = {
@@ -15,4 +31,43 @@ SQL_OF_QUERY = {
     loads.load_merged_keep_duplicates: loads_sql.MERGED_SHOWS_WITH_REPEATS,
     loads.load_merged_stock: loads_sql.MERGED_STOCK,
     loads.nightly_warehouse_load: loads_sql.DELIVERY_ACCOUNT,
+    staging.check_staged_headers: staging_sql.HEADERS_PER_DELIVERY,
+    staging.scan_staged_quoted: staging_sql.QUOTED_SHOWS,
+    staging.staged_record_audit: staging_sql.MISSHAPEN_RECORDS,
+    staging.staged_file_inventory: staging_sql.FILES_AND_FOLDERS,
+    staging.typed_inventory: staging_sql.TYPED_INVENTORY,
+    warehouse.delimited_round_trip: warehouse_sql.ORDERS_THROUGH_TEXT,
+    warehouse.register_existing_partitions: warehouse_sql.ORDER_ROWS_PER_DAY,
+    warehouse.scan_catalog_table: warehouse_sql.ALL_PRODUCTS,
+    warehouse.sql_category_revenue: warehouse_sql.CATEGORY_REVENUE,
+    dimensions.merge_change_preview: dimensions_sql.PRODUCT_MERGE_PREVIEW,
+    dimensions.dedupe_dimension_in_place: dimensions_sql.ONE_PRODUCT_PER_BARCODE,
+    dimensions.assign_order_keys: dimensions_sql.ORDER_KEYS,
+    dimensions.infer_missing_products: dimensions_sql.PRODUCTS_WITH_PLACEHOLDERS,
+    dimensions.orders_with_product_keys: dimensions_sql.ORDERS_WITH_PRODUCT_KEYS,
+    derive.derive_order_flags: derive_sql.ORDER_FLAGS,
+    derive.derive_type_errors: derive_sql.BAD_NUMBERS,
+    derive.derive_chained_amounts: derive_sql.NET_AMOUNTS,
+    derive.derive_with_user_function: derive_sql.BARCODE_CHECK,
+    derive.load_then_derive_orders: derive_sql.DELIVERED_ORDER_FLAGS,
+    sheets.label_sheet_rows: sheets_sql.WIDE_RECORDS,
+    sheets.unpivot_sheet_scores: sheets_sql.LONG_SCORES,
+    sheets.sheet_cell_rejects: sheets_sql.REJECTED_CELLS,
+    scores.score_period_deltas: scores_sql.SCORE_CHANGES_WITHIN_SHEETS,
+    scores.bottler_group_lookup: scores_sql.GROUP_COVERAGE,
+    scores.score_restatements: scores_sql.RESTATED_SCORES,
+    scores.top_bottlers: scores_sql.BEST_BOTTLERS,
+    scores.order_revenue_scorecard: scores_sql.REVENUE_SCORECARD,
+    reports.build_score_reports: reports_sql.STANDARD_REPORTS,
+    reports.report_store_upsert: reports_sql.STORE_WITH_FRESH_KPI_REPORTS,
+    reports.report_database_upsert: reports_sql.STORE_WITH_FRESH_CHANNEL_REPORTS,
+    reports.report_database_scan: reports_sql.STORED_SCORE_REPORTS,
+    reports.report_entries: reports_sql.FLAT_ENTRIES,
+    reports.shared_spec_reports: reports_sql.TOTAL_AND_PRICE_BY_CHANNEL,
+    reports.group_drilldown_report: reports_sql.GROUP_DRILLDOWN,
+    browse.list_categories: browse_sql.CATEGORIES,
+    browse.list_reports: browse_sql.REPORTS_PER_CATEGORY,
+    browse.selector_tree: browse_sql.SELECTOR_TREES,
+    browse.report_lookup: browse_sql.OVERALL_SCORE_REPORTS,
+    browse.stale_report_keys: browse_sql.STALE_KEYS,
 }
