@@ -28,7 +28,7 @@ SCRATCH_MARK = "_"
 
 @dataclass(frozen=True)
 class Field:
-    """A text field and the type it is read as: string, date, int, bigint, double or decimal(p,s)."""
+    """A text field and the type it is read as: string, boolean, date, int, bigint, double or decimal(p,s)."""
 
     name: str
     data_type: str = "double"
@@ -36,7 +36,7 @@ class Field:
     """Whether the field is only there for assignments to use, and left out of the result."""
 
     def __post_init__(self) -> None:
-        if not re.fullmatch(r"string|date|int|bigint|double|decimal\(\d+, ?\d+\)", self.data_type):
+        if not re.fullmatch(r"string|boolean|date|int|bigint|double|decimal\(\d+, ?\d+\)", self.data_type):
             raise ValueError(f"{self.name} has the unsupported type {self.data_type!r}")
 
     @classmethod
@@ -52,6 +52,8 @@ class Field:
         match self.data_type:
             case "string":
                 return text
+            case "boolean":
+                return text.try_cast("boolean")
             case "date":
                 return to_day(text)
             case "int" | "bigint":

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_text, to_day
-from tallyhouse.functions.numbers import is_numeral, product_in_cents
+from tallyhouse.functions.numbers import is_numeral, product_in_cents, to_number
+from tallyhouse.functions.text import null_if_empty
 from tallyhouse.operators.dimensions import attach_attributes
 from tallyhouse.operators.periods import period_changes
 
@@ -37,3 +38,24 @@ def revenue_scorecard(orders: DataFrame, products: DataFrame) -> DataFrame:
         "is_total",
         *(F.col(name).cast(MONEY) for name in ("score", "score_pp", "score_lp")),
     )
+
+
+def daily_sales(orders: DataFrame) -> DataFrame:
+    """Per day and warehouse, and per day in total: lines, orders, buyers and money, with two weekly comparisons."""
+    discounts = [F.coalesce(to_number(F.col(f"{kind}_discount_amount"), MONEY), F.lit(0)) for kind in ("copon", "system")]
+    days = priced_lines(orders).groupingSets([["day", "warehouse_id"], ["day"]], "day", "warehouse_id").agg(
+        (F.grouping("warehouse_id") == 1).alias("is_total"),
+        F.count("*").alias("n_lines"),
+        F.count_distinct(null_if_empty(F.col("order_id"))).alias("n_orders"),
+        F.count_distinct(null_if_empty(F.col("user_id"))).alias("n_buyers"),
+        F.sum("amount").cast(MONEY).alias("revenue"),
+        F.sum(F.greatest(-F.col("amount"), F.lit(0))).cast(MONEY).alias("refunds"),
+        F.sum(discounts[0] + discounts[1]).cast(MONEY).alias("discounts"),
+    )
+    calendar = Window.partitionBy("warehouse_id", "is_total").orderBy(F.unix_date("day"))
+    return days.withColumns(
+        {
+            "revenue_last_7_days": F.sum("revenue").over(calendar.rangeBetween(-6, 0)).cast(MONEY),
+            "revenue_week_before": F.max("revenue").over(calendar.rangeBetween(-7, -7)),
+        }
+    )

@@ -21,6 +21,11 @@ class DataSource:
     driving: tuple[Field, ...]
     targets: tuple[Field, ...]
 
+    @property
+    def driving_numbers(self) -> list[str]:
+        """The names of the numeric driving items."""
+        return [field.name for field in self.driving if field.data_type not in ("string", "boolean", "date")]
+
 
 def parse_payload(payload: str) -> dict[str, DataSource]:
     """The payload's sources by table name. Driving and target items must be among the declared columns."""

@@ -56,9 +56,9 @@ def land_feeds(warehouse: Warehouse, data_dir: str, *feeds: str) -> str:
 
 
 def inventory_records(spark: SparkSession, data_dir: str, source: DataSource) -> DataFrame:
-    """The staged stock records of all deliveries, with their ``load_no`` and text fields named by a payload."""
+    """The staged stock records of all deliveries, with where each stood and text fields named by a payload."""
     records = body_records(feed_files(spark, data_dir, "inventory"))
-    return split_records(records, [field.name for field in source.columns], keep=["load_no"])
+    return split_records(records, [field.name for field in source.columns], keep=["load_no", "path", "line_no"])
 
 
 def land_workbooks(warehouse: Warehouse, data_dir: str) -> str:

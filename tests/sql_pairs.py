@@ -7,8 +7,12 @@ from tallyhouse.queries import (
     derive_sql,
     dimensions,
     dimensions_sql,
+    jobs,
+    jobs_sql,
     loads,
     loads_sql,
+    records,
+    records_sql,
     reports,
     reports_sql,
     scores,
@@ -17,6 +21,8 @@ from tallyhouse.queries import (
     sheets_sql,
     staging,
     staging_sql,
+    streams,
+    streams_sql,
     warehouse,
     warehouse_sql,
 )
@@ -70,4 +76,23 @@ SQL_OF_QUERY = {
     browse.selector_tree: browse_sql.SELECTOR_TREES,
     browse.report_lookup: browse_sql.OVERALL_SCORE_REPORTS,
     browse.stale_report_keys: browse_sql.STALE_KEYS,
+    records.author_books: records_sql.BOOKS_PER_AUTHOR,
+    records.author_page: records_sql.PAGE_OF_AUTHORS,
+    records.create_authors: records_sql.CREATED_AUTHORS,
+    records.create_books: records_sql.CREATED_BOOKS,
+    records.update_books: records_sql.UPDATED_BOOKS,
+    records.delete_cascade: records_sql.SURVIVING_RECORDS,
+    jobs.project_job_plan: jobs_sql.JOB_PLAN,
+    jobs.project_start_jobs: jobs_sql.START_JOBS,
+    jobs.project_graph_records: jobs_sql.SHOP_RECORDS,
+    jobs.job_hierarchy: jobs_sql.JOB_HIERARCHY,
+    jobs.job_run_levels: jobs_sql.RUN_LEVELS,
+    jobs.job_failure_impact: jobs_sql.FAILURE_IMPACT,
+    jobs.job_graph_components: jobs_sql.LINKED_GROUPS,
+    jobs.job_cycles: jobs_sql.CYCLES,
+    streams.stream_derive_order_flags: derive_sql.ORDER_FLAGS,
+    streams.stream_partition_load: streams_sql.LATEST_STOCK_DELIVERY_PER_DAY,
+    streams.stream_score_deltas: streams_sql.CURRENT_SCORE_CHANGES,
+    streams.stream_score_reports: streams_sql.CHANNEL_BOTTLER_REPORTS,
+    streams.stream_book_edits: streams_sql.EDITED_BOOKS,
 }
