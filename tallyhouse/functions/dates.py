@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,7 +21,9 @@ def parse_month(text: Column, last_year: int = 2036) -> Column:
 
     The two-digit year falls in the hundred years that end with ``last_year``.
     """
-    month = F.find_in_set(F.lower(F.substring(text, 1, 3)), F.lit(",".join(MONTHS)))
+    # lower() would do, but its first call in each JVM spends many seconds building Unicode case tables.
+    name = F.translate(F.substring(text, 1, 3), string.ascii_uppercase, string.ascii_lowercase)
+    month = F.find_in_set(name, F.lit(",".join(MONTHS)))
     year = last_year - F.pmod(last_year - F.substring(text, 4, 2).try_cast("int"), F.lit(100))
     return F.when(text.rlike(rf"(?i)\A(?:{'|'.join(MONTHS)})\d\d\z"), F.make_date(year, month, F.lit(1)))
 

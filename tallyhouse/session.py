@@ -17,11 +17,18 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+# On one machine, listing folders needs no job of its own, and streams can share the session's compiled code.
+LOCAL_SETTINGS = {
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 
 def build_session(app_name: str = "tallyhouse", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Master and resources are left to ``spark-submit``."""
@@ -30,8 +37,8 @@ def build_session(app_name: str = "tallyhouse", settings: Mapping[str, str] | No
 
 def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A single-machine session for development and tests."""
-    local = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
-    return build_session(settings={**local, **(settings or {})})
+    sized = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
+    return build_session(settings={**LOCAL_SETTINGS, **sized, **(settings or {})})
 
 
 def side_by_side(

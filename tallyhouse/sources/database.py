@@ -142,7 +142,8 @@ class KeyedTable:
         reader = spark.read.options(partitionColumn="key_hash", fetchsize=self.batch_size, **ranges)
         rows = reader.load(format="jdbc", dbtable=self.name, **self.database.options)
         for name, value in equal_to.items():
-            rows = rows.where(F.col(name) == value).where(F.encode(name, "UTF-8") == value.encode())
+            # Sent as a range: given an equality, Spark would conclude that the second check cannot fail.
+            rows = rows.where(F.col(name).between(value, value) & (F.encode(name, "UTF-8") == value.encode()))
         return rows.select(*(F.col(name).alias(name, metadata={}) for name in self.limits))
 
     def _column_definitions(self) -> str:

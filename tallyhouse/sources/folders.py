@@ -21,10 +21,15 @@ class Folder:
     def _at(self, name: str = "") -> Any:
         return self._hadoop_path(f"{self.path}/{name}")
 
+    @property
+    def full_path(self) -> str:
+        """The folder's absolute path, with its file system."""
+        return self._files.makeQualified(self._at()).toString()
+
     @property
     def uri(self) -> str:
-        """The folder's full, percent-encoded address, spelled as Spark spells the paths of the files it reads."""
-        return self._hadoop_path(self._files.makeQualified(self._at()).toString()).toUri().toString()
+        """The full path percent-encoded, as Spark spells the paths of the files it reads."""
+        return self._hadoop_path(self.full_path).toUri().toString()
 
     def exists(self, name: str = "") -> bool:
         """Whether the folder, or the entry ``name`` in it, exists."""

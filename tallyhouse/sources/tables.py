@@ -126,7 +126,7 @@ class PartitionedTable:
     The schema is kept beside the data, so partition values such as ``01`` are never reinterpreted.
     """
 
-    _SCHEMA = "_schema.json"
+    _LAYOUT = "_layout.json"
 
     def __init__(self, spark: SparkSession, folder: str, catalog_name: str, partition_by: Sequence[str]):
         self.spark = spark
@@ -134,17 +134,25 @@ class PartitionedTable:
         self.catalog_name = catalog_name
         self.partition_by = list(partition_by)
 
+    @classmethod
+    def stored_partitioning(cls, spark: SparkSession, folder: str) -> list[str] | None:
+        """The partition columns of the table in ``folder``; None if it holds no such table."""
+        layout = Folder(spark, folder).read_note(cls._LAYOUT)
+        return layout and layout["partition_by"]
+
     def schema(self) -> StructType | None:
         """The table's columns, partition columns included; None before the first write."""
-        stored = self.folder.read_note(self._SCHEMA)
-        return StructType.fromJson(stored) if stored else None
+        layout = self.folder.read_note(self._LAYOUT)
+        if layout and layout["partition_by"] != self.partition_by:
+            raise ValueError(f"{self.folder.path} is partitioned by {layout['partition_by']}, not {self.partition_by}")
+        return layout and StructType.fromJson(layout["schema"])
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` has records for, and make new ones visible to queries."""
         schema = self.schema()
         if schema is None:
             schema = rows.schema
-            self.folder.write_note(self._SCHEMA, schema.jsonValue())
+            self.folder.write_note(self._LAYOUT, {"schema": schema.jsonValue(), "partition_by": self.partition_by})
         overwrite_partitions(_conform(rows, schema, self.folder.path), self.folder.path, self.partition_by, "parquet")
         self.register()
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyhouse.scratch import scratch_folder
+from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.tables import PartitionedTable, VersionedTable, register_table
 
 
@@ -27,6 +28,10 @@ class Warehouse:
     root: str
     prefix: str = ""
 
+    def __post_init__(self) -> None:
+        # The catalog would resolve a relative location against its own folder, not the working directory.
+        object.__setattr__(self, "root", Folder(self.spark, self.root).full_path)
+
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
         """A new, empty warehouse in the session's scratch folder."""
@@ -35,7 +40,7 @@ class Warehouse:
     def folder(self, name: str) -> str:
         """Where the table's files lie."""
         database, *path = _name_parts(name)
-        return "/".join([self.root.rstrip("/"), f"{database}.db", *path])
+        return "/".join([self.root, f"{database}.db", *path])
 
     def catalog_name(self, name: str) -> str:
         """What Spark's catalog calls the table."""
@@ -46,7 +51,7 @@ class Warehouse:
         """Add a database to the catalog, if absent."""
         self.spark.sql(
             "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :folder",
-            {"name": f"`{self.prefix}{database}`", "folder": f"{self.root.rstrip('/')}/{database}.db"},
+            {"name": f"`{self.prefix}{database}`", "folder": f"{self.root}/{database}.db"},
         )
 
     def table(self, name: str, initial: DataFrame | None = None) -> VersionedTable:
@@ -64,6 +69,11 @@ class Warehouse:
         self.create_database(_name_parts(name)[0])
         register_table(self.spark, self.catalog_name(name), self.folder(name), schema, partition_by)
 
+    def attach(self, name: str) -> None:
+        """Register a table that an earlier session wrote, for catalogs that do not outlive their session."""
+        partition_by = PartitionedTable.stored_partitioning(self.spark, self.folder(name))
+        (self.partitioned_table(name, partition_by) if partition_by else self.table(name)).register()
+
     def has_table(self, name: str) -> bool:
         """Whether the catalog knows the table."""
         return self.spark.catalog.tableExists(self.catalog_name(name))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.scratch import materialize
-from tallyhouse.sources.landing import relative_path
+from tallyhouse.sources.landing import list_files, relative_path
 from tallyhouse.sources.xlsx import UnreadableWorkbook, read_sheet
 
 _CELLS_PER_BATCH = 50_000
@@ -34,7 +34,11 @@ _DECODED = pa.schema(
 def read_workbook_files(spark: SparkSession, folder: str) -> DataFrame:
     """``(path, content)`` of the files below ``folder``. Their content, not their name, tells if they are workbooks."""
     files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-    return files.select(relative_path(spark, folder).alias("path"), "content")
+    workbooks = files.select(relative_path(spark, folder).alias("path"), "content")
+    if files.count() == len(files.inputFiles()):
+        return workbooks
+    # Spark's reader skips empty files, but their senders still need to hear that they are unreadable.
+    return workbooks.union(list_files(spark, folder).where("size_bytes = 0").selectExpr("path", "X''"))
 
 
 @dataclass(frozen=True)

@@ -15,6 +15,8 @@ from tallyhouse.queries import (
     records_sql,
     reports,
     reports_sql,
+    scheduled,
+    scheduled_sql,
     scores,
     scores_sql,
     sheets,
@@ -95,4 +97,6 @@ SQL_OF_QUERY = {
     streams.stream_score_deltas: streams_sql.CURRENT_SCORE_CHANGES,
     streams.stream_score_reports: streams_sql.CHANNEL_BOTTLER_REPORTS,
     streams.stream_book_edits: streams_sql.EDITED_BOOKS,
+    scheduled.scheduled_expression_job: scheduled_sql.STOCK_SUMMARY,
+    scheduled.scheduled_dashboard_job: scheduled_sql.DAILY_SALES,
 }

@@ -5,7 +5,9 @@ from __future__ import annotations
 import math
 import os
 from collections import Counter
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -15,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhouse.sources.dataset import SCHEMAS
+from tallyhouse.sources.folders import Folder
 
 
 def sample_data(name: str) -> str:
@@ -96,3 +99,21 @@ def final_plan(rows: DataFrame) -> str:
     """The physical plan that adaptive execution ended up running."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+class Stopped(Exception):
+    """Stands for a run that was killed."""
+
+
+@contextmanager
+def stopping_before_note(ending: str):
+    """Stops the run when it is about to commit the note whose path has this ending."""
+    write_note = Folder.write_note
+
+    def write_or_stop(folder, name, note):
+        if f"{folder.path}/{name}".endswith(ending):
+            raise Stopped
+        write_note(folder, name, note)
+
+    with mock.patch.object(Folder, "write_note", write_or_stop):
+        yield
