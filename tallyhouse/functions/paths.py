@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Mapping, Sequence
+from itertools import zip_longest
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,10 +24,13 @@ def partition_values(path: Column, names: Sequence[str]) -> dict[str, Column]:
     A path of any other shape still needs a partition of its own. It becomes the first value, behind a comma, which
     no staged field can hold, so no delivery replaces that partition by accident.
     """
-    pattern = r"(?s)\A" + "/".join(f"{re.escape(name)}=(.*)" for name in names) + r"\z"
-    values = {name: F.regexp_extract(path, pattern, group) for group, name in enumerate(names, 1)}
+    values, rest = {}, F.concat(F.lit("/"), path)
+    for name, following in zip_longest(names, names[1:]):
+        rest = F.substr(rest, F.lit(len(name) + 3))
+        values[name] = F.substring_index(rest, f"/{following}=", 1) if following else rest
+        rest = F.substr(rest, F.length(values[name]) + 1)
     for first in names[:1]:
-        values[first] = F.when(path.rlike(pattern), values[first]).otherwise(F.concat(F.lit(","), path))
+        values[first] = F.when(partition_path(values) == path, values[first]).otherwise(F.concat(F.lit(","), path))
     return {name: null_if_empty(value) for name, value in values.items()}
 
 

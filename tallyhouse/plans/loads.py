@@ -25,7 +25,7 @@ from tallyhouse.scratch import materialize, materialize_and_measure
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.landing import land_files
-from tallyhouse.sources.partitions import folder_value
+from tallyhouse.sources.partitions import folder_value, gather_partitions
 from tallyhouse.sources.staged import Delivery, check_delivery, split_records
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -117,7 +117,7 @@ class PartitionLoad(Load):
 
     def _write(self, warehouse: Warehouse, delivery: Delivery, load_no: int | None) -> None:
         table = warehouse.partitioned_table(self.table, list(self.partition_by))
-        table.replace_partitions(self.rows(warehouse, delivery))
+        table.replace_partitions(gather_partitions(self.rows(warehouse, delivery), table.partition_by))
 
 
 @dataclass(frozen=True)

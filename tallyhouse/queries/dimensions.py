@@ -9,7 +9,7 @@ from tallyhouse.operators.dimensions import SURROGATE_KEY, add_placeholders, att
 from tallyhouse.operators.keyed import first_per_key, lookup
 from tallyhouse.operators.numbering import number_rows
 from tallyhouse.queries.feeds import PRODUCT_FIELDS, feed_files
-from tallyhouse.sources.dataset import read_table
+from tallyhouse.sources.dataset import read_order_days, read_table
 from tallyhouse.sources.staged import body_header, body_records, split_records
 from tallyhouse.sources.text_tables import with_partition_columns
 from tallyhouse.sources.warehouse import Warehouse
@@ -52,7 +52,7 @@ def infer_missing_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orders_with_product_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines with their product's surrogate key and category, stored in the partitions they came from."""
-    orders = read_table(spark, data_dir, "order_lines").select("prt_path", "order_id", "barcode", "quantity", "price")
+    orders = read_order_days(spark, data_dir).select("prt_path", "order_id", "barcode", "quantity", "price")
     keyed = attach_attributes(orders, read_table(spark, data_dir, "product_dim"), "barcode", [SURROGATE_KEY, "category"])
     table = Warehouse.scratch(spark).partitioned_table("model.orders", ["p_date"])
     table.replace_partitions(with_partition_columns(keyed, ["p_date"]))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import NUMERAL
 from tallyhouse.functions.text import null_if_empty
-from tallyhouse.sources.dataset import read_table
+from tallyhouse.sources.dataset import read_order_days, read_table
 from tallyhouse.sources.partitions import folder_value, overwrite_partitions
 from tallyhouse.sources.text_tables import read_delimited, write_delimited
 from tallyhouse.sources.warehouse import Warehouse, preview, run_sql
@@ -34,7 +34,7 @@ FROM sold LEFT JOIN categories USING (barcode) GROUP BY category
 
 def delimited_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order table written as partitioned Ctrl-A text and read back. Unwritable rows go to a rejects table."""
-    warehouse, orders = Warehouse.scratch(spark), read_table(spark, data_dir, "order_lines")
+    warehouse, orders = Warehouse.scratch(spark), read_order_days(spark, data_dir)
     folder = warehouse.folder("exchange.retail.orders")
     warehouse.table("rejects.unwritable_orders").publish(write_delimited(orders, folder, ["p_date"]))
     return read_delimited(spark, folder, orders.columns)
@@ -44,7 +44,7 @@ def register_existing_partitions(spark: SparkSession, data_dir: str) -> DataFram
     """Rows per day of the order table, as seen through a table registered after its folders were written."""
     warehouse = Warehouse.scratch(spark)
     day = folder_value("p_date", null_if_empty(F.col("pay_date")))
-    orders = read_table(spark, data_dir, "order_lines").withColumn("p_date", day)
+    orders = read_order_days(spark, data_dir).withColumn("p_date", day)
     overwrite_partitions(orders, warehouse.folder("ods.orders"), ["p_date"], "parquet")
     warehouse.register("ods.orders", orders.schema, ["p_date"])
     return warehouse.read("ods.orders").groupBy("p_date").agg(F.count("*").alias("n_rows"))

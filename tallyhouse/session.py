@@ -1,4 +1,4 @@
-"""Spark sessions, and running independent Spark jobs side by side."""
+"""Spark sessions, and keeping all of their cores busy."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -41,6 +41,13 @@ def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) ->
     return build_session(settings={**LOCAL_SETTINGS, **sized, **(settings or {})})
 
 
+def spread(scan: DataFrame, *keys: str) -> DataFrame:
+    """Deal a table of just one or two splits out to all cores, ahead of costly work. Larger ones are not shuffled."""
+    if scan.rdd.getNumPartitions() > 2:
+        return scan
+    return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
 def side_by_side(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
 ) -> list[Result]:

@@ -13,12 +13,13 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.numbering import number_rows
-
 SETTINGS = "spark.tallyhouse.database"
 
 _HASH_RANGE = 2**32
 
+# java.sql.ResultSet.TYPE_SCROLL_INSENSITIVE and CONCUR_READ_ONLY.
+_SCROLLABLE, _READ_ONLY = 1004, 1007
+
 
 @dataclass(frozen=True)
 class Database:
@@ -119,17 +120,15 @@ class KeyedTable:
         # Nulls travel as flags, because Spark binds a null string as a CLOB, which some databases refuse for VARCHAR.
         flags = {f"{name}_is_null": F.col(name).isNull().cast("int") for name in values}
         hashed = rows.select(*self.limits).withColumns({"key_hash": F.crc32(F.to_json(F.array(*self.keys))), **flags})
-        numbered, n_rows = number_rows(hashed.fillna("", values), ["key_hash", *self.keys], "row_no")
 
-        definitions = [self._column_definitions(), *(f"{flag} INTEGER" for flag in flags), "row_no BIGINT"]
+        definitions = [self._column_definitions(), *(f"{flag} INTEGER" for flag in flags)]
         with self.database.connect(rows.sparkSession) as connection:
             _execute(connection, f"CREATE TABLE {staging} ({', '.join(definitions)})")
             try:
-                parallel = {"batchsize": self.batch_size, "numPartitions": self.database.connections}
-                numbered.write.save(format="jdbc", mode="append", dbtable=staging, **parallel, **self.database.options)
-                _execute(connection, f"CREATE INDEX {staging.rpartition('.')[2]}_rows ON {staging} (row_no)")
-                for first in range(1, n_rows + 1, self.batch_size):
-                    _execute(connection, *self._replace_batch(staging, first, first + self.batch_size - 1))
+                self._insert(hashed.fillna("", values), staging)
+                _execute(connection, f"CREATE INDEX {staging.rpartition('.')[2]}_hash ON {staging} (key_hash)")
+                for first, last in self._batches(connection, staging):
+                    _execute(connection, *self._replace_batch(staging, first, last))
             finally:
                 _execute(connection, f"DROP TABLE {staging}")
 
@@ -150,15 +149,31 @@ class KeyedTable:
         texts = [f"{name} VARCHAR({size}){' NOT NULL' * (name in self.keys)}" for name, size in self.limits.items()]
         return ", ".join([*texts, "key_hash BIGINT NOT NULL"])
 
+    def _insert(self, rows: DataFrame, staging: str) -> None:
+        parallel = {"batchsize": self.batch_size, "numPartitions": self.database.connections}
+        rows.write.save(format="jdbc", mode="append", dbtable=staging, **parallel, **self.database.options)
+
+    def _batches(self, connection: Any, staging: str) -> Iterator[tuple[int, int]]:
+        """Consecutive ranges of ``key_hash`` that each hold one batch of the staged rows."""
+        first = 0
+        while True:
+            with closing(connection.createStatement(_SCROLLABLE, _READ_ONLY)) as query:
+                query.setMaxRows(self.batch_size)
+                hashes = query.executeQuery(f"SELECT key_hash FROM {staging} WHERE key_hash >= {first} ORDER BY 1")
+                if not hashes.last():
+                    return
+                last = hashes.getLong(1)
+            yield first, last
+            first = last + 1
+
     def _replace_batch(self, staging: str, first: int, last: int) -> list[str]:
-        batch = f"FROM {staging} s WHERE s.row_no BETWEEN {first} AND {last}"
+        in_batch = f"key_hash BETWEEN {first} AND {last}"
         same_key = " AND ".join(f"s.{name} = {self.name}.{name}" for name in ("key_hash", *self.keys))
         restored = [
             name if name in self.keys else f"CASE WHEN {name}_is_null = 0 THEN {name} END" for name in self.limits
         ]
         return [
-            f"DELETE FROM {self.name} WHERE key_hash IN (SELECT s.key_hash {batch}) "
-            f"AND EXISTS (SELECT 1 {batch} AND {same_key})",
+            f"DELETE FROM {self.name} WHERE {in_batch} AND EXISTS (SELECT 1 FROM {staging} s WHERE {same_key})",
             f"INSERT INTO {self.name} ({', '.join(self.limits)}, key_hash) "
-            f"SELECT DISTINCT {', '.join(restored)}, key_hash {batch}",
+            f"SELECT DISTINCT {', '.join(restored)}, key_hash FROM {staging} WHERE {in_batch}",
         ]

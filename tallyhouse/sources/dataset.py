@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.session import spread
+
 # The fields of an order line, in the order and spelling of the order feed.
 ORDER_FIELDS = (
     "pay_date",
@@ -49,3 +51,8 @@ SCHEMAS = {
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the dataset. The schema is declared, so nothing is read until the table is used."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def read_order_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order lines for a job that writes them day by day, so that even a small table's days are shared out."""
+    return spread(read_table(spark, data_dir, "order_lines"), "prt_path")

@@ -28,16 +28,21 @@ def folder_value(name: str, value: Column) -> Column:
     return F.when(fits, value).otherwise(F.concat(F.left(value, F.lit(24)), F.lit("~"), F.sha2(value, 256)))
 
 
+def gather_partitions(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Shuffle rows that come in no order, so that a small partition gets one file and a large one many tasks."""
+    return rows.hint("rebalance", *map(column, partition_by))
+
+
 def overwrite_partitions(rows: DataFrame, folder: str, partition_by: Sequence[str], file_format: str) -> None:
     """Replace exactly the partitions that ``rows`` has records for; the others are not touched.
 
-    Rebalancing gathers each small partition into one file and splits a large one over many tasks. Old files go only
-    when the whole job has succeeded.
+    Old files go only when the whole job has succeeded. Nothing is shuffled, which suits rows that were read from a
+    table with the same partitions; pass others through :func:`gather_partitions` first.
     """
     if not partition_by:
         raise ValueError("partition columns are required; publish an unpartitioned table as a VersionedTable")
-    writer = rows.hint("rebalance", *map(column, partition_by)).write.partitionBy(*partition_by)
-    writer.options(partitionOverwriteMode="dynamic", ignoreNullFields=False).save(folder, file_format, "overwrite")
+    writer = rows.write.partitionBy(*partition_by).options(partitionOverwriteMode="dynamic", ignoreNullFields=False)
+    writer.save(folder, file_format, "overwrite")
 
 
 def partitions_of(rows: DataFrame, partition_by: Sequence[str]) -> list[Partition]:

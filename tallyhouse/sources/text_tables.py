@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -40,13 +40,15 @@ def write_delimited(
     content = F.concat_ws("", *values)
     forbidden = [SEPARATOR, "\n"] if allow_carriage_return else [SEPARATOR, "\n", "\r"]
     unwritable = reduce(or_, map(content.contains, forbidden))
-    line = join_fields(values, SEPARATOR).alias("_line")
+    observation = Observation()
+    marked = rows.withColumn("_unwritable", unwritable).observe(observation, F.bool_or("_unwritable").alias("any"))
+    placed = with_partition_columns(marked.where("NOT _unwritable"), partition_by)
+    lines = placed.select(join_fields(values, SEPARATOR).alias("_line"), *map(column, partition_by))
     if partition_by:
-        placed = with_partition_columns(rows.where(~unwritable), partition_by)
-        overwrite_partitions(placed.select(line, *map(column, partition_by)), folder, partition_by, "text")
+        overwrite_partitions(lines, folder, partition_by, "text")
     else:
-        rows.where(~unwritable).select(line).write.text(folder)
-    return rows.where(unwritable)
+        lines.write.text(folder)
+    return rows.where(unwritable) if observation.get.get("any") else rows.limit(0)
 
 
 def read_delimited(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:

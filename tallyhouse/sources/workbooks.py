@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.scratch import materialize
+from tallyhouse.session import spread
 from tallyhouse.sources.landing import list_files, relative_path
 from tallyhouse.sources.xlsx import UnreadableWorkbook, read_sheet
 
@@ -67,7 +68,8 @@ def decode_workbooks(workbooks: DataFrame, sheet: str) -> DecodedWorkbooks:
             for path, content in zip(batch["path"], batch["content"]):
                 yield from _decode_file(path.as_py(), content.as_py(), sheet)
 
-    decoded = materialize(workbooks.select("path", "content").mapInArrow(decode, from_arrow_schema(_DECODED)))
+    contents = spread(workbooks.select("path", "content"), "path")
+    decoded = materialize(contents.mapInArrow(decode, from_arrow_schema(_DECODED)))
     return DecodedWorkbooks(
         files=decoded.where("status IS NOT NULL").select("path", "status", "detail", "sheet_names", "digest"),
         cells=decoded.where("cell IS NOT NULL").select("path", "row_no", "col_no", "cell"),

@@ -18,7 +18,7 @@ from tallyhouse.operators.keyed import last_per_key, lookup
 from tallyhouse.operators.numbering import highest_id
 from tallyhouse.plans.derive import FeatureTable
 from tallyhouse.scratch import materialize
-from tallyhouse.sources.partitions import folder_value, in_partitions, partitions_of
+from tallyhouse.sources.partitions import folder_value, gather_partitions, in_partitions, partitions_of
 from tallyhouse.sources.staged import body_header, body_records, split_records
 from tallyhouse.sources.tables import PartitionedTable
 from tallyhouse.streaming.runs import StreamRun
@@ -99,7 +99,8 @@ class PartitionStream:
         values = [folder_value(name, F.col(field)).alias(name) for name, field in self.partition_from.items()]
         records = _accepted_records(files, self.fields, self.run, batch_id)
         records = records.select(*values, "origin.load_no", *self.fields)
-        journal = append_batch(records, f"{self.run.state_folder}/records", batch_id, partition_by)
+        gathered = gather_partitions(records, partition_by)
+        journal = append_batch(gathered, f"{self.run.state_folder}/records", batch_id, partition_by)
 
         touched = journal.where(in_partitions(partition_by, partitions_of(records, partition_by)))
         latest = touched.groupBy(*partition_by).agg(F.max("load_no").alias("load_no"))

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.functions.dates import month_text
 from tallyhouse.operators.keyed import last_per_key, with_key_in
 from tallyhouse.operators.periods import period_changes
-from tallyhouse.operators.reports import ReportSpec, nest_items, report_items
+from tallyhouse.operators.reports import TREE_KEY, ReportSpec, nest_items, report_items
 from tallyhouse.operators.scores import SERIES, SUBMISSION_ORDER, scored, with_group
 from tallyhouse.operators.sheets import Sheets
 from tallyhouse.plans.scorecard import SCORE_SHEET, STORE_KEY, in_category
@@ -96,12 +96,10 @@ class ReportStream:
 
     def apply(self, submissions: DataFrame, batch_id: int) -> None:
         """Journal one batch's items, and rebuild from the journal just the selectors that it touches."""
-        tree_key = ["report", "selector"]
         items = report_items(with_group(scored(submissions), self.groups), self.specs)
         journal = append_batch(items, f"{self.run.state_folder}/items", batch_id)
-        touched = with_key_in(journal, journal.where(F.col("batch_id") == batch_id), tree_key)
-        trees = nest_items(touched, tree_key, max(len(spec.dimensions) for spec in self.specs))
-        self.table.upsert(in_category(trees))
+        touched = with_key_in(journal, journal.where(F.col("batch_id") == batch_id), TREE_KEY)
+        self.table.upsert(in_category(nest_items(touched)))
 
     def read(self) -> DataFrame:
         """The store's present reports."""

@@ -7,7 +7,6 @@ from unittest import mock
 
 import pytest
 
-from tallyhouse.sources import database
 from tallyhouse.sources.database import Database, KeyedTable
 from tests.support import Stopped, bag, final_plan
 
@@ -35,7 +34,7 @@ def test_a_stopped_upsert_loses_nothing_and_a_rerun_leaves_no_duplicates(spark,
     fresh, replace_batch = rows_of(spark, dict.fromkeys("abcde", "new")), KeyedTable._replace_batch
 
     def stop_at_second_batch(self, staging, first, last):
-        if first > 1:
+        if first > 0:
             raise Stopped
         return replace_batch(self, staging, first, last)
 
@@ -47,13 +46,8 @@ def test_a_stopped_upsert_loses_nothing_and_a_rerun_leaves_no_duplicates(spark,
 
 
 def test_a_task_that_commits_twice_adds_its_rows_once(spark, table):
-    number_rows, rows = database.number_rows, rows_of(spark, {"a": "1", "b": None, "c": "3"})
-
-    def sent_twice(*arguments):
-        numbered, last = number_rows(*arguments)
-        return numbered.union(numbered), last
-
-    with mock.patch.object(database, "number_rows", sent_twice):
+    insert, rows = KeyedTable._insert, rows_of(spark, {"a": "1", "b": None, "c": "3"})
+    with mock.patch.object(KeyedTable, "_insert", lambda self, sent, staging: insert(self, sent.union(sent), staging)):
         table.upsert(rows)
     assert bag(table.read(spark)) == bag(rows)
 
