@@ -90,7 +90,7 @@ class FlagModel:
         return lookup(rows, self.shifts, [self.key]).withColumn("probability", _sigmoid(log_odds)).drop("shift")
 
     def calibration(self, rows: DataFrame, label: str, bands: int = 10) -> DataFrame:
-        """Per band of predicted probability, how the labelled rows turned out, and the log loss against the base rate."""
+        """Per band of predicted probability: how the labelled rows turned out, and log loss against the base rate."""
         outcome = F.col(label)
 
         def log_loss(probability: Column) -> Column:

@@ -53,4 +53,5 @@ def forecast_latest(submissions: DataFrame, min_months: int = 6) -> DataFrame:
         fit = LinearRegression(regParam=0.01, solver="normal").fit(examples)
         carried = (float(weight) * F.col("lags")[lag] for lag, weight in enumerate(fit.coefficients.toArray()))
         predicted = sum(carried, level + fit.intercept)
-    return months.where("held_out").select(*SERIES, "date", F.col("score").alias("actual"), predicted.alias("predicted"))
+    forecasts = months.where("held_out")
+    return forecasts.select(*SERIES, "date", F.col("score").alias("actual"), predicted.alias("predicted"))

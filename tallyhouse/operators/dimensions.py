@@ -92,3 +92,16 @@ def attach_attributes(facts: DataFrame, dimension: DataFrame, key: str, attribut
     missing = {f"_lacks_{name}": column(name).isNull() for name in attributes}
     order = [name for pair in zip(missing, attributes) for name in pair]
     return lookup(facts, first_per_key(candidates.withColumns(missing), [key], order).drop(*missing), [key])
+
+
+def key_conflicts(dimension: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The pairs of surrogate and natural key that are not one to one.
+
+    ``n_rows`` counts the pair's rows, ``n_ids`` the ids of its natural key and ``n_keys`` the natural keys of its id.
+    """
+    pairs = dimension.groupBy(SURROGATE_KEY, *map(column, keys)).agg(F.count("*").alias("n_rows"))
+    counted = pairs
+    for shared, name in ((keys, "n_ids"), ([SURROGATE_KEY], "n_keys")):
+        ambiguous = pairs.groupBy(*map(column, shared)).agg(F.count("*").alias(name)).where(F.col(name) > 1)
+        counted = lookup(counted, ambiguous, shared).fillna(1, [name])
+    return counted.where("greatest(n_rows, n_ids, n_keys) > 1")

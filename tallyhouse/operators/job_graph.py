@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import named_fields, split_fields
 from tallyhouse.operators import graphs
+from tallyhouse.operators.keyed import lookup
 
 _NAMED_NODE = r"\Anode,(\w+)-(\w+)-([^,]*)"
 
@@ -46,7 +47,8 @@ class JobGraph:
     def project_records(self, project: str) -> DataFrame:
         """``(line_no, tag, job, child)`` for the lines that declare the project's jobs or link from them."""
         line = F.col("line")
-        records = self._fields(self.lines.where(line.startswith(f"node,{project}-") | line.startswith(f"link,{project}-")))
+        of_project = line.startswith(f"node,{project}-") | line.startswith(f"link,{project}-")
+        records = self._fields(self.lines.where(of_project))
         return records.selectExpr("line_no", "tag", "job", "if(tag = 'link', third, NULL) AS child")
 
     def hierarchy(self) -> DataFrame:
@@ -59,7 +61,8 @@ class JobGraph:
 
     def plan(self) -> DataFrame:
         """Each job's ``project``, sorted ``parents`` and ``kind``: dependent if it has parents, else scheduled."""
-        incoming = self.links().selectExpr("child AS node", "parent").unionByName(self._jobs(), allowMissingColumns=True)
+        incoming = self.links().selectExpr("child AS node", "parent")
+        incoming = incoming.unionByName(self._jobs(), allowMissingColumns=True)
         jobs = incoming.groupBy(F.col("node").alias("job")).agg(F.sort_array(F.collect_set("parent")).alias("parents"))
         kind = F.when(F.size("parents") > 0, "dependent").otherwise("scheduled")
         return jobs.select("job", project_of(F.col("job")).alias("project"), kind.alias("kind"), "parents")
@@ -68,11 +71,22 @@ class JobGraph:
         """Per project, the jobs that have children but no parent within the project: starting them runs it all."""
         links = self.links().withColumn("project", project_of(F.col("parent"))).where("project IS NOT NULL")
         roles = links.selectExpr("project", "stack(2, parent, false, child, true) AS (job, is_child)")
-        return roles.groupBy("project", "job").agg(F.bool_or("is_child").alias("waits")).where("NOT waits").drop("waits")
+        jobs = roles.groupBy("project", "job").agg(F.bool_or("is_child").alias("waits"))
+        return jobs.where("NOT waits").drop("waits")
+
+    def removal_impact(self) -> DataFrame:
+        """Per project, the outside jobs that would lose parents if it were removed, and if they would lose all."""
+        links = self.links().distinct()
+        feeds = links.groupBy(project_of(F.col("parent")).alias("project"), F.col("child").alias("job"))
+        lost = feeds.agg(F.count("*").alias("n_parents_lost"))
+        totals = lost.groupBy("job").agg(F.sum("n_parents_lost").alias("n_parents"))
+        outside = lost.where(F.col("project").isNotNull() & ~project_of(F.col("job")).eqNullSafe(F.col("project")))
+        return lookup(outside, totals, ["job"]).withColumn("orphaned", F.expr("n_parents_lost = n_parents"))
 
     def run_levels(self) -> DataFrame:
         """The ``wave`` in which each job can run after all its parents, or that a cycle leaves it ``blocked``."""
-        return graphs.waves(self._jobs(), self.links().distinct()).selectExpr("node AS job", "wave", "wave IS NULL AS blocked")
+        levels = graphs.waves(self._jobs(), self.links().distinct())
+        return levels.selectExpr("node AS job", "wave", "wave IS NULL AS blocked")
 
     def failure_impact(self) -> DataFrame:
         """Each job at or downstream of a failure, with the nearest ``failed_job`` and the ``hops`` from it."""

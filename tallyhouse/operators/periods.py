@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import month_index
+from tallyhouse.functions.dates import month_index, month_text
 from tallyhouse.operators.keyed import lookup
 
 # A value's change since the previous calendar month and since the previous year's December is named by these suffixes.
@@ -40,6 +40,18 @@ def period_changes_with_repeats(
     return _subtract_earlier_values(lookup(rows, earlier, [*series, "_month"]), value, missing)
 
 
+def month_gaps(rows: DataFrame, series: Sequence[str], month: str) -> DataFrame:
+    """Each run of months that a series skips, from ``first_missing`` to ``last_missing`` as yyyy-MM, and its length."""
+    present = rows.select(*series, F.trunc(month, "month").alias("month")).distinct()
+    pairs = present.withColumn("before", F.lag("month").over(Window.partitionBy(*series).orderBy("month")))
+    return pairs.select(
+        *series,
+        month_text(F.add_months("before", 1)).alias("first_missing"),
+        month_text(F.add_months("month", -1)).alias("last_missing"),
+        (month_index(F.col("month")) - month_index(F.col("before")) - 1).alias("n_months"),
+    ).where("n_months > 0")
+
+
 def _with_earlier_values(monthly: DataFrame, series: Sequence[str], value: Column) -> DataFrame:
     # The twelve months before any month hold exactly one December, the previous year's, so one sort serves both.
     calendar = Window.partitionBy(*series).orderBy("_month")

@@ -28,14 +28,37 @@ def children_of(
     return joined.withColumn(name, F.coalesce(name, F.array()))
 
 
+def child_pages(
+    children: DataFrame, key: str, order: Sequence[str], fields: Sequence[str], name: str, size: int | None = None
+) -> DataFrame:
+    """Each parent's children cut into pages: ``(<key>, page_no, <name>, total)``, in the order of :func:`children_of`.
+
+    Unlike that whole list, this has no row and no task that grows with the largest parent.
+    """
+    missing = {f"_lacks_{column}": F.col(column).isNull() for column in order}
+    ranking = [column for pair in zip(missing, order) for column in pair]
+    numbered, _ = number_rows(children.withColumns(missing), [key, *ranking], "_row")
+    spans = numbered.groupBy(key).agg(F.min("_row").alias("_first"), F.count("*").alias("total"))
+    page_no = F.expr(f"(_row - _first) DIV {_page_size(size)} + 1").alias("page_no")
+    listed = F.sort_array(F.collect_list(F.struct("_row", F.struct(*fields).alias("child"))))["child"]
+    pages = lookup(numbered, spans, [key]).groupBy(key, page_no)
+    return pages.agg(listed.alias(name), F.max("total").alias("total"))
+
+
+def _page_size(requested: int | None) -> int:
+    if requested is not None and requested < 0:
+        raise ValueError("a page size cannot be negative")
+    return min(requested or DEFAULT_PAGE_SIZE, LARGEST_PAGE_SIZE)
+
+
 def page(rows: DataFrame, order: Sequence[str], offset: int = 0, size: int | None = None) -> DataFrame:
     """One page of the rows sorted by ``order``: their 1-based ``row_no``, their columns and the table's ``total``.
 
     ``order`` should identify a row. Early pages need only each task's first rows; deep ones number the whole table.
     """
-    if offset < 0 or (size or 0) < 0:
-        raise ValueError("offset and size cannot be negative")
-    size = min(size or DEFAULT_PAGE_SIZE, LARGEST_PAGE_SIZE)
+    if offset < 0:
+        raise ValueError("an offset cannot be negative")
+    size = _page_size(size)
     if offset + size <= _TOP_K_ROWS:
         numbered = rows.orderBy(*order).limit(offset + size).withColumn("row_no", F.monotonically_increasing_id() + 1)
     else:

@@ -42,7 +42,8 @@ def revenue_scorecard(orders: DataFrame, products: DataFrame) -> DataFrame:
 
 def daily_sales(orders: DataFrame) -> DataFrame:
     """Per day and warehouse, and per day in total: lines, orders, buyers and money, with two weekly comparisons."""
-    discounts = [F.coalesce(to_number(F.col(f"{kind}_discount_amount"), MONEY), F.lit(0)) for kind in ("copon", "system")]
+    given = [to_number(F.col(name), MONEY) for name in ("copon_discount_amount", "system_discount_amount")]
+    discounts = [F.coalesce(amount, F.lit(0)) for amount in given]
     days = priced_lines(orders).groupingSets([["day", "warehouse_id"], ["day"]], "day", "warehouse_id").agg(
         (F.grouping("warehouse_id") == 1).alias("is_total"),
         F.count("*").alias("n_lines"),

@@ -63,4 +63,5 @@ def _judge(claims: DataFrame, key: str, never: int, block_size: int) -> DataFram
     # A claim fails if the longest earlier tenure of its name is someone else's and has not ended.
     rivals = running_max(held, "name", turn, tenure, "rival", block_size)
     verdict = F.expr("NOT coalesce(rival.until > turn AND rival.owner != owner, false)")
-    return rivals.withColumns({"overturned": verdict != granted, "granted": verdict}).drop("owner", "minus_next", "rival")
+    judged = rivals.withColumns({"overturned": verdict != granted, "granted": verdict})
+    return judged.drop("owner", "minus_next", "rival")

@@ -13,8 +13,7 @@ from tallyhouse.operators.derive import DeriveSpec, derive_columns, type_errors
 from tallyhouse.plans.loads import Outcome, PartitionLoad, load_deliveries
 from tallyhouse.scratch import materialize_and_measure
 from tallyhouse.sources.folders import Folder
-from tallyhouse.sources.partitions import in_partitions, overwrite_partitions, partitions_of
-from tallyhouse.sources.staged import Delivery
+from tallyhouse.sources.partitions import Partition, in_partitions, overwrite_partitions
 from tallyhouse.sources.text_tables import read_delimited, read_json_lines, with_partition_columns
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -88,8 +87,7 @@ def load_and_derive(load: PartitionLoad, feed_folder: str, features: FeatureTabl
     """Load a feed's new deliveries, after each one refreshing the features of just the partitions it brought."""
     warehouse, partition_by = features.warehouse, list(load.partition_by)
 
-    def refresh_arrived(delivery: Delivery) -> None:
-        arrived = partitions_of(load.rows(warehouse, delivery), partition_by)
+    def refresh_arrived(arrived: list[Partition]) -> None:
         loaded = warehouse.read(load.table).where(in_partitions(partition_by, arrived)).drop(*partition_by)
         features.refresh(loaded.toDF(*(field.name for field in features.spec.fields)))
 

@@ -85,7 +85,7 @@ class RecordStore:
         authors, books = self.authors.read(), self.books.read()
         of_authors = mark_known(requests_for(requests, "author", "delete"), authors, "author_id", "found")
         of_books = mark_known(requests_for(requests, "book", "delete"), books, "book_id", "found")
-        checked = materialize(of_authors.union(of_books).select("request_id", "resource", "author_id", "book_id", "found"))
+        checked = materialize(of_authors.union(of_books).drop("verb", "new_text"))
         unknown = checked.where("NOT found").select("request_id").distinct()
         self.rejected.publish(unknown.selectExpr("request_id", "array('not_found') AS errors"))
 
@@ -95,19 +95,19 @@ class RecordStore:
         self.authors.publish(without_key_in(authors, gone_authors, ["author_id"]))
 
     def replay_author_log(self, requests: DataFrame) -> DataFrame:
-        """Apply author creates, renames and deletes as if one by one. Returns each request's ``verb`` and ``status``."""
+        """Apply author creates, renames and deletes as if one by one. Returns each request's verb and ``status``."""
         authors = self.authors.read()
         log = requests_for(requests, "author", "create", "update", "delete")
         log = log.selectExpr("request_id", "verb", "author_id", "new_text AS name").distinct()
         outcomes = serve_in_order(authors, log, "author_id")
 
-        deleted = outcomes.where("status = 'deleted'")
+        deleted = outcomes.where("status = 'deleted'").select("author_id")
         renames = outcomes.where("status = 'updated'").groupBy("author_id")
         renames = renames.agg(F.max_by("name", "request_id").alias("new_name"))
-        living = lookup(lookup(authors, deleted.select("author_id"), ["author_id"], "left_anti"), renames, ["author_id"])
+        living = lookup(lookup(authors, deleted, ["author_id"], "left_anti"), renames, ["author_id"])
         created = outcomes.where("status = 'created'").select("request_id", "name")
         created = issue_ids(created, F.lit(True), "request_id", authors, "author_id").drop("request_id")
 
-        self.books.publish(lookup(self.books.read(), deleted.select("author_id"), ["author_id"], "left_anti"))
+        self.books.publish(lookup(self.books.read(), deleted, ["author_id"], "left_anti"))
         self.authors.publish(living.selectExpr("author_id", "coalesce(new_name, name) AS name").unionByName(created))
         return outcomes.select("request_id", "verb", "status")

@@ -9,11 +9,11 @@ from __future__ import annotations
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.paths import PARTITION_PATH, partition_path
@@ -25,12 +25,13 @@ from tallyhouse.scratch import materialize, materialize_and_measure
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.landing import land_files
-from tallyhouse.sources.partitions import folder_value, gather_partitions
-from tallyhouse.sources.staged import Delivery, check_delivery, split_records
+from tallyhouse.sources.partitions import Partition, folder_value, gather_partitions
+from tallyhouse.sources.staged import Delivery, check_delivery
 from tallyhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+STAGING_DATABASE = "stg"
 DELIVERY_PREFIX = "load_"
 
 
@@ -45,24 +46,29 @@ class Load(ABC):
     table: str
     columns: Sequence[str] | None = field(default=None, kw_only=True)
     """The fields that the feed is known to have. They name a new table if the header cannot name as many."""
+    quoted: bool = field(default=False, kw_only=True)
+    """Whether fields may be wrapped in double quotes. A delivery with a badly quoted record is then refused."""
 
-    def apply(self, warehouse: Warehouse, delivery: Delivery, load_no: int | None = None) -> None:
-        """Apply a checked delivery, or raise :class:`LoadRefused`. Repeating the last ``load_no`` changes nothing."""
+    def apply(self, warehouse: Warehouse, delivery: Delivery, load_no: int | None = None) -> list[Partition]:
+        """Apply a checked delivery and return the partitions it replaced, if any, or raise :class:`LoadRefused`.
+
+        Repeating the last ``load_no`` changes nothing.
+        """
         if delivery.problem:
             raise LoadRefused(delivery.problem)
-        self._write(warehouse, delivery, load_no)
+        return self._write(warehouse, delivery, load_no) or []
+
+    def staging_folder(self, warehouse: Warehouse) -> str:
+        """Where the table's files land unless the caller says otherwise: ``stg.x`` for ``ods.x``."""
+        return warehouse.folder(f"{STAGING_DATABASE}.{self.table.partition('.')[2]}")
 
     @abstractmethod
-    def _write(self, warehouse: Warehouse, delivery: Delivery, load_no: int | None) -> None: ...
+    def _write(self, warehouse: Warehouse, delivery: Delivery, load_no: int | None) -> list[Partition] | None: ...
 
     @abstractmethod
     def layout(self, fields: Sequence[str]) -> list[str]:
         """The table's columns, given the feed's fields."""
 
-    def register(self, warehouse: Warehouse) -> None:
-        """Bring the catalog up to date with the table's files."""
-        warehouse.table(self.table).register()
-
     def _field_names(self, delivery: Delivery, stored_columns: Sequence[str] | None) -> list[str]:
         if stored_columns:
             return [name for name in stored_columns if name not in self.layout([])]
@@ -87,8 +93,7 @@ class FullLoad(Load):
         table = warehouse.table(self.table)
         live = table.live()
         names = self._field_names(delivery, live and live.schema.names)
-        rows = split_records(delivery.records, names, keep=[F.lit("").alias(PARTITION_PATH)])
-        table.publish(rows)
+        table.publish(delivery.rows(names, keep=[F.lit("").alias(PARTITION_PATH)]))
 
 
 @dataclass(frozen=True)
@@ -101,23 +106,17 @@ class PartitionLoad(Load):
     def layout(self, fields: Sequence[str]) -> list[str]:
         return [PARTITION_PATH, *fields, *self.partition_by]
 
-    def register(self, warehouse: Warehouse) -> None:
-        warehouse.partitioned_table(self.table, list(self.partition_by)).register()
-
-    def rows(self, warehouse: Warehouse, delivery: Delivery) -> DataFrame:
-        """The delivery's records as rows of the table."""
-        schema = warehouse.partitioned_table(self.table, list(self.partition_by)).schema()
+    def _write(self, warehouse: Warehouse, delivery: Delivery, load_no: int | None) -> list[Partition]:
+        table = warehouse.partitioned_table(self.table, list(self.partition_by))
+        schema = table.schema()
         names = self._field_names(delivery, schema and schema.names)
         values = dict(zip(self.partition_by, map(column, _at_positions(names, self.partition_by.values()))))
-        return split_records(delivery.records, names).select(
+        rows = delivery.rows(names).select(
             partition_path(values).alias(PARTITION_PATH),
             "*",
             *(folder_value(name, value).alias(name) for name, value in values.items()),
         )
-
-    def _write(self, warehouse: Warehouse, delivery: Delivery, load_no: int | None) -> None:
-        table = warehouse.partitioned_table(self.table, list(self.partition_by))
-        table.replace_partitions(gather_partitions(self.rows(warehouse, delivery), table.partition_by))
+        return table.replace_partitions(gather_partitions(rows, table.partition_by))
 
 
 @dataclass(frozen=True)
@@ -153,6 +152,7 @@ class MergeLoad(Load):
         table = warehouse.table(self.table)
         live = table.live()
         if live and load_no is not None and live.notes.get("load_no") == load_no:
+            table.register()
             return
         names = self._field_names(delivery, live and live.schema.names)
         keys = _at_positions(names, self.keys)
@@ -167,7 +167,7 @@ class MergeLoad(Load):
         table.publish(rows, last_id=last_id, load_no=load_no)
 
     def _staged_rows(self, warehouse: Warehouse, delivery: Delivery, names: list[str], keys: list[str]) -> DataFrame:
-        records = split_records(delivery.records, names, keep=[F.struct("path", "position").alias("_origin")])
+        records = delivery.rows(names, keep=[F.struct("path", "position").alias("_origin")])
         if self.on_duplicate == "keep":
             return materialize(records)
         order = [*_at_positions(names, self.latest_by), "_origin"]
@@ -182,15 +182,15 @@ class MergeLoad(Load):
         return latest.drop("_copies")
 
 
-def _at_positions(names: Sequence[str], positions: Sequence[int]) -> list[str]:
+def _at_positions(names: Sequence[str], positions: Collection[int]) -> list[str]:
     if not all(0 <= position < len(names) for position in positions):
         raise LoadRefused(f"positions {list(positions)} do not all lie within the {len(names)} fields")
     return [names[position] for position in positions]
 
 
-def load_folder(warehouse: Warehouse, spec: Load, folder: str) -> Delivery:
-    """Load all files below ``folder`` as one delivery, or raise :class:`LoadRefused`."""
-    delivery = check_delivery(warehouse.spark, folder)
+def load_folder(warehouse: Warehouse, spec: Load, folder: str | None = None) -> Delivery:
+    """Load all files below ``folder``, or the table's staging folder, as one delivery. May raise LoadRefused."""
+    delivery = check_delivery(warehouse.spark, folder or spec.staging_folder(warehouse), spec.quoted)
     spec.apply(warehouse, delivery)
     return delivery
 
@@ -210,40 +210,57 @@ class Outcome:
 def load_deliveries(
     warehouse: Warehouse,
     spec: Load,
-    feed_folder: str,
+    feed_folder: str | None = None,
     count_rows: bool = False,
-    after_load: Callable[[Delivery], None] | None = None,
+    after_load: Callable[[list[Partition]], None] | None = None,
 ) -> list[Outcome]:
     """Apply the deliveries in ``feed_folder/load_<n>`` in order, going on past refused ones.
 
     Each outcome is noted beside the table, and a delivery with a note is not applied again. So a stopped run can
     simply be restarted, and a later run picks up only what is new; a corrected delivery needs a new number.
-    ``after_load`` is called for each accepted delivery before its outcome is noted. With ``count_rows``, outcomes
-    also give the table's size.
+    ``after_load`` gets the partitions that an accepted delivery replaced, before its outcome is noted. With
+    ``count_rows``, outcomes also give the table's size.
     """
-    spark = warehouse.spark
+    spark, feed_folder = warehouse.spark, feed_folder or spec.staging_folder(warehouse)
     ledger = Folder(spark, f"{warehouse.folder(spec.table)}/_deliveries")
-    folders = Folder(spark, feed_folder).numbered(DELIVERY_PREFIX)
-    outcomes = {number: Outcome(**ledger.read_note(name)) for number, name in ledger.numbered(DELIVERY_PREFIX).items()}
-    pending = [number for number in folders if number not in outcomes]
-    checked = side_by_side(spark, lambda number: check_delivery(spark, f"{feed_folder}/{folders[number]}"), pending)
-
-    spec.register(warehouse)
+    names = Folder(spark, feed_folder).numbered(DELIVERY_PREFIX)
+    notes = {load_no: ledger.read_note(name) for load_no, name in names.items()}
+    pending = [load_no for load_no, note in notes.items() if note is None]
+    folders = [f"{feed_folder}/{names[load_no]}" for load_no in pending]
+    checked = side_by_side(spark, lambda folder: check_delivery(spark, folder, spec.quoted), folders)
+
+    if not warehouse.has_table(spec.table):
+        warehouse.attach(spec.table)
     for load_no, delivery in zip(pending, checked):
-        status, reason = "loaded", None
         try:
-            spec.apply(warehouse, delivery, load_no)
+            replaced = spec.apply(warehouse, delivery, load_no)
         except LoadRefused as refusal:
             status, reason = "refused", str(refusal)
             log.warning("delivery %s for %s was refused: %s", load_no, spec.table, reason)
-        if after_load and status == "loaded":
-            after_load(delivery)
+        else:
+            status, reason = "loaded", None
+            if after_load:
+                after_load(replaced)
         table_rows = None
         if count_rows:
             table_rows = warehouse.read(spec.table).count() if warehouse.has_table(spec.table) else 0
-        outcomes[load_no] = Outcome(load_no, status, reason, delivery.n_files, delivery.n_records, table_rows)
-        ledger.write_note(f"{DELIVERY_PREFIX}{load_no}", asdict(outcomes[load_no]))
-    return [outcomes[number] for number in folders]
+        notes[load_no] = asdict(Outcome(load_no, status, reason, delivery.n_files, delivery.n_records, table_rows))
+        ledger.write_note(names[load_no], notes[load_no])
+    return [Outcome(**note) for note in notes.values()]
+
+
+def preview_partition_loads(stored: DataFrame, staged: DataFrame) -> DataFrame:
+    """What each ``load_no`` of the staged rows would do to each ``prt_path`` that it has rows for.
+
+    ``n_replaced`` is the partition's size after the deliveries before it. ``action`` is ``create``, ``replace``, or
+    ``shrink`` if under half as many rows would be left, as when a few late records stand in for a whole day.
+    """
+    both = staged.select(PARTITION_PATH, "load_no").unionByName(stored.select(PARTITION_PATH), allowMissingColumns=True)
+    sizes = both.groupBy("load_no", PARTITION_PATH).agg(F.count("*").alias("n_staged"))
+    before = F.lag("n_staged", default=0).over(Window.partitionBy(PARTITION_PATH).orderBy("load_no"))
+    action = F.expr("CASE WHEN n_replaced = 0 THEN 'create' WHEN 2 * n_staged < n_replaced THEN 'shrink' END")
+    changes = sizes.withColumn("n_replaced", before).where("load_no IS NOT NULL")
+    return changes.withColumn("action", F.coalesce(action, F.lit("replace")))
 
 
 def land_deliveries(files: DataFrame, staging_folder: str) -> None:

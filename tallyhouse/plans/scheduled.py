@@ -19,7 +19,9 @@ from tallyhouse.plans.payloads import DataSource
 from tallyhouse.sources.tables import VersionedTable
 
 
-def run_expression_job(records: DataFrame, source: DataSource, order: Sequence[str], output: VersionedTable) -> DataFrame:
+def run_expression_job(
+    records: DataFrame, source: DataSource, order: Sequence[str], output: VersionedTable
+) -> DataFrame:
     """Summarise, for each value of the payload's target items, how its driving numbers move along its driving date.
 
     ``records`` are text. Of those that agree in all but the driving numbers, the last by ``order`` counts, and they
@@ -51,7 +53,12 @@ def run_expression_job(records: DataFrame, source: DataSource, order: Sequence[s
 
 
 def run_model_job(
-    features: DataFrame, source: DataSource, day: Column, model_folder: str, output: VersionedTable, holdout: float = 0.2
+    features: DataFrame,
+    source: DataSource,
+    day: Column,
+    model_folder: str,
+    output: VersionedTable,
+    holdout: float = 0.2,
 ) -> DataFrame:
     """Train and save a model of the payload's target flag, and publish how well it does on the latest days.
 

@@ -32,7 +32,8 @@ leaves AS (
            to_json(list(pairs[3] ORDER BY pairs[3][1], pairs[3][2] NULLS FIRST))::VARCHAR AS items, count(*) AS n
     FROM decoded WHERE pairs IS NOT NULL GROUP BY ALL)
 SELECT category, report, branch,
-       '{{' || string_agg(to_json(label)::VARCHAR || ':{{"items":' || items || '}}', ',' ORDER BY label) || '}}' AS tree,
+       '{{' || string_agg(to_json(label)::VARCHAR || ':{{"items":' || items || '}}', ',' ORDER BY label) || '}}'
+           AS tree,
        sum(n)::BIGINT AS n_selectors
 FROM leaves GROUP BY ALL
 """

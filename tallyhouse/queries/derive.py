@@ -60,7 +60,9 @@ BARCODE_CHECK = DeriveSpec.parse(
 def derive_order_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order feature table, derived from the orders as Ctrl-A text and read back from its JSON lines."""
     warehouse = Warehouse.scratch(spark)
-    write_delimited(read_order_days(spark, data_dir), warehouse.folder("model.orders"), allow_carriage_return=True)
+    orders = read_order_days(spark, data_dir)
+    if not write_delimited(orders, warehouse.folder("model.orders"), allow_carriage_return=True).isEmpty():
+        raise ValueError("some order lines hold Ctrl-A or a line feed, which the source format cannot")
     return derive_table(warehouse, "model.orders", "features.retail.orders", ORDER_FLAGS).read().drop("p_date")
 
 

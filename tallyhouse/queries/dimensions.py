@@ -3,24 +3,26 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyhouse.operators.dimensions import SURROGATE_KEY, add_placeholders, attach_attributes, preview_merge
-from tallyhouse.operators.keyed import first_per_key, lookup
+from tallyhouse.operators.dimensions import (
+    SURROGATE_KEY,
+    add_placeholders,
+    attach_attributes,
+    key_conflicts,
+    preview_merge,
+)
+from tallyhouse.operators.keyed import first_per_key
 from tallyhouse.operators.numbering import number_rows
 from tallyhouse.queries.feeds import PRODUCT_FIELDS, feed_files
 from tallyhouse.sources.dataset import read_order_days, read_table
-from tallyhouse.sources.staged import body_header, body_records, split_records
+from tallyhouse.sources.staged import body_records, in_agreeing_deliveries, split_records
 from tallyhouse.sources.text_tables import with_partition_columns
 from tallyhouse.sources.warehouse import Warehouse
 
 
 def merge_change_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per barcode, what merging the acceptable product deliveries would do. Nothing is written."""
-    files = feed_files(spark, data_dir, "product_category")
-    header = body_header(F.col("body"))
-    accepted = files.groupBy("load_no").agg((F.min(header) == F.max(header)).alias("agree")).where("agree")
-    records = body_records(lookup(files, accepted, ["load_no"], "left_semi"))
+    records = body_records(in_agreeing_deliveries(feed_files(spark, data_dir, "product_category"), ["load_no"]))
     order = ["load_no", "path", "line_no"]
     staged = split_records(records, PRODUCT_FIELDS, keep=order)
     return preview_merge(read_table(spark, data_dir, "product_dim"), staged, ["barcode"], order)
@@ -53,7 +55,13 @@ def infer_missing_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def orders_with_product_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines with their product's surrogate key and category, stored in the partitions they came from."""
     orders = read_order_days(spark, data_dir).select("prt_path", "order_id", "barcode", "quantity", "price")
-    keyed = attach_attributes(orders, read_table(spark, data_dir, "product_dim"), "barcode", [SURROGATE_KEY, "category"])
+    products = read_table(spark, data_dir, "product_dim")
+    keyed = attach_attributes(orders, products, "barcode", [SURROGATE_KEY, "category"])
     table = Warehouse.scratch(spark).partitioned_table("model.orders", ["p_date"])
     table.replace_partitions(with_partition_columns(keyed, ["p_date"]))
     return table.read().drop("p_date")
+
+
+def surrogate_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the product dimension is not one row per id and barcode, so that joins to it would multiply rows."""
+    return key_conflicts(read_table(spark, data_dir, "product_dim"), ["barcode"])

@@ -45,3 +45,9 @@ FROM order_lines o LEFT JOIN (
     SELECT * FROM product_dim QUALIFY row_number() OVER (PARTITION BY barcode ORDER BY dw_id, category NULLS LAST) = 1
 ) p ON p.barcode = o.barcode
 """
+
+KEY_CONFLICTS = """
+SELECT dw_id, barcode, count(*) AS n_rows, count(*) OVER (PARTITION BY barcode) AS n_ids,
+       count(*) OVER (PARTITION BY dw_id) AS n_keys
+FROM product_dim GROUP BY dw_id, barcode QUALIFY n_rows + n_ids + n_keys > 3
+"""

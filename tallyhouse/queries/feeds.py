@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.plans.loads import FullLoad, MergeLoad, PartitionLoad, land_deliveries
+from tallyhouse.plans.loads import STAGING_DATABASE, FullLoad, MergeLoad, PartitionLoad, land_deliveries
 from tallyhouse.plans.payloads import DataSource
 from tallyhouse.sources.dataset import ORDER_FIELDS, read_table
 from tallyhouse.sources.landing import land_files
@@ -50,7 +50,7 @@ def feed_files(spark: SparkSession, data_dir: str, *feeds: str) -> DataFrame:
 
 def land_feeds(warehouse: Warehouse, data_dir: str, *feeds: str) -> str:
     """Land the feeds' deliveries in the warehouse's staging area, and return that folder."""
-    staging_folder = f"{warehouse.root}/stg.db"
+    staging_folder = f"{warehouse.root}/{STAGING_DATABASE}.db"
     land_deliveries(feed_files(warehouse.spark, data_dir, *feeds), staging_folder)
     return staging_folder
 

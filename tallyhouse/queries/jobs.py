@@ -27,6 +27,11 @@ def project_graph_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return _job_graph(spark, data_dir).project_records("shop")
 
 
+def project_removal_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every project, the other projects' jobs that removing it would leave with fewer parents, or none."""
+    return _job_graph(spark, data_dir).removal_impact()
+
+
 def job_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     """All projects, the categories under each and the jobs under each category."""
     return _job_graph(spark, data_dir).hierarchy()

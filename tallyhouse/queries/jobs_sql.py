@@ -30,6 +30,13 @@ SELECT line_no, split_part(line, ',', 1) AS tag, split_part(line, ',', 2) AS job
 FROM graph_lines WHERE line LIKE 'node,shop-%' OR line LIKE 'link,shop-%'
 """
 
+REMOVAL_IMPACT = f"""
+WITH {_GRAPH}, counted AS (SELECT *, count(*) OVER (PARTITION BY child) AS n_parents FROM links)
+SELECT split_part(parent, '-', 1) AS project, child AS job, count(*) AS n_parents_lost, n_parents,
+       count(*) = n_parents AS orphaned
+FROM counted WHERE contains(parent, '-') AND NOT starts_with(child, project || '-') GROUP BY 1, 2, 4
+"""
+
 JOB_HIERARCHY = r"""
 WITH named AS (
     SELECT unnest(regexp_extract(line, '^node,(\w+)-(\w+)-([^,]*)', ['project', 'category', 'job']))

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.paths import partition_path
 from tallyhouse.operators.dimensions import SURROGATE_KEY
-from tallyhouse.plans.loads import Load, MergeLoad, PartitionLoad, load_deliveries
+from tallyhouse.plans.loads import Load, MergeLoad, PartitionLoad, load_deliveries, preview_partition_loads
 from tallyhouse.plans.refresh import refresh_warehouse
-from tallyhouse.queries.feeds import FEEDS, INVENTORY_FIELDS, PRODUCT_FIELDS, SHOW_FIELDS, land_feeds
+from tallyhouse.queries.feeds import FEEDS, INVENTORY_FIELDS, PRODUCT_FIELDS, SHOW_FIELDS, feed_files, land_feeds
 from tallyhouse.sources.dataset import read_order_days, read_table
+from tallyhouse.sources.staged import body_records, in_agreeing_deliveries, split_records
 from tallyhouse.sources.text_tables import with_partition_columns
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -78,3 +80,11 @@ def nightly_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The refresh of all six feeds: per delivery, its fate, its size and the table's size after it."""
     warehouse = Warehouse.scratch(spark)
     return refresh_warehouse(warehouse, FEEDS, land_feeds(warehouse, data_dir, *FEEDS)).drop("reason")
+
+
+def partition_load_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Without writing, the days of the order table that each acceptable delivery would create, replace or shrink."""
+    records = body_records(in_agreeing_deliveries(feed_files(spark, data_dir, "orders"), ["load_no"]))
+    days = split_records(records, ["pay_date"], keep=["load_no"])
+    staged = days.withColumn("prt_path", partition_path({"p_date": F.col("pay_date")}))
+    return preview_partition_loads(read_table(spark, data_dir, "order_lines"), staged)

@@ -119,3 +119,16 @@ FROM deliveries LEFT JOIN sizes USING (feed, load_no) LEFT JOIN standing USING (
 WHERE feed IN ('dau', 'events', 'inventory', 'orders', 'product_category', 'shows')
 GROUP BY ALL
 """
+
+ORDER_LOAD_PREVIEW = f"""
+WITH {STAGED_RECORDS},
+sizes AS (
+    SELECT load_no, 'p_date=' || fields[1] AS prt_path, count(*) AS n_staged
+    FROM accepted_records WHERE feed = 'orders' GROUP BY ALL),
+compared AS (
+    SELECT *, coalesce(
+        (SELECT arg_max(n_staged, load_no) FROM sizes e WHERE e.prt_path = s.prt_path AND e.load_no < s.load_no),
+        (SELECT count(*) FROM order_lines o WHERE o.prt_path = s.prt_path)) AS n_replaced
+    FROM sizes s)
+SELECT *, if(n_replaced = 0, 'create', if(n_staged / n_replaced < 0.5, 'shrink', 'replace')) AS action FROM compared
+"""

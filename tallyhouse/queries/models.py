@@ -11,7 +11,14 @@ from tallyhouse.sources.dataset import read_table
 from tallyhouse.sources.warehouse import Warehouse
 
 _LABELLED_LINES = DeriveSpec(
-    [Field("pay_date", "date"), *map(Field.parse, ["'order_id", "'barcode", "quantity", "price", "_copon_discount_amount"])],
+    [
+        Field("pay_date", "date"),
+        Field("order_id", "string"),
+        Field("barcode", "string"),
+        Field("quantity"),
+        Field("price"),
+        Field("copon_discount_amount", scratch=True),
+    ],
     [("is_copon_discount", "copon_discount_amount = 0")],
 )
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.records import children_of, page
+from tallyhouse.operators.records import child_pages, children_of, page
 from tallyhouse.plans.edits import RecordStore
 from tallyhouse.sources.dataset import read_table
 from tallyhouse.sources.warehouse import Warehouse
@@ -27,6 +27,13 @@ def author_books(spark: SparkSession, data_dir: str) -> DataFrame:
     return listed.withColumn("book_count", F.size("books").cast("long"))
 
 
+def author_book_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every author's books in list order, ten to a page, with their total: the listing that suits any author's size."""
+    books = read_table(spark, data_dir, "books")
+    pages = child_pages(books, "author_id", ["list_pos", "book_id"], ["book_id", "title"], "books")
+    return pages.withColumnRenamed("total", "book_count")
+
+
 def author_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """The page of authors by name that a request for 250 rows from offset 20 gets, with the total count."""
     listed = page(read_table(spark, data_dir, "authors"), ["name", "author_id"], offset=20, size=250)

@@ -8,6 +8,15 @@ SELECT author_id, name,
 FROM authors LEFT JOIN books USING (author_id) GROUP BY ALL
 """
 
+PAGES_OF_BOOKS = """
+WITH placed AS (
+    SELECT *, row_number() OVER (PARTITION BY author_id ORDER BY list_pos NULLS LAST, book_id) AS place,
+           count(*) OVER (PARTITION BY author_id) AS book_count
+    FROM books)
+SELECT author_id, (place + 9) // 10 AS page_no, list(struct_pack(book_id, title) ORDER BY place) AS books, book_count
+FROM placed GROUP BY ALL
+"""
+
 PAGE_OF_AUTHORS = """
 SELECT row_number() OVER (ORDER BY name, author_id) AS row_no, author_id, name, count(*) OVER () AS author_count
 FROM authors QUALIFY row_no BETWEEN 21 AND 120
@@ -30,7 +39,8 @@ FROM checked
 CREATED_BOOKS = """
 WITH checked AS (
     SELECT DISTINCT request_id, author_id, new_text AS title,
-           if(author_id IN (SELECT author_id FROM authors), [], ['author']) || if(new_text <> '', [], ['title']) AS errors
+           if(author_id IN (SELECT author_id FROM authors), [], ['author'])
+           || if(new_text <> '', [], ['title']) AS errors
     FROM edit_requests WHERE resource = 'book' AND verb = 'create')
 SELECT *, len(errors)::INT AS error_count,
        if(len(errors) = 0, (SELECT coalesce(max(book_id), 0) FROM books)

@@ -35,7 +35,8 @@ def scheduled_expression_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per barcode, the level and daily trend of its stock over all warehouses, as the inventory payload asks."""
     source = parse_payload(INVENTORY_PAYLOAD)["model.inventory"]
     output = Warehouse.scratch(spark).table("features.retail.stock")
-    return run_expression_job(inventory_records(spark, data_dir, source), source, ["load_no", "path", "line_no"], output)
+    records = inventory_records(spark, data_dir, source)
+    return run_expression_job(records, source, ["load_no", "path", "line_no"], output)
 
 
 def scheduled_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,4 +51,5 @@ def scheduled_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scheduled_dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales dashboard's data: daily lines, orders, buyers and money, per warehouse and in total."""
-    return run_dashboard_job(read_table(spark, data_dir, "order_lines"), Warehouse.scratch(spark).table("dashboard.sales"))
+    output = Warehouse.scratch(spark).table("dashboard.sales")
+    return run_dashboard_job(read_table(spark, data_dir, "order_lines"), output)

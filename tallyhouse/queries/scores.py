@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators.periods import period_changes_with_repeats
+from tallyhouse.operators.periods import month_gaps, period_changes_with_repeats
 from tallyhouse.operators.sales import revenue_scorecard
 from tallyhouse.operators.scores import SERIES, best_in_group, current_scores, group_coverage, restatements, with_group
 from tallyhouse.sources.dataset import read_table
@@ -16,6 +16,11 @@ def score_period_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     return period_changes_with_repeats(scores, ["sheet_id", *SERIES], "score_month", "score", missing=None)
 
 
+def missing_score_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The months that no sheet fills in each series. Reports count them as 0, which inflates the next change."""
+    return month_gaps(read_table(spark, data_dir, "kpi_scores").where("score IS NOT NULL"), SERIES, "score_month")
+
+
 def bottler_group_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bottler's group, exposing those that are listed twice or not at all."""
     return group_coverage(read_table(spark, data_dir, "kpi_scores"), read_table(spark, data_dir, "bottler_groups"))

@@ -34,6 +34,14 @@ SELECT sheet_id, bottler, channel, kpi, score_month, score,
 FROM ({with_earlier_scores("scored", "sheet_id", "bottler", "channel", "kpi")})
 """
 
+MISSING_MONTHS = f"""
+WITH {SCORES},
+pairs AS (SELECT *, lead(month) OVER (PARTITION BY bottler, channel, kpi ORDER BY month) AS resumed FROM standing)
+SELECT bottler, channel, kpi, strftime(month + INTERVAL 1 MONTH, '%Y-%m') AS first_missing,
+       strftime(resumed - 1, '%Y-%m') AS last_missing, (date_diff('month', month, resumed) - 1)::INT AS n_months
+FROM pairs WHERE n_months > 0
+"""
+
 GROUP_COVERAGE = f"""
 WITH {GROUP_OF_BOTTLER}
 SELECT bottler, bottler_group, coalesce(n_groups, 0) AS n_groups, coalesce(n_scores, 0) AS n_scores

@@ -23,7 +23,7 @@ def _landed(files: DataFrame) -> str:
 
 
 def check_staged_headers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each delivery's distinct headers, how many files have each, the column names it gives and if it is the only one."""
+    """Each delivery's headers: how many files have each, whether it is the only one, and the names it gives."""
     files = read_table(spark, data_dir, "staged_files")
     headers = staged.file_headers(spark, _landed(files)).join(files.select("path", "feed", "load_no"), "path")
     counted = headers.groupBy("feed", "load_no", "header").agg(F.count("*").alias("n_files"))

@@ -7,7 +7,12 @@ import re
 import uuid
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def count_files(scan: DataFrame) -> int:
+    """How many files a scan covers, empty ones included, without fetching their names one by one."""
+    return len(scan._jdf.inputFiles())
 
 
 class Folder:

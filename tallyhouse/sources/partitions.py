@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import column
@@ -33,21 +33,21 @@ def gather_partitions(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame
     return rows.hint("rebalance", *map(column, partition_by))
 
 
-def overwrite_partitions(rows: DataFrame, folder: str, partition_by: Sequence[str], file_format: str) -> None:
-    """Replace exactly the partitions that ``rows`` has records for; the others are not touched.
+def overwrite_partitions(
+    rows: DataFrame, folder: str, partition_by: Sequence[str], file_format: str
+) -> list[Partition]:
+    """Replace exactly the partitions that ``rows`` has records for, and return their values, one entry per folder.
 
     Old files go only when the whole job has succeeded. Nothing is shuffled, which suits rows that were read from a
     table with the same partitions; pass others through :func:`gather_partitions` first.
     """
     if not partition_by:
         raise ValueError("partition columns are required; publish an unpartitioned table as a VersionedTable")
-    writer = rows.write.partitionBy(*partition_by).options(partitionOverwriteMode="dynamic", ignoreNullFields=False)
+    observation = Observation()
+    watched = rows.observe(observation, F.collect_set(F.struct(*map(column, partition_by))).alias("written"))
+    writer = watched.write.partitionBy(*partition_by).options(partitionOverwriteMode="dynamic", ignoreNullFields=False)
     writer.save(folder, file_format, "overwrite")
-
-
-def partitions_of(rows: DataFrame, partition_by: Sequence[str]) -> list[Partition]:
-    """The distinct partitions of ``rows``: one entry per folder, as Spark itself keeps when it writes them."""
-    return [tuple(row) for row in rows.select(*map(column, partition_by)).distinct().collect()]
+    return [tuple(partition) for partition in observation.get["written"]]
 
 
 def in_partitions(partition_by: Sequence[str], partitions: Iterable[Partition]) -> Column:

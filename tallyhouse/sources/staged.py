@@ -7,6 +7,7 @@ as many tasks as it has splits.
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,7 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import is_well_quoted, named_fields, null_if_empty, split_fields, split_quoted_fields
-from tallyhouse.sources.folders import Folder
+from tallyhouse.operators.keyed import lookup
+from tallyhouse.sources.folders import Folder, count_files
 from tallyhouse.sources.landing import list_files, relative_path
 
 # A blank header name becomes this prefix and the column's 1-based position.
@@ -69,21 +71,28 @@ class Delivery:
     """Why the delivery cannot be loaded, if it cannot."""
     records: DataFrame | None = None
     """``(path, position, line)`` of each record, if there is no problem."""
+    quoted: bool = False
+
+    def rows(self, names: Sequence[str] | None = None, keep: Sequence[Column | str] = ()) -> DataFrame:
+        """The ``keep`` columns of the records, then their fields as text, named by position or from the header."""
+        return split_records(self.records, names or self.column_names, keep, self.quoted)
 
     @property
     def column_names(self) -> list[str]:
         """The column names that the header gives."""
-        return [name or f"{UNNAMED_PREFIX}{place}" for place, name in enumerate(self.header.split(","), 1)]
+        names = next(csv.reader([self.header])) if self.quoted and self.header else self.header.split(",")
+        return [name or f"{UNNAMED_PREFIX}{place}" for place, name in enumerate(names, 1)]
 
 
-def check_delivery(spark: SparkSession, folder: str) -> Delivery:
+def check_delivery(spark: SparkSession, folder: str, quoted: bool = False) -> Delivery:
     """Check that the files below ``folder`` exist and share one header, and count their records.
 
     One file's first line is fetched, and a single pass that shuffles a few counters per file compares the others
-    with it. Since the header is then known, the records can be picked by a plain filter, with no shuffle.
+    with it. Since the header is then known, the records can be picked by a plain filter, with no shuffle. With
+    ``quoted``, every line must also be well quoted.
     """
     lines = read_lines(spark, folder) if Folder(spark, folder).exists() else None
-    n_files = 0 if lines is None else len(lines.inputFiles())
+    n_files = 0 if lines is None else count_files(lines)
     if not n_files:
         return Delivery(0, 0, problem="there are no files")
 
@@ -95,34 +104,41 @@ def check_delivery(spark: SparkSession, folder: str) -> Delivery:
         F.min_by(like_header, opening_row).alias("agrees"),
         (F.count_if(F.col("line") != "") - F.min_by(F.col("line") != "", opening_row).cast("int")).alias("records"),
         F.count_if(like_header).alias("like_header"),
+        F.count_if(~is_well_quoted(F.col("line")) if quoted else F.lit(False)).alias("misquoted"),
     )
-    n_filled, n_agreeing, n_records, header_recurs = files.selectExpr(
-        "count(*)", "count_if(agrees)", "coalesce(sum(records), 0)", "any(like_header > 1)"
+    n_filled, n_agreeing, n_records, header_recurs, n_misquoted = files.selectExpr(
+        "count(*)", "count_if(agrees)", "coalesce(sum(records), 0)", "any(like_header > 1)", "sum(misquoted)"
     ).first()
 
     n_differing = (n_files if header else n_filled) - n_agreeing
     if n_differing:
         problem = f"headers differ: {n_differing} of {n_files} files do not start with {header!r}"
         return Delivery(n_files, n_records, header, problem)
+    if n_misquoted:
+        return Delivery(n_files, n_records, header, f"{n_misquoted} lines are badly quoted")
     records = lines.where(~like_header & (F.col("line") != ""))
     if header_recurs:
         records = records.union(records_in(lines.where(like_header)))
-    return Delivery(n_files, n_records, header, records=records)
+    return Delivery(n_files, n_records, header, records=records, quoted=quoted)
+
 
+def split_records(
+    records: DataFrame, names: Sequence[str], keep: Sequence[Column | str] = (), quoted: bool = False
+) -> DataFrame:
+    """The ``keep`` columns, then each ``line`` cut into text columns with these names.
 
-def split_records(records: DataFrame, names: Sequence[str], keep: Sequence[Column | str] = ()) -> DataFrame:
-    """The ``keep`` columns, then each ``line`` cut at every comma into text columns with these names."""
-    fields = records.withColumn("_fields", split_fields(F.col("line")))
+    Lines are cut at every comma, or with ``quoted``, which needs well-quoted lines, at those outside quotes.
+    """
+    fields = records.withColumn("_fields", (split_quoted_fields if quoted else split_fields)(F.col("line")))
     return fields.select(*keep, *named_fields(F.col("_fields"), names))
 
 
 def split_quoted_records(
     records: DataFrame, names: Sequence[str], keep: Sequence[Column | str] = ()
 ) -> tuple[DataFrame, DataFrame]:
-    """Like :func:`split_records` with CSV quoting honoured. Returns the rows, and the badly quoted records."""
+    """The well-quoted records split into fields, and the badly quoted ones as they are."""
     well_quoted = is_well_quoted(F.col("line"))
-    fields = records.where(well_quoted).withColumn("_fields", split_quoted_fields(F.col("line")))
-    return fields.select(*keep, *named_fields(F.col("_fields"), names)), records.where(~well_quoted)
+    return split_records(records.where(well_quoted), names, keep, quoted=True), records.where(~well_quoted)
 
 
 def body_header(body: Column) -> Column:
@@ -145,3 +161,10 @@ def misshapen_records(files: DataFrame) -> DataFrame:
 
     records = body_records(files.withColumn("n_expected", count_fields(body_header(F.col("body")))))
     return records.withColumn("n_fields", count_fields(F.col("line"))).where("n_fields != n_expected")
+
+
+def in_agreeing_deliveries(files: DataFrame, delivery: Sequence[str]) -> DataFrame:
+    """The whole files of the deliveries, told apart by the given columns, whose files all have the same header."""
+    header = body_header(F.col("body"))
+    agreeing = files.groupBy(*delivery).agg((F.min(header) == F.max(header)).alias("agree")).where("agree")
+    return lookup(files, agreeing, delivery, "left_semi")

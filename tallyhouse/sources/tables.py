@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.functions.text import column, quote_name
 from tallyhouse.sources.folders import Folder
-from tallyhouse.sources.partitions import overwrite_partitions
+from tallyhouse.sources.partitions import Partition, overwrite_partitions
 
 
 def register_table(
@@ -147,14 +147,29 @@ class PartitionedTable:
             raise ValueError(f"{self.folder.path} is partitioned by {layout['partition_by']}, not {self.partition_by}")
         return layout and StructType.fromJson(layout["schema"])
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` has records for, and make new ones visible to queries."""
+    def replace_partitions(self, rows: DataFrame) -> list[Partition]:
+        """Replace the partitions that ``rows`` has records for, make new ones visible to queries, and return them."""
         schema = self.schema()
         if schema is None:
             schema = rows.schema
             self.folder.write_note(self._LAYOUT, {"schema": schema.jsonValue(), "partition_by": self.partition_by})
-        overwrite_partitions(_conform(rows, schema, self.folder.path), self.folder.path, self.partition_by, "parquet")
-        self.register()
+        rows = _conform(rows, schema, self.folder.path)
+        written = overwrite_partitions(rows, self.folder.path, self.partition_by, "parquet")
+        if not self.spark.catalog.tableExists(self.catalog_name):
+            self.register()
+        elif written:
+            self._add_to_catalog(written)
+        return written
+
+    def _add_to_catalog(self, partitions: Sequence[Partition]) -> None:
+        """Name the partitions to the catalog, which is far cheaper than having it list every folder of the table."""
+        clauses, values = [], {"name": self.catalog_name}
+        for number, partition in enumerate(partitions):
+            markers = {name: f"value_{number}_{level}" for level, name in enumerate(self.partition_by)}
+            values.update(zip(markers.values(), partition))
+            clauses.append(f"PARTITION ({', '.join(f'{quote_name(name)} = :{at}' for name, at in markers.items())})")
+        self.spark.sql(f"ALTER TABLE IDENTIFIER(:name) ADD IF NOT EXISTS {' '.join(clauses)}", values)
+        self.spark.catalog.refreshTable(self.catalog_name)
 
     def register(self) -> None:
         """Bring the catalog up to date with the files, as after a stop or in a new session."""

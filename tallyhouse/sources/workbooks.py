@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.scratch import materialize
 from tallyhouse.session import spread
+from tallyhouse.sources.folders import count_files
 from tallyhouse.sources.landing import list_files, relative_path
 from tallyhouse.sources.xlsx import UnreadableWorkbook, read_sheet
 
@@ -36,7 +37,7 @@ def read_workbook_files(spark: SparkSession, folder: str) -> DataFrame:
     """``(path, content)`` of the files below ``folder``. Their content, not their name, tells if they are workbooks."""
     files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
     workbooks = files.select(relative_path(spark, folder).alias("path"), "content")
-    if files.count() == len(files.inputFiles()):
+    if files.count() == count_files(files):
         return workbooks
     # Spark's reader skips empty files, but their senders still need to hear that they are unreadable.
     return workbooks.union(list_files(spark, folder).where("size_bytes = 0").selectExpr("path", "X''"))
@@ -47,7 +48,7 @@ class DecodedWorkbooks:
     """The result of decoding one sheet of many workbooks."""
 
     files: DataFrame
-    """Per ``path``: ``status`` (ok, no_sheet or unreadable), its ``detail``, ``sheet_names`` and a SHA-256 ``digest``."""
+    """Per ``path``: ``status`` (ok, no_sheet or unreadable), ``detail``, ``sheet_names`` and a SHA-256 ``digest``."""
     cells: DataFrame
     """``(path, row_no, col_no, cell)`` for each cell with a value, as text; formulas give their cached value."""
 

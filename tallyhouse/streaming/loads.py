@@ -18,11 +18,11 @@ from tallyhouse.operators.keyed import last_per_key, lookup
 from tallyhouse.operators.numbering import highest_id
 from tallyhouse.plans.derive import FeatureTable
 from tallyhouse.scratch import materialize
-from tallyhouse.sources.partitions import folder_value, gather_partitions, in_partitions, partitions_of
+from tallyhouse.sources.partitions import folder_value, gather_partitions, in_partitions
 from tallyhouse.sources.staged import body_header, body_records, split_records
 from tallyhouse.sources.tables import PartitionedTable
 from tallyhouse.streaming.runs import StreamRun
-from tallyhouse.streaming.state import UpsertTable, append_batch
+from tallyhouse.streaming.state import UpsertTable, append_batch, read_journal
 
 # Under a stream's state folder: the whole files that had another header.
 SET_ASIDE = "set_aside"
@@ -65,7 +65,7 @@ class DimensionStream:
         keys, stored = self.table.keys, self.table.read()
         records = _accepted_records(files, self.fields, self.run, batch_id)
         latest = materialize(last_per_key(records, keys, ["origin"]))
-        touched = lookup(stored, latest.select(*keys), keys, "left_semi")
+        touched = materialize(lookup(stored, latest.select(*keys), keys, "left_semi"))
         winners = last_per_key(latest.unionByName(touched.select(*latest.columns)), keys, ["origin"])
         merged, _ = merge_rows(touched, winners, keys, highest_id(stored, SURROGATE_KEY))
         self.table.upsert(merged)
@@ -99,9 +99,9 @@ class PartitionStream:
         values = [folder_value(name, F.col(field)).alias(name) for name, field in self.partition_from.items()]
         records = _accepted_records(files, self.fields, self.run, batch_id)
         records = records.select(*values, "origin.load_no", *self.fields)
-        gathered = gather_partitions(records, partition_by)
-        journal = append_batch(gathered, f"{self.run.state_folder}/records", batch_id, partition_by)
+        journal = f"{self.run.state_folder}/records"
+        arrived = append_batch(gather_partitions(records, partition_by), journal, batch_id, partition_by)
 
-        touched = journal.where(in_partitions(partition_by, partitions_of(records, partition_by)))
+        touched = read_journal(records, journal).where(in_partitions(partition_by, arrived))
         latest = touched.groupBy(*partition_by).agg(F.max("load_no").alias("load_no"))
         self.table.replace_partitions(lookup(touched, latest, latest.columns, "left_semi").select(*records.columns))

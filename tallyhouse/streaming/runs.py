@@ -35,11 +35,12 @@ class StreamRun:
 def backfill(history: DataFrame, start: Callable[[DataFrame], StreamingQuery], instalments: int = 2) -> None:
     """Pass all rows of a table through a streaming job, in instalments that each start it from its saved progress.
 
-    Rows are dealt to instalments by hash, which keeps them even in size; the jobs do not depend on arrival order.
+    Rows are dealt to the instalments in turn, which keeps them even in size; no job depends on arrival order.
     """
     spark = history.sparkSession
     folder = Folder(spark, scratch_folder(spark, "backfill"))
-    dealt = history.withColumn("instalment", F.pmod(F.xxhash64("*"), F.lit(instalments)))
+    turn = F.monotonically_increasing_id() + F.spark_partition_id()
+    dealt = history.withColumn("instalment", F.pmod(turn, F.lit(instalments)))
     dealt.write.partitionBy("instalment").parquet(folder.path)
 
     inbox = Folder(spark, f"{folder.path}/inbox")

@@ -17,7 +17,7 @@ from tallyhouse.operators.sheets import Sheets
 from tallyhouse.plans.scorecard import SCORE_SHEET, STORE_KEY, in_category
 from tallyhouse.sources.workbooks import decode_workbooks
 from tallyhouse.streaming.runs import StreamRun
-from tallyhouse.streaming.state import UpsertTable, append_batch, no_rows
+from tallyhouse.streaming.state import UpsertTable, append_batch, no_rows, read_journal
 
 # Under a stream's state folder: the workbooks that were unreadable or lacked the sheet.
 UNUSABLE = "unusable"
@@ -97,7 +97,8 @@ class ReportStream:
     def apply(self, submissions: DataFrame, batch_id: int) -> None:
         """Journal one batch's items, and rebuild from the journal just the selectors that it touches."""
         items = report_items(with_group(scored(submissions), self.groups), self.specs)
-        journal = append_batch(items, f"{self.run.state_folder}/items", batch_id)
+        append_batch(items, f"{self.run.state_folder}/items", batch_id)
+        journal = read_journal(items, f"{self.run.state_folder}/items")
         touched = with_key_in(journal, journal.where(F.col("batch_id") == batch_id), TREE_KEY)
         self.table.upsert(in_category(nest_items(touched)))
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.keyed import last_per_key, lookup, replace_by_key
-from tallyhouse.sources.partitions import overwrite_partitions
+from tallyhouse.sources.partitions import Partition, overwrite_partitions
 from tallyhouse.sources.tables import VersionedTable
 
 DELETED = "_deleted"
@@ -68,8 +68,12 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(0).select(F.lit(None).cast(f"struct<{schema}>").alias("row")).select("row.*").limit(0)
 
 
-def append_batch(rows: DataFrame, folder: str, batch_id: int, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Add a batch's rows to a journal and return all of it. A batch written again replaces its own earlier copy."""
-    rows = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
-    overwrite_partitions(rows, folder, [*partition_by, "batch_id"], "parquet")
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+def append_batch(rows: DataFrame, folder: str, batch_id: int, partition_by: Sequence[str] = ()) -> list[Partition]:
+    """Add a batch's rows to a journal and return their partitions. A batch written again replaces its earlier copy."""
+    numbered = rows.withColumn("batch_id", F.lit(batch_id))
+    return [written[:-1] for written in overwrite_partitions(numbered, folder, [*partition_by, "batch_id"], "parquet")]
+
+
+def read_journal(like: DataFrame, folder: str) -> DataFrame:
+    """All batches of a journal with the columns of ``like``, and their ``batch_id``."""
+    return like.sparkSession.read.schema(like.withColumn("batch_id", F.lit(0).cast("long")).schema).parquet(folder)

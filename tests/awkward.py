@@ -20,7 +20,8 @@ def order_line(**fields: str | None) -> tuple:
 
 
 def _order_lines() -> list[tuple]:
-    numerals = [" 1", "1.5E2", "+2 ", ".5", "5.", "-0", "N/A", "NaN", "Infinity", "1d", "\t1", " ", "", None, "１", "1,5"]
+    numerals = [" 1", "1.5E2", "+2 ", ".5", "5.", "-0"]
+    numerals += ["N/A", "NaN", "Infinity", "1d", "\t1", " ", "", None, "１", "1,5"]
     return [
         *(order_line(order_id=str(at), quantity=text, copon_discount_amount=text) for at, text in enumerate(numerals)),
         order_line(),
@@ -42,7 +43,8 @@ def _order_lines() -> list[tuple]:
 
 
 def _staged_files() -> list[tuple]:
-    dau, stock, product = "id,day,,users", "snapshot_date,warehouse_id,barcode,stock", "barcode,product_name,brand,category"
+    dau, stock = "id,day,,users", "snapshot_date,warehouse_id,barcode,stock"
+    product = "barcode,product_name,brand,category"
     event, show = "event_id,event_name,starts_on,ends_on,", "show_id,show_name,begin_time,end_time"
     order = ",".join(ORDER_FIELDS)
     files = [
@@ -87,7 +89,8 @@ SHEETS = [
         ["丙", "QQ_Total", 10, 12.005],
     ),
     score_sheet(
-        ["Total_DEC99", "Total_jan00", "Total_Jan00", None, "Total", "A_B_Jan16", "_Jan36", "X_Jan37", "", "Total_Jan00"],
+        ["Total_DEC99", "Total_jan00", "Total_Jan00", None, "Total", "A_B_Jan16"]
+        + ["_Jan36", "X_Jan37", "", "Total_Jan00"],
         [None, "SH_Modern_Trade", " 1.5 ", 2, 3, 4, 5, 6, 7, 8, 9, "n/a"],
         ["no label", None, 1, "", "x"],
         ["", "", 1],
@@ -187,7 +190,8 @@ def _graph_lines() -> list[tuple]:
     lines = [f"link,{link.replace('>', ',')}" for link in links.split()]
     lines += [f"node,{job},failure,idle" for job in ("a-x-1", "f1", "f2", "c2", "alone")]
     lines += ["node,a-x-1,success", "node,shop-e-d-v2,Failure", "node,shop-e-", "node,shop-", "node,é-x-y", "node,-x"]
-    lines += ["link,shop-q", "link,shop-q,", "link,,x", "link,p-1,q,extra", "node,", " node,z", "NODE,z", "node", "", None]
+    lines += ["link,shop-q", "link,shop-q,", "link,,x", "link,p-1,q,extra"]
+    lines += ["node,", " node,z", "NODE,z", "node", "", None]
     return list(enumerate(lines))
 
 
@@ -247,10 +251,22 @@ def awkward_tables() -> dict[str, list[tuple]]:
             for col_no, value in enumerate(row)
         ],
         "kpi_scores": _kpi_scores(),
-        "bottler_groups": [(1, "BIG", ["SH", "BJ", "SH", None]), (7, "North", ["SH", "XX"]), (8, "A", []), (9, "B", None)],
+        "bottler_groups": [
+            (1, "BIG", ["SH", "BJ", "SH", None]),
+            (7, "North", ["SH", "XX"]),
+            (8, "A", []),
+            (9, "B", None),
+        ],
         "report_store": _report_store(),
         "graph_lines": _graph_lines(),
         "authors": [(1, "Ann"), (2, "Bo"), (3, "Cy"), *((at, f"{'Zz'[at % 2]}{at}") for at in range(100, 230))],
-        "books": [(10, 1, None, "T"), (11, 1, 5, "T"), (12, 1, 5, "U"), (13, 1, -1, "V"), (14, 2, 0, "W"), (15, 99, 0, "X")],
+        "books": [
+            (10, 1, None, "T"),
+            (11, 1, 5, "T"),
+            (12, 1, 5, "U"),
+            (13, 1, -1, "V"),
+            (14, 2, 0, "W"),
+            (15, 99, 0, "X"),
+        ],
         "edit_requests": _edit_requests(),
     }

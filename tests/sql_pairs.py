@@ -39,6 +39,7 @@ SQL_OF_QUERY = {
     loads.load_merged_keep_duplicates: loads_sql.MERGED_SHOWS_WITH_REPEATS,
     loads.load_merged_stock: loads_sql.MERGED_STOCK,
     loads.nightly_warehouse_load: loads_sql.DELIVERY_ACCOUNT,
+    loads.partition_load_preview: loads_sql.ORDER_LOAD_PREVIEW,
     staging.check_staged_headers: staging_sql.HEADERS_PER_DELIVERY,
     staging.scan_staged_quoted: staging_sql.QUOTED_SHOWS,
     staging.staged_record_audit: staging_sql.MISSHAPEN_RECORDS,
@@ -53,6 +54,7 @@ SQL_OF_QUERY = {
     dimensions.assign_order_keys: dimensions_sql.ORDER_KEYS,
     dimensions.infer_missing_products: dimensions_sql.PRODUCTS_WITH_PLACEHOLDERS,
     dimensions.orders_with_product_keys: dimensions_sql.ORDERS_WITH_PRODUCT_KEYS,
+    dimensions.surrogate_key_conflicts: dimensions_sql.KEY_CONFLICTS,
     derive.derive_order_flags: derive_sql.ORDER_FLAGS,
     derive.derive_type_errors: derive_sql.BAD_NUMBERS,
     derive.derive_chained_amounts: derive_sql.NET_AMOUNTS,
@@ -62,6 +64,7 @@ SQL_OF_QUERY = {
     sheets.unpivot_sheet_scores: sheets_sql.LONG_SCORES,
     sheets.sheet_cell_rejects: sheets_sql.REJECTED_CELLS,
     scores.score_period_deltas: scores_sql.SCORE_CHANGES_WITHIN_SHEETS,
+    scores.missing_score_months: scores_sql.MISSING_MONTHS,
     scores.bottler_group_lookup: scores_sql.GROUP_COVERAGE,
     scores.score_restatements: scores_sql.RESTATED_SCORES,
     scores.top_bottlers: scores_sql.BEST_BOTTLERS,
@@ -79,6 +82,7 @@ SQL_OF_QUERY = {
     browse.report_lookup: browse_sql.OVERALL_SCORE_REPORTS,
     browse.stale_report_keys: browse_sql.STALE_KEYS,
     records.author_books: records_sql.BOOKS_PER_AUTHOR,
+    records.author_book_pages: records_sql.PAGES_OF_BOOKS,
     records.author_page: records_sql.PAGE_OF_AUTHORS,
     records.create_authors: records_sql.CREATED_AUTHORS,
     records.create_books: records_sql.CREATED_BOOKS,
@@ -87,6 +91,7 @@ SQL_OF_QUERY = {
     jobs.project_job_plan: jobs_sql.JOB_PLAN,
     jobs.project_start_jobs: jobs_sql.START_JOBS,
     jobs.project_graph_records: jobs_sql.SHOP_RECORDS,
+    jobs.project_removal_impact: jobs_sql.REMOVAL_IMPACT,
     jobs.job_hierarchy: jobs_sql.JOB_HIERARCHY,
     jobs.job_run_levels: jobs_sql.RUN_LEVELS,
     jobs.job_failure_impact: jobs_sql.FAILURE_IMPACT,

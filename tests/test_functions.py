@@ -35,7 +35,8 @@ def test_whole_numbers_fit_their_type(spark):
 
 
 def test_products_are_exact_to_the_cent(spark):
-    cases = {"1.005": "1.01", "-1.005": "-1.01", "0.004999999": "0.00", " 1.5E2": "150", "12345678901.125": "12345678901.13"}
+    cases = {"1.005": "1.01", "-1.005": "-1.01", "0.004999999": "0.00", " 1.5E2": "150"}
+    cases["12345678901.125"] = "12345678901.13"
     expected = {factor: Decimal(product) for factor, product in cases.items()} | {"1e40": None}
     assert_maps(spark, lambda factor: numbers.product_in_cents(F.lit("1"), factor), expected)
 

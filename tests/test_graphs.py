@@ -18,7 +18,8 @@ SEARCHES = [jobs.job_run_levels, jobs.job_failure_impact, jobs.job_graph_compone
 def check_searches(spark, folder, links, failed):
     lines = [f"link,{parent},{child}" for parent, child in links] + [f"node,{job},failure" for job in failed]
     data_dir = write_dataset(folder, graph_lines=list(enumerate(lines)))
-    side_by_side(spark, lambda query: assert_matches_sql(query(spark, data_dir), SQL_OF_QUERY[query], data_dir), SEARCHES)
+    for query, result in zip(SEARCHES, side_by_side(spark, lambda query: query(spark, data_dir), SEARCHES)):
+        assert_matches_sql(result, SQL_OF_QUERY[query], data_dir)
 
 
 def test_many_random_graphs_match_brute_force(spark, tmp_path):

@@ -48,7 +48,8 @@ def test_numbers_are_gap_free_and_ordered_however_the_input_is_divided(spark, as
 
 def test_running_max_carries_across_blocks(spark):
     chance = random.Random(1)
-    rows = [(chance.choice(["a", "a", "b", None]), at, chance.choice([None, chance.randrange(at + 1)])) for at in range(200)]
+    keys = chance.choices(["a", "a", "b", None], k=200)
+    rows = [(key, at, chance.choice([None, chance.randrange(at + 1)])) for at, key in enumerate(keys)]
     found = running_max(spark.createDataFrame(rows, "k string, at int, v int"), "k", F.col("at"), F.col("v"), "m", 7)
     expected = [
         (key, at, value, max((v for k, _, v in rows[:at] if k == key and v is not None), default=None))

@@ -6,6 +6,7 @@ import pytest
 
 from tallyhouse.plans.loads import FullLoad, LoadRefused, MergeLoad, PartitionLoad, load_deliveries, load_folder
 from tallyhouse.plans.refresh import ACCOUNT_TABLE, refresh_warehouse
+from tallyhouse.sources.warehouse import Warehouse
 from tests.support import Stopped, bag, data_files, stopping_before_note, write_files
 
 
@@ -19,7 +20,8 @@ def test_a_partition_load_touches_only_the_partitions_that_arrive(warehouse, tmp
 
     table = warehouse.read("ods.dau")
     assert table.columns == ["prt_path", "id", "day", "X_3", "users", "p_date"]
-    assert bag(table.select("prt_path", "id")) == bag([("p_date=09-01", "1"), ("p_date=09-02", "3"), ("p_date=09-03", "4")])
+    expected = [("p_date=09-01", "1"), ("p_date=09-02", "3"), ("p_date=09-03", "4")]
+    assert bag(table.select("prt_path", "id")) == bag(expected)
     assert first_day and first_day == data_files(warehouse.folder("ods.dau") + "/p_date=09-01")
 
 
@@ -82,7 +84,8 @@ def test_the_last_record_wins_across_splits(warehouse, tmp_path, as_if_large):
 @pytest.mark.parametrize("note", ["v000002/_version.json", "shows/_deliveries/load_2", "dau/_deliveries/load_1"])
 def test_a_refresh_stopped_at_any_point_is_completed_by_a_restart(warehouse, tmp_path, note):
     feeds = {"shows": MergeLoad("ods.shows", [0], "keep"), "dau": PartitionLoad("ods.dau", {"p": 0})}
-    files = {"shows/load_1/a": "k\n1", "shows/load_2/a": "k\n1\n1\n2", "dau/load_1/a": "d\n1\n2", "dau/load_2/a": "d\n2\n2"}
+    files = {"shows/load_1/a": "k\n1", "shows/load_2/a": "k\n1\n1\n2"}
+    files |= {"dau/load_1/a": "d\n1\n2", "dau/load_2/a": "d\n2\n2"}
     staging = write_files(tmp_path, files)
     with stopping_before_note(note), pytest.raises(Stopped):
         refresh_warehouse(warehouse, feeds, staging)
@@ -93,3 +96,19 @@ def test_a_refresh_stopped_at_any_point_is_completed_by_a_restart(warehouse, tmp
     assert bag(account) == bag([("shows", 1, 1), ("shows", 2, 3), ("dau", 1, 2), ("dau", 2, 3)])
     assert bag(restarted.read("ods.shows")) == bag([("", 1, "1"), ("", 1, "1"), ("", 2, "2")])
     assert bag(restarted.read("ods.dau").select("p")) == bag([("1",), ("2",), ("2",)])
+
+
+def test_quoting_can_be_switched_on_and_the_table_name_finds_the_staging_folder(spark, tmp_path):
+    files = {"stg.db/shows/a.csv": '"id","a,b"\n1,"x, ""y"""\n', "bad/a.csv": 'id,name\n1,"open\n'}
+    warehouse, spec = Warehouse(spark, write_files(tmp_path, files), "quoting_"), FullLoad("ods.shows", quoted=True)
+    load_folder(warehouse, spec)
+    with pytest.raises(LoadRefused, match="badly quoted"):
+        load_folder(warehouse, spec, str(tmp_path / "bad"))
+    assert warehouse.read("ods.shows").first().asDict() == {"prt_path": "", "id": "1", "a,b": 'x, "y"'}
+
+
+def test_partitions_added_to_an_existing_table_keep_their_exact_values(warehouse, tmp_path):
+    days = ["it's", "a\\b", " 01 ", ":name", "${x}", "a/b=%41", "NULL", "日", None]
+    write_files(tmp_path, {"load_1/a": "day\nfirst", "load_2/a": "day\n" + "".join(f"{day or ''},\n" for day in days)})
+    load_deliveries(warehouse, PartitionLoad("ods.t", {"p": 0}), str(tmp_path))
+    assert bag(warehouse.read("ods.t").select("day", "p")) == bag((day, day) for day in ["first", *days])

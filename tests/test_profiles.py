@@ -32,12 +32,14 @@ def test_distinct_counts_are_close(spark, datasets, dataset):
 
 @on_each_dataset
 def test_hot_barcodes_are_found(spark, datasets, dataset):
-    _, counts = run_duckdb("SELECT barcode, count(*) FROM order_lines WHERE barcode <> '' GROUP BY 1", datasets[dataset])
+    statement = "SELECT barcode, count(*) FROM order_lines WHERE barcode <> '' GROUP BY 1"
+    _, counts = run_duckdb(statement, datasets[dataset])
     check_hot_keys(profiles.approx_hot_barcodes(spark, datasets[dataset]).collect(), Counter(dict(counts)))
 
 
 def test_hot_keys_are_found_among_far_more_keys_than_the_sketch_holds(spark):
-    rows = spark.range(400_000).selectExpr("CASE WHEN id % 100 = 0 THEN 'hot' WHEN id % 202 = 1 THEN 'warm' ELSE string(id) END k")
+    key = "CASE WHEN id % 100 = 0 THEN 'hot' WHEN id % 202 = 1 THEN 'warm' ELSE string(id) END AS k"
+    rows = spark.range(400_000).selectExpr(key)
     counts = Counter("hot" if at % 100 == 0 else "warm" if at % 202 == 1 else str(at) for at in range(400_000))
     check_hot_keys(hot_keys(rows, "k", share=0.01).collect(), counts)
 

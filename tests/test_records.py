@@ -13,7 +13,8 @@ from tests.support import Stopped, bag, stopping_before_note, write_dataset
 
 
 def record_store(warehouse, data_dir) -> RecordStore:
-    tables = (warehouse.table(f"db.{name}", read_table(warehouse.spark, data_dir, name)) for name in ("authors", "books"))
+    spark = warehouse.spark
+    tables = (warehouse.table(f"db.{name}", read_table(spark, data_dir, name)) for name in ("authors", "books"))
     return RecordStore(*tables, rejected=warehouse.table("db.rejected"))
 
 
@@ -36,7 +37,8 @@ def test_pages_are_capped_and_numbered_at_any_depth(spark, offset, size, shown):
 def test_creates_store_accepted_rows_and_report_the_others(store, edits):
     store.create_authors(edits)
     assert bag(store.authors.read().where("author_id > 229")) == bag([(230, "ann")])
-    assert bag(store.rejected.read()) == bag([(0, ["unique"]), (14, ["unique"]), (21, ["nullable"]), (28, ["nullable"])])
+    rejected = [(0, ["unique"]), (14, ["unique"]), (21, ["nullable"]), (28, ["nullable"])]
+    assert bag(store.rejected.read()) == bag(rejected)
     store.create_books(edits)
     assert bag(store.books.read().where("book_id > 15")) == bag([(16, 1, None, "New")])
     assert bag(store.rejected.read()) == bag([(112, ["author", "title"]), (119, ["author"])])

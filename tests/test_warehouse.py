@@ -79,7 +79,8 @@ def test_sql_parameters_are_only_ever_data(spark):
     # A made-up injection attempt.
     attack = "x' OR '1'='1 {rows} :name"
     rows = spark.createDataFrame([("x",), (attack,)], "name string")
-    assert bag(run_sql(spark, "SELECT * FROM {rows} WHERE name = :name", {"name": attack}, rows=rows)) == bag([(attack,)])
+    found = run_sql(spark, "SELECT * FROM {rows} WHERE name = :name", {"name": attack}, rows=rows)
+    assert bag(found) == bag([(attack,)])
 
 
 @pytest.mark.parametrize("dataset", ["sample", "awkward"])
