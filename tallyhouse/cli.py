@@ -13,8 +13,10 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.derive import DeriveSpec
+from tallyhouse.plans.deliveries import load_folder
 from tallyhouse.plans.derive import BadValues, derive_table
-from tallyhouse.plans.loads import FullLoad, Load, LoadRefused, MergeLoad, PartitionLoad, load_folder
+from tallyhouse.plans.loads import FullLoad, Load, LoadRefused, PartitionLoad
+from tallyhouse.plans.merges import MergeLoad
 from tallyhouse.plans.refresh import refresh_warehouse
 from tallyhouse.plans.scorecard import SCORE_SHEET, publish_scorecard
 from tallyhouse.session import build_session

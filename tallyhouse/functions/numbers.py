@@ -5,18 +5,23 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-NUMERAL = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
+# Text made of only these characters is a decimal numeral if a cast accepts it. This is much faster than a pattern.
+NUMERAL_CHARACTERS = "0.123456789-+eE "
+
 _WHOLE_NUMBER = r"\A[+-]?\d++\z"
 
 
-def is_numeral(text: Column) -> Column:
-    """Whether the text is a decimal numeral, with optional sign, exponent and outer spaces."""
-    return text.rlike(NUMERAL)
+def to_number(text: Column, data_type: str = "double") -> Column:
+    """The value of a decimal numeral, with optional sign, exponent and outer spaces.
 
+    Any other text gives null, as do values that the type cannot hold.
+    """
+    return F.when((text != "") & (F.ltrim(text, F.lit(NUMERAL_CHARACTERS)) == ""), text.try_cast(data_type))
 
-def to_number(text: Column, data_type: str = "double") -> Column:
-    """The value of a decimal numeral; null for any other text and for values that the type cannot hold."""
-    return F.when(is_numeral(text), text.try_cast(data_type))
+
+def is_numeral(text: Column) -> Column:
+    """Whether :func:`to_number` can read the text."""
+    return to_number(text).isNotNull()
 
 
 def to_whole_number(text: Column, data_type: str = "int") -> Column:

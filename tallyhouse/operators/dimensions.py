@@ -27,20 +27,22 @@ def refresh_rows(stored: DataFrame, staged: DataFrame, keys: Sequence[str]) -> D
     return joined.withColumns(refreshed).drop("_record")
 
 
-def merge_rows(
-    stored: DataFrame | None, staged: DataFrame, keys: Sequence[str], last_id: int, tie_break: Sequence[str] = ()
+def new_rows(
+    stored: DataFrame | None, staged: DataFrame, keys: Sequence[str], last_id: int, order: Sequence[str]
 ) -> tuple[DataFrame, int]:
-    """Merge staged records into a dimension, keeping no history. Returns its rows and its highest surrogate key.
+    """The staged records whose key is not stored, with the ids after ``last_id`` by ``order``; and the last id."""
+    arrivals = staged if stored is None else without_key_in(staged, stored, keys)
+    return number_rows(arrivals, order, SURROGATE_KEY, after=last_id)
+
 
-    Records with a new key get the ids after ``last_id``, without gaps, in order of key and then of ``tie_break``
-    columns, which are not stored. A left join and an anti join are used instead of one full outer join, because
-    those can be broadcast when a side is small and split when a key is hot. ``staged`` is read twice.
+def merge_rows(stored: DataFrame, staged: DataFrame, keys: Sequence[str], last_id: int) -> tuple[DataFrame, int]:
+    """Merge one staged record per key into a dimension, keeping no history. Returns its rows and its highest id.
+
+    New keys get the ids after ``last_id``, in order and without gaps. A left join and an anti join are used instead
+    of one full outer join, because those can be broadcast when a side is small and split when a key is hot.
+    ``staged`` is read twice.
     """
-    arrivals = staged if stored is None else without_key_in(staged, stored, keys)
-    added, last_id = number_rows(arrivals, [*keys, *tie_break], SURROGATE_KEY, after=last_id)
-    added = added.drop(*tie_break)
-    if stored is None:
-        return added, last_id
+    added, last_id = new_rows(stored, staged, keys, last_id, order=keys)
     return refresh_rows(stored, staged, keys).unionByName(added, allowMissingColumns=True), last_id
 
 

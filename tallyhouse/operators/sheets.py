@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import parse_month
-from tallyhouse.functions.numbers import is_numeral, to_number
+from tallyhouse.functions.numbers import to_number
 from tallyhouse.functions.text import is_blank, split_once
 from tallyhouse.operators.keyed import lookup
 
@@ -73,7 +73,7 @@ class Sheets:
         dated = lookup(self._data_cells(), months, [self.sheet, "col_no"])
         labelled = self._with_label(dated.where("col_no = 1 OR score_month IS NOT NULL"))
         bottler, channel = split_once(F.col("label"), "_")
-        return labelled.where("label != '' AND col_no > 1").where(is_numeral(F.col("cell"))).select(
+        scores = labelled.where("label != '' AND col_no > 1").select(
             self.sheet,
             "row_no",
             "col_no",
@@ -81,8 +81,9 @@ class Sheets:
             channel.alias("channel"),
             "kpi",
             "score_month",
-            F.col("cell").try_cast("double").alias("score"),
+            to_number(F.col("cell")).alias("score"),
         )
+        return scores.where("score IS NOT NULL")
 
     def rejected_cells(self) -> DataFrame:
         """The filled score cells that :meth:`scores` cannot use, each with the first ``reason`` that applies."""

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.paths import PARTITION_PATH
 from tallyhouse.operators.derive import DeriveSpec, derive_columns, type_errors
-from tallyhouse.plans.loads import Outcome, PartitionLoad, load_deliveries
+from tallyhouse.plans.deliveries import Outcome, load_deliveries
+from tallyhouse.plans.loads import PartitionLoad
 from tallyhouse.scratch import materialize_and_measure
 from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.partitions import Partition, in_partitions, overwrite_partitions
@@ -87,7 +88,7 @@ def load_and_derive(load: PartitionLoad, feed_folder: str, features: FeatureTabl
     """Load a feed's new deliveries, after each one refreshing the features of just the partitions it brought."""
     warehouse, partition_by = features.warehouse, list(load.partition_by)
 
-    def refresh_arrived(arrived: list[Partition]) -> None:
+    def refresh_arrived(arrived: Sequence[Partition]) -> None:
         loaded = warehouse.read(load.table).where(in_partitions(partition_by, arrived)).drop(*partition_by)
         features.refresh(loaded.toDF(*(field.name for field in features.spec.fields)))
 

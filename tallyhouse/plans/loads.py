@@ -1,44 +1,45 @@
-"""Loading deliveries of staged CSV files into warehouse tables.
+"""How a delivery of staged CSV files changes a warehouse table: by replacing all of it, or some of its partitions.
 
-A load spec names a table and says how a delivery changes it. All fields are stored as text, under the names in the
-first delivery's header; later deliveries fill the same columns by position. A delivery is checked before anything
-is written, and a refused one changes nothing.
+All fields are stored as text, under the names in the first delivery's header; later deliveries fill the same
+columns by position. A delivery is checked before anything is written, and a refused one changes nothing.
+Merges into a dimension are in :mod:`tallyhouse.plans.merges`, and :mod:`tallyhouse.plans.deliveries` runs all kinds.
 """
 
 from __future__ import annotations
 
-import logging
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
-from typing import Literal
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.functions.paths import PARTITION_PATH, partition_path
 from tallyhouse.functions.text import column
-from tallyhouse.operators.dimensions import SURROGATE_KEY, merge_rows
-from tallyhouse.operators.keyed import last_per_key
-from tallyhouse.operators.numbering import highest_id
-from tallyhouse.scratch import materialize, materialize_and_measure
-from tallyhouse.session import side_by_side
-from tallyhouse.sources.folders import Folder
-from tallyhouse.sources.landing import land_files
 from tallyhouse.sources.partitions import Partition, folder_value, gather_partitions
-from tallyhouse.sources.staged import Delivery, check_delivery
+from tallyhouse.sources.staged import Delivery
 from tallyhouse.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 STAGING_DATABASE = "stg"
-DELIVERY_PREFIX = "load_"
 
 
 class LoadRefused(Exception):
     """A delivery cannot be loaded. The table is unchanged."""
 
 
+@dataclass(frozen=True)
+class Effect:
+    """What one delivery did to its table."""
+
+    refusal: str | None = None
+    """Why the delivery changed nothing, if it was refused."""
+    partitions: Sequence[Partition] = ()
+    """The partitions that it replaced."""
+    n_new_keys: int = 0
+    """The surrogate keys that it was given."""
+
+
 @dataclass(frozen=True)
 class Load(ABC):
     """How the deliveries of one feed change one table."""
@@ -49,29 +50,38 @@ class Load(ABC):
     quoted: bool = field(default=False, kw_only=True)
     """Whether fields may be wrapped in double quotes. A delivery with a badly quoted record is then refused."""
 
-    def apply(self, warehouse: Warehouse, delivery: Delivery, load_no: int | None = None) -> list[Partition]:
-        """Apply a checked delivery and return the partitions it replaced, if any, or raise :class:`LoadRefused`.
+    @abstractmethod
+    def apply(self, warehouse: Warehouse, deliveries: Sequence[Delivery]) -> list[Effect]:
+        """Apply one of :meth:`batches` and return each delivery's effect. Applying it again changes nothing."""
 
-        Repeating the last ``load_no`` changes nothing.
-        """
-        if delivery.problem:
-            raise LoadRefused(delivery.problem)
-        return self._write(warehouse, delivery, load_no) or []
+    @abstractmethod
+    def layout(self, fields: Sequence[str]) -> list[str]:
+        """The table's columns, given the feed's fields."""
+
+    def batches(self, deliveries: Sequence[Delivery]) -> list[Sequence[Delivery]]:
+        """The waiting deliveries, cut into the runs that one write of the table can apply together."""
+        return [[delivery] for delivery in deliveries]
 
     def staging_folder(self, warehouse: Warehouse) -> str:
         """Where the table's files land unless the caller says otherwise: ``stg.x`` for ``ods.x``."""
         return warehouse.folder(f"{STAGING_DATABASE}.{self.table.partition('.')[2]}")
 
-    @abstractmethod
-    def _write(self, warehouse: Warehouse, delivery: Delivery, load_no: int | None) -> list[Partition] | None: ...
+    def field_names(self, delivery: Delivery, stored: StructType | None, positions: Collection[int] = ()) -> list[str]:
+        """The names under which a delivery's fields are stored, or :class:`LoadRefused` if they cannot be.
 
-    @abstractmethod
-    def layout(self, fields: Sequence[str]) -> list[str]:
-        """The table's columns, given the feed's fields."""
+        ``stored`` is the table's schema, if it exists, and ``positions`` are fields that the load cannot do without.
+        """
+        if delivery.problem:
+            raise LoadRefused(delivery.problem)
+        if stored is None:
+            names = self._names_for_new_table(delivery)
+        else:
+            names = [name for name in stored.names if name not in self.layout([])]
+        if not all(0 <= position < len(names) for position in positions):
+            raise LoadRefused(f"positions {list(positions)} do not all lie within the {len(names)} fields")
+        return names
 
-    def _field_names(self, delivery: Delivery, stored_columns: Sequence[str] | None) -> list[str]:
-        if stored_columns:
-            return [name for name in stored_columns if name not in self.layout([])]
+    def _names_for_new_table(self, delivery: Delivery) -> list[str]:
         names = delivery.column_names
         layout = self.layout(names)
         distinct = len({name.lower() for name in layout}) == len(layout)
@@ -83,21 +93,37 @@ class Load(ABC):
 
 
 @dataclass(frozen=True)
-class FullLoad(Load):
+class ReplacingLoad(Load):
+    """A load whose deliveries take the place of stored rows, without having to read them."""
+
+    def apply(self, warehouse: Warehouse, deliveries: Sequence[Delivery]) -> list[Effect]:
+        (delivery,) = deliveries
+        try:
+            return [self._replace(warehouse, delivery)]
+        except LoadRefused as refusal:
+            return [Effect(refusal=str(refusal))]
+
+    @abstractmethod
+    def _replace(self, warehouse: Warehouse, delivery: Delivery) -> Effect: ...
+
+
+@dataclass(frozen=True)
+class FullLoad(ReplacingLoad):
     """Each delivery replaces the whole table."""
 
     def layout(self, fields: Sequence[str]) -> list[str]:
         return [PARTITION_PATH, *fields]
 
-    def _write(self, warehouse: Warehouse, delivery: Delivery, load_no: int | None) -> None:
+    def _replace(self, warehouse: Warehouse, delivery: Delivery) -> Effect:
         table = warehouse.table(self.table)
         live = table.live()
-        names = self._field_names(delivery, live and live.schema.names)
+        names = self.field_names(delivery, live and live.schema)
         table.publish(delivery.rows(names, keep=[F.lit("").alias(PARTITION_PATH)]))
+        return Effect()
 
 
 @dataclass(frozen=True)
-class PartitionLoad(Load):
+class PartitionLoad(ReplacingLoad):
     """Each delivery replaces exactly the partitions that it has records for."""
 
     partition_by: Mapping[str, int]
@@ -106,147 +132,17 @@ class PartitionLoad(Load):
     def layout(self, fields: Sequence[str]) -> list[str]:
         return [PARTITION_PATH, *fields, *self.partition_by]
 
-    def _write(self, warehouse: Warehouse, delivery: Delivery, load_no: int | None) -> list[Partition]:
+    def _replace(self, warehouse: Warehouse, delivery: Delivery) -> Effect:
         table = warehouse.partitioned_table(self.table, list(self.partition_by))
-        schema = table.schema()
-        names = self._field_names(delivery, schema and schema.names)
-        values = dict(zip(self.partition_by, map(column, _at_positions(names, self.partition_by.values()))))
+        names = self.field_names(delivery, table.schema(), self.partition_by.values())
+        values = {name: column(names[position]) for name, position in self.partition_by.items()}
         rows = delivery.rows(names).select(
             partition_path(values).alias(PARTITION_PATH),
             "*",
             *(folder_value(name, value).alias(name) for name, value in values.items()),
         )
-        return table.replace_partitions(gather_partitions(rows, table.partition_by))
-
-
-@dataclass(frozen=True)
-class MergeLoad(Load):
-    """Each delivery updates a dimension by natural key and adds new keys under gap-free surrogate keys."""
-
-    keys: Sequence[int]
-    """The 0-based positions of the natural key's fields."""
-    on_duplicate: Literal["error", "latest", "keep"] = "error"
-    """What to do when a delivery repeats a key.
-
-    ``error`` refuses the delivery and lists the keys in :attr:`repeated_keys_table`. ``latest`` takes each key's
-    last record. ``keep`` takes them all: repeats of a stored key share its id, and new ones each get their own.
-    """
-    latest_by: Sequence[int] = ()
-    """The positions of fields that order a key's records, ahead of file path and line."""
-
-    def __post_init__(self) -> None:
-        if not self.keys:
-            raise ValueError("a merge needs at least one key field")
-        if self.on_duplicate not in ("error", "latest", "keep"):
-            raise ValueError(f"unknown duplicate policy {self.on_duplicate!r}")
-
-    @property
-    def repeated_keys_table(self) -> str:
-        """The table that lists the repeated keys of the delivery last refused for them."""
-        return f"rejects.{self.table}"
-
-    def layout(self, fields: Sequence[str]) -> list[str]:
-        return [PARTITION_PATH, SURROGATE_KEY, *fields]
-
-    def _write(self, warehouse: Warehouse, delivery: Delivery, load_no: int | None) -> None:
-        table = warehouse.table(self.table)
-        live = table.live()
-        if live and load_no is not None and live.notes.get("load_no") == load_no:
-            table.register()
-            return
-        names = self._field_names(delivery, live and live.schema.names)
-        keys = _at_positions(names, self.keys)
-        staged = self._staged_rows(warehouse, delivery, names, keys)
-
-        stored, last_id = None, 0
-        if live:
-            stored = live.read(warehouse.spark)
-            last_id = live.notes["last_id"] if "last_id" in live.notes else highest_id(stored, SURROGATE_KEY)
-        merged, last_id = merge_rows(stored, staged, keys, last_id, tie_break=["_origin"])
-        rows = merged.select(F.lit("").alias(PARTITION_PATH), SURROGATE_KEY, *map(column, names))
-        table.publish(rows, last_id=last_id, load_no=load_no)
-
-    def _staged_rows(self, warehouse: Warehouse, delivery: Delivery, names: list[str], keys: list[str]) -> DataFrame:
-        records = delivery.rows(names, keep=[F.struct("path", "position").alias("_origin")])
-        if self.on_duplicate == "keep":
-            return materialize(records)
-        order = [*_at_positions(names, self.latest_by), "_origin"]
-        repeated = F.col("_copies") > 1
-        latest = last_per_key(records, keys, order, _copies=F.count("*"))
-        latest, found = materialize_and_measure(latest, repeated=F.count_if(repeated))
-        if found["repeated"] and self.on_duplicate == "error":
-            key = F.array(*map(column, keys)).alias("key")
-            repeats = latest.where(repeated).select(key, F.col("_copies").alias("n_records"))
-            warehouse.table(self.repeated_keys_table).publish(repeats)
-            raise LoadRefused(f"{found['repeated']} keys are repeated; {self.repeated_keys_table} lists them")
-        return latest.drop("_copies")
-
-
-def _at_positions(names: Sequence[str], positions: Collection[int]) -> list[str]:
-    if not all(0 <= position < len(names) for position in positions):
-        raise LoadRefused(f"positions {list(positions)} do not all lie within the {len(names)} fields")
-    return [names[position] for position in positions]
-
-
-def load_folder(warehouse: Warehouse, spec: Load, folder: str | None = None) -> Delivery:
-    """Load all files below ``folder``, or the table's staging folder, as one delivery. May raise LoadRefused."""
-    delivery = check_delivery(warehouse.spark, folder or spec.staging_folder(warehouse), spec.quoted)
-    spec.apply(warehouse, delivery)
-    return delivery
-
-
-@dataclass(frozen=True)
-class Outcome:
-    """What became of one numbered delivery."""
-
-    load_no: int
-    status: Literal["loaded", "refused"]
-    reason: str | None
-    n_files: int
-    n_records: int
-    table_rows: int | None
-
-
-def load_deliveries(
-    warehouse: Warehouse,
-    spec: Load,
-    feed_folder: str | None = None,
-    count_rows: bool = False,
-    after_load: Callable[[list[Partition]], None] | None = None,
-) -> list[Outcome]:
-    """Apply the deliveries in ``feed_folder/load_<n>`` in order, going on past refused ones.
-
-    Each outcome is noted beside the table, and a delivery with a note is not applied again. So a stopped run can
-    simply be restarted, and a later run picks up only what is new; a corrected delivery needs a new number.
-    ``after_load`` gets the partitions that an accepted delivery replaced, before its outcome is noted. With
-    ``count_rows``, outcomes also give the table's size.
-    """
-    spark, feed_folder = warehouse.spark, feed_folder or spec.staging_folder(warehouse)
-    ledger = Folder(spark, f"{warehouse.folder(spec.table)}/_deliveries")
-    names = Folder(spark, feed_folder).numbered(DELIVERY_PREFIX)
-    notes = {load_no: ledger.read_note(name) for load_no, name in names.items()}
-    pending = [load_no for load_no, note in notes.items() if note is None]
-    folders = [f"{feed_folder}/{names[load_no]}" for load_no in pending]
-    checked = side_by_side(spark, lambda folder: check_delivery(spark, folder, spec.quoted), folders)
-
-    if not warehouse.has_table(spec.table):
-        warehouse.attach(spec.table)
-    for load_no, delivery in zip(pending, checked):
-        try:
-            replaced = spec.apply(warehouse, delivery, load_no)
-        except LoadRefused as refusal:
-            status, reason = "refused", str(refusal)
-            log.warning("delivery %s for %s was refused: %s", load_no, spec.table, reason)
-        else:
-            status, reason = "loaded", None
-            if after_load:
-                after_load(replaced)
-        table_rows = None
-        if count_rows:
-            table_rows = warehouse.read(spec.table).count() if warehouse.has_table(spec.table) else 0
-        notes[load_no] = asdict(Outcome(load_no, status, reason, delivery.n_files, delivery.n_records, table_rows))
-        ledger.write_note(names[load_no], notes[load_no])
-    return [Outcome(**note) for note in notes.values()]
+        gathered = gather_partitions(rows, table.partition_by, n_rows=delivery.n_records)
+        return Effect(partitions=table.replace_partitions(gathered))
 
 
 def preview_partition_loads(stored: DataFrame, staged: DataFrame) -> DataFrame:
@@ -261,9 +157,3 @@ def preview_partition_loads(stored: DataFrame, staged: DataFrame) -> DataFrame:
     action = F.expr("CASE WHEN n_replaced = 0 THEN 'create' WHEN 2 * n_staged < n_replaced THEN 'shrink' END")
     changes = sizes.withColumn("n_replaced", before).where("load_no IS NOT NULL")
     return changes.withColumn("action", F.coalesce(action, F.lit("replace")))
-
-
-def land_deliveries(files: DataFrame, staging_folder: str) -> None:
-    """Land rows of ``(path, feed, load_no, landed_at, body)`` as ``staging_folder/<feed>/load_<n>/<path>``."""
-    path = F.format_string(f"%s/{DELIVERY_PREFIX}%d/%s", "feed", "load_no", "path")
-    land_files(files.withColumn("path", path), staging_folder, content="body")

@@ -8,7 +8,8 @@ from dataclasses import asdict
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallyhouse.plans.loads import Load, load_deliveries
+from tallyhouse.plans.deliveries import load_deliveries
+from tallyhouse.plans.loads import Load
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.warehouse import Warehouse
 

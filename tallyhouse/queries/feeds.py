@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.plans.loads import STAGING_DATABASE, FullLoad, MergeLoad, PartitionLoad, land_deliveries
+from tallyhouse.plans.deliveries import land_deliveries
+from tallyhouse.plans.loads import STAGING_DATABASE, FullLoad, PartitionLoad
+from tallyhouse.plans.merges import MergeLoad
 from tallyhouse.plans.payloads import DataSource
 from tallyhouse.sources.dataset import ORDER_FIELDS, read_table
 from tallyhouse.sources.landing import land_files

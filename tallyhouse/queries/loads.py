@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.paths import partition_path
 from tallyhouse.operators.dimensions import SURROGATE_KEY
-from tallyhouse.plans.loads import Load, MergeLoad, PartitionLoad, load_deliveries, preview_partition_loads
+from tallyhouse.plans.deliveries import load_deliveries
+from tallyhouse.plans.loads import Load, PartitionLoad, preview_partition_loads
+from tallyhouse.plans.merges import MergeLoad
 from tallyhouse.plans.refresh import refresh_warehouse
 from tallyhouse.queries.feeds import FEEDS, INVENTORY_FIELDS, PRODUCT_FIELDS, SHOW_FIELDS, feed_files, land_feeds
 from tallyhouse.sources.dataset import read_order_days, read_table

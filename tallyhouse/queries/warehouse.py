@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import NUMERAL
+from tallyhouse.functions.numbers import NUMERAL_CHARACTERS
 from tallyhouse.functions.text import null_if_empty
 from tallyhouse.sources.dataset import read_order_days, read_table
 from tallyhouse.sources.partitions import folder_value, overwrite_partitions
@@ -24,7 +24,8 @@ PRODUCT_COMMENTS = {
 CATEGORY_REVENUE_STATEMENT = """
 WITH sold AS (
     SELECT barcode, count(*) AS n_lines,
-           sum(if(quantity RLIKE :numeral AND price RLIKE :numeral, double(quantity) * double(price), NULL)) AS revenue
+           sum(try_cast(quantity AS double) * try_cast(price AS double))
+               FILTER (WHERE btrim(quantity || price, :numeral_characters) = '') AS revenue
     FROM {order_lines} WHERE pay_date BETWEEN :first_day AND :last_day GROUP BY barcode),
 categories AS (SELECT barcode, min(category) AS category FROM {product_dim} GROUP BY barcode)
 SELECT category, sum(n_lines) AS n_lines, sum(revenue) AS revenue
@@ -67,7 +68,7 @@ def sql_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Lines are summed per barcode before the join, so a best-seller joins as one row.
     """
-    parameters = {"first_day": "2015-11-01", "last_day": "2016-01-31", "numeral": NUMERAL}
+    parameters = {"first_day": "2015-11-01", "last_day": "2016-01-31", "numeral_characters": NUMERAL_CHARACTERS}
     tables = {name: read_table(spark, data_dir, name) for name in ("order_lines", "product_dim")}
     return run_sql(spark, CATEGORY_REVENUE_STATEMENT, parameters, **tables)
 

@@ -4,16 +4,38 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from tallyhouse.sources.folders import Folder
+
 SCRATCH_SETTING = "spark.checkpoint.dir"
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused path under the session's checkpoint folder."""
-    return f"{_scratch_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_scope_folder.get() or _scratch_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch files that this thread writes inside the block when the block ends.
+
+    Jobs that publish their result run inside a scope, so a nightly load or a long-lived stream does not fill the
+    shared folder. Whatever is materialized in the block cannot be read after it.
+    """
+    with Folder(spark, _scratch_root(spark)).temporary_subfolder("scope") as folder:
+        token = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)
 
 
 def _scratch_root(spark: SparkSession) -> str:

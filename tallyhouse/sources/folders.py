@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +46,16 @@ class Folder:
         """Make the folder and its parents, if absent."""
         self._files.mkdirs(self._at())
 
+    @contextmanager
+    def temporary_subfolder(self, purpose: str) -> Iterator[str]:
+        """The path of a new, uniquely named subfolder, which is removed with its content when the block ends."""
+        name = f"{purpose}-{uuid.uuid4().hex}"
+        self._files.mkdirs(self._at(name))
+        try:
+            yield f"{self.path}/{name}"
+        finally:
+            self._files.delete(self._at(name), True)
+
     def numbered(self, prefix: str) -> dict[int, str]:
         """The entries named ``prefix`` and a number, by ascending number."""
         names = [entry.getPath().getName() for entry in self._files.listStatus(self._at())] if self.exists() else []

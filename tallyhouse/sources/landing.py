@@ -19,6 +19,9 @@ from tallyhouse.functions.paths import escape_path, folders_above, parent_path,
 from tallyhouse.scratch import materialize_and_measure
 from tallyhouse.sources.folders import Folder
 
+# A feed's folder holds one subfolder per delivery, named by this prefix and the delivery's number.
+DELIVERY_PREFIX = "load_"
+
 _ENTRY = pa.schema({"path": pa.string(), "is_file": pa.bool_(), "size_bytes": pa.int64(), "seconds": pa.int64()})
 
 

@@ -15,6 +15,9 @@ Partition = tuple[str | None, ...]
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _LONGEST_NAME = 255
 
+# One task writes this many rows in about a second.
+_FEW_ROWS = 250_000
+
 
 def folder_value(name: str, value: Column) -> Column:
     """A partition value as it can stand in a folder name.
@@ -28,9 +31,16 @@ def folder_value(name: str, value: Column) -> Column:
     return F.when(fits, value).otherwise(F.concat(F.left(value, F.lit(24)), F.lit("~"), F.sha2(value, 256)))
 
 
-def gather_partitions(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Shuffle rows that come in no order, so that a small partition gets one file and a large one many tasks."""
-    return rows.hint("rebalance", *map(column, partition_by))
+def gather_partitions(rows: DataFrame, partition_by: Sequence[str], n_rows: int | None = None) -> DataFrame:
+    """Shuffle rows that come in no order, so that a small partition gets one file and a large one many tasks.
+
+    Spark would hand a small input to a single task, which then spends its time opening one file after another. If
+    ``n_rows`` shows that no partition can be large, the partitions are dealt out to all cores instead.
+    """
+    keys = [column(name) for name in partition_by]
+    if n_rows is not None and n_rows <= _FEW_ROWS:
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    return rows.hint("rebalance", *keys)
 
 
 def overwrite_partitions(

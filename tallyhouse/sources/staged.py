@@ -72,6 +72,8 @@ class Delivery:
     records: DataFrame | None = None
     """``(path, position, line)`` of each record, if there is no problem."""
     quoted: bool = False
+    load_no: int | None = None
+    """The delivery's place in its feed, if the feed numbers them."""
 
     def rows(self, names: Sequence[str] | None = None, keep: Sequence[Column | str] = ()) -> DataFrame:
         """The ``keep`` columns of the records, then their fields as text, named by position or from the header."""

@@ -2,8 +2,10 @@ from __future__ import annotations
 
 import csv
 import json
+import re
 from datetime import date
 from decimal import Decimal
+from itertools import product
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -29,6 +31,12 @@ def test_only_decimal_numerals_are_numbers(spark):
     assert_maps(spark, numbers.to_number, good | bad)
 
 
+def test_every_short_text_is_read_as_the_grammar_of_numerals_says(spark):
+    numeral = re.compile(r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *")
+    texts = ["".join(letters) for size in range(6) for letters in product("1.-+e d", repeat=size)]
+    assert_maps(spark, numbers.to_number, {text: float(text) if numeral.fullmatch(text) else None for text in texts})
+
+
 def test_whole_numbers_fit_their_type(spark):
     cases = {"+7": 7, "-2147483648": -(2**31), "2147483648": None, "12.0": None, " 1": None}
     assert_maps(spark, numbers.to_whole_number, cases)

@@ -1,10 +1,13 @@
 from __future__ import annotations
 
+import random
 from dataclasses import replace
 
 import pytest
 
-from tallyhouse.plans.loads import FullLoad, LoadRefused, MergeLoad, PartitionLoad, load_deliveries, load_folder
+from tallyhouse.plans.deliveries import load_deliveries, load_folder
+from tallyhouse.plans.loads import FullLoad, LoadRefused, PartitionLoad
+from tallyhouse.plans.merges import MergeLoad
 from tallyhouse.plans.refresh import ACCOUNT_TABLE, refresh_warehouse
 from tallyhouse.sources.warehouse import Warehouse
 from tests.support import Stopped, bag, data_files, stopping_before_note, write_files
@@ -70,7 +73,7 @@ def test_repeated_keys_are_refused_and_listed(warehouse, tmp_path):
     write_files(tmp_path, {"load_1/a": "k\n1", "load_2/a": "k\n2\n2\n,\n,\n,\n3", "load_3/a": "k\n4"})
     outcomes = load_deliveries(warehouse, spec, str(tmp_path))
     assert [outcome.status for outcome in outcomes] == ["loaded", "refused", "loaded"]
-    assert bag(warehouse.read(spec.repeated_keys_table)) == bag([(["2"], 2), ([None], 3)])
+    assert bag(warehouse.read(spec.repeated_keys_table)) == bag([(2, ["2"], 2), (2, [None], 3)])
     assert bag(warehouse.read("ods.t")) == bag([("", 1, "1"), ("", 2, "4")])
 
 
@@ -112,3 +115,22 @@ def test_partitions_added_to_an_existing_table_keep_their_exact_values(warehouse
     write_files(tmp_path, {"load_1/a": "day\nfirst", "load_2/a": "day\n" + "".join(f"{day or ''},\n" for day in days)})
     load_deliveries(warehouse, PartitionLoad("ods.t", {"p": 0}), str(tmp_path))
     assert bag(warehouse.read("ods.t").select("day", "p")) == bag((day, day) for day in ["first", *days])
+
+
+@pytest.mark.parametrize("policy", ["error", "latest"])
+def test_waiting_deliveries_are_merged_in_one_write_as_if_in_turn(warehouse, tmp_path, policy):
+    chance, keys = random.Random(3), ["", *map(str, range(14))]
+    bodies = [["k,v", *(f"{key},{chance.random():.2f}" for key in chance.sample(keys, 6))] for _ in range(5)]
+    bodies[0] += ["20,repeated", "20,again"]
+    files = [{f"load_{load_no}/a.csv": "\n".join(body)} for load_no, body in enumerate(bodies, 8)]
+    files[2]["load_10/b.csv"] = "another,header"
+    in_turn, at_once = MergeLoad("ods.in_turn", [0], policy), MergeLoad("ods.at_once", [0], policy)
+    for delivery in files:
+        expected = load_deliveries(warehouse, in_turn, write_files(tmp_path, delivery), count_rows=True)
+
+    with stopping_before_note("at_once/_deliveries/load_9"), pytest.raises(Stopped):
+        load_deliveries(warehouse, at_once, str(tmp_path), count_rows=True)
+    outcomes = load_deliveries(warehouse, at_once, str(tmp_path), count_rows=True)
+    assert [replace(found, reason=None) for found in outcomes] == [replace(found, reason=None) for found in expected]
+    assert bag(warehouse.read("ods.at_once")) == bag(warehouse.read("ods.in_turn"))
+    assert len(list(warehouse.table("ods.at_once").versions())) == 1
