@@ -44,7 +44,11 @@ def utc_seconds(moment: Column) -> Column:
     return F.unix_date(moment.cast("date")).cast("long") * 86400 + clock
 
 
+def utc_moment(seconds: Column) -> Column:
+    """Whole seconds since 1970 as a zoneless timestamp that holds UTC."""
+    return F.timestamp_add("SECOND", seconds, F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))
+
+
 def utc_text(seconds: Column) -> Column:
     """Whole seconds since 1970 as UTC text like ``2016-03-01T04:05:06``."""
-    moment = F.timestamp_add("SECOND", seconds, F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))
-    return F.translate(moment.cast("string"), " ", "T")
+    return F.translate(utc_moment(seconds).cast("string"), " ", "T")

@@ -1,24 +1,98 @@
 """Reachability in directed graphs given as ``(parent, child)`` text columns, with no limit on path length.
 
-Each algorithm repeats an aggregation and a join until nothing is left to do, materializing its state after every
-step. The state never holds more rows than the graph has nodes and edges, and no node's neighbours are collected.
+Each algorithm repeats a join and an aggregation until nothing is left to do, materializing its state after every
+step. The state never holds more rows than the graph has nodes and edges, settled nodes leave it, and no node's
+neighbours are collected. Edges may repeat.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.keyed import lookup
-from tallyhouse.scratch import materialize_and_measure
+from tallyhouse.scratch import materialize, materialize_and_measure
 
 # Shortcuts around a cycle double in length at every step. They stop growing here, beyond any real path.
 _LONGEST = 2**31
 
 
+@dataclass(frozen=True)
+class _Search:
+    """Gives each node the best of its seed value and of the values that its parents offer.
+
+    In a step, every edge offers its parent's value to its child. If that parent has no open edge of its own, its
+    value is final and the edge is ``closed``. If it has just one, the edge moves up to the grandparent, so chains
+    halve at each step. The state holds one row per open edge, and one with a null ``parent`` per node.
+    """
+
+    best: str
+    """The aggregate that picks among values, and among the lengths of parallel edges."""
+    offer: str
+    """What an edge of some ``length`` makes of its parent's ``value``."""
+    go_on_while: str
+    """Steps go on while any edge was ``closed``, or while any node ``improved``."""
+
+    def run(self, seeds: DataFrame, edges: DataFrame) -> DataFrame:
+        """``(node, value, is_final)``. The nodes that are not final still had an open edge when the steps ended."""
+        offers = edges.selectExpr("child AS node", "parent", "1L AS length", "NULL AS value")
+        state, settled = materialize(self._gather(seeds, offers)), []
+        while True:
+            nodes = state.where("parent IS NULL")
+            settled.append(nodes.where("is_final AND NOT is_parent"))
+            state, seen = materialize_and_measure(
+                self._gather(nodes.where("is_parent OR NOT is_final"), self._offers(state)),
+                n_open=F.count("parent"),
+                n_busy=F.count_if(self.go_on_while),
+            )
+            if not (seen["n_open"] and seen["n_busy"]):
+                settled.append(state.where("parent IS NULL"))
+                return reduce(DataFrame.union, settled).select("node", "value", "is_final")
+
+    def _offers(self, state: DataFrame) -> DataFrame:
+        """Each open edge with the value it offers, and with its next parent, which is null once it is closed."""
+        edges = state.where("parent IS NOT NULL").select("node", "parent", "length")
+        parents = state.where("is_parent")
+        parents = parents.selectExpr("node AS parent", "value", "is_final", "only_parent", "length AS length_above")
+        return lookup(edges, parents, ["parent"]).selectExpr(
+            "node",
+            "if(is_final, NULL, coalesce(only_parent, parent)) AS parent",
+            f"if(is_final, NULL, least(length + if(only_parent IS NULL, 0, length_above), {_LONGEST})) AS length",
+            f"{self.offer} AS value",
+        )
+
+    def _gather(self, nodes: DataFrame, offers: DataFrame) -> DataFrame:
+        """The next state. An offer gives one row for its edge, one for its child and one for its parent."""
+        rows = offers.selectExpr("""
+            stack(3, node,   parent, NULL,   length, NULL,  false,          false,
+                     node,   NULL,   parent, length, value, parent IS NULL, false,
+                     parent, NULL,   NULL,   NULL,   NULL,  false,          true)
+            AS (     node,   parent, via,    length, value, closed,         is_parent)""")
+        rows = rows.unionByName(nodes.selectExpr("node", "value", "value AS previous"), allowMissingColumns=True)
+        summary = [
+            f"{self.best}(length) AS length",
+            f"{self.best}(value) AS value",
+            f"NOT {self.best}(value) <=> {self.best}(previous) AS improved",
+            "count(via) = 0 AS is_final",
+            "if(min(via) = max(via), min(via), NULL) AS only_parent",
+            "any(closed) AS closed",
+            "any(is_parent) <=> true AS is_parent",
+        ]
+        return rows.where("node IS NOT NULL").groupBy("node", "parent").agg(*map(F.expr, summary))
+
+
+_LONGEST_PATH = _Search(best="max", offer="value + length", go_on_while="closed")
+_FIRST_ANCESTOR = _Search(best="min", offer="value", go_on_while="improved")
+_NEAREST_SOURCE = _Search(
+    best="min",
+    offer="if(value IS NULL, NULL, struct(value.hops + length AS hops, value.source))",
+    go_on_while="improved",
+)
+
+
 def endpoints(edges: DataFrame) -> DataFrame:
     """``(node)`` for both ends of every edge, with repeats."""
     return edges.selectExpr("explode(array(parent, child)) AS node")
@@ -29,82 +103,38 @@ def waves(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
     ``nodes`` lists every node, any number of times.
     """
-    seeds = nodes.selectExpr("node", "0L AS value")
-    settled = _propagate(edges, seeds, F.max, lambda value, length: value + length, while_any="closed")
-    return settled.select("node", F.when(F.col("first_parent").isNull(), F.col("value")).cast("int").alias("wave"))
+    found = _LONGEST_PATH.run(nodes.selectExpr("node", "0L AS value"), edges)
+    return found.selectExpr("node", "int(if(is_final, value, NULL)) AS wave")
 
 
 def nearest_sources(sources: DataFrame, edges: DataFrame) -> DataFrame:
     """``(node, source, hops)`` for each node that a source reaches: the nearest one, the least by name on ties."""
-
-    def extend(value: Column, length: Column) -> Column:
-        return value.withField("hops", value["hops"] + length)
-
-    seeds = sources.selectExpr("node", "struct(0L AS hops, node AS source) AS value")
-    reached = _propagate(edges, seeds, F.min, extend, while_any="improved").where("value IS NOT NULL")
-    return reached.selectExpr("node", "value.source", "int(value.hops) AS hops")
-
-
-def _propagate(
-    edges: DataFrame,
-    seeds: DataFrame,
-    best: Callable[[Column | str], Column],
-    extend: Callable[[Column, Column], Column],
-    while_any: str,
-) -> DataFrame:
-    """Give each node the ``best`` of its seed value and its parents' values, each ``extend``-ed by the path length.
-
-    In a step, every edge offers its parent's value to its child. If that parent has just one parent of its own, the
-    edge is then moved up to it, so chains halve at each step; if it has none, its value is final and the edge is
-    ``closed``. Steps go on while edges remain and any row is ``closed`` or ``improved``, as ``while_any`` says.
-    ``first_parent`` in the result is null for nodes with no open edge left.
-    """
-    per_node = [
-        best("value").alias("value"),
-        best(F.expr("if(is_own, value, NULL)")).alias("previous"),
-        F.min("parent").alias("first_parent"),
-        F.max("parent").alias("last_parent"),
-        best(F.expr("if(parent IS NULL, NULL, length)")).alias("parent_length"),
-    ]
-    offer = [
-        F.col("node"),
-        F.expr("if(first_parent <=> last_parent, first_parent, parent) AS parent"),
-        F.expr(f"if(first_parent = last_parent, least(length + parent_length, {_LONGEST}), length) AS length"),
-        extend(F.col("value"), F.col("length")).alias("value"),
-        F.expr("first_parent IS NULL AS closed"),
-    ]
-    progress = {"open": F.count("parent"), "busy": F.count_if(while_any)}
-
-    state = edges.selectExpr("child AS node", "parent", "1L AS length", "false AS is_own")
-    state = state.unionByName(seeds, allowMissingColumns=True)
-    while True:
-        nodes = state.groupBy("node").agg(*per_node)
-        open_edges = state.where("parent IS NOT NULL").select("node", "parent", "length")
-        offers = lookup(open_edges, nodes.withColumnRenamed("node", "parent"), ["parent"]).select(*offer)
-        own = nodes.selectExpr("node", "value", "true AS is_own", "NOT value <=> previous AS improved")
-        state, seen = materialize_and_measure(offers.unionByName(own, allowMissingColumns=True), **progress)
-        if not (seen["open"] and seen["busy"]):
-            return state.groupBy("node").agg(*per_node)
+    found = _NEAREST_SOURCE.run(sources.selectExpr("node", "struct(0L AS hops, node AS source) AS value"), edges)
+    return found.where("value IS NOT NULL").selectExpr("node", "value.source", "int(value.hops) AS hops")
 
 
 def components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(node, group, size)``: the nodes joined by edges in either direction, each group named by its least node.
 
     In a step, every group merges into the neighbour with the least hash, and edges inside a group vanish. Hashes
-    are unrelated to the graph's shape, so even a chain shrinks by a steady factor per step. The state holds
-    the edges between groups ``a`` and ``b``, and for each node ``a`` its present group ``b``.
+    are unrelated to the graph's shape, so even a chain shrinks by a steady factor per step. The state holds the
+    edges between groups ``a`` and ``b``, and for each node ``a`` its group ``b``, until that has no edge left.
     """
-    both_ways = edges.selectExpr("inline(array(struct(parent AS a, child AS b), struct(child AS a, parent AS b)))")
-    members = nodes.selectExpr("node AS a", "node AS b", "false AS is_edge")
-    state = members.union(both_ways.withColumn("is_edge", F.lit(True)))
+    both_ways = edges.selectExpr("stack(2, parent, child, child, parent) AS (a, b)", "true AS is_edge")
+    state = nodes.selectExpr("node AS a", "node AS b", "false AS is_edge").union(both_ways)
     leader = F.min(F.least(_shuffled(F.col("a")), _shuffled(F.col("b"))))["node"].alias("leader")
+    settled = []
     while True:
         leaders = state.where("is_edge").groupBy("a").agg(leader)
         moved = lookup(lookup(state, leaders.toDF("a", "new_a"), ["a"]), leaders.toDF("b", "new_b"), ["b"])
-        moved = moved.selectExpr("if(is_edge, new_a, a) AS a", "coalesce(new_b, b) AS b", "is_edge")
+        moved = moved.selectExpr(
+            "if(is_edge, new_a, a) AS a", "coalesce(new_b, b) AS b", "is_edge", "new_b IS NULL AS is_settled"
+        )
         state, left = materialize_and_measure(moved.where("a != b OR NOT is_edge").distinct(), n=F.count_if("is_edge"))
         if not left["n"]:
-            return _named_groups(state.selectExpr("a AS node", "b AS label"))
+            return _named_groups(reduce(DataFrame.union, settled, state).selectExpr("a AS node", "b AS label"))
+        settled.append(state.where("is_settled"))
+        state = state.where("NOT is_settled")
 
 
 def cycles(edges: DataFrame) -> DataFrame:
@@ -115,7 +145,8 @@ def cycles(edges: DataFrame) -> DataFrame:
     are dropped, and where the two are the same node the group is complete. The rest repeat with fewer edges.
     """
     searches = _up_and_down(edges)
-    stuck = waves(endpoints(searches), searches).where("wave IS NULL")
+    no_seeds = searches.selectExpr("child AS node", "0L AS value").limit(0)
+    stuck = _LONGEST_PATH.run(no_seeds, searches).where("NOT is_final")
     core = stuck.groupBy(F.expr("substring(node, 2) AS node")).count().where("count = 2")
     edges, left = materialize_and_measure(_within(edges, core.selectExpr("node", "0 AS label")), open=F.count("*"))
 
@@ -123,9 +154,8 @@ def cycles(edges: DataFrame) -> DataFrame:
     while left["open"]:
         searches = _up_and_down(edges)
         seeds = endpoints(searches).withColumn("value", _shuffled(F.expr("substring(node, 2)")))
-        firsts = _propagate(searches, seeds, F.min, lambda value, _: value, while_any="improved")
         found = [F.max(F.when(F.col("node").startswith(mark), F.col("value.node"))) for mark in "><"]
-        labels = firsts.groupBy(F.expr("substring(node, 2)")).agg(F.array(*found))
+        labels = _FIRST_ANCESTOR.run(seeds, searches).groupBy(F.expr("substring(node, 2)")).agg(F.array(*found))
         inner = _within(edges, labels).withColumn("is_open", F.expr("label[0] != label[1]"))
         inner, left = materialize_and_measure(inner, open=F.count_if("is_open"))
         complete.append(inner.where("NOT is_open").selectExpr("child AS node", "label[0] AS label"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import named_fields, split_fields
 from tallyhouse.operators import graphs
-from tallyhouse.operators.keyed import lookup
+from tallyhouse.operators.keyed import lookup, without_key_in
 
 _NAMED_NODE = r"\Anode,(\w+)-(\w+)-([^,]*)"
 
@@ -83,14 +83,20 @@ class JobGraph:
         outside = lost.where(F.col("project").isNotNull() & ~project_of(F.col("job")).eqNullSafe(F.col("project")))
         return lookup(outside, totals, ["job"]).withColumn("orphaned", F.expr("n_parents_lost = n_parents"))
 
+    def undeclared_jobs(self) -> DataFrame:
+        """The jobs that links name but no node line declares, with how many parents and children each has."""
+        ends = self.links().distinct().selectExpr("stack(2, parent, 0, 1, child, 1, 0) AS (node, up, down)")
+        linked = ends.groupBy("node").agg(F.sum("up").alias("n_parents"), F.sum("down").alias("n_children"))
+        return without_key_in(linked, self._nodes(), ["node"]).withColumnRenamed("node", "job")
+
     def run_levels(self) -> DataFrame:
         """The ``wave`` in which each job can run after all its parents, or that a cycle leaves it ``blocked``."""
-        levels = graphs.waves(self._jobs(), self.links().distinct())
+        levels = graphs.waves(self._jobs(), self.links())
         return levels.selectExpr("node AS job", "wave", "wave IS NULL AS blocked")
 
     def failure_impact(self) -> DataFrame:
         """Each job at or downstream of a failure, with the nearest ``failed_job`` and the ``hops`` from it."""
-        held_up = graphs.nearest_sources(self._nodes().where("result = 'failure'"), self.links().distinct())
+        held_up = graphs.nearest_sources(self._nodes().where("result = 'failure'"), self.links())
         return held_up.toDF("job", "failed_job", "hops")
 
     def components(self) -> DataFrame:
@@ -99,4 +105,4 @@ class JobGraph:
 
     def cycles(self) -> DataFrame:
         """The jobs that wait for themselves, grouped by circular dependency."""
-        return graphs.cycles(self.links().distinct()).toDF("job", "cycle_id", "cycle_size")
+        return graphs.cycles(self.links()).toDF("job", "cycle_id", "cycle_size")

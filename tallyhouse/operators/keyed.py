@@ -6,7 +6,10 @@ size is under the session's threshold, and otherwise shuffles and splits hot par
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +17,11 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.text import column, quote_name
 
 
+def has_values(values: Mapping[str, Any]) -> Column:
+    """Whether a row has all the given column values, which are bound as literals. Never null."""
+    return reduce(and_, (column(name).eqNullSafe(value) for name, value in values.items()), F.lit(True))
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``table`` to ``rows`` on equally named keys, null matching null.
 

@@ -42,13 +42,19 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0
     return ranged.withColumn(name, start + F.col("_place")).drop(*place), after + seen["n_rows"]
 
 
-def running_max(rows: DataFrame, key: str, order: Column, value: Column, name: str, block_size: int) -> DataFrame:
+def running_max(
+    rows: DataFrame, key: str, order: Column, value: Column, name: str, block_size: int | None
+) -> DataFrame:
     """Add the greatest ``value`` among the earlier rows with the same key; null if there is none.
 
     ``order`` is a dense whole number, distinct within a key. It is cut into blocks of ``block_size``: one window
     runs inside each block and another over the block maxima, so a key with n rows never puts more than about
-    ``max(block_size, n / block_size)`` of them in one task.
+    ``max(block_size, n / block_size)`` of them in one task. A table known to be small needs no blocks: pass None.
     """
+    if block_size is None:
+        earlier = Window.partitionBy(key).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return rows.withColumn(name, F.max(value).over(earlier))
+
     blocked = rows.withColumns({"_order": order, "_block": F.floor(order / block_size), "_value": value})
     earlier_blocks = Window.partitionBy(key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     earlier_rows = Window.partitionBy(key, "_block").orderBy("_order").rowsBetween(Window.unboundedPreceding, -1)

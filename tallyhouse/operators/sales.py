@@ -41,17 +41,25 @@ def revenue_scorecard(orders: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def daily_sales(orders: DataFrame) -> DataFrame:
-    """Per day and warehouse, and per day in total: lines, orders, buyers and money, with two weekly comparisons."""
+    """Per day and warehouse, and per day in total: lines, orders, buyers and money, with two weekly comparisons.
+
+    Two levels of two distinct counts copy each row six times, so lines are first added up into baskets.
+    """
     given = [to_number(F.col(name), MONEY) for name in ("copon_discount_amount", "system_discount_amount")]
-    discounts = [F.coalesce(amount, F.lit(0)) for amount in given]
-    days = priced_lines(orders).groupingSets([["day", "warehouse_id"], ["day"]], "day", "warehouse_id").agg(
-        (F.grouping("warehouse_id") == 1).alias("is_total"),
+    coupon, system = (F.coalesce(amount, F.lit(0)) for amount in given)
+    baskets = priced_lines(orders).groupBy("day", "warehouse_id", "order_id", "user_id")
+    baskets = baskets.agg(
         F.count("*").alias("n_lines"),
+        F.sum("amount").alias("revenue"),
+        F.sum(F.greatest(-F.col("amount"), F.lit(0))).alias("refunds"),
+        F.sum(coupon + system).alias("discounts"),
+    )
+    days = baskets.groupingSets([["day", "warehouse_id"], ["day"]], "day", "warehouse_id").agg(
+        (F.grouping("warehouse_id") == 1).alias("is_total"),
+        F.sum("n_lines").alias("n_lines"),
         F.count_distinct(null_if_empty(F.col("order_id"))).alias("n_orders"),
         F.count_distinct(null_if_empty(F.col("user_id"))).alias("n_buyers"),
-        F.sum("amount").cast(MONEY).alias("revenue"),
-        F.sum(F.greatest(-F.col("amount"), F.lit(0))).cast(MONEY).alias("refunds"),
-        F.sum(discounts[0] + discounts[1]).cast(MONEY).alias("discounts"),
+        *(F.sum(name).cast(MONEY).alias(name) for name in ("revenue", "refunds", "discounts")),
     )
     calendar = Window.partitionBy("warehouse_id", "is_total").orderBy(F.unix_date("day"))
     return days.withColumns(

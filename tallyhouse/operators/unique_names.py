@@ -17,9 +17,10 @@ from tallyhouse.operators.keyed import lookup, with_key_in
 from tallyhouse.operators.numbering import number_rows, running_max
 from tallyhouse.operators.records import mark_known
 from tallyhouse.scratch import materialize, materialize_and_measure
+from tallyhouse.session import fits_one_task
 
 
-def serve_in_order(stored: DataFrame, requests: DataFrame, key: str, block_size: int | None = None) -> DataFrame:
+def serve_in_order(stored: DataFrame, requests: DataFrame, key: str) -> DataFrame:
     """Each ``(request_id, verb, <key>, name)`` with its ``status`` against the stored ``(<key>, name)`` records.
 
     The status is created, updated or deleted, or else not_found, nullable (no name) or unique (name taken). Records
@@ -27,20 +28,15 @@ def serve_in_order(stored: DataFrame, requests: DataFrame, key: str, block_size:
     """
     requests, n_requests = number_rows(requests, ["request_id"], "turn")
     deletions = requests.where("verb = 'delete'").groupBy(key).agg(F.min("turn").alias("deleted_at"))
-    addressed = requests.withColumn(key, F.when(F.col("verb") != "create", F.col(key)))
-    addressed = lookup(mark_known(addressed, stored, key, "known"), deletions.dropna(), [key])
-    status = F.expr("""
-        CASE WHEN verb != 'create' AND (NOT known OR turn > deleted_at) THEN 'not_found'
-             WHEN verb = 'delete' THEN 'deleted'
-             WHEN name IS NULL OR name = '' THEN 'nullable' END""")
-    screened = materialize(addressed.withColumn("status", status).drop("known"))
+    screened = materialize(_screen(stored, requests, deletions, key))
 
     claims = screened.where("status IS NULL").drop("status")
     holders = lookup(with_key_in(stored.select(key, "name"), claims, ["name"]), deletions, [key])
     claims = claims.unionByName(holders.withColumn("turn", F.lit(0)), allowMissingColumns=True)
     claims = claims.withColumn("granted", F.lit(True))
+    block_size = None if fits_one_task(stored.sparkSession, n_requests) else math.isqrt(n_requests) + 1
     while True:
-        judged = _judge(claims, key, never=n_requests + 1, block_size=block_size or math.isqrt(n_requests) + 1)
+        judged = _judge(claims, key, never=n_requests + 1, block_size=block_size)
         claims, seen = materialize_and_measure(judged, overturned=F.count_if("overturned"))
         if not seen["overturned"]:
             break
@@ -50,7 +46,18 @@ def serve_in_order(stored: DataFrame, requests: DataFrame, key: str, block_size:
     return screened.where("status IS NOT NULL").select(*columns).union(verdicts.select(*columns))
 
 
-def _judge(claims: DataFrame, key: str, never: int, block_size: int) -> DataFrame:
+def _screen(stored: DataFrame, requests: DataFrame, deletions: DataFrame, key: str) -> DataFrame:
+    """Add the ``status`` of the requests that do not depend on who holds which name; null for the others."""
+    addressed = requests.withColumn(key, F.when(F.col("verb") != "create", F.col(key)))
+    addressed = lookup(mark_known(addressed, stored, key, "known"), deletions.dropna(), [key])
+    status = F.expr("""
+        CASE WHEN verb != 'create' AND (NOT known OR turn > deleted_at) THEN 'not_found'
+             WHEN verb = 'delete' THEN 'deleted'
+             WHEN name IS NULL OR name = '' THEN 'nullable' END""")
+    return addressed.withColumn("status", status).drop("known")
+
+
+def _judge(claims: DataFrame, key: str, never: int, block_size: int | None) -> DataFrame:
     """Judge every claim, taking the other claims' ``granted`` as true. Stored names are claims at turn 0."""
     turn, granted = F.col("turn"), F.col("granted")
     # A created record has no id yet, so its turn tells it from the other owners.

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.operators.sheets import Sheets
 from tallyhouse.plans.scorecard import SCORE_SHEET, audit_workbooks, workbook_facts
 from tallyhouse.queries.feeds import land_workbooks
+from tallyhouse.scratch import scratch_scope
 from tallyhouse.sources.dataset import read_table
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.sources.workbooks import decode_workbooks, read_workbook_files
@@ -19,9 +20,9 @@ def _exported_sheets(spark: SparkSession, data_dir: str) -> Sheets:
 def workbook_kpi_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table of all workbooks: monthly scores with group, change since last month and since last December."""
     warehouse = Warehouse.scratch(spark)
-    groups = read_table(spark, data_dir, "bottler_groups")
-    facts = workbook_facts(warehouse, land_workbooks(warehouse, data_dir), groups)
-    return warehouse.table("scorecard.facts").publish(facts)
+    folder, groups = land_workbooks(warehouse, data_dir), read_table(spark, data_dir, "bottler_groups")
+    with scratch_scope(spark):
+        return warehouse.table("scorecard.facts").publish(workbook_facts(warehouse, folder, groups))
 
 
 def scan_workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:

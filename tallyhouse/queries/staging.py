@@ -3,16 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.operators.derive import typed_with_failures
-from tallyhouse.operators.keyed import lookup
 from tallyhouse.plans.payloads import parse_payload
 from tallyhouse.queries.feeds import INVENTORY_PAYLOAD, SHOW_FIELDS, feed_files, inventory_records
 from tallyhouse.scratch import scratch_folder
 from tallyhouse.sources import staged
 from tallyhouse.sources.dataset import read_table
-from tallyhouse.sources.landing import file_inventory, land_files
+from tallyhouse.sources.landing import file_headers, file_inventory, land_files
 from tallyhouse.sources.warehouse import Warehouse
 
 
@@ -25,14 +23,8 @@ def _landed(files: DataFrame) -> str:
 def check_staged_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivery's headers: how many files have each, whether it is the only one, and the names it gives."""
     files = read_table(spark, data_dir, "staged_files")
-    headers = staged.file_headers(spark, _landed(files)).join(files.select("path", "feed", "load_no"), "path")
-    counted = headers.groupBy("feed", "load_no", "header").agg(F.count("*").alias("n_files"))
-    sizes = files.groupBy("feed", "load_no").agg(F.count("*").alias("n_delivered"))
-    return lookup(counted, sizes, ["feed", "load_no"]).select(
-        *counted.columns,
-        (F.col("n_files") == F.col("n_delivered")).alias("load_ok"),
-        staged.column_names(F.col("header")).alias("column_names"),
-    )
+    headers = file_headers(spark, _landed(files)).join(files.select("path", "feed", "load_no"), "path")
+    return staged.header_counts(headers, ["feed", "load_no"])
 
 
 def scan_staged_quoted(spark: SparkSession, data_dir: str) -> DataFrame:

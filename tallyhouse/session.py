@@ -29,6 +29,10 @@ LOCAL_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+# The most rows that a job may give one task in order to save a shuffle, unless the session says otherwise.
+ROWS_PER_TASK_SETTING = "spark.tallyhouse.rowsPerTask"
+_ROWS_PER_TASK = 250_000
+
 
 def build_session(app_name: str = "tallyhouse", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Master and resources are left to ``spark-submit``."""
@@ -41,6 +45,11 @@ def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) ->
     return build_session(settings={**LOCAL_SETTINGS, **sized, **(settings or {})})
 
 
+def fits_one_task(spark: SparkSession, n_rows: int) -> bool:
+    """Whether a table of this size needs no protection against hot keys, since one task could take all of it."""
+    return n_rows <= int(spark.conf.get(ROWS_PER_TASK_SETTING, None) or _ROWS_PER_TASK)
+
+
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
     """Deal a table of just one or two splits out to all cores, ahead of costly work. Larger ones are not shuffled."""
     if scan.rdd.getNumPartitions() > 2:

@@ -65,18 +65,27 @@ class Database:
             _execute(connection, *statements)
 
 
-def _execute(connection: Any, *statements: str) -> None:
+@contextmanager
+def _transaction(connection: Any) -> Iterator[None]:
     connection.setAutoCommit(False)
     try:
-        with closing(connection.createStatement()) as runner:
-            for statement in statements:
-                runner.execute(statement)
+        yield
     except BaseException:
         connection.rollback()
         raise
     connection.commit()
 
 
+def _execute(connection: Any, *statements: str, bound: Sequence[int] = ()) -> None:
+    """Run the statements as one transaction, each with the ``bound`` numbers for its question marks."""
+    with _transaction(connection):
+        for statement in statements:
+            with closing(connection.prepareStatement(statement)) as prepared:
+                for place, number in enumerate(bound, 1):
+                    prepared.setLong(place, number)
+                prepared.execute()
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A relational table of bounded text columns with a primary key.
@@ -128,7 +137,7 @@ class KeyedTable:
                 self._insert(hashed.fillna("", values), staging)
                 _execute(connection, f"CREATE INDEX {staging.rpartition('.')[2]}_hash ON {staging} (key_hash)")
                 for first, last in self._batches(connection, staging):
-                    _execute(connection, *self._replace_batch(staging, first, last))
+                    self._replace_batch(connection, staging, first, last)
             finally:
                 _execute(connection, f"DROP TABLE {staging}")
 
@@ -155,25 +164,29 @@ class KeyedTable:
 
     def _batches(self, connection: Any, staging: str) -> Iterator[tuple[int, int]]:
         """Consecutive ranges of ``key_hash`` that each hold one batch of the staged rows."""
-        first = 0
+        first, listing = 0, f"SELECT key_hash FROM {staging} WHERE key_hash >= ? ORDER BY key_hash"
         while True:
-            with closing(connection.createStatement(_SCROLLABLE, _READ_ONLY)) as query:
+            with closing(connection.prepareStatement(listing, _SCROLLABLE, _READ_ONLY)) as query:
                 query.setMaxRows(self.batch_size)
-                hashes = query.executeQuery(f"SELECT key_hash FROM {staging} WHERE key_hash >= {first} ORDER BY 1")
+                query.setLong(1, first)
+                hashes = query.executeQuery()
                 if not hashes.last():
                     return
                 last = hashes.getLong(1)
             yield first, last
             first = last + 1
 
-    def _replace_batch(self, staging: str, first: int, last: int) -> list[str]:
-        in_batch = f"key_hash BETWEEN {first} AND {last}"
+    def _replace_batch(self, connection: Any, staging: str, first: int, last: int) -> None:
+        """Move one batch into the table. All batches share the statements' text, so the database plans them once."""
+        in_batch = "key_hash BETWEEN ? AND ?"
         same_key = " AND ".join(f"s.{name} = {self.name}.{name}" for name in ("key_hash", *self.keys))
         restored = [
             name if name in self.keys else f"CASE WHEN {name}_is_null = 0 THEN {name} END" for name in self.limits
         ]
-        return [
+        _execute(
+            connection,
             f"DELETE FROM {self.name} WHERE {in_batch} AND EXISTS (SELECT 1 FROM {staging} s WHERE {same_key})",
             f"INSERT INTO {self.name} ({', '.join(self.limits)}, key_hash) "
             f"SELECT DISTINCT {', '.join(restored)}, key_hash FROM {staging} WHERE {in_batch}",
-        ]
+            bound=(first, last),
+        )

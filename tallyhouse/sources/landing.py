@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 import os
 import posixpath
 import uuid
@@ -22,6 +23,7 @@ from tallyhouse.sources.folders import Folder
 # A feed's folder holds one subfolder per delivery, named by this prefix and the delivery's number.
 DELIVERY_PREFIX = "load_"
 
+_ENTRIES_PER_TASK = 10_000
 _ENTRY = pa.schema({"path": pa.string(), "is_file": pa.bool_(), "size_bytes": pa.int64(), "seconds": pa.int64()})
 
 
@@ -74,8 +76,35 @@ def relative_path(spark: SparkSession, folder: str) -> Column:
     return F.when(encoded.contains("%"), decoded).otherwise(encoded)
 
 
-def list_files(spark: SparkSession, folder: str, entries_per_task: int = 10_000) -> DataFrame:
-    """``(path, size_bytes, seconds)`` of every visible file below ``folder``, with paths relative to it.
+def list_files(spark: SparkSession, folder: str, entries_per_task: int = _ENTRIES_PER_TASK) -> DataFrame:
+    """``(path, size_bytes, seconds)`` of every visible file below ``folder``, with paths relative to it."""
+    return _walk(spark, folder, entries_per_task).withColumn("path", unescape_path(F.col("path")))
+
+
+def file_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """``(path, header)`` of every visible file below ``folder``. An empty file has an empty header.
+
+    Only the first line of each file is read, so the cost follows the number of files and not their size.
+    """
+    uri = Folder(spark, folder).uri
+
+    def read_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, root = _file_system(uri)
+        for batch in batches:
+            headers = []
+            for name in batch["path"].to_pylist():
+                with io.BufferedReader(storage.open_input_stream(posixpath.join(root, name))) as stream:
+                    line = stream.readline().decode("utf-8-sig", errors="replace")
+                headers.append(line.removesuffix("\r\n").removesuffix("\n"))
+            yield batch.append_column("header", pa.array(headers, pa.string()))
+
+    names = _walk(spark, folder).select("path").repartition(spark.sparkContext.defaultParallelism, "path")
+    headers = names.mapInArrow(read_first_lines, "path string, header string")
+    return headers.withColumn("path", unescape_path(F.col("path")))
+
+
+def _walk(spark: SparkSession, folder: str, entries_per_task: int = _ENTRIES_PER_TASK) -> DataFrame:
+    """The visible files below ``folder``, under the names that they have on disk.
 
     Spark's own file sources leave out empty files, so tasks walk the tree instead. A task that has seen
     ``entries_per_task`` entries hands back the folders it has not opened, and the next pass spreads those over the
@@ -107,8 +136,7 @@ def list_files(spark: SparkSession, folder: str, entries_per_task: int = 10_000)
         entries, left = materialize_and_measure(entries, folders=F.count_if(~F.col("is_file")))
         passes.append(entries.where("is_file"))
         if not left["folders"]:
-            files = reduce(DataFrame.union, passes)
-            return files.select(unescape_path(F.col("path")).alias("path"), "size_bytes", "seconds")
+            return reduce(DataFrame.union, passes).drop("is_file")
         tasks = min(left["folders"], 4 * spark.sparkContext.defaultParallelism)
         folders = entries.where("NOT is_file").select("path").repartition(tasks, "path")
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import column
+from tallyhouse.session import fits_one_task
 
 Partition = tuple[str | None, ...]
 
@@ -15,9 +16,6 @@ Partition = tuple[str | None, ...]
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _LONGEST_NAME = 255
 
-# One task writes this many rows in about a second.
-_FEW_ROWS = 250_000
-
 
 def folder_value(name: str, value: Column) -> Column:
     """A partition value as it can stand in a folder name.
@@ -38,7 +36,7 @@ def gather_partitions(rows: DataFrame, partition_by: Sequence[str], n_rows: int
     ``n_rows`` shows that no partition can be large, the partitions are dealt out to all cores instead.
     """
     keys = [column(name) for name in partition_by]
-    if n_rows is not None and n_rows <= _FEW_ROWS:
+    if n_rows is not None and fits_one_task(rows.sparkSession, n_rows):
         return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
     return rows.hint("rebalance", *keys)
 

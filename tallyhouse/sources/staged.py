@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.text import is_well_quoted, named_fields, null_if_empty, split_fields, split_quoted_fields
 from tallyhouse.operators.keyed import lookup
 from tallyhouse.sources.folders import Folder, count_files
-from tallyhouse.sources.landing import list_files, relative_path
+from tallyhouse.sources.landing import relative_path
 
 # A blank header name becomes this prefix and the column's 1-based position.
 UNNAMED_PREFIX = "X_"
@@ -44,14 +44,6 @@ def records_in(lines: DataFrame) -> DataFrame:
     return marked.where("NOT is_header AND line != ''").drop("is_header")
 
 
-def file_headers(spark: SparkSession, folder: str) -> DataFrame:
-    """``(path, header)`` for every file below ``folder``. An empty file has an empty header."""
-    openings = read_lines(spark, folder).where("position.split = 0")
-    listed = list_files(spark, folder).select("path")
-    candidates = openings.unionByName(listed, allowMissingColumns=True)
-    return candidates.groupBy("path").agg(F.coalesce(F.min_by("line", "position.row"), F.lit("")).alias("header"))
-
-
 def column_names(header: Column) -> Column:
     """The array of column names that a header gives."""
     return F.transform(
@@ -60,6 +52,13 @@ def column_names(header: Column) -> Column:
     )
 
 
+def header_counts(headers: DataFrame, delivery: Sequence[str]) -> DataFrame:
+    """Per delivery and ``header``: its ``n_files``, whether it is the only one (``load_ok``) and its column names."""
+    counted = headers.groupBy(*delivery, "header").agg(F.count("*").alias("n_files"))
+    verdicts = counted.groupBy(*delivery).agg((F.max("n_files") == F.sum("n_files")).alias("load_ok"))
+    return lookup(counted, verdicts, delivery).withColumn("column_names", column_names(F.col("header")))
+
+
 @dataclass(frozen=True)
 class Delivery:
     """The files of one load, after their headers were checked."""

@@ -67,8 +67,9 @@ class DimensionStream:
         latest = materialize(last_per_key(records, keys, ["origin"]))
         touched = materialize(lookup(stored, latest.select(*keys), keys, "left_semi"))
         winners = last_per_key(latest.unionByName(touched.select(*latest.columns)), keys, ["origin"])
-        merged, _ = merge_rows(touched, winners, keys, highest_id(stored, SURROGATE_KEY))
-        self.table.upsert(merged)
+        last_id = self.table.notes().get("last_id") or highest_id(stored, SURROGATE_KEY)
+        merged, last_id = merge_rows(touched, winners, keys, last_id)
+        self.table.upsert(merged, last_id=last_id)
 
     def read(self) -> DataFrame:
         """The dimension's present rows."""

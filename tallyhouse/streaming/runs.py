@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallyhouse.scratch import scratch_folder
+from tallyhouse.scratch import scratch_folder, scratch_scope
 from tallyhouse.sources.folders import Folder
 
 
@@ -29,7 +29,12 @@ class StreamRun:
 
     def each_batch(self, stream: DataFrame, apply: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Start a stream that calls ``apply`` per batch. After a stop, the last batch may be applied again."""
-        return self.start(stream.writeStream.foreachBatch(apply))
+
+        def apply_and_clean_up(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(batch.sparkSession):
+                apply(batch, batch_id)
+
+        return self.start(stream.writeStream.foreachBatch(apply_and_clean_up))
 
 
 def backfill(history: DataFrame, start: Callable[[DataFrame], StreamingQuery], instalments: int = 2) -> None:

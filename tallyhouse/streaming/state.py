@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,16 +32,21 @@ class UpsertTable:
         """The table's present rows."""
         return self._resolve(*self._snapshot_and_changes()).drop(DELETED)
 
-    def upsert(self, changes: DataFrame) -> None:
+    def notes(self) -> Mapping[str, Any]:
+        """The notes that were committed with the last upsert."""
+        live = self._versions.live()
+        return live.notes if live else {}
+
+    def upsert(self, changes: DataFrame, **notes: Any) -> None:
         """Replace all stored rows of each key in ``changes``. Rows with a true ``_deleted`` only remove their key."""
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
         changes = changes.to(self._initial.schema.toNullable())
         snapshot, earlier = self._snapshot_and_changes()
         if len(earlier) < self._compact_after:
-            self._versions.publish(changes, is_snapshot=False)
+            self._versions.publish(changes, is_snapshot=False, **notes)
         else:
-            self._versions.publish(self._resolve(snapshot, [*earlier, changes]), is_snapshot=True)
+            self._versions.publish(self._resolve(snapshot, [*earlier, changes]), is_snapshot=True, **notes)
 
     def newer(self, candidates: DataFrame, order: Sequence[str]) -> DataFrame:
         """Each key's last candidate by ``order``, unless the stored row is as late. A repeated batch leaves none."""

@@ -4,7 +4,7 @@ from contextlib import contextmanager
 
 import pytest
 
-from tallyhouse.session import local_session
+from tallyhouse.session import ROWS_PER_TASK_SETTING, local_session
 from tallyhouse.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
 from tests.support import sample_data, write_dataset
@@ -45,14 +45,17 @@ def settings(spark):
 
     @contextmanager
     def changed(values: dict[str, str]):
-        before = {name: spark.conf.get(name) for name in values}
+        before = {name: spark.conf.get(name, None) for name in values}
         try:
             for name, value in values.items():
                 spark.conf.set(name, value)
             yield
         finally:
             for name, value in before.items():
-                spark.conf.set(name, value)
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
     return changed
 
@@ -65,6 +68,7 @@ def as_if_large(settings):
         "spark.sql.files.openCostInBytes": "1",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        ROWS_PER_TASK_SETTING: "0",
     }
     with settings(large):
         yield

@@ -33,10 +33,10 @@ def test_a_stopped_upsert_loses_nothing_and_a_rerun_leaves_no_duplicates(spark,
     table.upsert(rows_of(spark, dict.fromkeys("abcde", "old")))
     fresh, replace_batch = rows_of(spark, dict.fromkeys("abcde", "new")), KeyedTable._replace_batch
 
-    def stop_at_second_batch(self, staging, first, last):
+    def stop_at_second_batch(self, connection, staging, first, last):
         if first > 0:
             raise Stopped
-        return replace_batch(self, staging, first, last)
+        return replace_batch(self, connection, staging, first, last)
 
     with mock.patch.object(KeyedTable, "_replace_batch", stop_at_second_batch), pytest.raises(Stopped):
         table.upsert(fresh)

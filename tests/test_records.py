@@ -7,6 +7,7 @@ import pytest
 
 from tallyhouse.operators.records import page
 from tallyhouse.plans.edits import RecordStore
+from tallyhouse.session import ROWS_PER_TASK_SETTING
 from tallyhouse.sources.dataset import read_table
 from tests.brute_force import serve_one_by_one
 from tests.support import Stopped, bag, stopping_before_note, write_dataset
@@ -59,8 +60,8 @@ def test_a_stopped_delete_leaves_no_book_of_a_deleted_author(store, edits):
     assert {book.book_id for book in store.books.read().collect()} == {10, 12, 13, 15}
 
 
-@pytest.mark.parametrize("seed", range(3))
-def test_a_contested_log_ends_as_if_served_one_by_one(spark, warehouse, tmp_path, seed):
+@pytest.mark.parametrize("seed, rows_per_task", [(0, "0"), (1, "0"), (2, "0"), (3, "1000")])
+def test_a_contested_log_ends_as_if_served_one_by_one(spark, settings, warehouse, tmp_path, seed, rows_per_task):
     chance, names = random.Random(seed), [f"n{number}" for number in range(24)]
     authors = list(enumerate(names[:12]))
     log = [
@@ -72,6 +73,7 @@ def test_a_contested_log_ends_as_if_served_one_by_one(spark, warehouse, tmp_path
     store = record_store(warehouse, data_dir)
 
     outcomes, names_in_use = serve_one_by_one(authors, log)
-    assert bag(store.replay_author_log(read_table(spark, data_dir, "edit_requests"))) == bag(outcomes)
+    with settings({ROWS_PER_TASK_SETTING: rows_per_task}):
+        assert bag(store.replay_author_log(read_table(spark, data_dir, "edit_requests"))) == bag(outcomes)
     stored = dict(store.authors.read().collect())
     assert sorted(stored.values()) == sorted(names_in_use)
