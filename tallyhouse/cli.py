@@ -1,4 +1,4 @@
-"""The command line: one subcommand per batch job, for a scheduler or ``spark-submit`` to call."""
+"""The command line: one subcommand per job, for a scheduler or ``spark-submit`` to call."""
 
 from __future__ import annotations
 
@@ -6,64 +6,26 @@ import argparse
 import json
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators.derive import DeriveSpec
-from tallyhouse.plans.deliveries import load_folder
-from tallyhouse.plans.derive import BadValues, derive_table
-from tallyhouse.plans.loads import FullLoad, Load, LoadRefused, PartitionLoad
-from tallyhouse.plans.merges import MergeLoad
-from tallyhouse.plans.refresh import refresh_warehouse
-from tallyhouse.plans.scorecard import SCORE_SHEET, publish_scorecard
+from tallyhouse import commands
+from tallyhouse.plans.derive import BadValues
+from tallyhouse.plans.loads import LoadRefused
+from tallyhouse.plans.scorecard import SCORE_SHEET
+from tallyhouse.queries import all_queries
+from tallyhouse.scratch import scratch_scope
 from tallyhouse.session import build_session
-from tallyhouse.sources.landing import file_inventory
-from tallyhouse.sources.warehouse import Warehouse, run_sql
+from tallyhouse.sources.warehouse import Warehouse
 
+_SHOWN_ROWS = 100
+_REPORT_STORE = "scorecard.report_store"
 
-def load_spec(table: str, **settings: Any) -> Load:
-    """The kind of load that the settings call for: a merge with ``keys``, by partition with ``partition_by``."""
-    kind = MergeLoad if "keys" in settings else PartitionLoad if "partition_by" in settings else FullLoad
-    return kind(table, **settings)
-
-
-def _load(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    if options.keys:
-        spec = MergeLoad(options.table, options.keys, options.on_duplicate, options.latest_by)
-    elif options.partition_by:
-        spec = PartitionLoad(options.table, {name: int(position) for name, position in options.partition_by})
-    else:
-        spec = FullLoad(options.table)
-    delivery = load_folder(warehouse, spec, options.folder)
-    print(f"loaded {delivery.n_records} records from {delivery.n_files} files into {options.table}")
-
-
-def _refresh(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
-    feeds = {feed: load_spec(**settings) for feed, settings in options.feeds.items()}
-    return refresh_warehouse(warehouse, feeds, options.folder).orderBy("feed", "load_no")
-
-
-def _derive(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    spec = DeriveSpec.parse(options.spec["fields"], options.spec.get("assignments", ()))
-    derive_table(warehouse, options.source, options.target, spec, options.partition_by, options.strict)
-
-
-def _scorecard(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    groups = warehouse.spark.read.parquet(options.groups)
-    publish_scorecard(warehouse, options.folder, groups, warehouse.table(options.store), options.sheet)
-
-
-def _sql(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
-    for name in options.tables:
-        warehouse.attach(name)
-    return run_sql(warehouse.spark, options.statement, dict(options.parameters))
-
-
-def _files(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
-    return file_inventory(warehouse.spark, options.folder).orderBy("path")
+Command = Callable[..., DataFrame | None]
+AddCommand = Callable[[Command], argparse.ArgumentParser]
 
 
 def _pair(text: str) -> tuple[str, str]:
@@ -73,6 +35,13 @@ def _pair(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _named_position(text: str) -> tuple[str, int]:
+    name, position = _pair(text)
+    if not position.isdecimal():
+        raise argparse.ArgumentTypeError(f"{position!r} is not a field's position, counted from 0")
+    return name, int(position)
+
+
 def _json_file(path: str) -> Any:
     try:
         return json.loads(Path(path).read_text(encoding="utf-8"))
@@ -80,65 +49,97 @@ def _json_file(path: str) -> Any:
         raise argparse.ArgumentTypeError(f"{path}: {error}") from error
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("tallyhouse", description="Load, derive and report on warehouse tables.")
-    parser.add_argument("--warehouse", required=True, metavar="FOLDER", help="the warehouse's root folder")
-    parser.add_argument("--prefix", default="", help="put before each database name in the catalog")
-    parser.add_argument("--output", metavar="TABLE", help="publish the whole result instead of showing its first rows")
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-
-    def command(name: str, run: Any, purpose: str) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=purpose, description=purpose)
-        added.set_defaults(run=run)
-        return added
-
-    load = command("load", _load, "load a folder of CSV files, by default replacing the whole table")
+def _add_warehouse_commands(add: AddCommand) -> None:
+    load = add(commands.load)
     load.add_argument("table", help="a dotted name such as ods.orders")
-    load.add_argument("folder")
+    load.add_argument("folder", nargs="?", help="by default the table's folder in the stg database")
     how = load.add_mutually_exclusive_group()
-    how.add_argument("--partition-by", nargs="+", type=_pair, metavar="NAME=POSITION", help="replace only partitions")
+    how.add_argument("--partition-by", nargs="+", type=_named_position, metavar="NAME=POSITION")
     how.add_argument("--keys", nargs="+", type=int, metavar="POSITION", help="merge on these fields, counted from 0")
     load.add_argument("--on-duplicate", choices=["error", "latest", "keep"], default="error")
     load.add_argument("--latest-by", nargs="+", type=int, default=[], metavar="POSITION")
+    load.add_argument("--quoted", action="store_true", help="fields may be wrapped in double quotes")
 
-    refresh = command("refresh", _refresh, "load all new deliveries in FOLDER/<feed>/load_<n>")
+    refresh = add(commands.refresh)
     refresh.add_argument("feeds", type=_json_file, help="a JSON file that maps each feed to its load settings")
     refresh.add_argument("folder")
 
-    derive = command("derive", _derive, "derive JSON features from a Ctrl-A table")
+    derive = add(commands.derive)
     derive.add_argument("source")
     derive.add_argument("target")
     derive.add_argument("spec", type=_json_file, help="a JSON file with fields and assignments")
     derive.add_argument("--partition-by", nargs="+", default=["p_date"], metavar="NAME")
     derive.add_argument("--strict", action="store_true", help="fail on values that do not fit their type")
 
-    scorecard = command("scorecard", _scorecard, "turn a folder of workbooks into reports and upsert them")
+    sql = add(commands.sql)
+    sql.add_argument("statement")
+    sql.add_argument("--parameters", nargs="+", type=_pair, default=[], metavar="NAME=VALUE")
+    sql.add_argument("--tables", nargs="+", default=[], help="tables to register first, if the catalog is not kept")
+
+    add(commands.describe).add_argument("table")
+    add(commands.files).add_argument("folder")
+
+
+def _add_report_commands(add: AddCommand) -> None:
+    scorecard = add(commands.scorecard)
     scorecard.add_argument("folder")
     scorecard.add_argument("groups", help="a Parquet table of (list_no, bottler_group, members)")
     scorecard.add_argument("--sheet", default=SCORE_SHEET)
-    scorecard.add_argument("--store", default="scorecard.report_store", metavar="TABLE")
 
-    sql = command("sql", _sql, "run a statement with :name parameters")
-    sql.add_argument("statement")
-    sql.add_argument("--parameters", nargs="+", type=_pair, default=[], metavar="NAME=VALUE")
-    sql.add_argument("--tables", nargs="+", default=[], help="tables to register first, if the catalog is not kept")
+    browse = add(commands.browse)
+    browse.add_argument("key", nargs="*", metavar="CATEGORY [REPORT [SELECTOR]]")
+
+    for command in (scorecard, browse, add(commands.export)):
+        command.add_argument("--store", default=_REPORT_STORE, metavar="TABLE")
+
+
+def _add_other_commands(add: AddCommand) -> None:
+    jobs = add(commands.jobs)
+    jobs.add_argument("question", choices=commands.JOB_QUESTIONS)
+    jobs.add_argument("export", help="a text file of node and link lines, or a folder of them")
+
+    edit = add(commands.edit)
+    edit.add_argument("requests", help="a Parquet table of edit requests")
+    edit.add_argument("--authors", default="records.authors", metavar="TABLE")
+    edit.add_argument("--books", default="records.books", metavar="TABLE")
 
-    command("files", _files, "list a staging folder").add_argument("folder")
+    query = add(commands.query)
+    query.add_argument("name", choices=all_queries(), metavar="NAME")
+    query.add_argument("data_dir", help="a folder with one Parquet table per name")
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("tallyhouse", description="Load, derive and report on warehouse tables.")
+    parser.add_argument("--warehouse", required=True, metavar="FOLDER", help="the warehouse's root folder")
+    parser.add_argument("--prefix", default="", help="put before each database name in the catalog")
+    parser.add_argument("--output", metavar="TABLE", help="publish the whole result instead of showing its first rows")
+    subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def add(command: Command) -> argparse.ArgumentParser:
+        added = subparsers.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
+        added.set_defaults(command=command)
+        return added
+
+    _add_warehouse_commands(add)
+    _add_report_commands(add)
+    _add_other_commands(add)
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if its input was refused."""
-    options = _parser().parse_args(arguments)
+    """Run one command. The exit status is 1 if its input was refused or a table it needs does not exist."""
+    options = vars(_parser().parse_args(arguments))
+    command, root, prefix, output = map(options.pop, ("command", "warehouse", "prefix", "output"))
     logging.basicConfig(format="%(levelname)s %(message)s")
-    warehouse = Warehouse(SparkSession.getActiveSession() or build_session(), options.warehouse, options.prefix)
-    try:
-        result = options.run(warehouse, options)
-    except (LoadRefused, BadValues) as refusal:
-        print(f"refused: {refusal}", file=sys.stderr)
-        return 1
-    if result is not None and options.output:
-        warehouse.table(options.output).publish(result)
-    elif result is not None:
-        result.show(100, truncate=False)
+    warehouse = Warehouse(SparkSession.getActiveSession() or build_session(), root, prefix)
+    with scratch_scope(warehouse.spark):
+        try:
+            result = command(warehouse, **options)
+        except (LoadRefused, BadValues, FileNotFoundError, commands.CommandError) as refusal:
+            print(f"refused: {refusal}", file=sys.stderr)
+            return 1
+        if result is not None and output:
+            warehouse.table(output).publish(result)
+        elif result is not None:
+            result.show(_SHOWN_ROWS, truncate=False)
     return 0

@@ -24,13 +24,13 @@ def project_of(job: Column) -> Column:
 
 @dataclass(frozen=True)
 class JobGraph:
-    """The export's ``(line_no, line)`` rows."""
+    """The export's rows, each with a ``line``."""
 
     lines: DataFrame
 
-    def _fields(self, lines: DataFrame) -> DataFrame:
-        fields = lines.select("line_no", split_fields(F.col("line")).alias("fields"))
-        return fields.select("line_no", *named_fields(F.col("fields"), ["tag", "job", "third"]))
+    def _fields(self, lines: DataFrame, *keep: str) -> DataFrame:
+        fields = lines.select(*keep, split_fields(F.col("line")).alias("fields"))
+        return fields.select(*keep, *named_fields(F.col("fields"), ["tag", "job", "third"]))
 
     def _nodes(self) -> DataFrame:
         nodes = self._fields(self.lines.where(F.col("line").startswith("node,")))
@@ -45,10 +45,10 @@ class JobGraph:
         return self._nodes().select("node").union(graphs.endpoints(self.links()))
 
     def project_records(self, project: str) -> DataFrame:
-        """``(line_no, tag, job, child)`` for the lines that declare the project's jobs or link from them."""
+        """``(line_no, tag, job, child)`` for the numbered lines that declare the project's jobs or link from them."""
         line = F.col("line")
         of_project = line.startswith(f"node,{project}-") | line.startswith(f"link,{project}-")
-        records = self._fields(self.lines.where(of_project))
+        records = self._fields(self.lines.where(of_project), "line_no")
         return records.selectExpr("line_no", "tag", "job", "if(tag = 'link', third, NULL) AS child")
 
     def hierarchy(self) -> DataFrame:

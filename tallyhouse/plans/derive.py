@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.paths import PARTITION_PATH
+from tallyhouse.functions.text import column
 from tallyhouse.operators.derive import DeriveSpec, derive_columns, type_errors
 from tallyhouse.plans.deliveries import Outcome, load_deliveries
 from tallyhouse.plans.loads import PartitionLoad
@@ -77,19 +78,30 @@ def derive_table(
     partition_by: Sequence[str] = ("p_date",),
     strict: bool = False,
 ) -> FeatureTable:
-    """Derive the table ``target`` from the Ctrl-A table ``source``, whose fields the spec names by position."""
-    rows = read_delimited(warehouse.spark, warehouse.folder(source), [field.name for field in spec.fields])
+    """Derive the table ``target`` from ``source``, a loaded table or Ctrl-A text, naming its fields by position."""
+    names = [field.name for field in spec.fields]
+    if warehouse.attach(source):
+        rows = _by_position(warehouse.read(source), names)
+    else:
+        rows = read_delimited(warehouse.spark, warehouse.folder(source), names)
     features = FeatureTable(warehouse, target, spec, partition_by)
     features.refresh(rows, strict)
     return features
 
 
+def _by_position(loaded: DataFrame, names: Sequence[str]) -> DataFrame:
+    """A table's leading columns as text, under other names."""
+    if len(loaded.columns) < len(names):
+        raise ValueError(f"the spec names {len(names)} fields, but the table has only {loaded.columns}")
+    return loaded.select(*(column(stored).cast("string").alias(name) for stored, name in zip(loaded.columns, names)))
+
+
 def load_and_derive(load: PartitionLoad, feed_folder: str, features: FeatureTable) -> list[Outcome]:
     """Load a feed's new deliveries, after each one refreshing the features of just the partitions it brought."""
     warehouse, partition_by = features.warehouse, list(load.partition_by)
 
     def refresh_arrived(arrived: Sequence[Partition]) -> None:
-        loaded = warehouse.read(load.table).where(in_partitions(partition_by, arrived)).drop(*partition_by)
-        features.refresh(loaded.toDF(*(field.name for field in features.spec.fields)))
+        loaded = warehouse.read(load.table).where(in_partitions(partition_by, arrived))
+        features.refresh(_by_position(loaded, [field.name for field in features.spec.fields]))
 
     return load_deliveries(warehouse, load, feed_folder, after_load=refresh_arrived)

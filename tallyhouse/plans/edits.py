@@ -15,15 +15,26 @@ from tallyhouse.functions.text import is_blank, names_where
 from tallyhouse.operators.keyed import lookup, without_key_in
 from tallyhouse.operators.records import issue_ids, mark_known, mark_taken
 from tallyhouse.operators.unique_names import serve_in_order
-from tallyhouse.scratch import materialize
+from tallyhouse.scratch import materialize, scratch_scope
 from tallyhouse.sources.tables import VersionedTable
 
+REJECTED_REQUESTS = "rejects.edit_requests"
+
+_VERBS = ("create", "update", "delete")
+
 
 def requests_for(requests: DataFrame, resource: str, *verbs: str) -> DataFrame:
     """The requests for a resource that have one of the verbs."""
     return requests.where((F.col("resource") == resource) & F.col("verb").isin(*verbs))
 
 
+def _with_deletion(records: DataFrame, requests: DataFrame, resource: str) -> DataFrame:
+    """Add to each author or book ``<resource>_deleted_at``, the first request to delete it, if there is one."""
+    key = f"{resource}_id"
+    deletions = requests_for(requests, resource, "delete").groupBy(key)
+    return lookup(records, deletions.agg(F.min("request_id").alias(f"{resource}_deleted_at")), [key])
+
+
 @dataclass(frozen=True)
 class RecordStore:
     """The two record tables, and a table of the ``(request_id, errors)`` that the latest operation turned down."""
@@ -85,19 +96,59 @@ class RecordStore:
         authors, books = self.authors.read(), self.books.read()
         of_authors = mark_known(requests_for(requests, "author", "delete"), authors, "author_id", "found")
         of_books = mark_known(requests_for(requests, "book", "delete"), books, "book_id", "found")
-        checked = materialize(of_authors.union(of_books).drop("verb", "new_text"))
-        unknown = checked.where("NOT found").select("request_id").distinct()
-        self.rejected.publish(unknown.selectExpr("request_id", "array('not_found') AS errors"))
+        with scratch_scope(requests.sparkSession):
+            checked = materialize(of_authors.union(of_books).drop("verb", "new_text"))
+            unknown = checked.where("NOT found").select("request_id").distinct()
+            self.rejected.publish(unknown.selectExpr("request_id", "array('not_found') AS errors"))
+
+            gone_authors = checked.where("found AND resource = 'author'")
+            owned = without_key_in(books, gone_authors, ["author_id"])
+            self.books.publish(without_key_in(owned, checked.where("resource = 'book'"), ["book_id"]))
+            self.authors.publish(without_key_in(authors, gone_authors, ["author_id"]))
+
+    def replay_log(self, requests: DataFrame) -> DataFrame:
+        """Apply all requests as if one by one. Returns each one's ``resource``, ``verb`` and ``status``.
 
-        gone_authors = checked.where("found AND resource = 'author'")
-        owned = without_key_in(books, gone_authors, ["author_id"])
-        self.books.publish(without_key_in(owned, checked.where("resource = 'book'"), ["book_id"]))
-        self.authors.publish(without_key_in(authors, gone_authors, ["author_id"]))
+        Book requests go first, because they need to see the authors that the log deletes.
+        """
+        of_books = self.replay_book_log(requests).withColumn("resource", F.lit("book"))
+        return self.replay_author_log(requests).withColumn("resource", F.lit("author")).union(of_books)
+
+    def replay_book_log(self, requests: DataFrame) -> DataFrame:
+        """Apply book creates, title changes and deletes as if one by one. Returns each request's verb and ``status``.
+
+        The status is created, updated or deleted, or else no_author, not_found or nullable (no title). A book lives
+        until the first request that deletes it or its author, so every outcome follows from two joins. Books and
+        authors created by the log cannot be addressed by it.
+        """
+        books = self.books.read()
+        owners = _with_deletion(self.authors.read().select("author_id"), requests, "author")
+        lives = lookup(_with_deletion(books, requests, "book"), owners, ["author_id"])
+        lives = lives.withColumn("gone_at", F.least("book_deleted_at", "author_deleted_at"))
+
+        log = requests_for(requests, "book", *_VERBS).select("request_id", "verb", "author_id", "book_id", "new_text")
+        log = lookup(log.distinct(), owners.withColumn("has_owner", F.lit(True)), ["author_id"])
+        log = lookup(log, lives.selectExpr("book_id", "gone_at", "true AS found"), ["book_id"])
+        status = F.expr("""
+            CASE WHEN verb = 'create' AND (has_owner IS NULL OR request_id > author_deleted_at) THEN 'no_author'
+                 WHEN verb != 'create' AND (found IS NULL OR request_id > gone_at) THEN 'not_found'
+                 WHEN verb != 'delete' AND (new_text IS NULL OR new_text = '') THEN 'nullable'
+                 ELSE verb || 'd' END""")
+        outcomes = materialize(log.withColumn("status", status))
+
+        titles = outcomes.where("status = 'updated'").groupBy("book_id")
+        titles = titles.agg(F.max_by("new_text", "request_id").alias("new_title"))
+        living = lookup(lives.where("gone_at IS NULL"), titles, ["book_id"])
+        living = living.withColumn("title", F.coalesce("new_title", "title")).select(*books.columns)
+        created = issue_ids(outcomes.where("status = 'created'"), F.lit(True), "request_id", books, "book_id")
+        created = created.where("author_deleted_at IS NULL").selectExpr("book_id", "author_id", "new_text AS title")
+        self.books.publish(living.unionByName(created, allowMissingColumns=True))
+        return outcomes.select("request_id", "verb", "status")
 
     def replay_author_log(self, requests: DataFrame) -> DataFrame:
         """Apply author creates, renames and deletes as if one by one. Returns each request's verb and ``status``."""
         authors = self.authors.read()
-        log = requests_for(requests, "author", "create", "update", "delete")
+        log = requests_for(requests, "author", *_VERBS)
         log = log.selectExpr("request_id", "verb", "author_id", "new_text AS name").distinct()
         outcomes = serve_in_order(authors, log, "author_id")
 

@@ -37,6 +37,11 @@ def job_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     return _job_graph(spark, data_dir).hierarchy()
 
 
+def undeclared_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Jobs that dependencies name but the scheduler does not have. Whatever waits for them never starts."""
+    return _job_graph(spark, data_dir).undeclared_jobs()
+
+
 def job_run_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """All jobs in waves, each after every parent, with those that a cycle blocks marked."""
     return _job_graph(spark, data_dir).run_levels()

@@ -46,6 +46,13 @@ UNION SELECT 2, project, category, NULL FROM named
 UNION SELECT 1, project, NULL, NULL FROM named
 """
 
+UNDECLARED_JOBS = f"""
+WITH {_GRAPH}
+SELECT job, (SELECT count(*) FROM links WHERE child = job) AS n_parents,
+       (SELECT count(*) FROM links WHERE parent = job) AS n_children
+FROM jobs WHERE job NOT IN (SELECT job FROM nodes)
+"""
+
 RUN_LEVELS = f"""
 WITH RECURSIVE {_GRAPH}, {_REACH},
 free AS (SELECT job FROM jobs WHERE job NOT IN (SELECT b FROM reach WHERE a IN (SELECT a FROM reach WHERE a = b))),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.records import child_pages, children_of, page
-from tallyhouse.plans.edits import RecordStore
+from tallyhouse.plans.edits import REJECTED_REQUESTS, RecordStore
 from tallyhouse.sources.dataset import read_table
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -16,7 +16,7 @@ def _record_store(spark: SparkSession, data_dir: str) -> RecordStore:
     return RecordStore(
         authors=warehouse.table("records.authors", initial=read_table(spark, data_dir, "authors")),
         books=warehouse.table("records.books", initial=read_table(spark, data_dir, "books")),
-        rejected=warehouse.table("rejects.edit_requests"),
+        rejected=warehouse.table(REJECTED_REQUESTS),
     )
 
 
@@ -67,3 +67,8 @@ def delete_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_author_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome that each author request would have had if they had been served one by one."""
     return _record_store(spark, data_dir).replay_author_log(read_table(spark, data_dir, "edit_requests"))
+
+
+def replay_book_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outcome that each book request would have had if served one by one, while authors are being deleted."""
+    return _record_store(spark, data_dir).replay_book_log(read_table(spark, data_dir, "edit_requests"))

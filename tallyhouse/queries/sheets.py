@@ -36,6 +36,12 @@ def workbook_intake_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_workbooks(read_table(spark, data_dir, "workbooks"))
 
 
+def workbook_cell_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The filled cells of readable workbooks that the scorecard job passes over and why, for senders to correct."""
+    cells = decode_workbooks(read_table(spark, data_dir, "workbooks"), SCORE_SHEET).cells
+    return Sheets(cells, "path").rejected_cells()
+
+
 def label_sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported sheets' rows as wide records, each cell named from its own sheet's header."""
     return _exported_sheets(spark, data_dir).wide_records()

@@ -46,6 +46,11 @@ def staged_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_inventory(spark, _landed(read_table(spark, data_dir, "staged_files")))
 
 
+def late_staged_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files that landed after their feed's next delivery had begun, which a load run in between would have missed."""
+    return staged.late_files(read_table(spark, data_dir, "staged_files"))
+
+
 def typed_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock snapshots under the types that their job payload declares, naming the fields that did not fit."""
     source = parse_payload(INVENTORY_PAYLOAD)["model.inventory"]

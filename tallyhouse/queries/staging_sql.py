@@ -41,6 +41,12 @@ SELECT array_to_string(parts[1:depth], '/') AS path,
 FROM covered GROUP BY 1, 2
 """
 
+LATE_FILES = """
+SELECT f.path, feed, f.load_no, max(date_diff('second', later.landed_at, f.landed_at)) AS seconds_late
+FROM staged_files f JOIN staged_files later USING (feed) WHERE later.load_no > f.load_no
+GROUP BY ALL HAVING seconds_late > 0
+"""
+
 TYPED_INVENTORY = rf"""
 WITH {STAGED_RECORDS},
 texts AS (SELECT load_no, {fields_as(INVENTORY_FIELDS)} FROM records WHERE feed = 'inventory'),

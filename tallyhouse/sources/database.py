@@ -37,16 +37,20 @@ class Database:
         given = {"url": self.url, "user": self.user, "password": self.password}
         return {name: value for name, value in given.items() if value is not None}
 
+    @classmethod
+    def configured(cls, spark: SparkSession) -> Database | None:
+        """The database named by ``spark.tallyhouse.database.url``, ``.user`` and ``.password``, if any."""
+        url, user, password = (spark.conf.get(f"{SETTINGS}.{name}", None) for name in ("url", "user", "password"))
+        return cls(url, user, password) if url else None
+
     @classmethod
     def from_session(cls, spark: SparkSession) -> Database:
-        """The database named by ``spark.tallyhouse.database.url``, ``.user`` and ``.password``.
+        """The :meth:`configured` database, or else an in-memory Derby database inside Spark's own process.
 
-        Without a URL it is an in-memory Derby database inside Spark's own process. Nothing outside that process can
-        see it, so it serves in local mode only.
+        Nothing outside that process can see the latter, so it serves in local mode only.
         """
-        url, user, password = (spark.conf.get(f"{SETTINGS}.{name}", None) for name in ("url", "user", "password"))
-        if url:
-            return cls(url, user, password)
+        if configured := cls.configured(spark):
+            return configured
         if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
             raise RuntimeError(f"set {SETTINGS}.url to a database that every executor can reach")
         # Derby would otherwise leave a log file in the working directory.

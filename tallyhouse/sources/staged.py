@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import utc_seconds
 from tallyhouse.functions.text import is_well_quoted, named_fields, null_if_empty, split_fields, split_quoted_fields
 from tallyhouse.operators.keyed import lookup
 from tallyhouse.sources.folders import Folder, count_files
@@ -169,3 +170,13 @@ def in_agreeing_deliveries(files: DataFrame, delivery: Sequence[str]) -> DataFra
     header = body_header(F.col("body"))
     agreeing = files.groupBy(*delivery).agg((F.min(header) == F.max(header)).alias("agree")).where("agree")
     return lookup(files, agreeing, delivery, "left_semi")
+
+
+def late_files(files: DataFrame) -> DataFrame:
+    """The files that landed after a later delivery of their feed had begun, and by how many ``seconds_late``."""
+    timed = files.withColumn("seconds", utc_seconds(F.col("landed_at")))
+    beginnings = timed.groupBy("feed", "load_no").agg(F.min("seconds").alias("began"))
+    later = Window.partitionBy("feed").orderBy(F.desc("load_no")).rowsBetween(Window.unboundedPreceding, -1)
+    deadlines = beginnings.select("feed", "load_no", F.min("began").over(later).alias("deadline"))
+    late = lookup(timed, deadlines, ["feed", "load_no"]).where("seconds > deadline")
+    return late.selectExpr("path", "feed", "load_no", "seconds - deadline AS seconds_late")

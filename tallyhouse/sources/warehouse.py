@@ -69,10 +69,12 @@ class Warehouse:
         self.create_database(_name_parts(name)[0])
         register_table(self.spark, self.catalog_name(name), self.folder(name), schema, partition_by)
 
-    def attach(self, name: str) -> None:
-        """Register a table that an earlier session wrote, for catalogs that do not outlive their session."""
-        partition_by = PartitionedTable.stored_partitioning(self.spark, self.folder(name))
-        (self.partitioned_table(name, partition_by) if partition_by else self.table(name)).register()
+    def attach(self, name: str) -> bool:
+        """Register a table that an earlier session wrote, if the catalog lacks it. Returns whether there is one."""
+        if not self.has_table(name):
+            partition_by = PartitionedTable.stored_partitioning(self.spark, self.folder(name))
+            (self.partitioned_table(name, partition_by) if partition_by else self.table(name)).register()
+        return self.has_table(name)
 
     def has_table(self, name: str) -> bool:
         """Whether the catalog knows the table."""

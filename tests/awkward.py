@@ -77,6 +77,7 @@ def _staged_files() -> list[tuple]:
         ("shows", 2, "s/2.csv", f"{show}\n9,again\n9,again\n13,one\n13,two\n"),
         ("shows", 3, "s/3.csv", f"{show}\n13,three\n9,last\n1,new\n,blank\n"),
         ("other", 1, "top.csv", "x\n1,2\n"),
+        ("dau", 2, "a/2 late.csv", dau),
     ]
     return [(path, feed, load, START + timedelta(days=at), body) for at, (feed, load, path, body) in enumerate(files)]
 

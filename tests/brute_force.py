@@ -89,6 +89,23 @@ def _counting_cells(data_dir: str):
             yield path, row, col, bottler, channel, named[1], year, month, float(text)
 
 
+def workbook_rejects(data_dir: str) -> list[tuple]:
+    cells, used = workbook_cells(data_dir), {cell[:3] for cell in _counting_cells(data_dir)}
+    labelled = {(path, row) for path, row, col, _, text in cells if col == 1 and text}
+    months = {f"{datetime(2000, month, 1):%b}{year:02}".lower() for month in range(1, 13) for year in range(100)}
+    rejects = []
+    for path, row, col, header, text in cells:
+        if col > 1 and text and (path, row, col) not in used:
+            failures = {
+                "no_label": (path, row) not in labelled,
+                "no_header": not header,
+                "bad_header": (header or "").partition("_")[2].lower() not in months,
+                "not_number": True,
+            }
+            rejects.append((path, row, col, text, next(reason for reason, fails in failures.items() if fails)))
+    return rejects
+
+
 def workbook_facts(data_dir: str) -> list[tuple]:
     groups = {name: group for _, group, names in sorted(table_rows(data_dir, "bottler_groups")) for name in names or []}
     scores = {(path, row, *rest): score for path, row, _, *rest, score in _counting_cells(data_dir)}
@@ -190,3 +207,37 @@ def author_log_outcomes(data_dir: str) -> list[tuple]:
         if resource == "author" and verb in ("create", "update", "delete")
     ]
     return serve_one_by_one(table_rows(data_dir, "authors"), requests)[0]
+
+
+def serve_book_requests(data_dir: str) -> tuple[list[tuple], list[tuple]]:
+    """Each book request's outcome, and the books afterwards."""
+    authors = {author_id for author_id, _ in table_rows(data_dir, "authors")}
+    books = {book[0]: book for book in table_rows(data_dir, "books")}
+    last_stored = last_id = max(books, default=0)
+    outcomes = []
+    for request_id, _, resource, verb, author_id, book_id, title in sorted(set(table_rows(data_dir, "edit_requests"))):
+        if (resource, verb) == ("author", "delete") and author_id in authors:
+            authors.remove(author_id)
+            books = {kept: book for kept, book in books.items() if book[1] != author_id}
+        if resource != "book" or verb not in ("create", "update", "delete"):
+            continue
+        if verb == "create" and author_id not in authors:
+            status = "no_author"
+        elif verb != "create" and (book_id not in books or book_id > last_stored):
+            status = "not_found"
+        elif verb == "delete":
+            status = "deleted"
+            del books[book_id]
+        elif not title:
+            status = "nullable"
+        elif verb == "update":
+            status, books[book_id] = "updated", (*books[book_id][:3], title)
+        else:
+            last_id += 1
+            status, books[last_id] = "created", (last_id, author_id, None, title)
+        outcomes.append((request_id, verb, status))
+    return outcomes, list(books.values())
+
+
+def book_log_outcomes(data_dir: str) -> list[tuple]:
+    return serve_book_requests(data_dir)[0]

@@ -44,6 +44,7 @@ SQL_OF_QUERY = {
     staging.scan_staged_quoted: staging_sql.QUOTED_SHOWS,
     staging.staged_record_audit: staging_sql.MISSHAPEN_RECORDS,
     staging.staged_file_inventory: staging_sql.FILES_AND_FOLDERS,
+    staging.late_staged_files: staging_sql.LATE_FILES,
     staging.typed_inventory: staging_sql.TYPED_INVENTORY,
     warehouse.delimited_round_trip: warehouse_sql.ORDERS_THROUGH_TEXT,
     warehouse.register_existing_partitions: warehouse_sql.ORDER_ROWS_PER_DAY,
@@ -93,6 +94,7 @@ SQL_OF_QUERY = {
     jobs.project_graph_records: jobs_sql.SHOP_RECORDS,
     jobs.project_removal_impact: jobs_sql.REMOVAL_IMPACT,
     jobs.job_hierarchy: jobs_sql.JOB_HIERARCHY,
+    jobs.undeclared_jobs: jobs_sql.UNDECLARED_JOBS,
     jobs.job_run_levels: jobs_sql.RUN_LEVELS,
     jobs.job_failure_impact: jobs_sql.FAILURE_IMPACT,
     jobs.job_graph_components: jobs_sql.LINKED_GROUPS,

@@ -5,7 +5,10 @@ import json
 import pytest
 
 from tallyhouse.cli import main
+from tallyhouse.plans.scorecard import relational_store
+from tallyhouse.sources.database import Database
 from tests.awkward import SHEETS
+from tests.brute_force import serve_book_requests
 from tests.support import bag, data_files, write_files
 from tests.workbook_files import workbook
 
@@ -45,7 +48,53 @@ def test_derive(spark, tmp_path):
     assert {json.loads(line)["is_zero"] for line in written.read_text().splitlines()} == {True, None}
 
 
-def test_scorecard(run, warehouse, datasets, tmp_path):
+def test_derive_from_a_loaded_table(run, warehouse, tmp_path):
+    spec = {"fields": ["'prt_path", "'_day", "n"], "assignments": [["twice", "2 * n"]]}
+    write_files(tmp_path, {"spec.json": json.dumps(spec), "in/a.csv": 'day,amount\n01,"5"'})
+    assert run("load", "ods.t", tmp_path / "in", "--partition-by", "p_date=0", "--quoted") == 0
+    assert run("derive", "ods.t", "ml.t", tmp_path / "spec.json") == 0
+    (written,) = data_files(warehouse.folder("ml.t"))
+    assert json.loads(written.read_text()) == {"prt_path": "p_date=01", "n": 5, "twice": 10}
+
+
+def test_describe(run, spark, warehouse, capsys):
+    assert run("describe", "db.t") == 1
+    warehouse.table("db.t").publish(spark.range(1))
+    assert run("describe", "db.t") == 0
+    assert "bigint" in capsys.readouterr().out
+
+
+def test_jobs(run, warehouse, tmp_path):
+    write_files(tmp_path, {"graph.csv": "node,p-a,success\nlink,p-a,p-b\n"})
+    assert run("--output", "out.starts", "jobs", "starts", tmp_path / "graph.csv") == 0
+    assert bag(warehouse.read("out.starts")) == bag([("p", "p-a")])
+
+
+def test_edit(run, warehouse, datasets):
+    data_dir = datasets["awkward"]
+    for name in ("authors", "books"):
+        assert run("--output", f"records.{name}", "sql", f"FROM parquet.`{data_dir}/{name}.parquet`") == 0
+    assert run("edit", f"{data_dir}/edit_requests.parquet") == 0
+    assert bag(warehouse.read("records.books")) == bag(serve_book_requests(data_dir)[1])
+
+
+def test_query(run, warehouse, datasets):
+    assert run("--output", "out.categories", "query", "list_categories", datasets["awkward"]) == 0
+    assert bag(warehouse.read("out.categories")) == bag([("score",), ("Score",), ("score ",)])
+
+
+def test_scorecard_then_browse_and_export(run, spark, settings, warehouse, datasets, tmp_path, capsys):
     folder = write_files(tmp_path, {"a.xlsx": workbook({"kpis": SHEETS[0]})})
     assert run("scorecard", folder, f"{datasets['awkward']}/bottler_groups.parquet", "--sheet", "kpis") == 0
     assert warehouse.read("scorecard.report_store").count() == 25
+
+    key = ["score", "overall", '[["date","2016-01"],["bottler_group",null],["bottler","QQ"]]']
+    for depth, shown in enumerate(["score", "kpi_bottler", '{"bottler_group=North":', '{"items":[{"score":12.01,']):
+        assert run("browse", *key[:depth]) == 0
+        assert shown in capsys.readouterr().out
+
+    assert run("export") == 1
+    database = Database.from_session(spark)
+    with settings({"spark.tallyhouse.database.url": database.url}):
+        assert run("export") == 0
+    assert bag(relational_store(database).read(spark)) == bag(warehouse.read("scorecard.report_store"))

@@ -18,6 +18,8 @@ BRUTE_FORCE_OF_QUERY = {
     reports.scorecard_publish: brute_force.published_store,
     browse.flatten_report_trees: brute_force.flat_report_values,
     records.replay_author_edits: brute_force.author_log_outcomes,
+    records.replay_book_edits: brute_force.book_log_outcomes,
+    sheets.workbook_cell_rejects: brute_force.workbook_rejects,
     streams.stream_workbook_scores: brute_force.latest_workbook_scores,
 }
 

@@ -9,7 +9,7 @@ from tallyhouse.operators.records import page
 from tallyhouse.plans.edits import RecordStore
 from tallyhouse.session import ROWS_PER_TASK_SETTING
 from tallyhouse.sources.dataset import read_table
-from tests.brute_force import serve_one_by_one
+from tests.brute_force import serve_book_requests, serve_one_by_one
 from tests.support import Stopped, bag, stopping_before_note, write_dataset
 
 
@@ -77,3 +77,24 @@ def test_a_contested_log_ends_as_if_served_one_by_one(spark, settings, warehouse
         assert bag(store.replay_author_log(read_table(spark, data_dir, "edit_requests"))) == bag(outcomes)
     stored = dict(store.authors.read().collect())
     assert sorted(stored.values()) == sorted(names_in_use)
+
+
+def test_a_mixed_log_leaves_the_books_that_serving_it_in_turn_would(spark, warehouse, tmp_path):
+    chance = random.Random(0)
+    kinds = [("author", "delete"), *[("book", verb) for verb in ("create", "update", "update", "delete")] * 4]
+    authors, books, titles = [None, *range(10)], [None, *range(35)], [None, "", *"abcdefgh"]
+    requests = [
+        (at - 20, datetime(2016, 10, 1), *chance.choice(kinds), *map(chance.choice, (authors, books, titles)))
+        for at in range(100)
+    ]
+    data_dir = write_dataset(
+        tmp_path,
+        authors=[(at, f"n{at}") for at in range(9)],
+        books=[(at, at % 10, at, "old") for at in range(30)],
+        edit_requests=requests + requests[::4],
+    )
+    store, (outcomes, remaining) = record_store(warehouse, data_dir), serve_book_requests(data_dir)
+    served = store.replay_log(read_table(spark, data_dir, "edit_requests"))
+    assert bag(served.where("resource = 'book'").drop("resource")) == bag(outcomes)
+    assert len({status for *_, status in outcomes}) == 6
+    assert bag(store.books.read()) == bag(remaining)

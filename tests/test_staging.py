@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PythonException
 
 from tallyhouse.sources import staged
-from tallyhouse.sources.landing import land_files, list_files
+from tallyhouse.sources.landing import file_headers, land_files, list_files
 from tests.support import bag, final_plan, write_files
 
 
@@ -59,3 +59,10 @@ def test_files_cannot_land_outside_their_folder(spark, tmp_path):
     with pytest.raises(PythonException, match="outside the staging folder"):
         land_files(absolute, str(tmp_path / "in"))
     assert [path.name for path in tmp_path.iterdir()] == ["in"]
+
+
+def test_headers_are_read_as_the_loads_read_them(spark, tmp_path):
+    long = "é" * 20_000
+    files = {"a": "k\r\n1", "b.gz": gzip.compress(b"k\n2"), "c": "\ufeffk", "d": "", "e": "\nk", "f": f"{long}\n1"}
+    expected = {"a": "k", "b.gz": "k", "c": "k", "d": "", "e": "", "f": long}
+    assert dict(file_headers(spark, write_files(tmp_path, files)).collect()) == expected

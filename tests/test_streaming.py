@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from pathlib import Path
 from unittest import mock
 
@@ -11,8 +12,10 @@ from pyspark.errors import StreamingQueryException
 from tallyhouse.queries import streams
 from tallyhouse.queries.streams_sql import STREAMED_PRODUCTS_WITHOUT_IDS
 from tallyhouse.session import side_by_side
+from tallyhouse.streaming.folders import watch_deliveries, watch_files
 from tallyhouse.streaming.loads import SET_ASIDE, DimensionStream, PartitionStream
 from tallyhouse.streaming.runs import StreamRun, backfill
+from tallyhouse.streaming.scores import WorkbookScoreStream
 from tallyhouse.streaming.state import UpsertTable
 from tests.brute_force import latest_workbook_scores
 from tests.sql_pairs import SQL_OF_QUERY
@@ -23,7 +26,9 @@ from tests.support import (
     data_files,
     stopping_before_note,
     table_rows,
+    write_files,
 )
+from tests.workbook_files import score_sheet, workbook
 
 
 def files_of(spark, *files):
@@ -120,3 +125,24 @@ def test_upserts_write_only_their_changes_until_they_are_compacted(spark, tmp_pa
         del expected[step]
         assert bag(table.read()) == bag(expected.items())
     assert [spark.read.parquet(str(version)).count() for version in sorted(tmp_path.iterdir())] == [2, 2, 49, 2, 2]
+
+
+def test_a_watched_feed_is_merged_as_files_land_and_leaves_no_scratch_behind(spark, tmp_path):
+    stored, feed = spark.sql("SELECT 7L AS dw_id, 'old' AS k, 'kept' AS v"), tmp_path / "feed"
+    job = DimensionStream(str(tmp_path / "t"), stored, ["k", "v"], ["k"], StreamRun(str(tmp_path / "run")))
+    scratch_before = set(os.listdir(spark.conf.get("spark.checkpoint.dir")))
+    job.start(watch_deliveries(spark, write_files(feed, {"load_10/a b.csv": "k,v\né,newer"}))).awaitTermination()
+    write_files(feed, {"load_9/deep/z.csv": "k,v\né,older\na,late"})
+    os.utime(feed / "load_9/deep/z.csv", (1, 1))
+    job.start(watch_deliveries(spark, str(feed))).awaitTermination()
+    assert bag(job.read()) == bag([(7, "old", "kept"), (8, "é", "newer"), (9, "a", "late")])
+    assert set(os.listdir(spark.conf.get("spark.checkpoint.dir"))) == scratch_before
+
+
+def test_the_watched_workbook_with_the_latest_time_wins(spark, tmp_path):
+    job = WorkbookScoreStream(spark, str(tmp_path / "t"), StreamRun(str(tmp_path / "run")))
+    for name, seconds in (("b.xlsx", 200), ("c.xlsx", 100), ("a.xlsx", 300)):
+        content = workbook({"score": score_sheet(["Total_Mar16"], [None, "SH_Retail", seconds])})
+        os.utime(Path(write_files(tmp_path / "in", {name: content})) / name, (seconds, seconds))
+    job.start(watch_files(spark, str(tmp_path / "in"), files_per_batch=2)).awaitTermination()
+    assert bag(job.read()) == bag([("SH", "Retail", "Total", "2016-03", 300.0, "a.xlsx")])
