@@ -43,24 +43,25 @@ def revenue_scorecard(orders: DataFrame, products: DataFrame) -> DataFrame:
 def daily_sales(orders: DataFrame) -> DataFrame:
     """Per day and warehouse, and per day in total: lines, orders, buyers and money, with two weekly comparisons.
 
-    Two levels of two distinct counts copy each row six times, so lines are first added up into baskets.
+    Money is added up apart from the distinct counts, so that it does not travel with every order and buyer.
     """
-    given = [to_number(F.col(name), MONEY) for name in ("copon_discount_amount", "system_discount_amount")]
-    coupon, system = (F.coalesce(amount, F.lit(0)) for amount in given)
-    baskets = priced_lines(orders).groupBy("day", "warehouse_id", "order_id", "user_id")
-    baskets = baskets.agg(
-        F.count("*").alias("n_lines"),
-        F.sum("amount").alias("revenue"),
-        F.sum(F.greatest(-F.col("amount"), F.lit(0))).alias("refunds"),
-        F.sum(coupon + system).alias("discounts"),
-    )
-    days = baskets.groupingSets([["day", "warehouse_id"], ["day"]], "day", "warehouse_id").agg(
-        (F.grouping("warehouse_id") == 1).alias("is_total"),
-        F.sum("n_lines").alias("n_lines"),
+    lines, key = priced_lines(orders), ["day", "warehouse_id"]
+    is_total = (F.grouping("warehouse_id") == 1).alias("is_total")
+    counts = lines.groupingSets([key, ["day"]], *key).agg(
+        is_total,
         F.count_distinct(null_if_empty(F.col("order_id"))).alias("n_orders"),
         F.count_distinct(null_if_empty(F.col("user_id"))).alias("n_buyers"),
-        *(F.sum(name).cast(MONEY).alias(name) for name in ("revenue", "refunds", "discounts")),
     )
+    given = [to_number(F.col(name), MONEY) for name in ("copon_discount_amount", "system_discount_amount")]
+    coupon, system = (F.coalesce(amount, F.lit(0)) for amount in given)
+    amount = F.col("amount")
+    money = {"revenue": amount, "refunds": F.greatest(-amount, F.lit(0)), "discounts": coupon + system}
+    totals = [F.sum(value).alias(name) for name, value in money.items()]
+    sums = lines.groupBy(*key).agg(F.count("*").alias("n_lines"), *totals)
+    sums = sums.groupingSets([key, ["day"]], *key).agg(
+        is_total, F.sum("n_lines").alias("n_lines"), *(F.sum(name).cast(MONEY).alias(name) for name in money)
+    )
+    days = lookup(sums, counts, [*key, "is_total"]).select(*key, "is_total", "n_lines", "n_orders", "n_buyers", *money)
     calendar = Window.partitionBy("warehouse_id", "is_total").orderBy(F.unix_date("day"))
     return days.withColumns(
         {

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.models.flags import FlagModel
 from tallyhouse.models.forecast import forecast_latest
@@ -23,11 +24,15 @@ _LABELLED_LINES = DeriveSpec(
 )
 
 
+def _labelled(orders: DataFrame) -> DataFrame:
+    return derive_columns(orders, _LABELLED_LINES).dropna(subset=["pay_date", "quantity", "price", "is_copon_discount"])
+
+
 def learn_discount_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each line from February 2016 on, the probability of selling without a coupon, learned from earlier lines."""
-    lines = derive_columns(read_table(spark, data_dir, "order_lines"), _LABELLED_LINES)
-    lines = lines.dropna(subset=["pay_date", "quantity", "price", "is_copon_discount"])
-    earlier, later = lines.where("pay_date < DATE '2016-02-01'"), lines.where("pay_date >= DATE '2016-02-01'")
+    # Valid dates sort as text, and a comparison of text lets the scan skip the other side's days.
+    orders, is_earlier = read_table(spark, data_dir, "order_lines"), F.col("pay_date") < "2016-02-01"
+    earlier, later = _labelled(orders.where(is_earlier)), _labelled(orders.where(~is_earlier))
     folder = Warehouse.scratch(spark).folder("models.coupon_flag")
     model = FlagModel.train(earlier, "is_copon_discount", ["quantity", "price"], "barcode", folder)
     return model.predict(later.drop("pay_date"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
@@ -13,10 +14,15 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.session import side_by_side
+
 SETTINGS = "spark.tallyhouse.database"
 
 _HASH_RANGE = 2**32
 
+# Fewer batches than this are not worth a connection of their own.
+_SHORTEST_RUN = 16
+
 # java.sql.ResultSet.TYPE_SCROLL_INSENSITIVE and CONCUR_READ_ONLY.
 _SCROLLABLE, _READ_ONLY = 1004, 1007
 
@@ -123,7 +129,7 @@ class KeyedTable:
     def upsert(self, rows: DataFrame) -> None:
         """Add the rows, each replacing any stored row with its key. ``rows`` must hold no key twice.
 
-        Executors insert into a staging table, and the database then moves one batch at a time, each in its own
+        Executors insert into a staging table, and the database then moves the rows in batches, each in its own
         transaction. A row is therefore always either old or new, a task that ran twice does no harm, and a stopped
         run can be repeated.
         """
@@ -140,8 +146,9 @@ class KeyedTable:
             try:
                 self._insert(hashed.fillna("", values), staging)
                 _execute(connection, f"CREATE INDEX {staging.rpartition('.')[2]}_hash ON {staging} (key_hash)")
-                for first, last in self._batches(connection, staging):
-                    self._replace_batch(connection, staging, first, last)
+                with _transaction(connection):
+                    batches = list(self._batches(connection, staging))
+                self._replace_batches(rows.sparkSession, staging, batches)
             finally:
                 _execute(connection, f"DROP TABLE {staging}")
 
@@ -180,6 +187,17 @@ class KeyedTable:
             yield first, last
             first = last + 1
 
+    def _replace_batches(self, spark: SparkSession, staging: str, batches: Sequence[tuple[int, int]]) -> None:
+        """Give each connection a run of neighbouring batches, so that they work on different parts of the table."""
+
+        def replace_run(start: int) -> None:
+            with self.database.connect(spark) as connection:
+                for first, last in batches[start : start + run_length]:
+                    self._replace_batch(connection, staging, first, last)
+
+        run_length = max(_SHORTEST_RUN, math.ceil(len(batches) / self.database.connections))
+        side_by_side(spark, replace_run, range(0, len(batches), run_length), at_once=self.database.connections)
+
     def _replace_batch(self, connection: Any, staging: str, first: int, last: int) -> None:
         """Move one batch into the table. All batches share the statements' text, so the database plans them once."""
         in_batch = "key_hash BETWEEN ? AND ?"

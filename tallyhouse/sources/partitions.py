@@ -41,20 +41,23 @@ def gather_partitions(rows: DataFrame, partition_by: Sequence[str], n_rows: int
     return rows.hint("rebalance", *keys)
 
 
-def overwrite_partitions(
-    rows: DataFrame, folder: str, partition_by: Sequence[str], file_format: str
-) -> list[Partition]:
-    """Replace exactly the partitions that ``rows`` has records for, and return their values, one entry per folder.
+def overwrite_partitions(rows: DataFrame, folder: str, partition_by: Sequence[str], file_format: str) -> None:
+    """Replace exactly the partitions that ``rows`` has records for.
 
     Old files go only when the whole job has succeeded. Nothing is shuffled, which suits rows that were read from a
     table with the same partitions; pass others through :func:`gather_partitions` first.
     """
     if not partition_by:
         raise ValueError("partition columns are required; publish an unpartitioned table as a VersionedTable")
+    writer = rows.write.partitionBy(*partition_by).options(partitionOverwriteMode="dynamic", ignoreNullFields=False)
+    writer.save(folder, file_format, "overwrite")
+
+
+def overwrite_and_list_partitions(rows: DataFrame, folder: str, partition_by: Sequence[str]) -> list[Partition]:
+    """:func:`overwrite_partitions` for Parquet, also returning the partitions' values, one entry per folder."""
     observation = Observation()
     watched = rows.observe(observation, F.collect_set(F.struct(*map(column, partition_by))).alias("written"))
-    writer = watched.write.partitionBy(*partition_by).options(partitionOverwriteMode="dynamic", ignoreNullFields=False)
-    writer.save(folder, file_format, "overwrite")
+    overwrite_partitions(watched, folder, partition_by, "parquet")
     return [tuple(partition) for partition in observation.get["written"]]
 
 

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.functions.text import column, quote_name
 from tallyhouse.sources.folders import Folder
-from tallyhouse.sources.partitions import Partition, overwrite_partitions
+from tallyhouse.sources.partitions import Partition, overwrite_and_list_partitions
 
 
 def register_table(
@@ -154,7 +154,7 @@ class PartitionedTable:
             schema = rows.schema
             self.folder.write_note(self._LAYOUT, {"schema": schema.jsonValue(), "partition_by": self.partition_by})
         rows = _conform(rows, schema, self.folder.path)
-        written = overwrite_partitions(rows, self.folder.path, self.partition_by, "parquet")
+        written = overwrite_and_list_partitions(rows, self.folder.path, self.partition_by)
         if not self.spark.catalog.tableExists(self.catalog_name):
             self.register()
         elif written:

@@ -58,16 +58,17 @@ class DecodedWorkbooks:
         return self.files.where("status != 'ok'").select("path", "status", "detail")
 
 
-def decode_workbooks(workbooks: DataFrame, sheet: str) -> DecodedWorkbooks:
+def decode_workbooks(workbooks: DataFrame, sheet: str, keep_cells: bool = True) -> DecodedWorkbooks:
     """Decode the named sheet of each ``(path, content)``.
 
     Decoding costs far more than anything done with the cells, so it happens once and its result is materialized.
+    Without ``keep_cells`` the sheet is only checked.
     """
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
-                yield from _decode_file(path.as_py(), content.as_py(), sheet)
+                yield from _decode_file(path.as_py(), content.as_py(), sheet, keep_cells)
 
     contents = spread(workbooks.select("path", "content"), "path")
     decoded = materialize(contents.mapInArrow(decode, from_arrow_schema(_DECODED)))
@@ -77,7 +78,7 @@ def decode_workbooks(workbooks: DataFrame, sheet: str) -> DecodedWorkbooks:
     )
 
 
-def _decode_file(path: str, content: bytes, sheet: str) -> Iterator[pa.RecordBatch]:
+def _decode_file(path: str, content: bytes, sheet: str, keep_cells: bool) -> Iterator[pa.RecordBatch]:
     try:
         names, cells = read_sheet(content, sheet)
         status, detail = ("ok", None) if sheet in names else ("no_sheet", f"no sheet is named {sheet!r}")
@@ -85,7 +86,7 @@ def _decode_file(path: str, content: bytes, sheet: str) -> Iterator[pa.RecordBat
         names, cells, status, detail = None, [], "unreadable", str(damage)
     digest = hashlib.sha256(content).digest()
     yield _batch(path, 1, status=[status], detail=[detail], sheet_names=[names], digest=[digest])
-    for start in range(0, len(cells), _CELLS_PER_BATCH):
+    for start in range(0, len(cells) if keep_cells else 0, _CELLS_PER_BATCH):
         rows, columns, texts = zip(*cells[start : start + _CELLS_PER_BATCH])
         yield _batch(path, len(rows), row_no=rows, col_no=columns, cell=texts)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import io
 import posixpath
 import re
@@ -14,6 +15,9 @@ from xml.parsers import expat
 
 Cell = tuple[int, int, str]
 
+# XML parts up to this size are parsed whole, which is about twice as fast as streaming them.
+_SMALL_PART_BYTES = 2**21
+
 # What a damaged archive, XML part or cell can raise while it is decoded.
 _DAMAGE = (
     zipfile.BadZipFile,
@@ -73,8 +77,12 @@ def _links(archive: zipfile.ZipFile, part: str) -> dict[str, tuple[str, str]]:
 
 
 def _elements(archive: zipfile.ZipFile, part: str, name: str) -> Iterator[ElementTree.Element]:
-    """The part's elements with this local name, each emptied after use so that the part is never held whole."""
+    """The part's elements with this local name. Those of a large part are emptied after use, to bound memory."""
     suffix = "}" + name
+    if archive.getinfo(part).file_size <= _SMALL_PART_BYTES:
+        root = ElementTree.fromstring(archive.read(part))
+        yield from root.iter(root.tag.rpartition("}")[0] + suffix)
+        return
     for _, element in ElementTree.iterparse(archive.open(part)):
         if element.tag.endswith(suffix):
             yield element
@@ -82,14 +90,14 @@ def _elements(archive: zipfile.ZipFile, part: str, name: str) -> Iterator[Elemen
 
 
 def _cells(rows: Iterator[ElementTree.Element], shared: list[str]) -> Iterator[Cell]:
-    row_no = -1
+    row_no, column_number = -1, functools.cache(_column_number)
     for row in rows:
-        namespace = row.tag.removesuffix("row")
+        cell_tag, value_tag, inline_tag = (row.tag.removesuffix("row") + name for name in ("c", "v", "is"))
         row_no, col_no = int(row.get("r", row_no + 2)) - 1, -1
-        for cell in row.findall(f"{namespace}c"):
-            address, kind, value = cell.get("r"), cell.get("t", "n"), cell.findtext(f"{namespace}v")
-            col_no = _column_number(address.rstrip("0123456789")) if address else col_no + 1
-            if kind == "inlineStr" and (inline := cell.find(f"{namespace}is")) is not None:
+        for cell in row.findall(cell_tag):
+            address, kind, value = cell.get("r"), cell.get("t", "n"), cell.findtext(value_tag)
+            col_no = column_number(address.rstrip("0123456789")) if address else col_no + 1
+            if kind == "inlineStr" and (inline := cell.find(inline_tag)) is not None:
                 yield row_no, col_no, _rich_text(inline)
             elif value or (value == "" and kind == "str"):
                 yield row_no, col_no, _value_text(kind, value, shared)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.keyed import last_per_key, lookup, replace_by_key
-from tallyhouse.sources.partitions import Partition, overwrite_partitions
+from tallyhouse.sources.partitions import Partition, overwrite_and_list_partitions
 from tallyhouse.sources.tables import VersionedTable
 
 DELETED = "_deleted"
@@ -71,13 +71,13 @@ class UpsertTable:
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table, of which the planner knows that it is empty."""
-    return spark.range(0).select(F.lit(None).cast(f"struct<{schema}>").alias("row")).select("row.*").limit(0)
+    return spark.createDataFrame([], schema).limit(0)
 
 
 def append_batch(rows: DataFrame, folder: str, batch_id: int, partition_by: Sequence[str] = ()) -> list[Partition]:
     """Add a batch's rows to a journal and return their partitions. A batch written again replaces its earlier copy."""
     numbered = rows.withColumn("batch_id", F.lit(batch_id))
-    return [written[:-1] for written in overwrite_partitions(numbered, folder, [*partition_by, "batch_id"], "parquet")]
+    return [written[:-1] for written in overwrite_and_list_partitions(numbered, folder, [*partition_by, "batch_id"])]
 
 
 def read_journal(like: DataFrame, folder: str) -> DataFrame:

@@ -43,6 +43,12 @@ def test_cells_without_an_address_follow_their_neighbour():
     assert read_sheet(workbook({"a": [], "s": sheet}), "s") == (["a", "s"], [(0, 0, "1.0"), (2, 3, "2.0")])
 
 
+def test_a_large_sheet_is_read_whole():
+    rows = [[float(row_no * 10 + col_no) for col_no in range(10)] for row_no in range(10_000)]
+    _, cells = read_sheet(workbook({"s": rows}), "s")
+    assert cells == [(row_no, col_no, str(value)) for row_no, row in enumerate(rows) for col_no, value in enumerate(row)]
+
+
 def test_damage_is_reported_or_harmless():
     # The workbook is corrupted on purpose, one random byte at a time.
     content, chance = workbook({"notes": [["x"]], "score": SHEETS[0]}), random.Random(0)
