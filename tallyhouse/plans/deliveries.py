@@ -10,7 +10,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.plans.loads import Load, LoadRefused
+from tallyhouse.plans.loads import Effect, Load, LoadRefused
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.landing import DELIVERY_PREFIX, land_files
@@ -67,28 +67,22 @@ def load_deliveries(
     warehouse.attach(spec.table)
     for batch in spec.batches(waiting):
         effects = spec.apply(warehouse, batch)
-        n_rows = _count_rows(warehouse, spec.table) if count_rows else None
-        added_since = sum(effect.n_new_keys for effect in effects)
-        for delivery, effect in zip(batch, effects):
+        sizes = _table_sizes(warehouse, spec.table, effects) if count_rows else [None] * len(batch)
+        for delivery, effect, size in zip(batch, effects, sizes):
             if effect.refusal:
                 log.warning("delivery %s for %s was refused: %s", delivery.load_no, spec.table, effect.refusal)
             elif after_load:
                 after_load(effect.partitions)
-            added_since -= effect.n_new_keys
-            outcome = Outcome(
-                load_no=delivery.load_no,
-                status="refused" if effect.refusal else "loaded",
-                reason=effect.refusal,
-                n_files=delivery.n_files,
-                n_records=delivery.n_records,
-                table_rows=n_rows - added_since if count_rows else None,
-            )
+            status = "refused" if effect.refusal else "loaded"
+            outcome = Outcome(delivery.load_no, status, effect.refusal, delivery.n_files, delivery.n_records, size)
             ledger.write_note(names[delivery.load_no], asdict(outcome))
     return [Outcome(**ledger.read_note(name)) for name in names.values()]
 
 
-def _count_rows(warehouse: Warehouse, table: str) -> int:
-    return warehouse.read(table).count() if warehouse.has_table(table) else 0
+def _table_sizes(warehouse: Warehouse, table: str, effects: Sequence[Effect]) -> list[int]:
+    """The table's row count after each of the deliveries that one write has just applied."""
+    n_rows = warehouse.read(table).count() if warehouse.has_table(table) else 0
+    return [n_rows - sum(later.n_new_keys for later in effects[place + 1 :]) for place in range(len(effects))]
 
 
 def land_deliveries(files: DataFrame, staging_folder: str) -> None:

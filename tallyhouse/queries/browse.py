@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.browse import distinct_values, flatten_trees, selector_trees, stale_keys, where_equal
-from tallyhouse.sources.dataset import read_table
+from tallyhouse.sources.dataset import read_spread, read_table
 
 
 def list_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,7 +20,7 @@ def list_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def selector_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each report's navigation tree, one row per month, from bottler groups to their bottlers."""
-    return selector_trees(read_table(spark, data_dir, "report_store"))
+    return selector_trees(read_spread(spark, data_dir, "report_store"))
 
 
 def report_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,9 +30,9 @@ def report_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_report_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every number in the stored trees as a row, with the branch and item that it came from."""
-    return flatten_trees(read_table(spark, data_dir, "report_store"))
+    return flatten_trees(read_spread(spark, data_dir, "report_store"))
 
 
 def stale_report_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored reports that no rebuild will replace: their selector is malformed or names a former group."""
-    return stale_keys(read_table(spark, data_dir, "report_store"), read_table(spark, data_dir, "bottler_groups"))
+    return stale_keys(read_spread(spark, data_dir, "report_store"), read_table(spark, data_dir, "bottler_groups"))

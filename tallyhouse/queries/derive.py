@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.operators.derive import DeriveSpec, Field, UserFunction, derive_columns, type_errors
 from tallyhouse.plans.derive import BadValues, FeatureTable, derive_table, load_and_derive
 from tallyhouse.queries.feeds import FEEDS, land_feeds
-from tallyhouse.sources.dataset import ORDER_FIELDS, read_order_days, read_table
+from tallyhouse.sources.dataset import ORDER_FIELDS, read_spread, read_table
 from tallyhouse.sources.text_tables import write_delimited
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -60,7 +60,7 @@ BARCODE_CHECK = DeriveSpec.parse(
 def derive_order_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order feature table, derived from the orders as Ctrl-A text and read back from its JSON lines."""
     warehouse = Warehouse.scratch(spark)
-    orders = read_order_days(spark, data_dir)
+    orders = read_spread(spark, data_dir, "order_lines")
     if not write_delimited(orders, warehouse.folder("model.orders"), allow_carriage_return=True).isEmpty():
         raise ValueError("some order lines hold Ctrl-A or a line feed, which the source format cannot")
     return derive_table(warehouse, "model.orders", "features.retail.orders", ORDER_FLAGS).read().drop("p_date")

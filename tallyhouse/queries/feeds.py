@@ -9,6 +9,7 @@ from tallyhouse.plans.deliveries import land_deliveries
 from tallyhouse.plans.loads import STAGING_DATABASE, FullLoad, PartitionLoad
 from tallyhouse.plans.merges import MergeLoad
 from tallyhouse.plans.payloads import DataSource
+from tallyhouse.session import spread
 from tallyhouse.sources.dataset import ORDER_FIELDS, read_table
 from tallyhouse.sources.landing import land_files
 from tallyhouse.sources.staged import body_records, split_records
@@ -59,7 +60,7 @@ def land_feeds(warehouse: Warehouse, data_dir: str, *feeds: str) -> str:
 
 def inventory_records(spark: SparkSession, data_dir: str, source: DataSource) -> DataFrame:
     """The staged stock records of all deliveries, with where each stood and text fields named by a payload."""
-    records = body_records(feed_files(spark, data_dir, "inventory"))
+    records = body_records(spread(feed_files(spark, data_dir, "inventory"), "path"))
     return split_records(records, [field.name for field in source.columns], keep=["load_no", "path", "line_no"])
 
 

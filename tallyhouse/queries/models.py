@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.models.flags import FlagModel
 from tallyhouse.models.forecast import forecast_latest
 from tallyhouse.operators.derive import DeriveSpec, Field, derive_columns
-from tallyhouse.sources.dataset import read_table
+from tallyhouse.sources.dataset import read_spread, read_table
 from tallyhouse.sources.warehouse import Warehouse
 
 _LABELLED_LINES = DeriveSpec(
@@ -40,4 +40,4 @@ def learn_discount_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each series' newest score should have been going by its history, beside what was submitted."""
-    return forecast_latest(read_table(spark, data_dir, "kpi_scores"))
+    return forecast_latest(read_spread(spark, data_dir, "kpi_scores"))

@@ -12,7 +12,7 @@ from tallyhouse.plans.scheduled import run_dashboard_job, run_expression_job, ru
 from tallyhouse.queries.derive import ORDER_FLAGS
 from tallyhouse.queries.feeds import INVENTORY_PAYLOAD, inventory_records
 from tallyhouse.scratch import materialize
-from tallyhouse.sources.dataset import read_table
+from tallyhouse.sources.dataset import read_spread
 from tallyhouse.sources.warehouse import Warehouse
 
 COUPON_MODEL_PAYLOAD = """
@@ -43,7 +43,7 @@ def scheduled_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """How a coupon model trained on the order features does on the latest days, per band of predicted probability."""
     warehouse = Warehouse.scratch(spark)
     ((name, source),) = parse_payload(COUPON_MODEL_PAYLOAD).items()
-    features = FeatureTable(warehouse, name, ORDER_FLAGS).derive(read_table(spark, data_dir, "order_lines"))
+    features = FeatureTable(warehouse, name, ORDER_FLAGS).derive(read_spread(spark, data_dir, "order_lines"))
     features = materialize(features.select("p_date", *(field.name for field in source.columns)))
     model_folder, output = warehouse.folder("models.coupon_flag"), warehouse.table("models.coupon_flag_calibration")
     return run_model_job(features, source, to_day(F.col("p_date")), model_folder, output)
@@ -52,4 +52,4 @@ def scheduled_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def scheduled_dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales dashboard's data: daily lines, orders, buyers and money, per warehouse and in total."""
     output = Warehouse.scratch(spark).table("dashboard.sales")
-    return run_dashboard_job(read_table(spark, data_dir, "order_lines"), output)
+    return run_dashboard_job(read_spread(spark, data_dir, "order_lines"), output)

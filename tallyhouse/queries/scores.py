@@ -7,18 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.operators.periods import month_gaps, period_changes_with_repeats
 from tallyhouse.operators.sales import revenue_scorecard
 from tallyhouse.operators.scores import SERIES, best_in_group, current_scores, group_coverage, restatements, with_group
-from tallyhouse.sources.dataset import read_table
+from tallyhouse.sources.dataset import read_spread, read_table
 
 
 def score_period_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each score's change within its sheet since last month and last December; null where that month is missing."""
-    scores = read_table(spark, data_dir, "kpi_scores").where("score IS NOT NULL").drop("received_at")
+    scores = read_spread(spark, data_dir, "kpi_scores").where("score IS NOT NULL").drop("received_at")
     return period_changes_with_repeats(scores, ["sheet_id", *SERIES], "score_month", "score", missing=None)
 
 
 def missing_score_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months that no sheet fills in each series. Reports count them as 0, which inflates the next change."""
-    return month_gaps(read_table(spark, data_dir, "kpi_scores").where("score IS NOT NULL"), SERIES, "score_month")
+    return month_gaps(read_spread(spark, data_dir, "kpi_scores").where("score IS NOT NULL"), SERIES, "score_month")
 
 
 def bottler_group_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +28,7 @@ def bottler_group_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly scores that were submitted with different values, with the first and the latest."""
-    return restatements(read_table(spark, data_dir, "kpi_scores"))
+    return restatements(read_spread(spark, data_dir, "kpi_scores"))
 
 
 def top_bottlers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,4 +40,4 @@ def top_bottlers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_revenue_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scorecard facts from the warehouse: monthly revenue by warehouse and category, with totals and changes."""
-    return revenue_scorecard(read_table(spark, data_dir, "order_lines"), read_table(spark, data_dir, "product_dim"))
+    return revenue_scorecard(read_spread(spark, data_dir, "order_lines"), read_table(spark, data_dir, "product_dim"))

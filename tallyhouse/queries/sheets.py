@@ -8,13 +8,13 @@ from tallyhouse.operators.sheets import Sheets
 from tallyhouse.plans.scorecard import SCORE_SHEET, audit_workbooks, workbook_facts
 from tallyhouse.queries.feeds import land_workbooks
 from tallyhouse.scratch import scratch_scope
-from tallyhouse.sources.dataset import read_table
+from tallyhouse.sources.dataset import read_spread, read_table
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.sources.workbooks import decode_workbooks, read_workbook_files
 
 
 def _exported_sheets(spark: SparkSession, data_dir: str) -> Sheets:
-    return Sheets(read_table(spark, data_dir, "sheet_cells"), "sheet_id")
+    return Sheets(read_spread(spark, data_dir, "sheet_cells"), "sheet_id")
 
 
 def workbook_kpi_facts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from tallyhouse.plans.derive import FeatureTable
 from tallyhouse.plans.scorecard import STANDARD_REPORTS
 from tallyhouse.queries.derive import ORDER_FLAGS
 from tallyhouse.queries.feeds import INVENTORY_FIELDS, PRODUCT_FIELDS, feed_files
-from tallyhouse.sources.dataset import read_order_days, read_table
+from tallyhouse.sources.dataset import read_spread, read_table
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.books import BookEditStream
 from tallyhouse.streaming.loads import DimensionStream, PartitionStream, stream_features
@@ -26,7 +26,7 @@ def stream_derive_order_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order feature table, appended to as order lines arrive instead of being derived anew."""
     warehouse, run = _scratch_run(spark)
     features = FeatureTable(warehouse, "features.retail.orders", ORDER_FLAGS)
-    backfill(read_order_days(spark, data_dir), lambda lines: stream_features(lines, features, run))
+    backfill(read_spread(spark, data_dir, "order_lines"), lambda lines: stream_features(lines, features, run))
     return features.read().drop("p_date")
 
 
@@ -62,7 +62,7 @@ def stream_score_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current scores with period changes, corrected whenever an earlier month comes late or is restated."""
     warehouse, run = _scratch_run(spark)
     job = ScoreChangeStream(spark, warehouse.folder("scorecard.facts"), run)
-    backfill(read_table(spark, data_dir, "kpi_scores"), job.start)
+    backfill(read_spread(spark, data_dir, "kpi_scores"), job.start)
     return job.read()
 
 

@@ -51,7 +51,11 @@ def fits_one_task(spark: SparkSession, n_rows: int) -> bool:
 
 
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
-    """Deal a table of just one or two splits out to all cores, ahead of costly work. Larger ones are not shuffled."""
+    """Deal a small table out to all cores, ahead of costly work. Larger tables are returned as they are.
+
+    Spark cuts a table into about one split per core, but none under 4 MB, and that much Parquet can hold a million
+    rows. So a scan of one or two splits leaves the cores idle, and is small enough for skew in ``keys`` not to matter.
+    """
     if scan.rdd.getNumPartitions() > 2:
         return scan
     return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism, *keys)

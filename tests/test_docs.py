@@ -28,5 +28,6 @@ def test_the_readme_examples_run(spark, tmp_path):
 
 
 def test_every_query_is_listed_with_its_purpose():
-    listed = re.findall(r"^\| `(\w+)` \| (.*) \|$", (ROOT / "docs/queries.md").read_text(encoding="utf-8"), re.MULTILINE)
+    page = (ROOT / "docs/queries.md").read_text(encoding="utf-8")
+    listed = re.findall(r"^\| `(\w+)` \| (.*) \|$", page, re.MULTILINE)
     assert dict(listed) == {name: query.__doc__.splitlines()[0] for name, query in all_queries().items()}

@@ -46,7 +46,7 @@ def test_cells_without_an_address_follow_their_neighbour():
 def test_a_large_sheet_is_read_whole():
     rows = [[float(row_no * 10 + col_no) for col_no in range(10)] for row_no in range(10_000)]
     _, cells = read_sheet(workbook({"s": rows}), "s")
-    assert cells == [(row_no, col_no, str(value)) for row_no, row in enumerate(rows) for col_no, value in enumerate(row)]
+    assert cells == [(*divmod(number, 10), f"{number}.0") for number in range(100_000)]
 
 
 def test_damage_is_reported_or_harmless():
