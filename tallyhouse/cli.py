@@ -102,6 +102,7 @@ def _add_other_commands(add: AddCommand) -> None:
     edit.add_argument("requests", help="a Parquet table of edit requests")
     edit.add_argument("--authors", default="records.authors", metavar="TABLE")
     edit.add_argument("--books", default="records.books", metavar="TABLE")
+    edit.add_argument("--run-id", help="a name for this run; a retry under the same name inserts nothing twice")
 
     query = add(commands.query)
     query.add_argument("name", choices=all_queries(), metavar="NAME")

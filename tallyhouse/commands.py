@@ -129,9 +129,9 @@ def jobs(warehouse: Warehouse, question: str, export: str) -> DataFrame:
     return JOB_QUESTIONS[question](JobGraph(warehouse.spark.read.text(export).toDF("line")))
 
 
-def edit(warehouse: Warehouse, requests: str, authors: str, books: str) -> DataFrame:
+def edit(warehouse: Warehouse, requests: str, authors: str, books: str, run_id: str | None) -> DataFrame:
     """Apply a log of edit requests to the authors and books as if one by one, and list each outcome."""
-    store = RecordStore(*map(warehouse.table, (authors, books, REJECTED_REQUESTS)))
+    store = RecordStore(*map(warehouse.table, (authors, books, REJECTED_REQUESTS)), run_id=run_id)
     return store.replay_log(warehouse.spark.read.parquet(requests)).orderBy("request_id")
 
 

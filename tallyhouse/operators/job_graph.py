@@ -42,7 +42,11 @@ class JobGraph:
         return links.selectExpr("job AS parent", "third AS child").dropna()
 
     def _jobs(self) -> DataFrame:
-        return self._nodes().select("node").union(graphs.endpoints(self.links()))
+        """``(node, parent)`` for every mention of a job, from one scan. Only a link's child has a parent."""
+        lines = self._fields(self.lines).where("job IS NOT NULL")
+        lines = lines.where("tag = 'node' OR (tag = 'link' AND third IS NOT NULL)")
+        mentions = lines.selectExpr("stack(2, job, NULL, if(tag = 'link', third, NULL), job) AS (node, parent)")
+        return mentions.where("node IS NOT NULL")
 
     def project_records(self, project: str) -> DataFrame:
         """``(line_no, tag, job, child)`` for the numbered lines that declare the project's jobs or link from them."""
@@ -61,9 +65,8 @@ class JobGraph:
 
     def plan(self) -> DataFrame:
         """Each job's ``project``, sorted ``parents`` and ``kind``: dependent if it has parents, else scheduled."""
-        incoming = self.links().selectExpr("child AS node", "parent")
-        incoming = incoming.unionByName(self._jobs(), allowMissingColumns=True)
-        jobs = incoming.groupBy(F.col("node").alias("job")).agg(F.sort_array(F.collect_set("parent")).alias("parents"))
+        parents = F.sort_array(F.collect_set("parent")).alias("parents")
+        jobs = self._jobs().groupBy(F.col("node").alias("job")).agg(parents)
         kind = F.when(F.size("parents") > 0, "dependent").otherwise("scheduled")
         return jobs.select("job", project_of(F.col("job")).alias("project"), kind.alias("kind"), "parents")
 

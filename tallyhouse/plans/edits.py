@@ -12,28 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import is_blank, names_where
+from tallyhouse.operators.edit_log import replay_authors, replay_books, requests_for
 from tallyhouse.operators.keyed import lookup, without_key_in
 from tallyhouse.operators.records import issue_ids, mark_known, mark_taken
-from tallyhouse.operators.unique_names import serve_in_order
 from tallyhouse.scratch import materialize, scratch_scope
 from tallyhouse.sources.tables import VersionedTable
 
 REJECTED_REQUESTS = "rejects.edit_requests"
 
-_VERBS = ("create", "update", "delete")
-
-
-def requests_for(requests: DataFrame, resource: str, *verbs: str) -> DataFrame:
-    """The requests for a resource that have one of the verbs."""
-    return requests.where((F.col("resource") == resource) & F.col("verb").isin(*verbs))
-
-
-def _with_deletion(records: DataFrame, requests: DataFrame, resource: str) -> DataFrame:
-    """Add to each author or book ``<resource>_deleted_at``, the first request to delete it, if there is one."""
-    key = f"{resource}_id"
-    deletions = requests_for(requests, resource, "delete").groupBy(key)
-    return lookup(records, deletions.agg(F.min("request_id").alias(f"{resource}_deleted_at")), [key])
-
 
 @dataclass(frozen=True)
 class RecordStore:
@@ -42,10 +28,15 @@ class RecordStore:
     authors: VersionedTable
     books: VersionedTable
     rejected: VersionedTable
+    run_id: str | None = None
+    """Names one operation, such as a scheduler's run, so that it can safely be tried again.
+
+    A retry starts from the tables as its first attempt found them, and so inserts nothing twice.
+    """
 
     def create_authors(self, requests: DataFrame) -> DataFrame:
         """Insert the requested authors. Returns each request's ``name``, its ``error`` or else its new id."""
-        authors = self.authors.read()
+        authors = self._read(self.authors)
         wanted = requests_for(requests, "author", "create").selectExpr("request_id", "new_text AS name").distinct()
         error = F.when(is_blank(F.col("name")), "nullable").when(F.col("taken"), "unique")
         checked = mark_taken(wanted, authors, "name", "request_id", "taken")
@@ -53,7 +44,7 @@ class RecordStore:
         outcomes = issue_ids(checked, F.col("accepted"), "request_id", authors, "author_id")
 
         self.rejected.publish(outcomes.where("NOT accepted").selectExpr("request_id", "array(error) AS errors"))
-        self.authors.publish(authors.unionByName(outcomes.where("accepted").select("author_id", "name")))
+        self._publish(self.authors, authors.unionByName(outcomes.where("accepted").select("author_id", "name")))
         return outcomes
 
     def create_books(self, requests: DataFrame) -> DataFrame:
@@ -61,21 +52,21 @@ class RecordStore:
 
         New books have no list position, which puts them at the end of their author's list in order of request.
         """
-        books = self.books.read()
+        books = self._read(self.books)
         wanted = requests_for(requests, "book", "create").selectExpr("request_id", "author_id", "new_text AS title")
         errors = names_where({"author": ~F.col("has_owner"), "title": is_blank(F.col("title"))})
-        checked = mark_known(wanted.distinct(), self.authors.read(), "author_id", "has_owner")
+        checked = mark_known(wanted.distinct(), self._read(self.authors), "author_id", "has_owner")
         checked = checked.withColumn("errors", errors).withColumn("error_count", F.size("errors")).drop("has_owner")
         outcomes = issue_ids(checked, F.col("error_count") == 0, "request_id", books, "book_id")
 
         self.rejected.publish(outcomes.where("error_count > 0").select("request_id", "errors"))
         accepted = outcomes.where("error_count = 0").select("book_id", "author_id", "title")
-        self.books.publish(books.unionByName(accepted, allowMissingColumns=True))
+        self._publish(self.books, books.unionByName(accepted, allowMissingColumns=True))
         return outcomes
 
     def update_books(self, requests: DataFrame) -> DataFrame:
         """Give existing books their last requested title. Returns all books, with their number of valid requests."""
-        books = self.books.read()
+        books = self._read(self.books)
         wanted = requests_for(requests, "book", "update").select("request_id", "book_id", "new_text").distinct()
         error = F.when(~F.col("found"), "not_found").when(is_blank(F.col("new_text")), "invalid")
         checked = mark_known(wanted, books, "book_id", "found").withColumn("error", error)
@@ -84,7 +75,7 @@ class RecordStore:
         changes = wanted.where("new_text != ''").groupBy("book_id")
         changes = changes.agg(F.max_by("new_text", "request_id").alias("new_title"), F.count("*").alias("n_updates"))
         updated = lookup(books, changes, ["book_id"]).withColumn("title", F.coalesce("new_title", "title"))
-        stored = self.books.publish(updated.select(*books.columns))
+        stored = self._publish(self.books, updated.select(*books.columns))
         return lookup(stored, changes.drop("new_title"), ["book_id"]).fillna(0, ["n_updates"])
 
     def delete(self, requests: DataFrame) -> None:
@@ -93,7 +84,7 @@ class RecordStore:
         Books are published first. If the run stops there, the authors are still present and a rerun finishes the
         job; in the other order their books would be left behind for good.
         """
-        authors, books = self.authors.read(), self.books.read()
+        authors, books = self._read(self.authors), self._read(self.books)
         of_authors = mark_known(requests_for(requests, "author", "delete"), authors, "author_id", "found")
         of_books = mark_known(requests_for(requests, "book", "delete"), books, "book_id", "found")
         with scratch_scope(requests.sparkSession):
@@ -103,62 +94,32 @@ class RecordStore:
 
             gone_authors = checked.where("found AND resource = 'author'")
             owned = without_key_in(books, gone_authors, ["author_id"])
-            self.books.publish(without_key_in(owned, checked.where("resource = 'book'"), ["book_id"]))
-            self.authors.publish(without_key_in(authors, gone_authors, ["author_id"]))
+            self._publish(self.books, without_key_in(owned, checked.where("resource = 'book'"), ["book_id"]))
+            self._publish(self.authors, without_key_in(authors, gone_authors, ["author_id"]))
 
     def replay_log(self, requests: DataFrame) -> DataFrame:
-        """Apply all requests as if one by one. Returns each one's ``resource``, ``verb`` and ``status``.
-
-        Book requests go first, because they need to see the authors that the log deletes.
-        """
+        """Apply all requests as if one by one. Returns each one's ``verb``, ``status`` and ``resource``."""
         of_books = self.replay_book_log(requests).withColumn("resource", F.lit("book"))
-        return self.replay_author_log(requests).withColumn("resource", F.lit("author")).union(of_books)
+        of_authors, authors = replay_authors(self._read(self.authors), requests)
+        self._publish(self.authors, authors)
+        return of_books.unionByName(of_authors.drop("author_id").withColumn("resource", F.lit("author")))
 
     def replay_book_log(self, requests: DataFrame) -> DataFrame:
-        """Apply book creates, title changes and deletes as if one by one. Returns each request's verb and ``status``.
-
-        The status is created, updated or deleted, or else no_author, not_found or nullable (no title). A book lives
-        until the first request that deletes it or its author, so every outcome follows from two joins. Books and
-        authors created by the log cannot be addressed by it.
-        """
-        books = self.books.read()
-        owners = _with_deletion(self.authors.read().select("author_id"), requests, "author")
-        lives = lookup(_with_deletion(books, requests, "book"), owners, ["author_id"])
-        lives = lives.withColumn("gone_at", F.least("book_deleted_at", "author_deleted_at"))
-
-        log = requests_for(requests, "book", *_VERBS).select("request_id", "verb", "author_id", "book_id", "new_text")
-        log = lookup(log.distinct(), owners.withColumn("has_owner", F.lit(True)), ["author_id"])
-        log = lookup(log, lives.selectExpr("book_id", "gone_at", "true AS found"), ["book_id"])
-        status = F.expr("""
-            CASE WHEN verb = 'create' AND (has_owner IS NULL OR request_id > author_deleted_at) THEN 'no_author'
-                 WHEN verb != 'create' AND (found IS NULL OR request_id > gone_at) THEN 'not_found'
-                 WHEN verb != 'delete' AND (new_text IS NULL OR new_text = '') THEN 'nullable'
-                 ELSE verb || 'd' END""")
-        outcomes = materialize(log.withColumn("status", status))
-
-        titles = outcomes.where("status = 'updated'").groupBy("book_id")
-        titles = titles.agg(F.max_by("new_text", "request_id").alias("new_title"))
-        living = lookup(lives.where("gone_at IS NULL"), titles, ["book_id"])
-        living = living.withColumn("title", F.coalesce("new_title", "title")).select(*books.columns)
-        created = issue_ids(outcomes.where("status = 'created'"), F.lit(True), "request_id", books, "book_id")
-        created = created.where("author_deleted_at IS NULL").selectExpr("book_id", "author_id", "new_text AS title")
-        self.books.publish(living.unionByName(created, allowMissingColumns=True))
-        return outcomes.select("request_id", "verb", "status")
+        """Bring the books up to date with a log, author deletes included. Returns each book request's ``status``."""
+        outcomes, books = replay_books(self._read(self.books), self._read(self.authors), requests)
+        self._publish(self.books, books)
+        return outcomes
 
     def replay_author_log(self, requests: DataFrame) -> DataFrame:
-        """Apply author creates, renames and deletes as if one by one. Returns each request's verb and ``status``."""
-        authors = self.authors.read()
-        log = requests_for(requests, "author", *_VERBS)
-        log = log.selectExpr("request_id", "verb", "author_id", "new_text AS name").distinct()
-        outcomes = serve_in_order(authors, log, "author_id")
-
-        deleted = outcomes.where("status = 'deleted'").select("author_id")
-        renames = outcomes.where("status = 'updated'").groupBy("author_id")
-        renames = renames.agg(F.max_by("name", "request_id").alias("new_name"))
-        living = lookup(lookup(authors, deleted, ["author_id"], "left_anti"), renames, ["author_id"])
-        created = outcomes.where("status = 'created'").select("request_id", "name")
-        created = issue_ids(created, F.lit(True), "request_id", authors, "author_id").drop("request_id")
-
-        self.books.publish(lookup(self.books.read(), deleted, ["author_id"], "left_anti"))
-        self.authors.publish(living.selectExpr("author_id", "coalesce(new_name, name) AS name").unionByName(created))
-        return outcomes.select("request_id", "verb", "status")
+        """Apply only a log's author requests, as if one by one. Returns each one's ``status``."""
+        outcomes, authors = replay_authors(self._read(self.authors), requests)
+        deleted = outcomes.where("status = 'deleted'")
+        self._publish(self.books, lookup(self._read(self.books), deleted, ["author_id"], "left_anti"))
+        self._publish(self.authors, authors)
+        return outcomes.drop("author_id")
+
+    def _read(self, table: VersionedTable) -> DataFrame:
+        return table.read() if self.run_id is None else table.read_before("run_id", self.run_id)
+
+    def _publish(self, table: VersionedTable, rows: DataFrame) -> DataFrame:
+        return table.publish(rows, run_id=self.run_id)

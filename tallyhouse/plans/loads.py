@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.functions.paths import PARTITION_PATH, partition_path
 from tallyhouse.functions.text import column
-from tallyhouse.sources.partitions import Partition, folder_value, gather_partitions
+from tallyhouse.sources.partitions import Partition, folder_value, gather_partitions, whole_value
 from tallyhouse.sources.staged import Delivery
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -62,6 +62,10 @@ class Load(ABC):
         """The waiting deliveries, cut into the runs that one write of the table can apply together."""
         return [[delivery] for delivery in deliveries]
 
+    def read(self, warehouse: Warehouse) -> DataFrame:
+        """The loaded table, through the catalog."""
+        return warehouse.read(self.table)
+
     def staging_folder(self, warehouse: Warehouse) -> str:
         """Where the table's files land unless the caller says otherwise: ``stg.x`` for ``ods.x``."""
         return warehouse.folder(f"{STAGING_DATABASE}.{self.table.partition('.')[2]}")
@@ -132,6 +136,13 @@ class PartitionLoad(ReplacingLoad):
     def layout(self, fields: Sequence[str]) -> list[str]:
         return [PARTITION_PATH, *fields, *self.partition_by]
 
+    def read(self, warehouse: Warehouse) -> DataFrame:
+        """The loaded table, with even those partition values whole that are too long for a folder name."""
+        rows = super().read(warehouse)
+        _, *fields = rows.columns
+        sources = {name: column(fields[position]) for name, position in self.partition_by.items()}
+        return rows.withColumns({name: whole_value(column(name), source) for name, source in sources.items()})
+
     def _replace(self, warehouse: Warehouse, delivery: Delivery) -> Effect:
         table = warehouse.partitioned_table(self.table, list(self.partition_by))
         names = self.field_names(delivery, table.schema(), self.partition_by.values())

@@ -14,6 +14,7 @@ from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.functions.paths import PARTITION_PATH
 from tallyhouse.functions.text import column
@@ -26,6 +27,12 @@ from tallyhouse.sources.staged import Delivery
 from tallyhouse.sources.tables import Version
 from tallyhouse.sources.warehouse import Warehouse
 
+# Effects by delivery number; a delivery that was loaded on its own has none.
+Effects = dict[int | None, Effect]
+
+# Each folded delivery adds a scan to the plan, so a long backlog is merged in several writes.
+_DELIVERIES_PER_MERGE = 50
+
 
 @dataclass(frozen=True)
 class MergeLoad(Load):
@@ -58,7 +65,8 @@ class MergeLoad(Load):
 
     def batches(self, deliveries: Sequence[Delivery]) -> list[Sequence[Delivery]]:
         # Kept repeats multiply the stored rows that the next delivery meets, so those deliveries cannot be folded.
-        return [deliveries] if deliveries and self.on_duplicate != "keep" else super().batches(deliveries)
+        size = 1 if self.on_duplicate == "keep" else _DELIVERIES_PER_MERGE
+        return [deliveries[start : start + size] for start in range(0, len(deliveries), size)]
 
     def apply(self, warehouse: Warehouse, deliveries: Sequence[Delivery]) -> list[Effect]:
         table = warehouse.table(self.table)
@@ -70,19 +78,12 @@ class MergeLoad(Load):
             effects |= self._merge(warehouse, waiting)
         return [effects[delivery.load_no] for delivery in deliveries]
 
-    def _merge(self, warehouse: Warehouse, deliveries: Sequence[Delivery]) -> dict[int | None, Effect]:
+    def _merge(self, warehouse: Warehouse, deliveries: Sequence[Delivery]) -> Effects:
         """Publish one new version with all acceptable deliveries, noting in it the effect of each delivery."""
         table = warehouse.table(self.table)
         live = table.live()
-        effects = self._refuse_repeated_keys(warehouse, deliveries) if self.on_duplicate == "error" else {}
-        names, accepted = None, []
-        for delivery in (delivery for delivery in deliveries if delivery.load_no not in effects):
-            try:
-                if delivery.problem or names is None:
-                    names = self.field_names(delivery, live and live.schema, [*self.keys, *self.latest_by])
-                accepted.append(delivery)
-            except LoadRefused as refusal:
-                effects[delivery.load_no] = Effect(refusal=str(refusal))
+        names, effects = self._screen(warehouse, deliveries, live and live.schema)
+        accepted = [delivery for delivery in deliveries if delivery.load_no not in effects]
         if not accepted:
             return effects
 
@@ -104,6 +105,20 @@ class MergeLoad(Load):
         table.publish(rows, last_id=last_id, effects=[(load_no, asdict(effect)) for load_no, effect in effects.items()])
         return effects
 
+    def _screen(
+        self, warehouse: Warehouse, deliveries: Sequence[Delivery], stored: StructType | None
+    ) -> tuple[list[str], Effects]:
+        """The field names, which the first acceptable delivery settles, and the effects of the refused ones."""
+        refusals = self._refuse_repeated_keys(warehouse, deliveries) if self.on_duplicate == "error" else {}
+        refusals |= {delivery.load_no: Effect(refusal=delivery.problem) for delivery in deliveries if delivery.problem}
+        for delivery in deliveries:
+            if delivery.load_no not in refusals:
+                try:
+                    return self.field_names(delivery, stored, [*self.keys, *self.latest_by]), refusals
+                except LoadRefused as refusal:
+                    refusals[delivery.load_no] = Effect(refusal=str(refusal))
+        return [], refusals
+
     def _standing_records(self, deliveries: Sequence[Delivery], names: Sequence[str]) -> DataFrame:
         """The records that count, each with the ``_first_load`` that holds its key."""
         records = _pooled_records(deliveries, names)
@@ -112,7 +127,7 @@ class MergeLoad(Load):
         keys, latest_by = ([names[position] for position in positions] for positions in (self.keys, self.latest_by))
         return last_per_key(records, keys, ["_load", *latest_by, "_origin"], _first_load=F.min("_load"))
 
-    def _refuse_repeated_keys(self, warehouse: Warehouse, deliveries: Sequence[Delivery]) -> dict[int | None, Effect]:
+    def _refuse_repeated_keys(self, warehouse: Warehouse, deliveries: Sequence[Delivery]) -> Effects:
         readable = [delivery for delivery in deliveries if not delivery.problem]
         if not readable:
             return {}
@@ -142,7 +157,7 @@ def _pooled_records(deliveries: Sequence[Delivery], names: Sequence[str]) -> Dat
     return reduce(DataFrame.union, records)
 
 
-def _noted_effects(live: Version | None) -> dict[int, Effect]:
+def _noted_effects(live: Version | None) -> Effects:
     """The numbered deliveries that the live version was made from. A restart must not merge them a second time."""
     noted = live.notes.get("effects", ()) if live else ()
     return {load_no: Effect(**effect) for load_no, effect in noted if load_no is not None}

@@ -23,7 +23,7 @@ def _load_feed(warehouse: Warehouse, data_dir: str, feed: str, spec: Load) -> Da
     load_deliveries(warehouse, spec, f"{land_feeds(warehouse, data_dir, feed)}/{feed}")
     names = spec.layout(spec.columns)
     if warehouse.has_table(spec.table):
-        return warehouse.read(spec.table).toDF(*names)
+        return spec.read(warehouse).toDF(*names)
     schema = ", ".join(f"{name} {'bigint' if name == SURROGATE_KEY else 'string'}" for name in names)
     return warehouse.spark.createDataFrame([], schema)
 

@@ -14,7 +14,6 @@ from tallyhouse.streaming.books import BookEditStream
 from tallyhouse.streaming.loads import DimensionStream, PartitionStream, stream_features
 from tallyhouse.streaming.runs import StreamRun, backfill
 from tallyhouse.streaming.scores import ReportStream, ScoreChangeStream, WorkbookScoreStream
-from tallyhouse.streaming.state import no_rows
 
 
 def _scratch_run(spark: SparkSession) -> tuple[Warehouse, StreamRun]:
@@ -45,9 +44,7 @@ def stream_partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
     table = warehouse.partitioned_table("ods.inventory", ["p_date"])
     job = PartitionStream(table, INVENTORY_FIELDS, {"p_date": "snapshot_date"}, run)
     backfill(feed_files(spark, data_dir, "inventory"), job.start)
-    if table.schema() is None:
-        return no_rows(spark, "p_date string, load_no int, " + ", ".join(f"{name} string" for name in INVENTORY_FIELDS))
-    return table.read().select("p_date", "load_no", *INVENTORY_FIELDS)
+    return job.read()
 
 
 def stream_workbook_scores(spark: SparkSession, data_dir: str) -> DataFrame:

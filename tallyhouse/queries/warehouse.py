@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import NUMERAL_CHARACTERS
 from tallyhouse.functions.text import null_if_empty
 from tallyhouse.sources.dataset import read_spread, read_table
-from tallyhouse.sources.partitions import folder_value, overwrite_partitions
+from tallyhouse.sources.partitions import folder_value, overwrite_partitions, whole_value
 from tallyhouse.sources.text_tables import read_delimited, write_delimited
 from tallyhouse.sources.warehouse import Warehouse, preview, run_sql
 
@@ -48,7 +48,8 @@ def register_existing_partitions(spark: SparkSession, data_dir: str) -> DataFram
     orders = read_spread(spark, data_dir, "order_lines").withColumn("p_date", day)
     overwrite_partitions(orders, warehouse.folder("ods.orders"), ["p_date"], "parquet")
     warehouse.register("ods.orders", orders.schema, ["p_date"])
-    return warehouse.read("ods.orders").groupBy("p_date").agg(F.count("*").alias("n_rows"))
+    visible_day = whole_value(F.col("p_date"), F.col("pay_date")).alias("p_date")
+    return warehouse.read("ods.orders").groupBy(visible_day).agg(F.count("*").alias("n_rows"))
 
 
 def scan_catalog_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,9 @@ Partition = tuple[str | None, ...]
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _LONGEST_NAME = 255
 
+# The hexadecimal digits of a SHA-256 digest.
+_DIGEST_LENGTH = 64
+
 
 def folder_value(name: str, value: Column) -> Column:
     """A partition value as it can stand in a folder name.
@@ -29,6 +32,11 @@ def folder_value(name: str, value: Column) -> Column:
     return F.when(fits, value).otherwise(F.concat(F.left(value, F.lit(24)), F.lit("~"), F.sha2(value, 256)))
 
 
+def whole_value(in_folder: Column, source: Column) -> Column:
+    """A partition value as read back, taken from the field that it copies if :func:`folder_value` shortened it."""
+    return F.when(F.substring(in_folder, -_DIGEST_LENGTH - 1, 1) == "~", source).otherwise(in_folder)
+
+
 def gather_partitions(rows: DataFrame, partition_by: Sequence[str], n_rows: int | None = None) -> DataFrame:
     """Shuffle rows that come in no order, so that a small partition gets one file and a large one many tasks.
 

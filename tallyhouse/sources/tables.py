@@ -87,10 +87,16 @@ class VersionedTable:
 
     def read(self) -> DataFrame:
         """The table's present rows."""
-        rows = self.current()
-        if rows is None:
+        return self._rows_of(self.live())
+
+    def read_before(self, note: str, value: Any) -> DataFrame:
+        """The table's rows as they were before its newest versions, as far as those were published with this note."""
+        return self._rows_of(next((version for version in self.versions() if version.notes.get(note) != value), None))
+
+    def _rows_of(self, version: Version | None) -> DataFrame:
+        if version is None and self.initial is None:
             raise FileNotFoundError(f"no table has been published in {self.folder.path}")
-        return rows
+        return version.read(self.spark) if version else self.initial
 
     def publish(self, rows: DataFrame, **notes: Any) -> DataFrame:
         """Replace the table with ``rows`` and return them as stored. ``notes`` are committed together with them."""

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.operators.edit_log import requests_for
 from tallyhouse.operators.keyed import lookup
 from tallyhouse.operators.records import mark_known
-from tallyhouse.plans.edits import requests_for
 from tallyhouse.streaming.runs import StreamRun
 from tallyhouse.streaming.state import DELETED, UpsertTable
 

@@ -18,11 +18,11 @@ from tallyhouse.operators.keyed import last_per_key, lookup
 from tallyhouse.operators.numbering import highest_id
 from tallyhouse.plans.derive import FeatureTable
 from tallyhouse.scratch import materialize
-from tallyhouse.sources.partitions import folder_value, gather_partitions, in_partitions
+from tallyhouse.sources.partitions import folder_value, gather_partitions, in_partitions, whole_value
 from tallyhouse.sources.staged import body_header, body_records, split_records
 from tallyhouse.sources.tables import PartitionedTable
 from tallyhouse.streaming.runs import StreamRun
-from tallyhouse.streaming.state import UpsertTable, append_batch, read_journal
+from tallyhouse.streaming.state import UpsertTable, append_batch, no_rows, read_journal
 
 # Under a stream's state folder: the whole files that had another header.
 SET_ASIDE = "set_aside"
@@ -106,3 +106,11 @@ class PartitionStream:
         touched = read_journal(records, journal).where(in_partitions(partition_by, arrived))
         latest = touched.groupBy(*partition_by).agg(F.max("load_no").alias("load_no"))
         self.table.replace_partitions(lookup(touched, latest, latest.columns, "left_semi").select(*records.columns))
+
+    def read(self) -> DataFrame:
+        """The loaded records, each after its partition values and ``load_no``."""
+        types = dict.fromkeys(self.partition_from, "string") | {"load_no": "int"} | dict.fromkeys(self.fields, "string")
+        if self.table.schema() is None:
+            return no_rows(self.table.spark, ", ".join(f"{name} {data_type}" for name, data_type in types.items()))
+        values = {name: whole_value(F.col(name), F.col(field)) for name, field in self.partition_from.items()}
+        return self.table.read().withColumns(values).select(*types)

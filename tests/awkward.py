@@ -35,6 +35,7 @@ def _order_lines() -> list[tuple]:
         order_line(pay_date="2016/01/05", barcode=None, order_id="é"),
         order_line(pay_date=" 01 ", barcode="B3", order_id="\U0001f600", coupon_id='"a",\\b NULL '),
         order_line(pay_date="a=b%20#?*", barcode="B9", order_id="～", coupon_id="line\rbreak"),
+        order_line(pay_date="garbled " * 40),
         order_line(pay_date=None),
         order_line(pay_date=""),
         order_line(prt_path="2016-02-24"),
@@ -64,6 +65,7 @@ def _staged_files() -> list[tuple]:
         ("inventory", 1, "i/1b.csv", f"{stock}\n2016-02-28,01,B1,2147483648\n2016-3-1,a/b,B2, 1\n2016-03-03,1,B1,1\n"),
         ("inventory", 2, "i/2.csv", f"{stock}\n2016-03-01,01,B1,-7\n2016-01-01,1,B1,8\n0000-01-01,1,,9\n"),
         ("inventory", 2, "i/2b.csv", f"{stock}\n2016-03-01,01,B3,1\n"),
+        ("inventory", 2, "i/2c.csv", f"{stock}\n{'garbled ' * 40},__HIVE_DEFAULT_PARTITION__,B3,1\n"),
         ("inventory", 3, "i/3.csv", f"{stock} \n2016-03-01,01,B4,1\n"),
         ("orders", 1, "o/1.csv", f"{order}\n2016-02-24,u,9,B1,2,3.5,1,,,,,,0.00,1,0,0\n,u,9,B1,x,,1\n"),
         ("orders", 2, "o/2.csv", f"{order}\n2016/01/05,u,9,,1e1,1,1,,,,,,,0\n"),

@@ -101,6 +101,19 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_rows(rows: DataFrame) -> int:
+    """How many rows all shuffles of the query wrote."""
+    rows.collect()
+    total, nodes = 0, [rows._jdf.queryExecution().executedPlan().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.metrics().contains("shuffleRecordsWritten"):
+            total += node.metrics().apply("shuffleRecordsWritten").value()
+        children = [node.children().apply(at) for at in range(node.children().size())]
+        nodes += [node.plan()] if node.nodeName().endswith("QueryStage") else children
+    return total
+
+
 class Stopped(Exception):
     """Stands for a run that was killed."""
 

@@ -36,6 +36,7 @@ def test_values_that_cannot_name_a_folder_still_get_their_own_partition(warehous
     assert sorted(partitions) == sorted(days)
     assert len(set(partitions.values()) - {None}) == len(days)
     assert partitions["y" * 253] == "y" * 253
+    assert bag(PartitionLoad("ods.t", {"p": 0}).read(warehouse).select("p")) == bag((day,) for day in days)
 
 
 @pytest.mark.parametrize("spec", [FullLoad("ods.t"), PartitionLoad("ods.t", {"p": 1}), MergeLoad("ods.t", [0, 1])])

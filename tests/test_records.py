@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
@@ -98,3 +99,14 @@ def test_a_mixed_log_leaves_the_books_that_serving_it_in_turn_would(spark, wareh
     assert bag(served.where("resource = 'book'").drop("resource")) == bag(outcomes)
     assert len({status for *_, status in outcomes}) == 6
     assert bag(store.books.read()) == bag(remaining)
+
+
+def test_a_named_run_that_is_tried_again_inserts_nothing_twice(store, edits, datasets):
+    named = replace(store, run_id="monday")
+    with stopping_before_note("authors/v000001/_version.json"), pytest.raises(Stopped):
+        named.replay_log(edits)
+    named.replay_log(edits)
+    assert bag(store.books.read()) == bag(serve_book_requests(datasets["awkward"])[1])
+
+    replace(store, run_id="tuesday").create_books(edits)
+    assert store.books.read().where("title = 'New'").count() == 2
