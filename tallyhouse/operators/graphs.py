@@ -7,6 +7,7 @@ neighbours are collected. Edges may repeat.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import reduce
 
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.keyed import lookup
 from tallyhouse.scratch import materialize, materialize_and_measure
+from tallyhouse.session import fits_one_task
 
 # Shortcuts around a cycle double in length at every step. They stop growing here, beyond any real path.
 _LONGEST = 2**31
@@ -140,29 +142,41 @@ def components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 def cycles(edges: DataFrame) -> DataFrame:
     """``(node, group, size)`` for the nodes that can reach themselves; those that reach each other form a group.
 
-    Nodes that no cycle leads to, or that lead to none, are trimmed first. Each remaining node then learns its first
-    ancestor and first descendant in hash order. Members of a group agree on both, so edges between nodes that differ
-    are dropped, and where the two are the same node the group is complete. The rest repeat with fewer edges.
+    The graph's loose ends are peeled off first. Each remaining node then learns its first ancestor and first
+    descendant in hash order. Members of a group agree on both, so edges between nodes that differ are dropped, and
+    where the two are the same node the group is complete. The rest repeat with fewer edges.
     """
-    searches = _up_and_down(edges)
-    no_seeds = searches.selectExpr("child AS node", "0L AS value").limit(0)
-    stuck = _LONGEST_PATH.run(no_seeds, searches).where("NOT is_final")
-    core = stuck.groupBy(F.expr("substring(node, 2) AS node")).count().where("count = 2")
-    edges, left = materialize_and_measure(_within(edges, core.selectExpr("node", "0 AS label")), open=F.count("*"))
-
+    edges, n_open = _peel(edges)
     complete = [edges.selectExpr("child AS node", "parent AS label").limit(0)]
-    while left["open"]:
+    while n_open:
         searches = _up_and_down(edges)
         seeds = endpoints(searches).withColumn("value", _shuffled(F.expr("substring(node, 2)")))
         found = [F.max(F.when(F.col("node").startswith(mark), F.col("value.node"))) for mark in "><"]
-        labels = _FIRST_ANCESTOR.run(seeds, searches).groupBy(F.expr("substring(node, 2)")).agg(F.array(*found))
-        inner = _within(edges, labels).withColumn("is_open", F.expr("label[0] != label[1]"))
-        inner, left = materialize_and_measure(inner, open=F.count_if("is_open"))
+        reached = _FIRST_ANCESTOR.run(seeds, searches).groupBy(F.expr("substring(node, 2)"))
+        # A node whose search came to an end has no cycle on that side, so it lies on none.
+        labels = reached.agg(F.array(*found), F.bool_or("is_final").alias("is_loose")).where("NOT is_loose")
+        inner = _within(edges, labels.drop("is_loose")).withColumn("is_open", F.expr("label[0] != label[1]"))
+        inner, left = materialize_and_measure(inner, n_open=F.count_if("is_open"))
         complete.append(inner.where("NOT is_open").selectExpr("child AS node", "label[0] AS label"))
-        edges = inner.where("is_open")
+        edges, n_open = inner.where("is_open"), left["n_open"]
     return _named_groups(reduce(DataFrame.union, complete).distinct())
 
 
+def _peel(edges: DataFrame) -> tuple[DataFrame, int]:
+    """Drop the nodes without parents or without children, and count the edges left.
+
+    This costs far less per edge than a search, so it is repeated while the graph is large and shrinks quickly.
+    """
+    n_before = math.inf
+    while True:
+        roles = edges.selectExpr("stack(2, parent, true, child, false) AS (node, is_parent)").groupBy("node")
+        inner = roles.agg(F.expr("min(is_parent) != max(is_parent) AS label")).where("label")
+        edges, left = materialize_and_measure(_within(edges, inner), n_edges=F.count("*"))
+        if fits_one_task(edges.sparkSession, left["n_edges"]) or left["n_edges"] > 0.8 * n_before:
+            return edges, left["n_edges"]
+        n_before = left["n_edges"]
+
+
 def _shuffled(node: Column) -> Column:
     """A total order on nodes that has nothing to do with their place in the graph."""
     return F.struct(F.xxhash64(node).alias("hash"), node.alias("node"))

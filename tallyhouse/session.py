@@ -46,7 +46,7 @@ def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) ->
 
 
 def fits_one_task(spark: SparkSession, n_rows: int) -> bool:
-    """Whether a table of this size needs no protection against hot keys, since one task could take all of it."""
+    """Whether one task could take a table of this size, so that extra steps to balance or shrink it do not pay."""
     return n_rows <= int(spark.conf.get(ROWS_PER_TASK_SETTING, None) or _ROWS_PER_TASK)
 
 

@@ -33,6 +33,7 @@ ONE_OF_EACH_KIND = [
     browse.selector_tree,
     records.author_book_pages,
     jobs.project_job_plan,
+    jobs.job_cycles,
 ]
 
 
