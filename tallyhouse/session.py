@@ -17,16 +17,20 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Parquet unpacks to many times its size, which Spark must allow for before it broadcasts a table.
+    "spark.sql.sources.fileCompressionFactor": "8",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
-# On one machine, listing folders needs no job of its own, and streams can share the session's compiled code.
+# On one machine, listing folders needs no job of its own, streams can share the session's compiled code, and small
+# tasks need not clear large memory pages.
 LOCAL_SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
     "spark.sql.artifact.isolation.enabled": "false",
+    "spark.buffer.pageSize": "2m",
 }
 
 # The most rows that a job may give one task in order to save a shuffle, unless the session says otherwise.
@@ -50,13 +54,13 @@ def fits_one_task(spark: SparkSession, n_rows: int) -> bool:
     return n_rows <= int(spark.conf.get(ROWS_PER_TASK_SETTING, None) or _ROWS_PER_TASK)
 
 
-def spread(scan: DataFrame, *keys: str) -> DataFrame:
+def spread(scan: DataFrame, *keys: str, most_splits: int = 2) -> DataFrame:
     """Deal a small table out to all cores, ahead of costly work. Larger tables are returned as they are.
 
     Spark cuts a table into about one split per core, but none under 4 MB, and that much Parquet can hold a million
     rows. So a scan of one or two splits leaves the cores idle, and is small enough for skew in ``keys`` not to matter.
     """
-    if scan.rdd.getNumPartitions() > 2:
+    if scan.rdd.getNumPartitions() > most_splits:
         return scan
     return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism, *keys)
 

@@ -70,7 +70,8 @@ def decode_workbooks(workbooks: DataFrame, sheet: str, keep_cells: bool = True)
             for path, content in zip(batch["path"], batch["content"]):
                 yield from _decode_file(path.as_py(), content.as_py(), sheet, keep_cells)
 
-    contents = spread(workbooks.select("path", "content"), "path")
+    half_the_cores = workbooks.sparkSession.sparkContext.defaultParallelism // 2
+    contents = spread(workbooks.select("path", "content"), "path", most_splits=half_the_cores)
     decoded = materialize(contents.mapInArrow(decode, from_arrow_schema(_DECODED)))
     return DecodedWorkbooks(
         files=decoded.where("status IS NOT NULL").select("path", "status", "detail", "sheet_names", "digest"),

@@ -18,8 +18,9 @@ DELETED = "_deleted"
 class UpsertTable:
     """A keyed table stored as a snapshot and the changes since, which a read lays over it.
 
-    Each upsert commits atomically. Once ``compact_after`` sets of changes have piled up, the next upsert writes a
-    new snapshot instead, so reads stay short. ``initial`` gives the columns, and the rows before any upsert.
+    ``initial`` gives the columns, and the rows before any upsert. The first upsert writes a snapshot, after which
+    the table no longer depends on them. So does the next one once ``compact_after`` sets of changes have piled up,
+    which keeps reads short. Each upsert commits atomically.
     """
 
     def __init__(self, folder: str, initial: DataFrame, keys: Sequence[str], compact_after: int = 8):
@@ -43,7 +44,7 @@ class UpsertTable:
             changes = changes.withColumn(DELETED, F.lit(False))
         changes = changes.to(self._initial.schema.toNullable())
         snapshot, earlier = self._snapshot_and_changes()
-        if len(earlier) < self._compact_after:
+        if snapshot is not self._initial and len(earlier) < self._compact_after:
             self._versions.publish(changes, is_snapshot=False, **notes)
         else:
             self._versions.publish(self._resolve(snapshot, [*earlier, changes]), is_snapshot=True, **notes)

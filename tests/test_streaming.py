@@ -124,7 +124,8 @@ def test_upserts_write_only_their_changes_until_they_are_compacted(spark, tmp_pa
         expected[step - 1] = step
         del expected[step]
         assert bag(table.read()) == bag(expected.items())
-    assert [spark.read.parquet(str(version)).count() for version in sorted(tmp_path.iterdir())] == [2, 2, 49, 2, 2]
+    assert [spark.read.parquet(str(version)).count() for version in sorted(tmp_path.iterdir())] == [49, 2, 2, 49, 2]
+    assert bag(UpsertTable(str(tmp_path), table.read().limit(0), ["id"]).read()) == bag(expected.items())
 
 
 def test_a_watched_feed_is_merged_as_files_land_and_leaves_no_scratch_behind(spark, tmp_path):
