@@ -93,11 +93,22 @@ def _add_report_commands(add: AddCommand) -> None:
         command.add_argument("--store", default=_REPORT_STORE, metavar="TABLE")
 
 
-def _add_other_commands(add: AddCommand) -> None:
+def _add_scheduler_commands(add: AddCommand) -> None:
     jobs = add(commands.jobs)
     jobs.add_argument("question", choices=commands.JOB_QUESTIONS)
     jobs.add_argument("export", help="a text file of node and link lines, or a folder of them")
 
+    summarize, train, dashboard = map(add, (commands.summarize, commands.train, commands.dashboard))
+    dashboard.add_argument("orders", help="the table of order lines")
+    for command in (summarize, train):
+        command.add_argument("payload", help="JSON text that names a table, its columns, driving items and targets")
+    for command in (summarize, train, dashboard):
+        command.add_argument("target", help="the table to publish")
+    train.add_argument("model_folder", help="a new folder to save the model in")
+    train.add_argument("--day", default="p_date", metavar="NAME", help="the partition column that holds the day")
+
+
+def _add_other_commands(add: AddCommand) -> None:
     edit = add(commands.edit)
     edit.add_argument("requests", help="a Parquet table of edit requests")
     edit.add_argument("--authors", default="records.authors", metavar="TABLE")
@@ -123,6 +134,7 @@ def _parser() -> argparse.ArgumentParser:
 
     _add_warehouse_commands(add)
     _add_report_commands(add)
+    _add_scheduler_commands(add)
     _add_other_commands(add)
     return parser
 

@@ -6,7 +6,10 @@ from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import DataType, StructField, StructType
 
+from tallyhouse.functions.dates import to_day
+from tallyhouse.functions.text import column
 from tallyhouse.operators.browse import distinct_values, selector_trees, where_equal
 from tallyhouse.operators.derive import DeriveSpec
 from tallyhouse.operators.job_graph import JobGraph
@@ -15,11 +18,15 @@ from tallyhouse.plans.derive import derive_table
 from tallyhouse.plans.edits import REJECTED_REQUESTS, RecordStore
 from tallyhouse.plans.loads import FullLoad, Load, PartitionLoad
 from tallyhouse.plans.merges import MergeLoad
+from tallyhouse.plans.payloads import DataSource, parse_payload
 from tallyhouse.plans.refresh import refresh_warehouse
+from tallyhouse.plans.scheduled import run_dashboard_job, run_expression_job, run_model_job
 from tallyhouse.plans.scorecard import STORE_KEY, publish_scorecard, relational_store
 from tallyhouse.queries import all_queries
+from tallyhouse.scratch import materialize
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.landing import file_inventory
+from tallyhouse.sources.text_tables import read_json_lines
 from tallyhouse.sources.warehouse import Warehouse, run_sql
 
 JOB_QUESTIONS = {
@@ -46,6 +53,19 @@ def load_spec(table: str, **settings: Any) -> Load:
     return (PartitionLoad if "partition_by" in settings else FullLoad)(table, **settings)
 
 
+def _loaded(warehouse: Warehouse, table: str) -> DataFrame:
+    if not warehouse.attach(table):
+        raise CommandError(f"there is no table {table}")
+    return warehouse.read(table)
+
+
+def _only_source(payload: str) -> tuple[str, DataSource]:
+    sources = parse_payload(payload)
+    if len(sources) != 1:
+        raise CommandError(f"the payload must name one table, not {list(sources)}")
+    return sources.popitem()
+
+
 def load(
     warehouse: Warehouse,
     table: str,
@@ -87,8 +107,7 @@ def sql(
 
 def describe(warehouse: Warehouse, table: str) -> DataFrame:
     """List a table's columns with their types and comments."""
-    if not warehouse.attach(table):
-        raise CommandError(f"there is no table {table}")
+    _loaded(warehouse, table)
     return warehouse.describe(table)
 
 
@@ -129,6 +148,25 @@ def jobs(warehouse: Warehouse, question: str, export: str) -> DataFrame:
     return JOB_QUESTIONS[question](JobGraph(warehouse.spark.read.text(export).toDF("line")))
 
 
+def summarize(warehouse: Warehouse, payload: str, target: str) -> DataFrame:
+    """Run an expression job: per target item of a loaded table, how its driving numbers move over time."""
+    table, source = _only_source(payload)
+    return run_expression_job(_loaded(warehouse, table), source, order=[], output=warehouse.table(target))
+
+
+def train(warehouse: Warehouse, payload: str, target: str, model_folder: str, day: str) -> DataFrame:
+    """Run a model job: learn a feature table's target flag, and report how the model does on the latest days."""
+    table, source = _only_source(payload)
+    schema = StructType([StructField(field.name, DataType.fromDDL(field.data_type)) for field in source.columns])
+    features = read_json_lines(warehouse.spark, warehouse.folder(table), schema, partition_by=[day])
+    return run_model_job(materialize(features), source, to_day(column(day)), model_folder, warehouse.table(target))
+
+
+def dashboard(warehouse: Warehouse, orders: str, target: str) -> DataFrame:
+    """Run a dashboard job: the daily sales figures of a loaded order table."""
+    return run_dashboard_job(_loaded(warehouse, orders), warehouse.table(target))
+
+
 def edit(warehouse: Warehouse, requests: str, authors: str, books: str, run_id: str | None) -> DataFrame:
     """Apply a log of edit requests to the authors and books as if one by one, and list each outcome."""
     store = RecordStore(*map(warehouse.table, (authors, books, REJECTED_REQUESTS)), run_id=run_id)

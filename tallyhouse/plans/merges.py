@@ -92,7 +92,8 @@ class MergeLoad(Load):
         if live:
             staged, stored = materialize(staged), live.read(warehouse.spark)
             stored_id = live.notes["last_id"] if "last_id" in live.notes else highest_id(stored, SURROGATE_KEY)
-        added, last_id = new_rows(stored, staged, keys, stored_id, order=["_first_load", *keys, "_origin"])
+        tie_break = ["_origin"] if self.on_duplicate == "keep" else []
+        added, last_id = new_rows(stored, staged, keys, stored_id, order=["_first_load", *keys, *tie_break])
 
         n_new_keys = {accepted[0].load_no: last_id - stored_id}
         if len(accepted) > 1:
@@ -123,9 +124,10 @@ class MergeLoad(Load):
         """The records that count, each with the ``_first_load`` that holds its key."""
         records = _pooled_records(deliveries, names)
         if self.on_duplicate == "keep":
-            return records.withColumn("_first_load", F.col("_load"))
+            return records.withColumnRenamed("_load", "_first_load")
         keys, latest_by = ([names[position] for position in positions] for positions in (self.keys, self.latest_by))
-        return last_per_key(records, keys, ["_load", *latest_by, "_origin"], _first_load=F.min("_load"))
+        latest = last_per_key(records, keys, ["_load", *latest_by, "_origin"], _first_load=F.min("_load"))
+        return latest.drop("_load", "_origin")
 
     def _refuse_repeated_keys(self, warehouse: Warehouse, deliveries: Sequence[Delivery]) -> Effects:
         readable = [delivery for delivery in deliveries if not delivery.problem]

@@ -5,11 +5,18 @@ import json
 import pytest
 
 from tallyhouse.cli import main
+from tallyhouse.models.flags import FlagModel
+from tallyhouse.plans.derive import FeatureTable
 from tallyhouse.plans.scorecard import relational_store
+from tallyhouse.queries.derive import ORDER_FLAGS
+from tallyhouse.queries.feeds import INVENTORY_PAYLOAD
+from tallyhouse.queries.scheduled import COUPON_MODEL_PAYLOAD
+from tallyhouse.queries.scheduled_sql import DAILY_SALES
 from tallyhouse.sources.database import Database
+from tallyhouse.sources.dataset import read_table
 from tests.awkward import SHEETS
 from tests.brute_force import serve_book_requests
-from tests.support import bag, data_files, write_files
+from tests.support import assert_matches_sql, bag, data_files, write_files
 from tests.workbook_files import workbook
 
 
@@ -70,6 +77,24 @@ def test_jobs(run, warehouse, tmp_path):
     assert bag(warehouse.read("out.starts")) == bag([("p", "p-a")])
 
 
+def test_a_projects_scheduled_jobs(run, warehouse, datasets, tmp_path):
+    stock = "snapshot_date,warehouse_id,barcode,stock\n2016-03-01,1,B,4\n2016-03-01,2,B,6\n2016-03-03,1,B,2"
+    assert run("load", "model.inventory", write_files(tmp_path / "in", {"a.csv": stock})) == 0
+    assert run("summarize", INVENTORY_PAYLOAD, "out.stock") == 0
+    assert bag(warehouse.read("out.stock").select("barcode", "stock_max", "stock_trend")) == bag([("B", 10, -4.0)])
+
+    data_dir = datasets["sample"]
+    assert run("dashboard", "ods.orders", "out.sales") == 1
+    orders = warehouse.table("ods.orders").publish(read_table(warehouse.spark, data_dir, "order_lines"))
+    assert run("dashboard", "ods.orders", "out.sales") == 0
+    assert_matches_sql(warehouse.read("out.sales"), DAILY_SALES, data_dir)
+
+    FeatureTable(warehouse, "features.retail.orders", ORDER_FLAGS).refresh(orders)
+    assert run("train", COUPON_MODEL_PAYLOAD, "out.calibration", tmp_path / "model") == 0
+    assert 0.1 < sum(band.n_rows for band in warehouse.read("out.calibration").collect()) / orders.count() <= 0.2
+    assert FlagModel.load(warehouse.spark, str(tmp_path / "model")).key == "barcode"
+
+
 def test_edit(run, warehouse, datasets):
     data_dir = datasets["awkward"]
     for name in ("authors", "books"):

@@ -2,6 +2,8 @@ from __future__ import annotations
 
 import random
 from dataclasses import replace
+from datetime import datetime
+from itertools import product
 
 import pytest
 
@@ -9,8 +11,12 @@ from tallyhouse.plans.deliveries import load_deliveries, load_folder
 from tallyhouse.plans.loads import FullLoad, LoadRefused, PartitionLoad
 from tallyhouse.plans.merges import MergeLoad
 from tallyhouse.plans.refresh import ACCOUNT_TABLE, refresh_warehouse
+from tallyhouse.queries import loads
+from tallyhouse.queries.feeds import FEEDS
+from tallyhouse.session import side_by_side
 from tallyhouse.sources.warehouse import Warehouse
-from tests.support import Stopped, bag, data_files, stopping_before_note, write_files
+from tests.sql_pairs import SQL_OF_QUERY
+from tests.support import Stopped, assert_matches_sql, bag, data_files, stopping_before_note, write_dataset, write_files
 
 
 def test_a_partition_load_touches_only_the_partitions_that_arrive(warehouse, tmp_path):
@@ -135,3 +141,20 @@ def test_waiting_deliveries_are_merged_in_one_write_as_if_in_turn(warehouse, tmp
     assert [replace(found, reason=None) for found in outcomes] == [replace(found, reason=None) for found in expected]
     assert bag(warehouse.read("ods.at_once")) == bag(warehouse.read("ods.in_turn"))
     assert len(list(warehouse.table("ods.at_once").versions())) == 1
+
+
+def test_random_files_load_as_their_sql_says(spark, tmp_path):
+    # The records are made-up noise: separators, quotes, spaces and control characters in any order.
+    chance, files = random.Random(0), []
+    pieces = [",", ",", ",", "a", "b", "A", " ", '"', "é", "\U0001f600", "\t", "\\", "/", "=", "%", "\rx"]
+    for feed, load_no, name in product(["dau", "inventory", "shows", "product_category"], [1, 2, 10], "ab"):
+        header = ",".join(FEEDS[feed].columns)
+        lines = [header, *("".join(chance.choices(pieces, k=chance.randrange(6))) for _ in range(8)), header]
+        body = "".join(line + chance.choice(["\n", "\r\n"]) for line in lines) + chance.choice(["", "a,b"])
+        files.append((f"{name}/{feed}{load_no}.csv", feed, load_no, datetime(2016, 3, 1), body))
+    data_dir = write_dataset(tmp_path, staged_files=files, product_dim=[(5, "", "a", "stored", None, None)])
+
+    def check(query):
+        assert_matches_sql(query(spark, data_dir), SQL_OF_QUERY[query], data_dir)
+
+    side_by_side(spark, check, [query for query in SQL_OF_QUERY if query.__module__ == loads.__name__], at_once=5)
