@@ -24,7 +24,7 @@ from tallyhouse.operators.numbering import highest_id
 from tallyhouse.plans.loads import Effect, Load, LoadRefused
 from tallyhouse.scratch import materialize, materialize_and_measure, scratch_scope
 from tallyhouse.sources.staged import Delivery
-from tallyhouse.sources.tables import Version
+from tallyhouse.sources.tables import Version, VersionedTable
 from tallyhouse.sources.warehouse import Warehouse
 
 # Effects by delivery number; a delivery that was loaded on its own has none.
@@ -70,27 +70,25 @@ class MergeLoad(Load):
 
     def apply(self, warehouse: Warehouse, deliveries: Sequence[Delivery]) -> list[Effect]:
         table = warehouse.table(self.table)
-        effects = _noted_effects(table.live())
-        waiting = [delivery for delivery in deliveries if delivery.load_no not in effects]
-        if len(waiting) < len(deliveries):
+        live = table.live()
+        effects = _noted_effects(live, deliveries)
+        if effects:
             table.register()
         with scratch_scope(warehouse.spark):
-            effects |= self._merge(warehouse, waiting)
+            waiting = [delivery for delivery in deliveries if delivery.load_no not in effects]
+            names, refusals = self._screen(warehouse, waiting, live and live.schema)
+            effects |= refusals
+            if accepted := [delivery for delivery in waiting if delivery.load_no not in refusals]:
+                effects = self._merge(table, accepted, names, effects)
         return [effects[delivery.load_no] for delivery in deliveries]
 
-    def _merge(self, warehouse: Warehouse, deliveries: Sequence[Delivery]) -> Effects:
-        """Publish one new version with all acceptable deliveries, noting in it the effect of each delivery."""
-        table = warehouse.table(self.table)
+    def _merge(self, table: VersionedTable, accepted: Sequence[Delivery], names: list[str], known: Effects) -> Effects:
+        """Publish one version with the deliveries. Their effects join the ``known`` ones, and all are noted in it."""
         live = table.live()
-        names, effects = self._screen(warehouse, deliveries, live and live.schema)
-        accepted = [delivery for delivery in deliveries if delivery.load_no not in effects]
-        if not accepted:
-            return effects
-
         keys = [names[position] for position in self.keys]
         staged, stored, stored_id = self._standing_records(accepted, names), None, 0
         if live:
-            staged, stored = materialize(staged), live.read(warehouse.spark)
+            staged, stored = materialize(staged), live.read(table.spark)
             stored_id = live.notes["last_id"] if "last_id" in live.notes else highest_id(stored, SURROGATE_KEY)
         tie_break = ["_origin"] if self.on_duplicate == "keep" else []
         added, last_id = new_rows(stored, staged, keys, stored_id, order=["_first_load", *keys, *tie_break])
@@ -98,7 +96,7 @@ class MergeLoad(Load):
         n_new_keys = {accepted[0].load_no: last_id - stored_id}
         if len(accepted) > 1:
             n_new_keys = dict(added.groupBy("_first_load").count().collect())
-        effects |= {delivery.load_no: Effect(n_new_keys=n_new_keys.get(delivery.load_no, 0)) for delivery in accepted}
+        effects = known | {each.load_no: Effect(n_new_keys=n_new_keys.get(each.load_no, 0)) for each in accepted}
 
         rows = added.select(F.lit("").alias(PARTITION_PATH), SURROGATE_KEY, *map(column, names))
         if live:
@@ -159,7 +157,8 @@ def _pooled_records(deliveries: Sequence[Delivery], names: Sequence[str]) -> Dat
     return reduce(DataFrame.union, records)
 
 
-def _noted_effects(live: Version | None) -> Effects:
-    """The numbered deliveries that the live version was made from. A restart must not merge them a second time."""
+def _noted_effects(live: Version | None, deliveries: Sequence[Delivery]) -> Effects:
+    """The effects of the numbered deliveries that the live version already holds. A restart must not merge them."""
+    numbers = {delivery.load_no for delivery in deliveries} - {None}
     noted = live.notes.get("effects", ()) if live else ()
-    return {load_no: Effect(**effect) for load_no, effect in noted if load_no is not None}
+    return {load_no: Effect(**effect) for load_no, effect in noted if load_no in numbers}

@@ -188,15 +188,25 @@ class KeyedTable:
             first = last + 1
 
     def _replace_batches(self, spark: SparkSession, staging: str, batches: Sequence[tuple[int, int]]) -> None:
-        """Give each connection a run of neighbouring batches, so that they work on different parts of the table."""
+        """Give each connection a run of neighbouring batches, so that they work on different parts of the table.
 
-        def replace_run(start: int) -> None:
-            with self.database.connect(spark) as connection:
-                for first, last in batches[start : start + run_length]:
-                    self._replace_batch(connection, staging, first, last)
+        A database that locks ranges may still fail one of them for a deadlock. What is left is then moved over a
+        single connection, where any lasting error shows again.
+        """
+        moved = set()
 
-        run_length = max(_SHORTEST_RUN, math.ceil(len(batches) / self.database.connections))
-        side_by_side(spark, replace_run, range(0, len(batches), run_length), at_once=self.database.connections)
+        def replace_run(run: Sequence[tuple[int, int]]) -> None:
+            with self.database.connect(spark) as connection:
+                for batch in run:
+                    self._replace_batch(connection, staging, *batch)
+                    moved.add(batch)
+
+        length = max(_SHORTEST_RUN, math.ceil(len(batches) / self.database.connections))
+        runs = [batches[start : start + length] for start in range(0, len(batches), length)]
+        try:
+            side_by_side(spark, replace_run, runs, at_once=self.database.connections)
+        except Py4JJavaError:
+            replace_run([batch for batch in batches if batch not in moved])
 
     def _replace_batch(self, connection: Any, staging: str, first: int, last: int) -> None:
         """Move one batch into the table. All batches share the statements' text, so the database plans them once."""

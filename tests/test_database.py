@@ -52,6 +52,28 @@ def test_a_task_that_commits_twice_adds_its_rows_once(spark, table):
     assert bag(table.read(spark)) == bag(rows)
 
 
+def test_many_batches_move_over_several_connections(spark, table):
+    expected = {}
+    for value, keys in (("old", range(10)), ("new", range(5, 300)), ("last", range(150, 450))):
+        expected |= dict.fromkeys(map(str, keys), value)
+        table.upsert(rows_of(spark, dict.fromkeys(map(str, keys), value)))
+    assert bag(table.read(spark)) == bag(expected.items())
+
+
+def test_batches_that_the_database_fails_once_are_moved_again(spark, table):
+    rows, replace_batch, failed = rows_of(spark, dict.fromkeys("abcde", "new")), KeyedTable._replace_batch, []
+
+    def fail_second_batch_once(self, connection, staging, first, last):
+        if first > 0 and not failed:
+            failed.append(first)
+            staging = "no_such_table"
+        replace_batch(self, connection, staging, first, last)
+
+    with mock.patch.object(KeyedTable, "_replace_batch", fail_second_batch_once):
+        table.upsert(rows)
+    assert failed and bag(table.read(spark)) == bag(rows)
+
+
 def test_text_is_never_cut_to_fit(spark, table):
     with pytest.raises(Exception, match="truncation"):
         table.upsert(rows_of(spark, {"a": "123456789"}))

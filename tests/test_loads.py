@@ -143,6 +143,15 @@ def test_waiting_deliveries_are_merged_in_one_write_as_if_in_turn(warehouse, tmp
     assert len(list(warehouse.table("ods.at_once").versions())) == 1
 
 
+def test_a_merge_that_stops_twice_never_lets_an_older_delivery_win(warehouse, tmp_path):
+    spec = MergeLoad("ods.t", [0], "latest")
+    for load_no, value in enumerate(["older", "newer"], 1):
+        with stopping_before_note("_deliveries/load_1"), pytest.raises(Stopped):
+            load_deliveries(warehouse, spec, write_files(tmp_path, {f"load_{load_no}/a.csv": f"k,v\na,{value}"}))
+    assert [outcome.status for outcome in load_deliveries(warehouse, spec, str(tmp_path))] == ["loaded", "loaded"]
+    assert bag(warehouse.read("ods.t")) == bag([("", 1, "a", "newer")])
+
+
 def test_random_files_load_as_their_sql_says(spark, tmp_path):
     # The records are made-up noise: separators, quotes, spaces and control characters in any order.
     chance, files = random.Random(0), []
