@@ -8,7 +8,9 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
+from urllib.parse import unquote, urlsplit
 
+from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -17,6 +19,14 @@ def count_files(scan: DataFrame) -> int:
     return len(scan._jdf.inputFiles())
 
 
+def task_file_system(uri: str) -> tuple[arrow_fs.FileSystem, str]:
+    """The file system and path by which Python code inside a task reaches a percent-encoded ``uri``."""
+    address = urlsplit(uri)
+    if address.scheme == "file":
+        return arrow_fs.LocalFileSystem(), unquote(address.path)
+    return arrow_fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
 class Folder:
     """A folder on any Hadoop-compatible file system. It need not exist yet."""
 

@@ -8,7 +8,6 @@ import posixpath
 import uuid
 from collections.abc import Iterator
 from functools import reduce
-from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import utc_seconds, utc_text
 from tallyhouse.functions.paths import escape_path, folders_above, parent_path, unescape_path
 from tallyhouse.scratch import materialize_and_measure
-from tallyhouse.sources.folders import Folder
+from tallyhouse.sources.folders import Folder, task_file_system
 
 # A feed's folder holds one subfolder per delivery, named by this prefix and the delivery's number.
 DELIVERY_PREFIX = "load_"
@@ -27,13 +26,6 @@ _ENTRIES_PER_TASK = 10_000
 _ENTRY = pa.schema({"path": pa.string(), "is_file": pa.bool_(), "size_bytes": pa.int64(), "seconds": pa.int64()})
 
 
-def _file_system(uri: str) -> tuple[arrow_fs.FileSystem, str]:
-    address = urlsplit(uri)
-    if address.scheme == "file":
-        return arrow_fs.LocalFileSystem(), unquote(address.path)
-    return arrow_fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-
-
 def land_files(files: DataFrame, folder: str, content: str = "content") -> None:
     """Write each row of ``(path, landed_at, content)`` as a file at its relative path under ``folder``.
 
@@ -46,7 +38,7 @@ def land_files(files: DataFrame, folder: str, content: str = "content") -> None:
     uri = target.uri
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage, root = _file_system(uri)
+        storage, root = task_file_system(uri)
         for batch in batches:
             for name, seconds, data in zip(batch["path"].to_pylist(), batch["seconds"].to_pylist(), batch["data"]):
                 path = posixpath.normpath(posixpath.join(root, name))
@@ -89,7 +81,7 @@ def file_headers(spark: SparkSession, folder: str) -> DataFrame:
     uri = Folder(spark, folder).uri
 
     def read_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage, root = _file_system(uri)
+        storage, root = task_file_system(uri)
         for batch in batches:
             headers = []
             for name in batch["path"].to_pylist():
@@ -113,7 +105,7 @@ def _walk(spark: SparkSession, folder: str, entries_per_task: int = _ENTRIES_PER
     uri = Folder(spark, folder).uri
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage, root = _file_system(uri)
+        storage, root = task_file_system(uri)
         for batch in batches:
             unopened, seen = batch["path"].to_pylist(), 0
             while unopened and seen < entries_per_task:
