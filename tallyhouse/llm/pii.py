@@ -42,8 +42,8 @@ class PiiDetector:
         calibrate the probabilities, and to set each kind's threshold where its spans reach ``precision``.
         """
         found = labelled.select("text", "spans", F.explode_outer(candidates(F.col("text"))).alias("found"))
-        place = F.struct("found.kind", "found.start", "found.end")
-        is_true = F.exists("spans", lambda span: F.struct(span["kind"], span["start"], span["end"]) == place)
+        kind, start, end = (F.col("found")[name] for name in ("kind", "start", "end"))
+        is_true = F.exists("spans", lambda own: (own["kind"] == kind) & (own["start"] <= start) & (end <= own["end"]))
         sample = found.select(
             F.xxhash64("text", "found").alias("draw"),
             "found.features",
