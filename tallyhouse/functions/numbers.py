@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.binding import let
+
 # Text made of only these characters is a decimal numeral if a cast accepts it. This is much faster than a pattern.
 NUMERAL_CHARACTERS = "0.123456789-+eE "
 
 _WHOLE_NUMBER = r"\A[+-]?\d++\z"
+_NUMERAL_PARTS = r"\A *([+-]?)(\d*+)\.?(\d*+)(?:[eE]([+-]?\d++))? *\z"
 
 
 def to_number(text: Column, data_type: str = "double") -> Column:
@@ -32,9 +35,38 @@ def to_whole_number(text: Column, data_type: str = "int") -> Column:
 def product_in_cents(left: Column, right: Column) -> Column:
     """The product of two numerals as ``decimal(28,2)``, with halves going away from zero.
 
-    The arithmetic is decimal, since doubles misplace halves such as 1.005. Factors below a billion keep nine or
-    more decimals and multiply exactly; larger ones fall back to a wider type with fewer decimals.
+    The product is exact and is rounded once, since doubles and rounded factors both misplace halves such as 1.005.
+    Numerals with more digits than Spark's decimals can multiply are multiplied digit by digit.
     """
-    exact = left.try_cast("decimal(18,9)") * right.try_cast("decimal(19,10)")
-    wide = F.try_multiply(left.try_cast("decimal(38,10)"), right.try_cast("decimal(38,10)"))
-    return F.coalesce(exact.try_cast("decimal(28,2)"), wide.try_cast("decimal(28,2)"))
+    are_short = (F.greatest(F.length(left), F.length(right)) <= 9) & ~F.lower(F.concat(left, right)).contains("e")
+    short = (left.try_cast("decimal(18,9)") * right.try_cast("decimal(18,9)")).cast("decimal(28,2)")
+    long = F.when(is_numeral(left) & is_numeral(right), let(F.array(_scientific(left), _scientific(right)), _multiply))
+    return F.when(are_short, short).otherwise(long.try_cast("decimal(28,2)"))
+
+
+def _scientific(numeral: Column) -> Column:
+    """A numeral as its sign, its digits from the last to the first, and the power of ten of the last."""
+    sign, whole, fraction, exponent = (F.regexp_extract(numeral, _NUMERAL_PARTS, group) for group in range(1, 5))
+    return F.struct(
+        (sign == "-").alias("is_negative"),
+        F.split(F.reverse(F.concat(whole, fraction)), "").cast("array<long>").alias("digits"),
+        (F.coalesce(exponent.try_cast("double"), F.lit(0)) - F.length(fraction)).alias("power"),
+    )
+
+
+def _multiply(factors: Column) -> Column:
+    """The numeral for the product of two results of :func:`_scientific`."""
+    left, right = factors[0], factors[1]
+
+    def write_digit(so_far: Column, place: Column) -> Column:
+        terms = F.transform(left["digits"], lambda digit, at: digit * F.get(right["digits"], place - at))
+        total = F.aggregate(F.array_compact(terms), so_far["carry"], lambda before, term: before + term)
+        digits = F.concat((total % 10).cast("string"), so_far["digits"])
+        return F.struct(digits.alias("digits"), F.floor(total / 10).alias("carry"))
+
+    n_places = F.size(left["digits"]) + F.size(right["digits"])
+    product = F.aggregate(F.sequence(F.lit(0), n_places - 1), F.expr("struct('' AS digits, 0L AS carry)"), write_digit)
+    # Beyond these powers a product is zero cents or too large anyway.
+    power = F.greatest(-n_places - 3, F.least(F.lit(30), left["power"] + right["power"])).cast("int")
+    sign = F.when(left["is_negative"] != right["is_negative"], "-")
+    return F.concat_ws("", sign, product["digits"], F.lit("E"), power)

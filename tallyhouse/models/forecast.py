@@ -12,7 +12,6 @@ from tallyhouse.scratch import materialize_and_measure
 
 _MEMORY = 12
 _LAGS = 6
-_FEWEST_EXAMPLES = 100
 
 
 def _median(values: Column) -> Column:
@@ -48,7 +47,7 @@ def forecast_latest(submissions: DataFrame, min_months: int = 6) -> DataFrame:
     months, seen = materialize_and_measure(months.drop("past", "reach"), examples=F.count_if(is_example))
 
     predicted = level
-    if seen["examples"] >= _FEWEST_EXAMPLES:
+    if seen["examples"]:
         examples = months.where(is_example).select(array_to_vector(F.col("lags")).alias("features"), "label")
         fit = LinearRegression(regParam=0.01, solver="normal").fit(examples)
         carried = (float(weight) * F.col("lags")[lag] for lag, weight in enumerate(fit.coefficients.toArray()))

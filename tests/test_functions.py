@@ -4,7 +4,7 @@ import csv
 import json
 import re
 from datetime import date
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal, localcontext
 from itertools import product
 
 from hypothesis import given, settings
@@ -49,6 +49,15 @@ def test_products_are_exact_to_the_cent(spark):
     assert_maps(spark, lambda factor: numbers.product_in_cents(F.lit("1"), factor), expected)
 
 
+def test_products_are_rounded_once_however_many_digits_their_factors_have(spark):
+    factors = ["3", "1", "0.33499999999999996", "1.00499999999999", "-.5", "+25e-3 ", "4E+9", "0e99", "1e-40"]
+    factors += ["0.00" + "9" * 60, "-1234567890.125", "999999999"]
+    rows = spark.createDataFrame(list(product(factors, factors)), "a string, b string")
+    with localcontext(prec=200, rounding=ROUND_HALF_UP):
+        for a, b, found in rows.select("*", numbers.product_in_cents(F.col("a"), F.col("b"))).collect():
+            assert found == (Decimal(a) * Decimal(b)).quantize(Decimal("0.01")), (a, b)
+
+
 def test_two_digit_years_fall_in_a_fixed_century(spark):
     good = {"Sep16": date(2016, 9, 1), "DEC36": date(2036, 12, 1), "jan37": date(1937, 1, 1), "Feb00": date(2000, 2, 1)}
     assert_maps(spark, dates.parse_month, good | dict.fromkeys(["Sept16", "Sep2016", "Sep16 ", "Foo16", "Sep-1", ""]))

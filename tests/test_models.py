@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import math
+from datetime import date, datetime
 from decimal import Decimal
 from statistics import fmean
 
@@ -76,3 +77,9 @@ def test_forecasts_beat_the_last_score_and_ignore_the_month_they_forecast(spark,
     ]
     again = forecast_scores(spark, write_dataset(tmp_path, kpi_scores=altered))
     assert_same_rows(again.drop("actual"), [(*row[:4], row.predicted) for row in rows])
+
+
+def test_even_one_short_series_is_fitted(spark, tmp_path):
+    months = [(1, datetime(2017, 1, 1), "B", "C", "K", date(2016, at, 1), Decimal(10 * at)) for at in range(1, 13)]
+    (forecast,) = forecast_scores(spark, write_dataset(tmp_path, kpi_scores=months)).collect()
+    assert forecast.predicted == pytest.approx(120, abs=5)
