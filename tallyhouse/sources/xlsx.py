@@ -15,9 +15,6 @@ from xml.parsers import expat
 
 Cell = tuple[int, int, str]
 
-# XML parts up to this size are parsed whole, which is about twice as fast as streaming them.
-_SMALL_PART_BYTES = 2**21
-
 # What a damaged archive, XML part or cell can raise while it is decoded.
 _DAMAGE = (
     zipfile.BadZipFile,
@@ -77,12 +74,8 @@ def _links(archive: zipfile.ZipFile, part: str) -> dict[str, tuple[str, str]]:
 
 
 def _elements(archive: zipfile.ZipFile, part: str, name: str) -> Iterator[ElementTree.Element]:
-    """The part's elements with this local name. Those of a large part are emptied after use, to bound memory."""
+    """The part's elements with this local name. They are emptied after use, to bound memory."""
     suffix = "}" + name
-    if archive.getinfo(part).file_size <= _SMALL_PART_BYTES:
-        root = ElementTree.fromstring(archive.read(part))
-        yield from root.iter(root.tag.rpartition("}")[0] + suffix)
-        return
     for _, element in ElementTree.iterparse(archive.open(part)):
         if element.tag.endswith(suffix):
             yield element
@@ -129,5 +122,8 @@ def _rich_text(item: ElementTree.Element) -> str:
 
 
 def _unescape(text: str) -> str:
-    """Restore the characters that XML cannot hold, which are stored like ``_x000D_``."""
-    return re.sub(r"_x(00[0-9A-Fa-f]{2})_", lambda code: chr(int(code[1], 16)), text) if "_x" in text else text
+    """Restore the characters that are stored as UTF-16 units, like ``_x000D_``. Half a pair becomes U+FFFD."""
+    if "_x" not in text:
+        return text
+    units = re.sub(r"_x([0-9A-Fa-f]{4})_", lambda code: chr(int(code[1], 16)), text)
+    return units.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")

@@ -24,6 +24,7 @@ from tests.workbook_files import MAIN, Raw, workbook
         (" padded ", " padded "),
         ("", ""),
         ("a_x000D_b_x005F_x000D_", "a\rb_x000D_"),
+        ("_x4E2D__xD83D__xDE00__xD83D_", "中😀\ufffd"),
         (Raw('t="inlineStr"><is><r><t>a</t></r><r><t>b</t></r><rPh><t>hint</t></rPh></is>'), "ab"),
         (Raw('t="str"><f>""</f><v/>'), ""),
         (Raw('t="e"><v>#N/A</v>'), "#N/A"),
