@@ -15,8 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.keyed import lookup
-from tallyhouse.scratch import materialize, materialize_and_measure
-from tallyhouse.session import fits_one_task
+from tallyhouse.scratch import keeping_only_the_result, materialize, materialize_and_measure
 
 # Shortcuts around a cycle double in length at every step. They stop growing here, beyond any real path.
 _LONGEST = 2**31
@@ -100,6 +99,7 @@ def endpoints(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("explode(array(parent, child)) AS node")
 
 
+@keeping_only_the_result
 def waves(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(node, wave)``: the longest path that ends at each node; null on a cycle or anywhere downstream of one.
 
@@ -109,12 +109,14 @@ def waves(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return found.selectExpr("node", "int(if(is_final, value, NULL)) AS wave")
 
 
+@keeping_only_the_result
 def nearest_sources(sources: DataFrame, edges: DataFrame) -> DataFrame:
     """``(node, source, hops)`` for each node that a source reaches: the nearest one, the least by name on ties."""
     found = _NEAREST_SOURCE.run(sources.selectExpr("node", "struct(0L AS hops, node AS source) AS value"), edges)
     return found.where("value IS NOT NULL").selectExpr("node", "value.source", "int(value.hops) AS hops")
 
 
+@keeping_only_the_result
 def components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(node, group, size)``: the nodes joined by edges in either direction, each group named by its least node.
 
@@ -139,6 +141,7 @@ def components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         state = state.where("NOT is_settled")
 
 
+@keeping_only_the_result
 def cycles(edges: DataFrame) -> DataFrame:
     """``(node, group, size)`` for the nodes that can reach themselves; those that reach each other form a group.
 
@@ -165,14 +168,14 @@ def cycles(edges: DataFrame) -> DataFrame:
 def _peel(edges: DataFrame) -> tuple[DataFrame, int]:
     """Drop the nodes without parents or without children, and count the edges left.
 
-    This costs far less per edge than a search, so it is repeated while the graph is large and shrinks quickly.
+    This costs far less per edge than a search, so it is repeated while the graph shrinks quickly.
     """
     n_before = math.inf
     while True:
         roles = edges.selectExpr("stack(2, parent, true, child, false) AS (node, is_parent)").groupBy("node")
         inner = roles.agg(F.expr("min(is_parent) != max(is_parent) AS label")).where("label")
         edges, left = materialize_and_measure(_within(edges, inner), n_edges=F.count("*"))
-        if fits_one_task(edges.sparkSession, left["n_edges"]) or left["n_edges"] > 0.8 * n_before:
+        if not left["n_edges"] or left["n_edges"] > 0.8 * n_before:
             return edges, left["n_edges"]
         n_before = left["n_edges"]
 

@@ -14,9 +14,6 @@ from tallyhouse.operators.numbering import highest_id, number_rows
 DEFAULT_PAGE_SIZE = 10
 LARGEST_PAGE_SIZE = 100
 
-# Up to this many leading rows are found by a top-k sort, which ends in one task.
-_TOP_K_ROWS = 100_000
-
 
 def children_of(
     parents: DataFrame, children: DataFrame, key: str, order: Sequence[str], fields: Sequence[str], name: str
@@ -54,17 +51,14 @@ def _page_size(requested: int | None) -> int:
 def page(rows: DataFrame, order: Sequence[str], offset: int = 0, size: int | None = None) -> DataFrame:
     """One page of the rows sorted by ``order``: their 1-based ``row_no``, their columns and the table's ``total``.
 
-    ``order`` should identify a row. Early pages need only each task's first rows; deep ones number the whole table.
+    ``order`` should identify a row. The table is numbered in ranges, so no page's depth makes a task large.
     """
     if offset < 0:
         raise ValueError("an offset cannot be negative")
     size = _page_size(size)
-    if offset + size <= _TOP_K_ROWS:
-        numbered = rows.orderBy(*order).limit(offset + size).withColumn("row_no", F.monotonically_increasing_id() + 1)
-    else:
-        numbered, _ = number_rows(rows, order, "row_no")
+    numbered, total = number_rows(rows, order, "row_no")
     on_page = numbered.where(F.col("row_no").between(offset + 1, offset + size))
-    return on_page.select("row_no", *rows.columns, rows.agg(F.count("*")).scalar().alias("total"))
+    return on_page.select("row_no", *rows.columns, F.lit(total).cast("long").alias("total"))
 
 
 def mark_known(rows: DataFrame, table: DataFrame, key: str, name: str) -> DataFrame:

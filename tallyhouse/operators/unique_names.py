@@ -3,12 +3,14 @@
 Whether a name is free depends on earlier outcomes: its holder may have been renamed, if the new name was free in
 turn. Instead of walking the log in one task, all claims are first assumed to succeed and then judged together
 against that assumption, until no verdict changes. Each verdict depends only on earlier requests, so this settles on
-exactly the serial outcome, in as many passes as the longest chain of overturned verdicts.
+exactly the serial outcome, in as many passes as the longest chain of overturned verdicts. After each pass, the claims
+on names that nothing can affect any more are retired, so later passes carry little but the chains.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,10 +18,10 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.keyed import lookup, with_key_in
 from tallyhouse.operators.numbering import number_rows, running_max
 from tallyhouse.operators.records import mark_known
-from tallyhouse.scratch import materialize, materialize_and_measure
-from tallyhouse.session import fits_one_task
+from tallyhouse.scratch import keeping_only_the_result, materialize, materialize_and_measure
 
 
+@keeping_only_the_result
 def serve_in_order(stored: DataFrame, requests: DataFrame, key: str) -> DataFrame:
     """Each ``(request_id, verb, <key>, name)`` with its ``status`` against the stored ``(<key>, name)`` records.
 
@@ -34,14 +36,17 @@ def serve_in_order(stored: DataFrame, requests: DataFrame, key: str) -> DataFram
     holders = lookup(with_key_in(stored.select(key, "name"), claims, ["name"]), deletions, [key])
     claims = claims.unionByName(holders.withColumn("turn", F.lit(0)), allowMissingColumns=True)
     claims = claims.withColumn("granted", F.lit(True))
-    block_size = None if fits_one_task(stored.sparkSession, n_requests) else math.isqrt(n_requests) + 1
+    block_size, settled = math.isqrt(n_requests) + 1, []
     while True:
         judged = _judge(claims, key, never=n_requests + 1, block_size=block_size)
-        claims, seen = materialize_and_measure(judged, overturned=F.count_if("overturned"))
+        judged, seen = materialize_and_measure(judged, overturned=F.count_if("overturned"))
         if not seen["overturned"]:
             break
+        claims, retired = _retire(judged, key, block_size)
+        settled.append(retired)
 
-    verdicts = claims.where("turn > 0").withColumn("status", F.expr("if(granted, verb || 'd', 'unique')"))
+    verdicts = reduce(DataFrame.unionByName, settled, judged).where("turn > 0")
+    verdicts = verdicts.withColumn("status", F.expr("if(granted, verb || 'd', 'unique')"))
     columns = ["request_id", "verb", key, "name", "status"]
     return screened.where("status IS NOT NULL").select(*columns).union(verdicts.select(*columns))
 
@@ -57,7 +62,7 @@ def _screen(stored: DataFrame, requests: DataFrame, deletions: DataFrame, key: s
     return addressed.withColumn("status", status).drop("known")
 
 
-def _judge(claims: DataFrame, key: str, never: int, block_size: int | None) -> DataFrame:
+def _judge(claims: DataFrame, key: str, never: int, block_size: int) -> DataFrame:
     """Judge every claim, taking the other claims' ``granted`` as true. Stored names are claims at turn 0."""
     turn, granted = F.col("turn"), F.col("granted")
     # A created record has no id yet, so its turn tells it from the other owners.
@@ -72,3 +77,18 @@ def _judge(claims: DataFrame, key: str, never: int, block_size: int | None) -> D
     verdict = F.expr("NOT coalesce(rival.until > turn AND rival.owner != owner, false)")
     judged = rivals.withColumns({"overturned": verdict != granted, "granted": verdict})
     return judged.drop("owner", "minus_next", "rival")
+
+
+def _retire(judged: DataFrame, key: str, block_size: int) -> tuple[DataFrame, DataFrame]:
+    """The claims that need another pass, and those whose verdict is final.
+
+    A name is settled if it has one claim, or if no claim on it was overturned or is followed by another of its owner.
+    All that a retired claim still does is end its owner's earlier tenures, which then have that as ``deleted_at``.
+    """
+    last_turns = judged.where(F.col(key).isNotNull()).groupBy(key).agg(F.max("turn").alias("last_turn"))
+    is_open = F.expr("count(*) > 1 AND any(overturned OR (turn < last_turn) <=> true) AS is_open")
+    marked = lookup(judged, materialize(lookup(judged, last_turns, [key]).groupBy("name").agg(is_open)), ["name"])
+    ending = F.expr(f"if(granted AND NOT is_open AND {key} IS NOT NULL, -turn, NULL)")
+    ended = running_max(marked, key, -F.col("turn"), ending, "minus_end", block_size)
+    ended = materialize(ended.withColumn("deleted_at", F.expr("least(deleted_at, -minus_end)")).drop("minus_end"))
+    return ended.where("is_open").drop("is_open"), ended.where("NOT is_open").drop("is_open")

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import functools
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -55,11 +56,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage like ``checkpoint()``, and also gives the planner the true size of the result. Later joins
     then broadcast it only if it really is small, and size estimates do not compound from one loop step to the next.
     """
-    folder = scratch_folder(rows.sparkSession, "rows")
+    return _store(rows, scratch_folder(rows.sparkSession, "rows"))
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def keeping_only_the_result(steps: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate a function of DataFrames that materializes many steps: its result is stored, and the steps removed."""
+
+    @functools.wraps(steps)
+    def run(first: DataFrame, *arguments: Any, **options: Any) -> DataFrame:
+        folder = scratch_folder(first.sparkSession, "rows")
+        with scratch_scope(first.sparkSession):
+            return _store(steps(first, *arguments, **options), folder)
+
+    return run
+
+
 def materialize_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialize`, also evaluating whole-table ``aggregates`` during the same pass."""
     observation = Observation()

@@ -1,14 +1,17 @@
 from __future__ import annotations
 
+import os
 import random
 from dataclasses import replace
 from datetime import datetime
+from unittest import mock
 
 import pytest
 
+from tallyhouse.operators import unique_names
 from tallyhouse.operators.records import page
 from tallyhouse.plans.edits import RecordStore
-from tallyhouse.session import ROWS_PER_TASK_SETTING
+from tallyhouse.scratch import scratch_folder, scratch_scope
 from tallyhouse.sources.dataset import read_table
 from tests.brute_force import serve_book_requests, serve_one_by_one
 from tests.support import Stopped, bag, stopping_before_note, write_dataset
@@ -61,8 +64,8 @@ def test_a_stopped_delete_leaves_no_book_of_a_deleted_author(store, edits):
     assert {book.book_id for book in store.books.read().collect()} == {10, 12, 13, 15}
 
 
-@pytest.mark.parametrize("seed, rows_per_task", [(0, "0"), (1, "0"), (2, "0"), (3, "1000")])
-def test_a_contested_log_ends_as_if_served_one_by_one(spark, settings, warehouse, tmp_path, seed, rows_per_task):
+@pytest.mark.parametrize("seed", range(4))
+def test_a_contested_log_ends_as_if_served_one_by_one(spark, warehouse, tmp_path, seed):
     chance, names = random.Random(seed), [f"n{number}" for number in range(24)]
     authors = list(enumerate(names[:12]))
     log = [
@@ -74,8 +77,7 @@ def test_a_contested_log_ends_as_if_served_one_by_one(spark, settings, warehouse
     store = record_store(warehouse, data_dir)
 
     outcomes, names_in_use = serve_one_by_one(authors, log)
-    with settings({ROWS_PER_TASK_SETTING: rows_per_task}):
-        assert bag(store.replay_author_log(read_table(spark, data_dir, "edit_requests"))) == bag(outcomes)
+    assert bag(store.replay_author_log(read_table(spark, data_dir, "edit_requests"))) == bag(outcomes)
     stored = dict(store.authors.read().collect())
     assert sorted(stored.values()) == sorted(names_in_use)
 
@@ -110,3 +112,20 @@ def test_a_named_run_that_is_tried_again_inserts_nothing_twice(store, edits, dat
 
     replace(store, run_id="tuesday").create_books(edits)
     assert store.books.read().where("title = 'New'").count() == 2
+
+
+def test_later_passes_carry_only_a_chain_of_failing_renames_and_leave_no_steps_behind(spark):
+    stored = spark.range(5000).selectExpr("id AS author_id", "'n' || id AS name")
+    new_name = "if(id <= 4, 'n' || (id - 1), 'new' || id % 4000) AS name"
+    requests = spark.range(1, 5000).selectExpr("id AS request_id", "'update' AS verb", "id AS author_id", new_name)
+    judge, sizes = unique_names._judge, []
+
+    def count_and_judge(claims, *arguments, **options):
+        sizes.append(claims.count())
+        return judge(claims, *arguments, **options)
+
+    with scratch_scope(spark), mock.patch.object(unique_names, "_judge", count_and_judge):
+        served = unique_names.serve_in_order(stored, requests, "author_id")
+        assert bag(served.groupBy("status").count()) == bag([("unique", 4 + 995), ("updated", 4000)])
+        assert len(os.listdir(os.path.dirname(scratch_folder(spark, "probe")))) == 1
+    assert sizes[0] > 4999 and sizes[1:] == sorted(sizes[1:], reverse=True) and sizes[2] <= 8
