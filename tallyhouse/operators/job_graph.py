@@ -28,6 +28,17 @@ class JobGraph:
 
     lines: DataFrame
 
+    @classmethod
+    def from_children(cls, jobs: DataFrame) -> JobGraph:
+        """The graph of rows ``(job, children)`` that no scheduler knows yet. Every job they name counts as declared."""
+        job, children = F.col("job"), F.array_compact(F.coalesce("children", F.array()))
+        nodes = F.transform(F.array_prepend(children, job), lambda name: F.concat(F.lit("node,"), name))
+        links = F.transform(children, lambda child: F.concat(F.lit("link,"), job, F.lit(","), child))
+        names = F.concat_ws(" ", job, children)
+        refusal = F.raise_error(F.concat(F.lit("a job name cannot hold a comma: "), names))
+        lines = F.when(names.contains(","), refusal).otherwise(F.concat(nodes, links))
+        return cls(jobs.select(F.explode(lines).alias("line")))
+
     def _fields(self, lines: DataFrame, *keep: str) -> DataFrame:
         fields = lines.select(*keep, split_fields(F.col("line")).alias("fields"))
         return fields.select(*keep, *named_fields(F.col("fields"), ["tag", "job", "third"]))
