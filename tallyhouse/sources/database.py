@@ -14,18 +14,18 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.numbering import number_rows
+from tallyhouse.scratch import scratch_scope
 from tallyhouse.session import side_by_side
 
 SETTINGS = "spark.tallyhouse.database"
 
-_HASH_RANGE = 2**32
+_MYSQL_FAMILY = ("jdbc:mysql:", "jdbc:mariadb:")
+_PADDING_DATABASES = ("jdbc:derby:", *_MYSQL_FAMILY)
 
 # Fewer batches than this are not worth a connection of their own.
 _SHORTEST_RUN = 16
 
-# java.sql.ResultSet.TYPE_SCROLL_INSENSITIVE and CONCUR_READ_ONLY.
-_SCROLLABLE, _READ_ONLY = 1004, 1007
-
 
 @dataclass(frozen=True)
 class Database:
@@ -86,24 +86,26 @@ def _transaction(connection: Any) -> Iterator[None]:
     connection.commit()
 
 
-def _execute(connection: Any, *statements: str, bound: Sequence[int] = ()) -> None:
-    """Run the statements as one transaction, each with the ``bound`` numbers for its question marks."""
+def _execute(connection: Any, *statements: str, bound: int | None = None) -> None:
+    """Run the statements as one transaction, each with the number ``bound`` for all its question marks."""
     with _transaction(connection):
         for statement in statements:
             with closing(connection.prepareStatement(statement)) as prepared:
-                for place, number in enumerate(bound, 1):
-                    prepared.setLong(place, number)
+                for place in range(statement.count("?")):
+                    prepared.setLong(place + 1, bound)
                 prepared.execute()
 
 
+def _first_value(connection: Any, query: str) -> str | None:
+    """The first column of a query's first row as text; None without rows."""
+    with _transaction(connection), closing(connection.prepareStatement(query)) as prepared:
+        rows = prepared.executeQuery()
+        return rows.getString(1) if rows.next() else None
+
+
 @dataclass(frozen=True)
 class KeyedTable:
-    """A relational table of bounded text columns with a primary key.
-
-    The table has one more column, ``key_hash``, a checksum of the key's exact bytes that leads the primary key. It
-    gives parallel reads even ranges to scan, and keeps apart keys that differ only in ways the database ignores,
-    such as trailing spaces or case.
-    """
+    """A relational table of bounded text columns with a primary key. Anyone may have created it."""
 
     database: Database
     name: str
@@ -111,83 +113,94 @@ class KeyedTable:
     """Each column, and the most characters it holds."""
     keys: Sequence[str]
     batch_size: int = 1000
+    collation: str | None = None
+    """The collation of a new table's keys. Name a binary one if the database's default ignores case or accents."""
 
     def __post_init__(self) -> None:
-        for name in (self.name, *self.limits):
+        for name in (self.name, *self.limits, self.collation or "default"):
             if not re.fullmatch(r"[A-Za-z]\w*(\.[A-Za-z]\w*)?", name, re.ASCII):
                 raise ValueError(f"{name!r} is not a plain SQL name")
 
-    def create(self, spark: SparkSession) -> None:
-        """Create the table, if absent."""
+    def create(self, spark: SparkSession, padded_keys: bool = False) -> None:
+        """Create the table, if absent, with just its columns and their primary key.
+
+        Some databases ignore trailing spaces in keys. If there will be such ``padded_keys``, those databases also get
+        the keys' lengths into the primary key, as columns that they fill themselves.
+        """
+        definitions, key = self._column_definitions(), list(self.keys)
+        if padded_keys and self.database.url.startswith(_PADDING_DATABASES):
+            stored = "" if self.database.url.startswith("jdbc:derby:") else " STORED"
+            definitions += [f"{name}_length INTEGER GENERATED ALWAYS AS (LENGTH({name})){stored}" for name in key]
+            key += [f"{name}_length" for name in key]
+        definitions.append(f"PRIMARY KEY ({', '.join(key)})")
         with self.database.connect(spark) as connection:
             try:
                 _execute(connection, f"SELECT 1 FROM {self.name} WHERE 1 = 0")
             except Py4JJavaError:
-                key = f"PRIMARY KEY (key_hash, {', '.join(self.keys)})"
-                _execute(connection, f"CREATE TABLE {self.name} ({self._column_definitions()}, {key})")
+                _execute(connection, f"CREATE TABLE {self.name} ({', '.join(definitions)})")
 
     def upsert(self, rows: DataFrame) -> None:
         """Add the rows, each replacing any stored row with its key. ``rows`` must hold no key twice.
 
-        Executors insert into a staging table, and the database then moves the rows in batches, each in its own
-        transaction. A row is therefore always either old or new, a task that ran twice does no harm, and a stopped
-        run can be repeated.
+        Executors number the rows in key order and insert them into a staging table. The database then moves them in
+        batches, each in its own transaction. A row is therefore always either old or new, a task that ran twice does
+        no harm, and a stopped run can be repeated.
         """
-        self.create(rows.sparkSession)
-        staging = f"{self.name}_{uuid.uuid4().hex[:12]}"
+        spark, staging = rows.sparkSession, f"{self.name}_{uuid.uuid4().hex[:12]}"
         values = [name for name in self.limits if name not in self.keys]
         # Nulls travel as flags, because Spark binds a null string as a CLOB, which some databases refuse for VARCHAR.
-        flags = {f"{name}_is_null": F.col(name).isNull().cast("int") for name in values}
-        hashed = rows.select(*self.limits).withColumns({"key_hash": F.crc32(F.to_json(F.array(*self.keys))), **flags})
-
-        definitions = [self._column_definitions(), *(f"{flag} INTEGER" for flag in flags)]
-        with self.database.connect(rows.sparkSession) as connection:
+        extras = {f"{name}_is_null": F.col(name).isNull().cast("long") for name in values}
+        extras["batch_no"] = F.expr(f"(batch_no - 1) DIV {self.batch_size}")
+        definitions = [*self._column_definitions(), *(f"{name} BIGINT" for name in extras)]
+
+        with scratch_scope(spark), self.database.connect(spark) as connection:
+            numbered, n_rows = number_rows(rows.select(*self.limits), self.keys, "batch_no")
+            padded = numbered.where(F.exists(F.array(*self.keys), lambda key: key.endswith(" ")))
+            self.create(spark, padded_keys=not padded.isEmpty())
             _execute(connection, f"CREATE TABLE {staging} ({', '.join(definitions)})")
             try:
-                self._insert(hashed.fillna("", values), staging)
-                _execute(connection, f"CREATE INDEX {staging.rpartition('.')[2]}_hash ON {staging} (key_hash)")
-                with _transaction(connection):
-                    batches = list(self._batches(connection, staging))
-                self._replace_batches(rows.sparkSession, staging, batches)
+                self._insert(numbered.withColumns(extras).fillna("", values), staging)
+                index = f"{staging.rpartition('.')[2]}_batch ON {staging} (batch_no, {', '.join(self.keys)})"
+                _execute(connection, f"CREATE INDEX {index}")
+                self._replace_batches(spark, staging, range(math.ceil(n_rows / self.batch_size)))
             finally:
                 _execute(connection, f"DROP TABLE {staging}")
 
     def read(self, spark: SparkSession, **equal_to: str) -> DataFrame:
-        """The rows that have exactly the given values, read over several connections.
+        """The rows that have exactly the given values, read over several connections by ranges of the last key.
 
         The database applies the filter, and Spark checks it again byte for byte, as the database may be laxer.
         """
-        ranges = {"lowerBound": 0, "upperBound": _HASH_RANGE, "numPartitions": self.database.connections}
-        reader = spark.read.options(partitionColumn="key_hash", fetchsize=self.batch_size, **ranges)
-        rows = reader.load(format="jdbc", dbtable=self.name, **self.database.options)
+        options = {**self.database.options, "fetchsize": str(self.batch_size)}
+        rows = spark.read.jdbc(self.database.url, self.name, predicates=self._ranges(spark), properties=options)
         for name, value in equal_to.items():
             # Sent as a range: given an equality, Spark would conclude that the second check cannot fail.
             rows = rows.where(F.col(name).between(value, value) & (F.encode(name, "UTF-8") == value.encode()))
         return rows.select(*(F.col(name).alias(name, metadata={}) for name in self.limits))
 
-    def _column_definitions(self) -> str:
-        texts = [f"{name} VARCHAR({size}){' NOT NULL' * (name in self.keys)}" for name, size in self.limits.items()]
-        return ", ".join([*texts, "key_hash BIGINT NOT NULL"])
+    def _ranges(self, spark: SparkSession) -> list[str]:
+        """Conditions that share the rows out about evenly. Each row meets exactly one, however the database sorts."""
+        key, n_ranges = self.keys[-1], self.database.connections
+        is_mysql = self.database.url.startswith(_MYSQL_FAMILY)
+        one_row = "LIMIT 1 OFFSET {}" if is_mysql else "OFFSET {} ROWS FETCH FIRST 1 ROW ONLY"
+        with self.database.connect(spark) as connection:
+            n_rows = int(_first_value(connection, f"SELECT COUNT(*) FROM {self.name}"))
+            listing = f"SELECT {key} FROM {self.name} ORDER BY {key} {one_row}"
+            edges = [_first_value(connection, listing.format(n_rows * at // n_ranges)) for at in range(1, n_ranges)]
+        # Databases disagree on backslashes and NUL in literals. Any text will do as an edge, so it ends before them.
+        literals = (re.split(r"[\\\0]", edge or "")[0].replace("'", "''") for edge in edges)
+        below = [*(f"{key} < '{literal}'" for literal in literals), "1 = 1"]
+        return [" AND ".join([own, *(f"NOT ({other})" for other in below[:at])]) for at, own in enumerate(below)]
+
+    def _column_definitions(self) -> list[str]:
+        as_key = f" COLLATE {self.collation} NOT NULL" if self.collation else " NOT NULL"
+        return [f"{name} VARCHAR({size}){as_key * (name in self.keys)}" for name, size in self.limits.items()]
 
     def _insert(self, rows: DataFrame, staging: str) -> None:
         parallel = {"batchsize": self.batch_size, "numPartitions": self.database.connections}
         rows.write.save(format="jdbc", mode="append", dbtable=staging, **parallel, **self.database.options)
 
-    def _batches(self, connection: Any, staging: str) -> Iterator[tuple[int, int]]:
-        """Consecutive ranges of ``key_hash`` that each hold one batch of the staged rows."""
-        first, listing = 0, f"SELECT key_hash FROM {staging} WHERE key_hash >= ? ORDER BY key_hash"
-        while True:
-            with closing(connection.prepareStatement(listing, _SCROLLABLE, _READ_ONLY)) as query:
-                query.setMaxRows(self.batch_size)
-                query.setLong(1, first)
-                hashes = query.executeQuery()
-                if not hashes.last():
-                    return
-                last = hashes.getLong(1)
-            yield first, last
-            first = last + 1
-
-    def _replace_batches(self, spark: SparkSession, staging: str, batches: Sequence[tuple[int, int]]) -> None:
+    def _replace_batches(self, spark: SparkSession, staging: str, batches: Sequence[int]) -> None:
         """Give each connection a run of neighbouring batches, so that they work on different parts of the table.
 
         A database that locks ranges may still fail one of them for a deadlock. What is left is then moved over a
@@ -195,10 +208,10 @@ class KeyedTable:
         """
         moved = set()
 
-        def replace_run(run: Sequence[tuple[int, int]]) -> None:
+        def replace_run(run: Sequence[int]) -> None:
             with self.database.connect(spark) as connection:
                 for batch in run:
-                    self._replace_batch(connection, staging, *batch)
+                    self._replace_batch(connection, staging, batch)
                     moved.add(batch)
 
         length = max(_SHORTEST_RUN, math.ceil(len(batches) / self.database.connections))
@@ -208,17 +221,25 @@ class KeyedTable:
         except Py4JJavaError:
             replace_run([batch for batch in batches if batch not in moved])
 
-    def _replace_batch(self, connection: Any, staging: str, first: int, last: int) -> None:
-        """Move one batch into the table. All batches share the statements' text, so the database plans them once."""
-        in_batch = "key_hash BETWEEN ? AND ?"
-        same_key = " AND ".join(f"s.{name} = {self.name}.{name}" for name in ("key_hash", *self.keys))
-        restored = [
-            name if name in self.keys else f"CASE WHEN {name}_is_null = 0 THEN {name} END" for name in self.limits
+    def _replace_batch(self, connection: Any, staging: str, batch_no: int) -> None:
+        """Move one batch into the table. All batches share the statements' text, so the database plans them once.
+
+        A batch holds neighbouring keys, and naming their range keeps the database to that part of its index.
+        """
+        batch = f"FROM {staging} s WHERE s.batch_no = ?"
+        in_range = (f"{key} BETWEEN (SELECT MIN({key}) {batch}) AND (SELECT MAX({key}) {batch})" for key in self.keys)
+        same_key = (f"s.{key} = {self.name}.{key} AND LENGTH(s.{key}) = LENGTH({self.name}.{key})" for key in self.keys)
+        columns = ", ".join(self.limits)
+        exact = [
+            f"{name}, LENGTH({name}) AS {name}_length"
+            if name in self.keys
+            else f"CASE WHEN {name}_is_null = 0 THEN {name} END AS {name}"
+            for name in self.limits
         ]
+        is_replaced = " AND ".join([*in_range, f"EXISTS (SELECT 1 {batch} AND {' AND '.join(same_key)})"])
         _execute(
             connection,
-            f"DELETE FROM {self.name} WHERE {in_batch} AND EXISTS (SELECT 1 FROM {staging} s WHERE {same_key})",
-            f"INSERT INTO {self.name} ({', '.join(self.limits)}, key_hash) "
-            f"SELECT DISTINCT {', '.join(restored)}, key_hash FROM {staging} WHERE {in_batch}",
-            bound=(first, last),
+            f"DELETE FROM {self.name} WHERE {is_replaced}",
+            f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM (SELECT DISTINCT {', '.join(exact)} {batch}) d",
+            bound=batch_no,
         )

@@ -6,7 +6,9 @@ import uuid
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
+from tallyhouse.plans.scorecard import relational_store
 from tallyhouse.sources.database import Database, KeyedTable
 from tests.support import Stopped, bag, final_plan
 
@@ -33,10 +35,10 @@ def test_a_stopped_upsert_loses_nothing_and_a_rerun_leaves_no_duplicates(spark,
     table.upsert(rows_of(spark, dict.fromkeys("abcde", "old")))
     fresh, replace_batch = rows_of(spark, dict.fromkeys("abcde", "new")), KeyedTable._replace_batch
 
-    def stop_at_second_batch(self, connection, staging, first, last):
-        if first > 0:
+    def stop_at_second_batch(self, connection, staging, batch_no):
+        if batch_no > 0:
             raise Stopped
-        return replace_batch(self, connection, staging, first, last)
+        return replace_batch(self, connection, staging, batch_no)
 
     with mock.patch.object(KeyedTable, "_replace_batch", stop_at_second_batch), pytest.raises(Stopped):
         table.upsert(fresh)
@@ -63,11 +65,11 @@ def test_many_batches_move_over_several_connections(spark, table):
 def test_batches_that_the_database_fails_once_are_moved_again(spark, table):
     rows, replace_batch, failed = rows_of(spark, dict.fromkeys("abcde", "new")), KeyedTable._replace_batch, []
 
-    def fail_second_batch_once(self, connection, staging, first, last):
-        if first > 0 and not failed:
-            failed.append(first)
+    def fail_second_batch_once(self, connection, staging, batch_no):
+        if batch_no > 0 and not failed:
+            failed.append(batch_no)
             staging = "no_such_table"
-        replace_batch(self, connection, staging, first, last)
+        replace_batch(self, connection, staging, batch_no)
 
     with mock.patch.object(KeyedTable, "_replace_batch", fail_second_batch_once):
         table.upsert(rows)
@@ -86,3 +88,25 @@ def test_names_are_checked_and_passwords_are_not_shown():
     assert "not-a-real-password" not in repr(address)
     with pytest.raises(ValueError, match="not a plain SQL name"):
         KeyedTable(address, "t; DROP TABLE u", {"k": 1}, ["k"])
+
+
+def test_a_store_made_with_plain_ddl_is_scanned_in_parallel_and_upserted(spark):
+    store = relational_store(Database.from_session(spark), f"t_{uuid.uuid4().hex}")
+    store.database.execute(
+        spark,
+        f"""CREATE TABLE {store.name} (category VARCHAR(64) NOT NULL, report VARCHAR(256) NOT NULL,
+            selector VARCHAR(512) NOT NULL, data VARCHAR(10000), PRIMARY KEY (category, report, selector))""",
+        f"INSERT INTO {store.name} VALUES ('score', 'r0', 'it''s 0', 'old'), ('other', 'r', 's', 'kept')",
+    )
+    columns = ["'score' AS category", "'r' || id % 3 AS report", "\"it's \" || id AS selector", "string(id) AS data"]
+    fresh = spark.range(2500).selectExpr(*columns)
+    for _ in range(2):
+        store.upsert(fresh)
+    assert bag(store.read(spark)) == bag(fresh) + bag([("other", "r", "s", "kept")])
+    sizes = store.read(spark).groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) == 8 and max(size for _, size in sizes) < 320
+
+
+def test_a_new_table_has_only_its_own_columns(spark, table):
+    table.upsert(rows_of(spark, {"a": "1"}))
+    assert spark.read.jdbc(table.database.url, table.name).columns == ["K", "V"]
