@@ -18,10 +18,10 @@ SINCE_LAST_DECEMBER = "_lp"
 def period_changes(
     monthly: DataFrame, series: Sequence[str], month: str, value: str, missing: float | None = 0
 ) -> DataFrame:
-    """Add ``<value>_pp`` and ``<value>_lp`` to a table with one row per series and month.
+    """Add ``<value>_pp`` and ``<value>_lp`` to a table with one or a few rows per series and month.
 
     Periods are calendar periods, so a gap in the series is not bridged: an absent month counts as ``missing``, and
-    None makes the change null. A window holds at most one row per month, however hot its series.
+    None makes the change null. Of several rows for a month, later ones are compared with the greatest.
     """
     compared = _with_earlier_values(monthly.withColumn("_month", month_index(F.col(month))), series, F.col(value))
     return _subtract_earlier_values(compared, value, missing)
