@@ -59,6 +59,7 @@ def _add_warehouse_commands(add: AddCommand) -> None:
     load.add_argument("--on-duplicate", choices=["error", "latest", "keep"], default="error")
     load.add_argument("--latest-by", nargs="+", type=int, default=[], metavar="POSITION")
     load.add_argument("--quoted", action="store_true", help="fields may be wrapped in double quotes")
+    load.add_argument("--file-format", choices=["parquet", "text"], default="parquet", help="text is Ctrl-A text")
 
     refresh = add(commands.refresh)
     refresh.add_argument("feeds", type=_json_file, help="a JSON file that maps each feed to its load settings")

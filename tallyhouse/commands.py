@@ -72,14 +72,15 @@ def load(
     folder: str | None,
     partition_by: Sequence[tuple[str, int]] | None,
     quoted: bool,
+    file_format: str,
     **merge_settings: Any,
 ) -> None:
     """Load a folder of CSV files: replace the whole table, replace partitions, or merge by key."""
     settings = merge_settings if merge_settings["keys"] else {}
     if partition_by:
         settings["partition_by"] = dict(partition_by)
-    delivery = load_folder(warehouse, load_spec(table, quoted=quoted, **settings), folder)
-    print(f"loaded {delivery.n_records} records from {delivery.n_files} files into {table}")
+    outcome = load_folder(warehouse, load_spec(table, quoted=quoted, file_format=file_format, **settings), folder)
+    print(f"loaded {outcome.n_records} records from {outcome.n_files} files into {table}")
 
 
 def refresh(warehouse: Warehouse, feeds: Mapping[str, Mapping[str, Any]], folder: str) -> DataFrame:

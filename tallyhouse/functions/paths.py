@@ -12,6 +12,9 @@ from tallyhouse.functions.text import label_pair, null_if_empty
 
 PARTITION_PATH = "prt_path"
 
+# The endings by which Spark's readers take a file to be compressed, or to be still on its way.
+_TELLING_ENDING = r"(?i)\.(?=(?:gz|gzip|bz2|deflate|lz4|snappy|zst|zstd|br|_COPYING_)(?![^/]))"
+
 
 def partition_path(values: Mapping[str, Column]) -> Column:
     """``k1=v1/k2=v2`` with values unescaped and nulls written as nothing; empty text without partition columns."""
@@ -47,8 +50,12 @@ def folders_above(path: Column) -> Column:
 
 
 def escape_path(path: Column) -> Column:
-    """A relative path that Spark's readers can see: they skip names that start with ``_`` or ``.`` and reject ``:``."""
-    for pattern, escaped in (("%", "%25"), (":", "%3A"), (r"(?<![^/])_", "%5F"), (r"(?<![^/])\.", "%2E")):
+    """A relative path under which Spark's readers see a file as it is.
+
+    They skip names that start with ``_`` or ``.``, reject ``:``, and skip or decompress files by their ending.
+    """
+    hidden = ((r"(?<![^/])_", "%5F"), (r"(?<![^/])\.", "%2E"))
+    for pattern, escaped in (("%", "%25"), (":", "%3A"), *hidden, (_TELLING_ENDING, "%2E")):
         path = F.regexp_replace(path, pattern, escaped)
     return path
 

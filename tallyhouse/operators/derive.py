@@ -21,8 +21,8 @@ from tallyhouse.functions.dates import to_day
 from tallyhouse.functions.numbers import to_number, to_whole_number
 from tallyhouse.functions.text import column, names_where
 
-# In compact column specs, a leading apostrophe marks text and a leading underscore marks a scratch column.
-TEXT_MARK = "'"
+# In compact column specs, a leading mark gives the type, and an underscore after it marks a scratch column.
+TYPE_MARKS = {"'": "string", "#": "bigint"}
 SCRATCH_MARK = "_"
 
 
@@ -41,9 +41,12 @@ class Field:
 
     @classmethod
     def parse(cls, spec: str) -> Field:
-        """A field from its compact form: ``price``, ``'barcode`` for text, ``_tax`` or ``'_user_id`` for scratch."""
-        marked = spec.removeprefix(TEXT_MARK)
-        data_type = "string" if spec.startswith(TEXT_MARK) else "double"
+        """A field from its compact form: ``price``, ``'barcode`` for text, ``#quantity`` for whole numbers.
+
+        ``_tax`` or ``'_user_id`` is scratch.
+        """
+        data_type = TYPE_MARKS.get(spec[:1], "double")
+        marked = spec if data_type == "double" else spec[1:]
         return cls(marked.removeprefix(SCRATCH_MARK), data_type, scratch=marked.startswith(SCRATCH_MARK))
 
     def value(self) -> Column:

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, replace
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.loads import Effect, Load, LoadRefused
@@ -15,7 +15,7 @@ from tallyhouse.session import side_by_side
 from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.landing import DELIVERY_PREFIX, land_files
 from tallyhouse.sources.partitions import Partition
-from tallyhouse.sources.staged import Delivery, check_delivery
+from tallyhouse.sources.staged import Delivery
 from tallyhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -23,9 +23,9 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Outcome:
-    """What became of one numbered delivery."""
+    """What became of one delivery."""
 
-    load_no: int
+    load_no: int | None
     status: Literal["loaded", "refused"]
     reason: str | None
     n_files: int
@@ -33,13 +33,13 @@ class Outcome:
     table_rows: int | None
 
 
-def load_folder(warehouse: Warehouse, spec: Load, folder: str | None = None) -> Delivery:
+def load_folder(warehouse: Warehouse, spec: Load, folder: str | None = None) -> Outcome:
     """Load all files below ``folder``, or the table's staging folder, as one delivery. May raise LoadRefused."""
-    delivery = check_delivery(warehouse.spark, folder or spec.staging_folder(warehouse), spec.quoted)
+    delivery = spec.check(warehouse.spark, folder or spec.staging_folder(warehouse))
     (effect,) = spec.apply(warehouse, [delivery])
     if effect.refusal:
         raise LoadRefused(effect.refusal)
-    return delivery
+    return Outcome(None, "loaded", None, delivery.n_files, effect.n_records, None)
 
 
 def load_deliveries(
@@ -61,9 +61,11 @@ def load_deliveries(
     names = Folder(spark, feed_folder).numbered(DELIVERY_PREFIX)
 
     def check(load_no: int) -> Delivery:
-        return replace(check_delivery(spark, f"{feed_folder}/{names[load_no]}", spec.quoted), load_no=load_no)
+        return replace(spec.check(spark, f"{feed_folder}/{names[load_no]}"), load_no=load_no)
 
-    waiting = side_by_side(spark, check, [load_no for load_no, name in names.items() if not ledger.exists(name)])
+    noted = set(ledger.names())
+    waiting = side_by_side(spark, check, [load_no for load_no, name in names.items() if name not in noted])
+    outcomes = _earlier_outcomes(spark, ledger) if len(waiting) < len(names) else {}
     warehouse.attach(spec.table)
     for batch in spec.batches(waiting):
         effects = spec.apply(warehouse, batch)
@@ -74,9 +76,18 @@ def load_deliveries(
             elif after_load:
                 after_load(effect.partitions)
             status = "refused" if effect.refusal else "loaded"
-            outcome = Outcome(delivery.load_no, status, effect.refusal, delivery.n_files, delivery.n_records, size)
+            n_records = delivery.count_records() if effect.refusal else effect.n_records
+            outcome = Outcome(delivery.load_no, status, effect.refusal, delivery.n_files, n_records, size)
             ledger.write_note(names[delivery.load_no], asdict(outcome))
-    return [Outcome(**ledger.read_note(name)) for name in names.values()]
+            outcomes[delivery.load_no] = outcome
+    return [outcomes[load_no] for load_no in names]
+
+
+def _earlier_outcomes(spark: SparkSession, ledger: Folder) -> dict[int, Outcome]:
+    """The notes of all earlier runs, read in one job. Drafts that a stopped run left behind do not count."""
+    schema = "load_no long, status string, reason string, n_files long, n_records long, table_rows long"
+    notes = spark.read.json(ledger.path, schema).where("NOT endswith(_metadata.file_name, '.draft')")
+    return {note.load_no: Outcome(**note.asDict()) for note in notes.collect()}
 
 
 def _table_sizes(warehouse: Warehouse, table: str, effects: Sequence[Effect]) -> list[int]:

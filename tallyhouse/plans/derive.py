@@ -15,7 +15,8 @@ from tallyhouse.plans.deliveries import Outcome, load_deliveries
 from tallyhouse.plans.loads import PartitionLoad
 from tallyhouse.scratch import materialize_and_measure
 from tallyhouse.sources.folders import Folder
-from tallyhouse.sources.partitions import Partition, in_partitions, overwrite_partitions
+from tallyhouse.sources.partitions import Partition, overwrite_partitions
+from tallyhouse.sources.tables import PartitionedTable
 from tallyhouse.sources.text_tables import read_delimited, read_json_lines, with_partition_columns
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -47,17 +48,18 @@ class FeatureTable:
         """The features of the source rows, with their partition columns."""
         return derive_columns(with_partition_columns(source, self.partition_by), self.spec, keep=self.partition_by)
 
-    def refresh(self, source: DataFrame, strict: bool = False) -> None:
+    def refresh(self, source: DataFrame, strict: bool = False, gathered: bool = False) -> None:
         """Derive the source rows and replace just the partitions they belong to.
 
         Text that does not fit its type becomes null, or with ``strict`` raises :class:`BadValues` before any write.
+        A source that is ``gathered``, because it is read from the same partitions, is not shuffled.
         """
         if strict:
             errors = type_errors(source, self.spec.fields, by=[PARTITION_PATH])
             errors, found = materialize_and_measure(errors, n_values=F.sum("n_rows"))
             if found["n_values"]:
                 raise BadValues(errors, found["n_values"])
-        overwrite_partitions(self.derive(source), self.folder, self.partition_by, "json")
+        overwrite_partitions(self.derive(source), self.folder, self.partition_by, "json", gathered)
 
     def read(self) -> DataFrame:
         """The published rows followed by their partition columns; empty if nothing was published yet."""
@@ -85,7 +87,10 @@ def derive_table(
     else:
         rows = read_delimited(warehouse.spark, warehouse.folder(source), names)
     features = FeatureTable(warehouse, target, spec, partition_by)
-    features.refresh(rows, strict)
+    entries = Folder(warehouse.spark, warehouse.folder(source)).names()
+    stored_by = PartitionedTable.stored_partitioning(warehouse.spark, warehouse.folder(source))
+    stored_by = stored_by or list({name.partition("=")[0] for name in entries if "=" in name})
+    features.refresh(rows, strict, gathered=stored_by == list(partition_by))
     return features
 
 
@@ -101,7 +106,7 @@ def load_and_derive(load: PartitionLoad, feed_folder: str, features: FeatureTabl
     warehouse, partition_by = features.warehouse, list(load.partition_by)
 
     def refresh_arrived(arrived: Sequence[Partition]) -> None:
-        loaded = warehouse.read(load.table).where(in_partitions(partition_by, arrived))
-        features.refresh(_by_position(loaded, [field.name for field in features.spec.fields]))
+        loaded = warehouse.partitioned_table(load.table, partition_by).read(arrived)
+        features.refresh(_by_position(loaded, [field.name for field in features.spec.fields]), gathered=True)
 
     return load_deliveries(warehouse, load, feed_folder, after_load=refresh_arrived)

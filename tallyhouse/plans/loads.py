@@ -9,16 +9,18 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.paths import PARTITION_PATH, partition_path
 from tallyhouse.functions.text import column
-from tallyhouse.sources.partitions import Partition, folder_value, gather_partitions, whole_value
-from tallyhouse.sources.staged import Delivery
+from tallyhouse.sources.formats import FormatName
+from tallyhouse.sources.partitions import Partition, folder_value
+from tallyhouse.sources.staged import Delivery, check_delivery
+from tallyhouse.sources.text_tables import SEPARATOR
 from tallyhouse.sources.warehouse import Warehouse
 
 STAGING_DATABASE = "stg"
@@ -38,6 +40,8 @@ class Effect:
     """The partitions that it replaced."""
     n_new_keys: int = 0
     """The surrogate keys that it was given."""
+    n_records: int = 0
+    """The records that it held, if it was loaded."""
 
 
 @dataclass(frozen=True)
@@ -49,6 +53,16 @@ class Load(ABC):
     """The fields that the feed is known to have. They name a new table if the header cannot name as many."""
     quoted: bool = field(default=False, kw_only=True)
     """Whether fields may be wrapped in double quotes. A delivery with a badly quoted record is then refused."""
+    file_format: FormatName = field(default="parquet", kw_only=True)
+    """How a new table is stored. ``text`` is Ctrl-A text, and refuses a delivery that it could not hold exactly."""
+
+    def check(self, spark: SparkSession, folder: str) -> Delivery:
+        """The files below ``folder`` as a delivery, with the problem that keeps it out of this table, if any."""
+        delivery = check_delivery(spark, folder, self.quoted)
+        if self.file_format == "text" and not delivery.problem:
+            if n_lines := delivery.records.where(F.col("line").contains(SEPARATOR)).count():
+                return replace(delivery, problem=f"{n_lines} records hold Ctrl-A")
+        return delivery
 
     @abstractmethod
     def apply(self, warehouse: Warehouse, deliveries: Sequence[Delivery]) -> list[Effect]:
@@ -119,11 +133,11 @@ class FullLoad(ReplacingLoad):
         return [PARTITION_PATH, *fields]
 
     def _replace(self, warehouse: Warehouse, delivery: Delivery) -> Effect:
-        table = warehouse.table(self.table)
+        table, observation = warehouse.table(self.table, file_format=self.file_format), Observation()
         live = table.live()
-        names = self.field_names(delivery, live and live.schema)
-        table.publish(delivery.rows(names, keep=[F.lit("").alias(PARTITION_PATH)]))
-        return Effect()
+        rows = delivery.rows(self.field_names(delivery, live and live.schema), keep=[F.lit("").alias(PARTITION_PATH)])
+        table.publish(rows.observe(observation, F.count("*").alias("n_records")))
+        return Effect(**observation.get)
 
 
 @dataclass(frozen=True)
@@ -137,23 +151,22 @@ class PartitionLoad(ReplacingLoad):
         return [PARTITION_PATH, *fields, *self.partition_by]
 
     def read(self, warehouse: Warehouse) -> DataFrame:
-        """The loaded table, with even those partition values whole that are too long for a folder name."""
-        rows = super().read(warehouse)
-        _, *fields = rows.columns
-        sources = {name: column(fields[position]) for name, position in self.partition_by.items()}
-        return rows.withColumns({name: whole_value(column(name), source) for name, source in sources.items()})
+        """The loaded table through the catalog, without the keys that name its folders."""
+        return warehouse.partitioned_table(self.table, list(self.partition_by)).read()
 
     def _replace(self, warehouse: Warehouse, delivery: Delivery) -> Effect:
-        table = warehouse.partitioned_table(self.table, list(self.partition_by))
+        table = warehouse.partitioned_table(self.table, list(self.partition_by), self.file_format)
         names = self.field_names(delivery, table.schema(), self.partition_by.values())
+        if {name.lower() for name in names} & {key.lower() for key in table.folder_columns}:
+            raise LoadRefused(f"the header {delivery.header!r} repeats a column name")
         values = {name: column(names[position]) for name, position in self.partition_by.items()}
-        rows = delivery.rows(names).select(
-            partition_path(values).alias(PARTITION_PATH),
-            "*",
-            *(folder_value(name, value).alias(name) for name, value in values.items()),
-        )
-        gathered = gather_partitions(rows, table.partition_by, n_rows=delivery.n_records)
-        return Effect(partitions=table.replace_partitions(gathered))
+        rows = delivery.rows(names).select(partition_path(values).alias(PARTITION_PATH), "*").withColumns(values)
+        if table.file_format == "text":
+            in_folders = F.array(*(folder_value(name, value) for name, value in values.items()))
+            if not rows.where(in_folders != F.array(*values.values())).isEmpty():
+                raise LoadRefused("a partition value cannot stand in a folder name")
+        partitions, n_records = table.replace_partitions(rows)
+        return Effect(partitions=partitions, n_records=n_records)
 
 
 def preview_partition_loads(stored: DataFrame, staged: DataFrame) -> DataFrame:

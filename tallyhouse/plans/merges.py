@@ -14,7 +14,7 @@ from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tallyhouse.functions.paths import PARTITION_PATH
 from tallyhouse.functions.text import column
@@ -22,7 +22,7 @@ from tallyhouse.operators.dimensions import SURROGATE_KEY, new_rows, refresh_row
 from tallyhouse.operators.keyed import last_per_key
 from tallyhouse.operators.numbering import highest_id
 from tallyhouse.plans.loads import Effect, Load, LoadRefused
-from tallyhouse.scratch import materialize, materialize_and_measure, scratch_scope
+from tallyhouse.scratch import materialize_and_measure, scratch_scope
 from tallyhouse.sources.staged import Delivery
 from tallyhouse.sources.tables import Version, VersionedTable
 from tallyhouse.sources.warehouse import Warehouse
@@ -69,7 +69,7 @@ class MergeLoad(Load):
         return [deliveries[start : start + size] for start in range(0, len(deliveries), size)]
 
     def apply(self, warehouse: Warehouse, deliveries: Sequence[Delivery]) -> list[Effect]:
-        table = warehouse.table(self.table)
+        table = warehouse.table(self.table, file_format=self.file_format)
         live = table.live()
         effects = _noted_effects(live, deliveries)
         if effects:
@@ -86,20 +86,24 @@ class MergeLoad(Load):
         """Publish one version with the deliveries. Their effects join the ``known`` ones, and all are noted in it."""
         live = table.live()
         keys = [names[position] for position in self.keys]
-        staged, stored, stored_id = self._standing_records(accepted, names), None, 0
-        if live:
-            staged, stored = materialize(staged), live.read(table.spark)
-            stored_id = live.notes["last_id"] if "last_id" in live.notes else highest_id(stored, SURROGATE_KEY)
+        staged, n_records = self._standing_records(accepted, names)
+        stored = live.read(table.spark) if live else table.unversioned(self._schema(names))
+        stored_id = live.notes.get("last_id") if live else None
+        if stored_id is None:
+            stored_id = 0 if stored is None else highest_id(stored, SURROGATE_KEY)
         tie_break = ["_origin"] if self.on_duplicate == "keep" else []
         added, last_id = new_rows(stored, staged, keys, stored_id, order=["_first_load", *keys, *tie_break])
 
         n_new_keys = {accepted[0].load_no: last_id - stored_id}
         if len(accepted) > 1:
             n_new_keys = dict(added.groupBy("_first_load").count().collect())
-        effects = known | {each.load_no: Effect(n_new_keys=n_new_keys.get(each.load_no, 0)) for each in accepted}
+        effects = known | {
+            each.load_no: Effect(n_new_keys=n_new_keys.get(each.load_no, 0), n_records=count)
+            for each, count in zip(accepted, n_records)
+        }
 
         rows = added.select(F.lit("").alias(PARTITION_PATH), SURROGATE_KEY, *map(column, names))
-        if live:
+        if stored is not None:
             rows = refresh_rows(stored, staged, keys).withColumn(PARTITION_PATH, F.lit("")).unionByName(rows)
         table.publish(rows, last_id=last_id, effects=[(load_no, asdict(effect)) for load_no, effect in effects.items()])
         return effects
@@ -118,14 +122,22 @@ class MergeLoad(Load):
                     refusals[delivery.load_no] = Effect(refusal=str(refusal))
         return [], refusals
 
-    def _standing_records(self, deliveries: Sequence[Delivery], names: Sequence[str]) -> DataFrame:
-        """The records that count, each with the ``_first_load`` that holds its key."""
+    def _schema(self, names: Sequence[str]) -> StructType:
+        types = {name: LongType() if name == SURROGATE_KEY else StringType() for name in self.layout(names)}
+        return StructType([StructField(name, data_type) for name, data_type in types.items()])
+
+    def _standing_records(self, deliveries: Sequence[Delivery], names: Sequence[str]) -> tuple[DataFrame, list[int]]:
+        """The records that count, each with the ``_first_load`` that holds its key; and each delivery's size."""
         records = _pooled_records(deliveries, names)
+        is_from = [F.col("_load").eqNullSafe(delivery.load_no) for delivery in deliveries]
+        sizes = {f"_size_{at}": F.count_if(condition) for at, condition in enumerate(is_from)}
         if self.on_duplicate == "keep":
-            return records.withColumnRenamed("_load", "_first_load")
-        keys, latest_by = ([names[position] for position in positions] for positions in (self.keys, self.latest_by))
-        latest = last_per_key(records, keys, ["_load", *latest_by, "_origin"], _first_load=F.min("_load"))
-        return latest.drop("_load", "_origin")
+            standing, seen = materialize_and_measure(records.withColumn("_first_load", F.col("_load")), **sizes)
+        else:
+            keys, latest_by = ([names[at] for at in positions] for positions in (self.keys, self.latest_by))
+            latest = last_per_key(records, keys, ["_load", *latest_by, "_origin"], _first_load=F.min("_load"), **sizes)
+            standing, seen = materialize_and_measure(latest.drop("_origin"), **{name: F.sum(name) for name in sizes})
+        return standing.drop("_load", *sizes), [seen.get(name) or 0 for name in sizes]
 
     def _refuse_repeated_keys(self, warehouse: Warehouse, deliveries: Sequence[Delivery]) -> Effects:
         readable = [delivery for delivery in deliveries if not delivery.problem]

@@ -14,9 +14,9 @@ from tallyhouse.operators.dimensions import (
 from tallyhouse.operators.keyed import first_per_key
 from tallyhouse.operators.numbering import number_rows
 from tallyhouse.queries.feeds import PRODUCT_FIELDS, feed_files
-from tallyhouse.sources.dataset import read_spread, read_table
+from tallyhouse.sources.dataset import read_table
 from tallyhouse.sources.staged import body_records, in_agreeing_deliveries, split_records
-from tallyhouse.sources.text_tables import with_partition_columns
+from tallyhouse.sources.text_tables import with_partition_values
 from tallyhouse.sources.warehouse import Warehouse
 
 
@@ -54,11 +54,11 @@ def infer_missing_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orders_with_product_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines with their product's surrogate key and category, stored in the partitions they came from."""
-    orders, products = read_spread(spark, data_dir, "order_lines"), read_table(spark, data_dir, "product_dim")
+    orders, products = read_table(spark, data_dir, "order_lines"), read_table(spark, data_dir, "product_dim")
     orders = orders.select("prt_path", "order_id", "barcode", "quantity", "price")
     keyed = attach_attributes(orders, products, "barcode", [SURROGATE_KEY, "category"])
     table = Warehouse.scratch(spark).partitioned_table("model.orders", ["p_date"])
-    table.replace_partitions(with_partition_columns(keyed, ["p_date"]))
+    table.replace_partitions(with_partition_values(keyed, ["p_date"]))
     return table.read().drop("p_date")
 
 

@@ -12,9 +12,9 @@ from tallyhouse.plans.loads import Load, PartitionLoad, preview_partition_loads
 from tallyhouse.plans.merges import MergeLoad
 from tallyhouse.plans.refresh import refresh_warehouse
 from tallyhouse.queries.feeds import FEEDS, INVENTORY_FIELDS, PRODUCT_FIELDS, SHOW_FIELDS, feed_files, land_feeds
-from tallyhouse.sources.dataset import read_spread, read_table
+from tallyhouse.sources.dataset import read_table
 from tallyhouse.sources.staged import body_records, in_agreeing_deliveries, split_records
-from tallyhouse.sources.text_tables import with_partition_columns
+from tallyhouse.sources.text_tables import with_partition_values
 from tallyhouse.sources.warehouse import Warehouse
 
 
@@ -42,7 +42,7 @@ def load_partitioned_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_partitioned_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """New order deliveries on top of the existing order table, whose other days are neither read nor rewritten."""
     warehouse, spec = Warehouse.scratch(spark), FEEDS["orders"]
-    history = with_partition_columns(read_spread(spark, data_dir, "order_lines"), ["p_date"])
+    history = with_partition_values(read_table(spark, data_dir, "order_lines"), ["p_date"])
     warehouse.partitioned_table(spec.table, ["p_date"]).replace_partitions(history)
     return _load_feed(warehouse, data_dir, "orders", spec).drop("p_date")
 

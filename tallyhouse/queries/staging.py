@@ -9,7 +9,7 @@ from tallyhouse.plans.payloads import parse_payload
 from tallyhouse.queries.feeds import INVENTORY_PAYLOAD, SHOW_FIELDS, feed_files, inventory_records
 from tallyhouse.scratch import scratch_folder
 from tallyhouse.sources import staged
-from tallyhouse.sources.dataset import read_spread, read_table
+from tallyhouse.sources.dataset import read_table
 from tallyhouse.sources.landing import file_headers, file_inventory, land_files
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -29,15 +29,15 @@ def check_staged_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_staged_quoted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged shows read with quoting, so names keep their commas. Badly quoted lines go to a rejects table."""
-    lines = staged.read_lines(spark, _landed(feed_files(spark, data_dir, "shows")))
-    shows, badly_quoted = staged.split_quoted_records(staged.records_in(lines), SHOW_FIELDS, keep=["path"])
+    records = staged.read_records(spark, _landed(feed_files(spark, data_dir, "shows")))
+    shows, badly_quoted = staged.split_quoted_records(records, SHOW_FIELDS, keep=["path"])
     Warehouse.scratch(spark).table("rejects.badly_quoted_shows").publish(badly_quoted.select("path", "line"))
     return shows
 
 
 def staged_record_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged lines with more or fewer fields than their header, which a load would silently pad, cut or shift."""
-    misshapen = staged.misshapen_records(read_spread(spark, data_dir, "staged_files"))
+    misshapen = staged.misshapen_records(read_table(spark, data_dir, "staged_files"))
     return misshapen.select("path", "line_no", "feed", "line", "n_fields", "n_expected")
 
 

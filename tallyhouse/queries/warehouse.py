@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import NUMERAL_CHARACTERS
 from tallyhouse.functions.text import null_if_empty
-from tallyhouse.sources.dataset import read_spread, read_table
-from tallyhouse.sources.partitions import folder_value, overwrite_partitions, whole_value
+from tallyhouse.sources.dataset import read_table
+from tallyhouse.sources.partitions import folder_value, overwrite_partitions
 from tallyhouse.sources.text_tables import read_delimited, write_delimited
 from tallyhouse.sources.warehouse import Warehouse, preview, run_sql
 
@@ -35,7 +35,7 @@ FROM sold LEFT JOIN categories USING (barcode) GROUP BY category
 
 def delimited_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order table written as partitioned Ctrl-A text and read back. Unwritable rows go to a rejects table."""
-    warehouse, orders = Warehouse.scratch(spark), read_spread(spark, data_dir, "order_lines")
+    warehouse, orders = Warehouse.scratch(spark), read_table(spark, data_dir, "order_lines")
     folder = warehouse.folder("exchange.retail.orders")
     warehouse.table("rejects.unwritable_orders").publish(write_delimited(orders, folder, ["p_date"]))
     return read_delimited(spark, folder, orders.columns)
@@ -44,12 +44,11 @@ def delimited_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def register_existing_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per day of the order table, as seen through a table registered after its folders were written."""
     warehouse = Warehouse.scratch(spark)
-    day = folder_value("p_date", null_if_empty(F.col("pay_date")))
-    orders = read_spread(spark, data_dir, "order_lines").withColumn("p_date", day)
-    overwrite_partitions(orders, warehouse.folder("ods.orders"), ["p_date"], "parquet")
-    warehouse.register("ods.orders", orders.schema, ["p_date"])
-    visible_day = whole_value(F.col("p_date"), F.col("pay_date")).alias("p_date")
-    return warehouse.read("ods.orders").groupBy(visible_day).agg(F.count("*").alias("n_rows"))
+    orders = read_table(spark, data_dir, "order_lines").withColumn("p_date", null_if_empty(F.col("pay_date")))
+    orders = orders.withColumn("p_date_key", folder_value("p_date_key", F.col("p_date")))
+    overwrite_partitions(orders, warehouse.folder("ods.orders"), ["p_date_key"], "parquet")
+    warehouse.register("ods.orders", orders.schema, ["p_date_key"])
+    return warehouse.read("ods.orders").groupBy("p_date").agg(F.count("*").alias("n_rows"))
 
 
 def scan_catalog_table(spark: SparkSession, data_dir: str) -> DataFrame:

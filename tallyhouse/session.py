@@ -1,4 +1,4 @@
-"""Spark sessions, and keeping all of their cores busy."""
+"""Spark sessions, and running independent jobs in one at the same time."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -33,10 +33,6 @@ LOCAL_SETTINGS = {
     "spark.buffer.pageSize": "2m",
 }
 
-# The most rows that a job may give one task in order to save a shuffle, unless the session says otherwise.
-ROWS_PER_TASK_SETTING = "spark.tallyhouse.rowsPerTask"
-_ROWS_PER_TASK = 250_000
-
 
 def build_session(app_name: str = "tallyhouse", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Master and resources are left to ``spark-submit``."""
@@ -49,22 +45,6 @@ def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) ->
     return build_session(settings={**LOCAL_SETTINGS, **sized, **(settings or {})})
 
 
-def fits_one_task(spark: SparkSession, n_rows: int) -> bool:
-    """Whether one task could take a table of this size, so that extra steps to balance or shrink it do not pay."""
-    return n_rows <= int(spark.conf.get(ROWS_PER_TASK_SETTING, None) or _ROWS_PER_TASK)
-
-
-def spread(scan: DataFrame, *keys: str, most_splits: int = 2) -> DataFrame:
-    """Deal a small table out to all cores, ahead of costly work. Larger tables are returned as they are.
-
-    Spark cuts a table into about one split per core, but none under 4 MB, and that much Parquet can hold a million
-    rows. So a scan of one or two splits leaves the cores idle, and is small enough for skew in ``keys`` not to matter.
-    """
-    if scan.rdd.getNumPartitions() > most_splits:
-        return scan
-    return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism, *keys)
-
-
 def side_by_side(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
 ) -> list[Result]:

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.session import spread
-
 # The fields of an order line, in the order and spelling of the order feed.
 ORDER_FIELDS = (
     "pay_date",
@@ -47,21 +45,7 @@ SCHEMAS = {
     ),
 }
 
-# What a small table is shared out by: the columns that its jobs group or write by, which saves them their own shuffle.
-_SPREAD_BY = {
-    "order_lines": ["prt_path"],
-    "staged_files": ["path"],
-    "sheet_cells": ["sheet_id", "row_no"],
-    "kpi_scores": ["bottler", "channel", "kpi"],
-    "report_store": ["selector"],
-}
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the dataset. The schema is declared, so nothing is read until the table is used."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
-
-
-def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table for a job that does much work per row, so that even a file of a few megabytes uses all cores."""
-    return spread(read_table(spark, data_dir, name), *_SPREAD_BY[name])

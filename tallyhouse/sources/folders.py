@@ -66,10 +66,13 @@ class Folder:
         finally:
             self._files.delete(self._at(name), True)
 
+    def names(self) -> list[str]:
+        """The names of the folder's entries; none if it does not exist."""
+        return [entry.getPath().getName() for entry in self._files.listStatus(self._at())] if self.exists() else []
+
     def numbered(self, prefix: str) -> dict[int, str]:
         """The entries named ``prefix`` and a number, by ascending number."""
-        names = [entry.getPath().getName() for entry in self._files.listStatus(self._at())] if self.exists() else []
-        matches = (re.fullmatch(rf"{re.escape(prefix)}(-?\d+)", name) for name in names)
+        matches = (re.fullmatch(rf"{re.escape(prefix)}(-?\d+)", name) for name in self.names())
         return dict(sorted((int(match[1]), match[0]) for match in matches if match))
 
     def move(self, name: str, new_name: str) -> None:

@@ -31,7 +31,7 @@ def land_files(files: DataFrame, folder: str, content: str = "content") -> None:
 
     Text is written as UTF-8. Each file is drafted under a hidden name and then renamed, so readers never see half
     a file and a retried task does no harm. Mounted file systems also get ``landed_at`` as the modification time;
-    others stamp files themselves. Names that Spark's readers would skip are escaped, and read back unescaped.
+    others stamp files themselves. Names that would mislead Spark's readers are escaped, and read back unescaped.
     """
     target = Folder(files.sparkSession, folder)
     target.create()
@@ -74,27 +74,37 @@ def list_files(spark: SparkSession, folder: str, entries_per_task: int = _ENTRIE
 
 
 def file_headers(spark: SparkSession, folder: str) -> DataFrame:
-    """``(path, header)`` of every visible file below ``folder``. An empty file has an empty header.
+    """``(path, header, ends_in_cr)`` of every visible file below ``folder``. An empty file has an empty header.
 
-    Only the first line of each file is read, so the cost follows the number of files and not their size.
+    The header is the exact text before the first LF or CRLF, a byte order mark included. Of a plain file only that
+    and the last byte are read, so the cost follows the number of files and not their size.
     """
     uri = Folder(spark, folder).uri
 
-    def read_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read_ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, root = task_file_system(uri)
         for batch in batches:
-            headers = []
-            for name in batch["path"].to_pylist():
-                with io.BufferedReader(storage.open_input_stream(posixpath.join(root, name))) as stream:
-                    line = stream.readline().decode("utf-8-sig", errors="replace")
-                headers.append(line.removesuffix("\r\n").removesuffix("\n"))
-            yield batch.append_column("header", pa.array(headers, pa.string()))
+            headers, last_bytes = zip(*(_ends(storage, f"{root}/{name}") for name in batch["path"].to_pylist()))
+            ends_in_cr = [last == b"\r" for last in last_bytes]
+            yield pa.record_batch({"path": batch["path"], "header": headers, "ends_in_cr": ends_in_cr})
 
     names = _walk(spark, folder).select("path").repartition(spark.sparkContext.defaultParallelism, "path")
-    headers = names.mapInArrow(read_first_lines, "path string, header string")
+    headers = names.mapInArrow(read_ends, "path string, header string, ends_in_cr boolean")
     return headers.withColumn("path", unescape_path(F.col("path")))
 
 
+def _ends(storage: arrow_fs.FileSystem, path: str) -> tuple[str, bytes]:
+    """A file's header and last byte. A compressed file has to be read through to get there."""
+    is_plain = not path.endswith((".gz", ".bz2", ".zst"))
+    with io.BufferedReader(storage.open_input_file(path) if is_plain else storage.open_input_stream(path)) as stream:
+        line = last = stream.readline()
+        if is_plain and line:
+            stream.seek(-1, os.SEEK_END)
+        while more := stream.read(1 << 20):
+            last = more
+    return line.removesuffix(b"\r\n").removesuffix(b"\n").decode(errors="replace"), last[-1:]
+
+
 def _walk(spark: SparkSession, folder: str, entries_per_task: int = _ENTRIES_PER_TASK) -> DataFrame:
     """The visible files below ``folder``, under the names that they have on disk.
 

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import column
-from tallyhouse.session import fits_one_task
 
 Partition = tuple[str | None, ...]
 
@@ -16,57 +15,46 @@ Partition = tuple[str | None, ...]
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _LONGEST_NAME = 255
 
-# The hexadecimal digits of a SHA-256 digest.
-_DIGEST_LENGTH = 64
-
 
 def folder_value(name: str, value: Column) -> Column:
     """A partition value as it can stand in a folder name.
 
-    Ordinary values are unchanged. One that is too long for a folder, or that spells Spark's marker for null, is
-    shortened and given a digest, so a garbled record gets a partition of its own instead of failing the load.
+    Ordinary values are unchanged. One that is too long for a folder, holds NUL or spells Spark's marker for null
+    becomes a digest, so a garbled record gets a partition of its own instead of failing the load. Rows keep the value.
     """
     escaped_length = F.octet_length(value) + 2 * F.regexp_count(value, F.lit(r"[\x00-\x7f&&[^\w .,-]]"))
     surely_short = F.octet_length(value) * 3 < _LONGEST_NAME - len(name)
     fits = (surely_short | (escaped_length < _LONGEST_NAME - len(name))) & (value != _NULL_FOLDER)
-    return F.when(fits, value).otherwise(F.concat(F.left(value, F.lit(24)), F.lit("~"), F.sha2(value, 256)))
-
-
-def whole_value(in_folder: Column, source: Column) -> Column:
-    """A partition value as read back, taken from the field that it copies if :func:`folder_value` shortened it."""
-    return F.when(F.substring(in_folder, -_DIGEST_LENGTH - 1, 1) == "~", source).otherwise(in_folder)
+    return F.when(fits & ~value.contains("\0"), value).otherwise(F.concat(F.lit("~"), F.sha2(value, 256)))
 
 
-def gather_partitions(rows: DataFrame, partition_by: Sequence[str], n_rows: int | None = None) -> DataFrame:
-    """Shuffle rows that come in no order, so that a small partition gets one file and a large one many tasks.
-
-    Spark would hand a small input to a single task, which then spends its time opening one file after another. If
-    ``n_rows`` shows that no partition can be large, the partitions are dealt out to all cores instead.
-    """
-    keys = [column(name) for name in partition_by]
-    if n_rows is not None and fits_one_task(rows.sparkSession, n_rows):
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
-    return rows.hint("rebalance", *keys)
+def gather_partitions(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Shuffle rows that come in no order, so that a small partition gets one file and a large one many tasks."""
+    return rows.hint("rebalance", *map(column, partition_by))
 
 
-def overwrite_partitions(rows: DataFrame, folder: str, partition_by: Sequence[str], file_format: str) -> None:
-    """Replace exactly the partitions that ``rows`` has records for.
+def overwrite_partitions(
+    rows: DataFrame, folder: str, partition_by: Sequence[str], file_format: str, gathered: bool = False
+) -> None:
+    """Replace exactly the partitions that ``rows`` has records for. Old files go only when the job has succeeded.
 
-    Old files go only when the whole job has succeeded. Nothing is shuffled, which suits rows that were read from a
-    table with the same partitions; pass others through :func:`gather_partitions` first.
+    Rows are shuffled by partition, unless they are ``gathered`` already, as when read from the same partitions.
     """
     if not partition_by:
         raise ValueError("partition columns are required; publish an unpartitioned table as a VersionedTable")
+    rows = rows if gathered else gather_partitions(rows, partition_by)
     writer = rows.write.partitionBy(*partition_by).options(partitionOverwriteMode="dynamic", ignoreNullFields=False)
     writer.save(folder, file_format, "overwrite")
 
 
-def overwrite_and_list_partitions(rows: DataFrame, folder: str, partition_by: Sequence[str]) -> list[Partition]:
-    """:func:`overwrite_partitions` for Parquet, also returning the partitions' values, one entry per folder."""
-    observation = Observation()
-    watched = rows.observe(observation, F.collect_set(F.struct(*map(column, partition_by))).alias("written"))
-    overwrite_partitions(watched, folder, partition_by, "parquet")
-    return [tuple(partition) for partition in observation.get["written"]]
+def overwrite_and_list_partitions(
+    rows: DataFrame, folder: str, partition_by: Sequence[str], file_format: str
+) -> tuple[list[Partition], int]:
+    """:func:`overwrite_partitions`, also returning the partitions' values, one entry per folder, and the row count."""
+    observation, written = Observation(), F.collect_set(F.struct(*map(column, partition_by))).alias("written")
+    watched = gather_partitions(rows, partition_by).observe(observation, written, F.count("*").alias("n_rows"))
+    overwrite_partitions(watched, folder, partition_by, file_format, gathered=True)
+    return [tuple(partition) for partition in observation.get["written"]], observation.get["n_rows"]
 
 
 def in_partitions(partition_by: Sequence[str], partitions: Iterable[Partition]) -> Column:

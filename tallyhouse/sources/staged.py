@@ -8,9 +8,11 @@ as many tasks as it has splits.
 from __future__ import annotations
 
 import csv
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,31 +20,50 @@ from tallyhouse.functions.dates import utc_seconds
 from tallyhouse.functions.text import is_well_quoted, named_fields, null_if_empty, split_fields, split_quoted_fields
 from tallyhouse.operators.keyed import lookup
 from tallyhouse.sources.folders import Folder, count_files
-from tallyhouse.sources.landing import relative_path
+from tallyhouse.sources.landing import file_headers, relative_path
 
 # A blank header name becomes this prefix and the column's 1-based position.
 UNNAMED_PREFIX = "X_"
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """``(path, position, line)`` for every line of every file below ``folder``.
+def read_records(spark: SparkSession, folder: str) -> DataFrame:
+    """``(path, position, line)`` for the non-empty lines after the first of every file, whatever the headers are.
 
-    ``path`` is relative to the folder. ``position`` sorts a file's lines into their order; its ``split`` field is 0
-    for the part of the file that holds the header.
+    ``path`` is relative to ``folder``, and ``position`` sorts a file's lines into their order.
     """
-    text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
-    return text.select(
-        relative_path(spark, folder).alias("path"),
-        F.expr("struct(_metadata.file_block_start AS split, monotonically_increasing_id() AS row) AS position"),
-        F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line"),
-    )
+    return _records(spark, folder, [row.path for row in file_headers(spark, folder).where("ends_in_cr").collect()])
+
+
+def _records(spark: SparkSession, folder: str, ending_in_cr: Sequence[str]) -> DataFrame:
+    """One scan and no shuffle. Cutting at LF would hide that a final CR ends no line, so such files are cut at CRLF."""
+
+    def cut_at(separator: str) -> DataFrame:
+        text = spark.read.text(folder, lineSep=separator, recursiveFileLookup=True)
+        return text.select(relative_path(spark, folder).alias("path"), "_metadata.file_block_start", "value")
+
+    without_cr = F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value)")
+    is_exception = F.col("path").isin(*ending_in_cr)
+    records = _after_first_lines(cut_at("\n").where(~is_exception).withColumn("line", without_cr))
+    if ending_in_cr:
+        exceptions = cut_at("\r\n").where(is_exception).withColumn("line", F.explode(F.split("value", "\n")))
+        records = records.union(_after_first_lines(exceptions))
+    return records
 
 
-def records_in(lines: DataFrame) -> DataFrame:
-    """The non-empty lines after each file's first, whatever the headers are. No window is larger than one split."""
-    place = F.row_number().over(Window.partitionBy("path", "position.split").orderBy("position.row"))
-    marked = lines.withColumn("is_header", (F.col("position.split") == 0) & (place == 1))
-    return marked.where("NOT is_header AND line != ''").drop("is_header")
+def _after_first_lines(lines: DataFrame) -> DataFrame:
+    """SQL cannot see the row before without a shuffle, so a small function marks where a task reaches a new file."""
+
+    def is_new(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        before = 0
+        for batch in batches:
+            values = batch.to_numpy()
+            yield pa.array(np.diff(values, prepend=before) != 0)
+            before = values[-1]
+
+    opens_split = F.arrow_udf(is_new, "boolean").asNondeterministic()(F.xxhash64("path", "file_block_start"))
+    position = F.expr("struct(file_block_start AS split, monotonically_increasing_id() AS row)")
+    marked = lines.select("path", position.alias("position"), "line", opens_split.alias("opens_split"))
+    return marked.where("line != '' AND NOT (opens_split AND position.split = 0)").drop("opens_split")
 
 
 def column_names(header: Column) -> Column:
@@ -65,12 +86,11 @@ class Delivery:
     """The files of one load, after their headers were checked."""
 
     n_files: int
-    n_records: int
     header: str = ""
     problem: str | None = None
     """Why the delivery cannot be loaded, if it cannot."""
     records: DataFrame | None = None
-    """``(path, position, line)`` of each record, if there is no problem."""
+    """``(path, position, line)`` of each record, if there are files."""
     quoted: bool = False
     load_no: int | None = None
     """The delivery's place in its feed, if the feed numbers them."""
@@ -79,49 +99,40 @@ class Delivery:
         """The ``keep`` columns of the records, then their fields as text, named by position or from the header."""
         return split_records(self.records, names or self.column_names, keep, self.quoted)
 
+    def count_records(self) -> int:
+        """Count the records in a scan of their own. A load that writes them counts them on the way instead."""
+        return 0 if self.records is None else self.records.count()
+
     @property
     def column_names(self) -> list[str]:
-        """The column names that the header gives."""
-        names = next(csv.reader([self.header])) if self.quoted and self.header else self.header.split(",")
+        """The column names that the header gives, without any byte order mark."""
+        header = self.header.removeprefix("\ufeff")
+        names = next(csv.reader([header])) if self.quoted and header else header.split(",")
         return [name or f"{UNNAMED_PREFIX}{place}" for place, name in enumerate(names, 1)]
 
 
 def check_delivery(spark: SparkSession, folder: str, quoted: bool = False) -> Delivery:
-    """Check that the files below ``folder`` exist and share one header, and count their records.
+    """Check that the files below ``folder`` exist, can all be read and share exactly one header.
 
-    One file's first line is fetched, and a single pass that shuffles a few counters per file compares the others
-    with it. Since the header is then known, the records can be picked by a plain filter, with no shuffle. With
-    ``quoted``, every line must also be well quoted.
+    Only the ends of the files are read for that. With ``quoted``, a scan also checks that every line is well quoted.
     """
-    lines = read_lines(spark, folder) if Folder(spark, folder).exists() else None
-    n_files = 0 if lines is None else count_files(lines)
+    if not Folder(spark, folder).exists():
+        return Delivery(0, problem="there are no files")
+    summary = ["count(*)", "min(header)", "max(header)", "collect_list(if(ends_in_cr, path, NULL))"]
+    n_files, header, other_header, ending_in_cr = file_headers(spark, folder).selectExpr(*summary).first()
     if not n_files:
-        return Delivery(0, 0, problem="there are no files")
-
-    opening = lines.where("position.split = 0").select("line").first()
-    header = opening.line if opening else ""
-    like_header = F.col("line") == header
-    opening_row = F.when(F.col("position.split") == 0, F.col("position.row"))
-    files = lines.groupBy("path").agg(
-        F.min_by(like_header, opening_row).alias("agrees"),
-        (F.count_if(F.col("line") != "") - F.min_by(F.col("line") != "", opening_row).cast("int")).alias("records"),
-        F.count_if(like_header).alias("like_header"),
-        F.count_if(~is_well_quoted(F.col("line")) if quoted else F.lit(False)).alias("misquoted"),
-    )
-    n_filled, n_agreeing, n_records, header_recurs, n_misquoted = files.selectExpr(
-        "count(*)", "count_if(agrees)", "coalesce(sum(records), 0)", "any(like_header > 1)", "sum(misquoted)"
-    ).first()
-
-    n_differing = (n_files if header else n_filled) - n_agreeing
-    if n_differing:
-        problem = f"headers differ: {n_differing} of {n_files} files do not start with {header!r}"
-        return Delivery(n_files, n_records, header, problem)
-    if n_misquoted:
-        return Delivery(n_files, n_records, header, f"{n_misquoted} lines are badly quoted")
-    records = lines.where(~like_header & (F.col("line") != ""))
-    if header_recurs:
-        records = records.union(records_in(lines.where(like_header)))
-    return Delivery(n_files, n_records, header, records=records, quoted=quoted)
+        return Delivery(0, problem="there are no files")
+
+    records, problem = _records(spark, folder, ending_in_cr), None
+    if header != other_header:
+        problem = f"headers differ: files start with {header!r} and with {other_header!r}"
+    elif count_files(records) != n_files:
+        problem = "some files cannot be read under their names, such as those that are still being copied"
+    elif quoted:
+        lines = records.select("line").union(spark.range(1).select(F.lit(header)))
+        if n_misquoted := lines.where(~is_well_quoted(F.col("line"))).count():
+            problem = f"{n_misquoted} lines are badly quoted"
+    return Delivery(n_files, header, problem, records, quoted)
 
 
 def split_records(

@@ -1,7 +1,8 @@
-"""Parquet tables that can be replaced safely, whole or partition by partition. Each assumes one writer at a time."""
+"""Tables that can be replaced safely, whole or partition by partition. Each assumes one writer at a time."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -9,19 +10,27 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyhouse.functions.text import column, quote_name
+from tallyhouse.functions.text import column, null_if_empty, quote_name
 from tallyhouse.sources.folders import Folder
-from tallyhouse.sources.partitions import Partition, overwrite_and_list_partitions
+from tallyhouse.sources.formats import FORMATS, FormatName
+from tallyhouse.sources.partitions import Partition, folder_value, in_partitions, overwrite_and_list_partitions
+
+_PARTITIONS_PER_STATEMENT = 500
 
 
 def register_table(
-    spark: SparkSession, name: str, folder: str, schema: StructType, partition_by: Sequence[str] = ()
+    spark: SparkSession,
+    name: str,
+    folder: str,
+    schema: StructType,
+    partition_by: Sequence[str] = (),
+    file_format: FormatName = "parquet",
 ) -> None:
-    """Make Parquet files queryable as an external table, if none has the name, and make all partitions visible."""
+    """Make files queryable as an external table, if none has the name, and make all partitions visible."""
     partitioning = f"PARTITIONED BY ({', '.join(map(quote_name, partition_by))})" if partition_by else ""
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({schema.toNullable().toDDL()}) "
-        f"USING parquet {partitioning} LOCATION :folder",
+        f"USING {FORMATS[file_format].declaration} {partitioning} LOCATION :folder",
         {"name": name, "folder": folder},
     )
     if partition_by:
@@ -42,10 +51,11 @@ class Version:
     folder: str
     schema: StructType
     notes: Mapping[str, Any]
+    file_format: FormatName
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows of this version, which later versions do not disturb."""
-        return spark.read.schema(self.schema).parquet(self.folder)
+        return FORMATS[self.file_format].read(spark, self.folder, self.schema)
 
 
 class VersionedTable:
@@ -56,25 +66,38 @@ class VersionedTable:
     stay for readers still using them; expiring them is left to the storage's retention rules.
 
     With a ``catalog_name``, the table is registered and follows its live version. ``initial`` is what the table
-    holds before its first publication, which saves copying existing data in.
+    holds before its first publication, which saves copying existing data in. The first version settles the format.
     """
 
     _MARKER = "_version.json"
 
     def __init__(
-        self, spark: SparkSession, folder: str, catalog_name: str | None = None, initial: DataFrame | None = None
+        self,
+        spark: SparkSession,
+        folder: str,
+        catalog_name: str | None = None,
+        initial: DataFrame | None = None,
+        file_format: FormatName = "parquet",
     ):
         self.spark = spark
         self.folder = Folder(spark, folder)
         self.catalog_name = catalog_name
         self.initial = initial
+        self.file_format = file_format
 
     def versions(self) -> Iterator[Version]:
         """The complete versions, newest first."""
         for name in reversed(self.folder.numbered("v").values()):
             marker = self.folder.read_note(f"{name}/{self._MARKER}")
             if marker:
-                yield Version(f"{self.folder.path}/{name}", StructType.fromJson(marker["schema"]), marker["notes"])
+                schema, file_format = StructType.fromJson(marker["schema"]), marker.get("format", "parquet")
+                yield Version(f"{self.folder.path}/{name}", schema, marker["notes"], file_format)
+
+    def unversioned(self, schema: StructType) -> DataFrame | None:
+        """The rows of any files that another tool wrote straight into the table's folder."""
+        if all(re.fullmatch(r"v\d+|[_.].*", name) for name in self.folder.names()):
+            return None
+        return FORMATS[self.file_format].read(self.spark, self.folder.path, schema)
 
     def live(self) -> Version | None:
         """The newest complete version, if any."""
@@ -104,9 +127,11 @@ class VersionedTable:
         if live:
             rows = _conform(rows, live.schema, self.folder.path)
         name = f"v{max(self.folder.numbered('v'), default=0) + 1:06d}"
-        version = Version(f"{self.folder.path}/{name}", rows.schema, notes)
-        rows.write.parquet(version.folder)
-        self.folder.write_note(f"{name}/{self._MARKER}", {"schema": version.schema.jsonValue(), "notes": notes})
+        file_format = live.file_format if live else self.file_format
+        version = Version(f"{self.folder.path}/{name}", rows.schema, notes, file_format)
+        FORMATS[file_format].encode(rows).write.save(version.folder, file_format)
+        marker = {"schema": version.schema.jsonValue(), "notes": notes, "format": file_format}
+        self.folder.write_note(f"{name}/{self._MARKER}", marker)
         self._point_catalog_at(version)
         return version.read(self.spark)
 
@@ -123,22 +148,35 @@ class VersionedTable:
             switch = "ALTER TABLE IDENTIFIER(:name) SET LOCATION :folder"
             self.spark.sql(switch, {"name": self.catalog_name, "folder": version.folder})
         else:
-            register_table(self.spark, self.catalog_name, version.folder, version.schema)
+            register_table(self.spark, self.catalog_name, version.folder, version.schema, (), version.file_format)
 
 
 class PartitionedTable:
     """A registered table whose partitions are replaced independently.
 
-    The schema is kept beside the data, so partition values such as ``01`` are never reinterpreted.
+    The schema is kept beside the data, so partition values such as ``01`` are never reinterpreted. In Parquet, a
+    partition column ``p`` is stored whole, and ``p_key`` names its folder. The two are equal unless the value cannot
+    stand in a folder name; a filter on ``p_key`` skips folders, and one on ``p`` skips files by their statistics.
     """
 
     _LAYOUT = "_layout.json"
 
-    def __init__(self, spark: SparkSession, folder: str, catalog_name: str, partition_by: Sequence[str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        catalog_name: str,
+        partition_by: Sequence[str],
+        file_format: FormatName = "parquet",
+    ):
         self.spark = spark
         self.folder = Folder(spark, folder)
         self.catalog_name = catalog_name
         self.partition_by = list(partition_by)
+        layout = self.folder.read_note(self._LAYOUT)
+        self.file_format = layout.get("format", "parquet") if layout else file_format
+        new_columns = list(map(FORMATS[self.file_format].folder_column, partition_by))
+        self.folder_columns = layout.get("folder_columns", self.partition_by) if layout else new_columns
 
     @classmethod
     def stored_partitioning(cls, spark: SparkSession, folder: str) -> list[str] | None:
@@ -147,31 +185,41 @@ class PartitionedTable:
         return layout and layout["partition_by"]
 
     def schema(self) -> StructType | None:
-        """The table's columns, partition columns included; None before the first write."""
+        """The table's columns, with its partition columns but not their keys; None before the first write."""
         layout = self.folder.read_note(self._LAYOUT)
         if layout and layout["partition_by"] != self.partition_by:
             raise ValueError(f"{self.folder.path} is partitioned by {layout['partition_by']}, not {self.partition_by}")
         return layout and StructType.fromJson(layout["schema"])
 
-    def replace_partitions(self, rows: DataFrame) -> list[Partition]:
-        """Replace the partitions that ``rows`` has records for, make new ones visible to queries, and return them."""
+    def replace_partitions(self, rows: DataFrame) -> tuple[list[Partition], int]:
+        """Replace the partitions that ``rows`` has records for and make new ones visible to queries.
+
+        Returns the keys of those partitions, and the number of rows written.
+        """
         schema = self.schema()
         if schema is None:
             schema = rows.schema
-            self.folder.write_note(self._LAYOUT, {"schema": schema.jsonValue(), "partition_by": self.partition_by})
-        rows = _conform(rows, schema, self.folder.path)
-        written = overwrite_and_list_partitions(rows, self.folder.path, self.partition_by)
-        if not self.spark.catalog.tableExists(self.catalog_name):
+            layout = {"partition_by": self.partition_by, "folder_columns": self.folder_columns}
+            self.folder.write_note(self._LAYOUT, {"schema": schema.jsonValue(), "format": self.file_format, **layout})
+        keys = {
+            key: folder_value(key, null_if_empty(column(name).cast("string")))
+            for name, key in zip(self.partition_by, self.folder_columns)
+        }
+        keyed = _conform(rows, schema, self.folder.path).withColumns(keys)
+        encoded = FORMATS[self.file_format].encode(keyed, self.folder_columns)
+        written, n_rows = overwrite_and_list_partitions(encoded, self.folder.path, list(keys), self.file_format)
+        if self.spark.catalog.tableExists(self.catalog_name):
+            for first in range(0, len(written), _PARTITIONS_PER_STATEMENT):
+                self._add_to_catalog(written[first : first + _PARTITIONS_PER_STATEMENT])
+        else:
             self.register()
-        elif written:
-            self._add_to_catalog(written)
-        return written
+        return written, n_rows
 
     def _add_to_catalog(self, partitions: Sequence[Partition]) -> None:
         """Name the partitions to the catalog, which is far cheaper than having it list every folder of the table."""
         clauses, values = [], {"name": self.catalog_name}
         for number, partition in enumerate(partitions):
-            markers = {name: f"value_{number}_{level}" for level, name in enumerate(self.partition_by)}
+            markers = {name: f"value_{number}_{level}" for level, name in enumerate(self.folder_columns)}
             values.update(zip(markers.values(), partition))
             clauses.append(f"PARTITION ({', '.join(f'{quote_name(name)} = :{at}' for name, at in markers.items())})")
         self.spark.sql(f"ALTER TABLE IDENTIFIER(:name) ADD IF NOT EXISTS {' '.join(clauses)}", values)
@@ -181,8 +229,15 @@ class PartitionedTable:
         """Bring the catalog up to date with the files, as after a stop or in a new session."""
         schema = self.schema()
         if schema is not None:
-            register_table(self.spark, self.catalog_name, self.folder.path, schema, self.partition_by)
-
-    def read(self) -> DataFrame:
-        """The table's rows, through the catalog."""
-        return self.spark.table(self.catalog_name)
+            for key in self.folder_columns:
+                if key not in schema.names:
+                    schema.add(key, "string")
+            folder = self.folder.path
+            register_table(self.spark, self.catalog_name, folder, schema, self.folder_columns, self.file_format)
+
+    def read(self, partitions: Sequence[Partition] | None = None) -> DataFrame:
+        """The table's rows through the catalog, or those of the partitions with the given keys."""
+        rows = self.spark.table(self.catalog_name)
+        if partitions is not None:
+            rows = rows.where(in_partitions(self.folder_columns, partitions))
+        return rows.select(*map(column, self.schema().names))

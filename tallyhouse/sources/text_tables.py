@@ -21,9 +21,14 @@ from tallyhouse.sources.partitions import folder_value, overwrite_partitions
 SEPARATOR = "\x01"
 
 
+def with_partition_values(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Add the partition values that each row's ``prt_path`` spells out."""
+    return rows.withColumns(partition_values(F.col(PARTITION_PATH), partition_by))
+
+
 def with_partition_columns(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Add the partition columns that each row's ``prt_path`` spells out."""
-    values = rows.withColumns(partition_values(F.col(PARTITION_PATH), partition_by))
+    """Add the columns that name each row's folder."""
+    values = with_partition_values(rows, partition_by)
     return values.withColumns({name: folder_value(name, column(name)) for name in partition_by})
 
 
@@ -51,9 +56,9 @@ def write_delimited(
     return rows.where(unwritable) if observation.get.get("any") else rows.limit(0)
 
 
-def read_delimited(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
+def read_delimited(spark: SparkSession, folder: str, names: Sequence[str], subfolders: bool = True) -> DataFrame:
     """Read Ctrl-A text below ``folder`` as text columns named by position. Empty and missing fields are null."""
-    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=subfolders)
     fields = lines.select(split_fields(F.col("value"), SEPARATOR).alias("fields"))
     return fields.select(*named_fields(F.col("fields"), names))
 

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.scratch import scratch_folder
 from tallyhouse.sources.folders import Folder
+from tallyhouse.sources.formats import FormatName
 from tallyhouse.sources.tables import PartitionedTable, VersionedTable, register_table
 
 
@@ -54,15 +55,17 @@ class Warehouse:
             {"name": f"`{self.prefix}{database}`", "folder": f"{self.root}/{database}.db"},
         )
 
-    def table(self, name: str, initial: DataFrame | None = None) -> VersionedTable:
+    def table(self, name: str, initial: DataFrame | None = None, file_format: FormatName = "parquet") -> VersionedTable:
         """A table that is replaced as a whole."""
         self.create_database(_name_parts(name)[0])
-        return VersionedTable(self.spark, self.folder(name), self.catalog_name(name), initial)
+        return VersionedTable(self.spark, self.folder(name), self.catalog_name(name), initial, file_format)
 
-    def partitioned_table(self, name: str, partition_by: Sequence[str]) -> PartitionedTable:
+    def partitioned_table(
+        self, name: str, partition_by: Sequence[str], file_format: FormatName = "parquet"
+    ) -> PartitionedTable:
         """A table that is replaced partition by partition."""
         self.create_database(_name_parts(name)[0])
-        return PartitionedTable(self.spark, self.folder(name), self.catalog_name(name), partition_by)
+        return PartitionedTable(self.spark, self.folder(name), self.catalog_name(name), partition_by, file_format)
 
     def register(self, name: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
         """Register Parquet files that already lie in the table's folder, if the catalog does not know the table."""

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.scratch import materialize
-from tallyhouse.session import spread
 from tallyhouse.sources.folders import count_files
 from tallyhouse.sources.landing import list_files, relative_path
 from tallyhouse.sources.xlsx import UnreadableWorkbook, read_sheet
@@ -61,8 +60,8 @@ class DecodedWorkbooks:
 def decode_workbooks(workbooks: DataFrame, sheet: str, keep_cells: bool = True) -> DecodedWorkbooks:
     """Decode the named sheet of each ``(path, content)``.
 
-    Decoding costs far more than anything done with the cells, so it happens once and its result is materialized.
-    Without ``keep_cells`` the sheet is only checked.
+    Decoding costs far more than moving a file or anything done with its cells. So the files are dealt out to all
+    tasks, and decoded once into a materialized result. Without ``keep_cells`` the sheet is only checked.
     """
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,8 +69,8 @@ def decode_workbooks(workbooks: DataFrame, sheet: str, keep_cells: bool = True)
             for path, content in zip(batch["path"], batch["content"]):
                 yield from _decode_file(path.as_py(), content.as_py(), sheet, keep_cells)
 
-    half_the_cores = workbooks.sparkSession.sparkContext.defaultParallelism // 2
-    contents = spread(workbooks.select("path", "content"), "path", most_splits=half_the_cores)
+    n_tasks = int(workbooks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    contents = workbooks.select("path", "content").repartition(n_tasks, "path")
     decoded = materialize(contents.mapInArrow(decode, from_arrow_schema(_DECODED)))
     return DecodedWorkbooks(
         files=decoded.where("status IS NOT NULL").select("path", "status", "detail", "sheet_names", "digest"),

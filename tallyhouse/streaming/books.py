@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators.edit_log import requests_for
 from tallyhouse.operators.keyed import lookup
-from tallyhouse.operators.records import mark_known
+from tallyhouse.scratch import materialize
 from tallyhouse.streaming.runs import StreamRun
 from tallyhouse.streaming.state import DELETED, UpsertTable
 
@@ -17,10 +17,14 @@ class BookEditStream:
     """Applies title changes and deletes to books; deleting an author deletes their books.
 
     Each book remembers the request that gave it its title, so retried and late requests cannot undo a later one.
+    Deleted authors are listed apart and their books left out on reading, so no batch has to search all books.
     """
 
     def __init__(self, folder: str, books: DataFrame, run: StreamRun):
-        self.table = UpsertTable(folder, books.withColumn("titled_by", F.lit(None).cast("long")), ["book_id"])
+        untitled = books.withColumn("titled_by", F.lit(None).cast("long"))
+        self.table = UpsertTable(folder, untitled, ["book_id"], run.buckets)
+        nobody = books.select("author_id").limit(0)
+        self.gone_authors = UpsertTable(f"{folder}/gone_authors", nobody, ["author_id"], run.buckets)
         self.run = run
 
     def start(self, requests: DataFrame) -> StreamingQuery:
@@ -33,12 +37,12 @@ class BookEditStream:
             F.expr("any(verb = 'delete') AS is_gone"),
             F.expr("max(struct(request_id, new_text)) FILTER (WHERE verb = 'update' AND new_text != '') AS edit"),
         )
-        gone_authors = requests_for(requests, "author", "delete").select("author_id").distinct()
-        books = lookup(mark_known(self.table.read(), gone_authors, "author_id", "is_orphan"), per_book, ["book_id"])
-        books = books.withColumn(DELETED, F.expr("is_orphan OR is_gone <=> true"))
+        self.gone_authors.upsert(requests_for(requests, "author", "delete").select("author_id").dropna().distinct())
+        per_book = materialize(per_book)
+        books = lookup(self.table.read_keys(per_book), per_book, ["book_id"]).withColumnRenamed("is_gone", DELETED)
         changed = books.where(f"{DELETED} OR edit.request_id > titled_by OR (edit IS NOT NULL AND titled_by IS NULL)")
         self.table.upsert(changed.withColumns({"title": F.col("edit.new_text"), "titled_by": F.col("edit.request_id")}))
 
     def read(self) -> DataFrame:
         """The remaining books."""
-        return self.table.read().drop("titled_by")
+        return lookup(self.table.read().drop("titled_by"), self.gone_authors.read(), ["author_id"], "left_anti")

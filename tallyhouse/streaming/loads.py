@@ -18,11 +18,10 @@ from tallyhouse.operators.keyed import last_per_key, lookup
 from tallyhouse.operators.numbering import highest_id
 from tallyhouse.plans.derive import FeatureTable
 from tallyhouse.scratch import materialize
-from tallyhouse.sources.partitions import folder_value, gather_partitions, in_partitions, whole_value
 from tallyhouse.sources.staged import body_header, body_records, split_records
 from tallyhouse.sources.tables import PartitionedTable
 from tallyhouse.streaming.runs import StreamRun
-from tallyhouse.streaming.state import UpsertTable, append_batch, no_rows, read_journal
+from tallyhouse.streaming.state import Journal, UpsertTable, append_batch, no_rows
 
 # Under a stream's state folder: the whole files that had another header.
 SET_ASIDE = "set_aside"
@@ -52,7 +51,7 @@ class DimensionStream:
     """
 
     def __init__(self, folder: str, stored: DataFrame, fields: Sequence[str], keys: Sequence[str], run: StreamRun):
-        self.table = UpsertTable(folder, stored.withColumn("origin", F.lit(None).cast(_ORIGIN)), keys)
+        self.table = UpsertTable(folder, stored.withColumn("origin", F.lit(None).cast(_ORIGIN)), keys, run.buckets)
         self.fields = fields
         self.run = run
 
@@ -62,12 +61,12 @@ class DimensionStream:
 
     def apply(self, files: DataFrame, batch_id: int) -> None:
         """Merge one batch, writing only the rows of the keys that it holds."""
-        keys, stored = self.table.keys, self.table.read()
+        keys = self.table.keys
         records = _accepted_records(files, self.fields, self.run, batch_id)
         latest = materialize(last_per_key(records, keys, ["origin"]))
-        touched = materialize(lookup(stored, latest.select(*keys), keys, "left_semi"))
+        touched = materialize(self.table.read_keys(latest))
         winners = last_per_key(latest.unionByName(touched.select(*latest.columns)), keys, ["origin"])
-        last_id = self.table.notes().get("last_id") or highest_id(stored, SURROGATE_KEY)
+        last_id = self.table.notes().get("last_id") or highest_id(self.table.read(), SURROGATE_KEY)
         merged, last_id = merge_rows(touched, winners, keys, last_id)
         self.table.upsert(merged, last_id=last_id)
 
@@ -80,8 +79,8 @@ class DimensionStream:
 class PartitionStream:
     """Loads landing files into partitions, each holding all records of the latest delivery that has any for it.
 
-    Records go to a journal, from which the touched partitions are rebuilt. So a late file joins its delivery, a file
-    of an older delivery changes nothing, and a batch that stopped halfway can be applied again.
+    A journal holds each partition's latest delivery, and the touched partitions are rebuilt from it. So a late file
+    joins its delivery, a file of an older one changes nothing, and a batch that stopped halfway can be applied again.
     """
 
     table: PartitionedTable
@@ -95,22 +94,21 @@ class PartitionStream:
         return self.run.each_batch(files, self.apply)
 
     def apply(self, files: DataFrame, batch_id: int) -> None:
-        """Load one batch, reading and writing only the partitions that it has records for."""
+        """Load one batch, rewriting only the partitions that it has records for."""
         partition_by = list(self.partition_from)
-        values = [folder_value(name, F.col(field)).alias(name) for name, field in self.partition_from.items()]
+        values = [F.col(field).alias(name) for name, field in self.partition_from.items()]
         records = _accepted_records(files, self.fields, self.run, batch_id)
         records = records.select(*values, "origin.load_no", *self.fields)
-        journal = f"{self.run.state_folder}/records"
-        arrived = append_batch(gather_partitions(records, partition_by), journal, batch_id, partition_by)
+        journal = Journal(f"{self.run.state_folder}/records", records, partition_by, self.run.buckets)
 
-        touched = read_journal(records, journal).where(in_partitions(partition_by, arrived))
+        touched = DataFrame.unionByName(*journal.meet(records, batch_id))
         latest = touched.groupBy(*partition_by).agg(F.max("load_no").alias("load_no"))
-        self.table.replace_partitions(lookup(touched, latest, latest.columns, "left_semi").select(*records.columns))
+        standing = journal.replace(lookup(touched, latest, latest.columns, "left_semi"))
+        self.table.replace_partitions(standing.drop("batch_id"))
 
     def read(self) -> DataFrame:
         """The loaded records, each after its partition values and ``load_no``."""
         types = dict.fromkeys(self.partition_from, "string") | {"load_no": "int"} | dict.fromkeys(self.fields, "string")
         if self.table.schema() is None:
             return no_rows(self.table.spark, ", ".join(f"{name} {data_type}" for name, data_type in types.items()))
-        values = {name: whole_value(F.col(name), F.col(field)) for name, field in self.partition_from.items()}
-        return self.table.read().withColumns(values).select(*types)
+        return self.table.read()

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyhouse.scratch import scratch_folder, scratch_scope
 from tallyhouse.sources.folders import Folder
+from tallyhouse.streaming.state import DEFAULT_BUCKETS
 
 
 @dataclass(frozen=True)
@@ -21,6 +22,8 @@ class StreamRun:
     """A folder in shared storage. A stream started again with the same one carries on where it stopped."""
     every: str | None = None
     """An interval such as ``2 hours`` to keep running at. Without one, the stream catches up and then stops."""
+    buckets: int = DEFAULT_BUCKETS
+    """The parts that a new table of the stream is kept in. A batch reads whole parts, so aim at a few 100 MB each."""
 
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         """Start a stream into one of Spark's own sinks."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.dates import month_text
-from tallyhouse.operators.keyed import last_per_key, with_key_in
+from tallyhouse.operators.keyed import last_per_key
 from tallyhouse.operators.periods import period_changes
 from tallyhouse.operators.reports import TREE_KEY, ReportSpec, nest_items, report_items
 from tallyhouse.operators.scores import SERIES, SUBMISSION_ORDER, scored, with_group
@@ -17,7 +17,7 @@ from tallyhouse.operators.sheets import Sheets
 from tallyhouse.plans.scorecard import SCORE_SHEET, STORE_KEY, in_category
 from tallyhouse.sources.workbooks import decode_workbooks
 from tallyhouse.streaming.runs import StreamRun
-from tallyhouse.streaming.state import UpsertTable, append_batch, no_rows, read_journal
+from tallyhouse.streaming.state import Journal, UpsertTable, append_batch, no_rows
 
 # Under a stream's state folder: the workbooks that were unreadable or lacked the sheet.
 UNUSABLE = "unusable"
@@ -33,7 +33,7 @@ class WorkbookScoreStream:
 
     def __init__(self, spark: SparkSession, folder: str, run: StreamRun, sheet: str = SCORE_SHEET):
         schema = f"{_MONTH_COLUMNS}, score double, path string, landed_at timestamp_ntz, row_no int, col_no int"
-        self.table = UpsertTable(folder, no_rows(spark, schema), _MONTH_KEY)
+        self.table = UpsertTable(folder, no_rows(spark, schema), _MONTH_KEY, run.buckets)
         self.run = run
         self.sheet = sheet
 
@@ -61,7 +61,7 @@ class ScoreChangeStream:
             f"{_MONTH_COLUMNS}, score decimal(9,2), score_pp decimal(10,2), score_lp decimal(10,2), "
             "score_month date, received_at timestamp_ntz, sheet_id bigint"
         )
-        self.table = UpsertTable(folder, no_rows(spark, schema), SERIES)
+        self.table = UpsertTable(folder, no_rows(spark, schema), SERIES, run.buckets)
         self.run = run
 
     def start(self, submissions: DataFrame) -> StreamingQuery:
@@ -71,7 +71,7 @@ class ScoreChangeStream:
     def apply(self, submissions: DataFrame, batch_id: int) -> None:
         """Recompute the series that one batch touches. Taking each month's last submission twice changes nothing."""
         arrived = scored(submissions).select(*_MONTH_KEY, "score_month", *SUBMISSION_ORDER)
-        known = with_key_in(self.table.read(), arrived, SERIES).select(*arrived.columns)
+        known = self.table.read_keys(arrived).select(*arrived.columns)
         current = last_per_key(known.union(arrived), _MONTH_KEY, SUBMISSION_ORDER)
         self.table.upsert(period_changes(current, SERIES, "score_month", "score"))
 
@@ -85,7 +85,7 @@ class ReportStream:
 
     def __init__(self, folder: str, groups: DataFrame, specs: Sequence[ReportSpec], run: StreamRun):
         empty = no_rows(groups.sparkSession, "category string, report string, selector string, data string")
-        self.table = UpsertTable(folder, empty, STORE_KEY)
+        self.table = UpsertTable(folder, empty, STORE_KEY, run.buckets)
         self.groups = groups
         self.specs = specs
         self.run = run
@@ -97,10 +97,11 @@ class ReportStream:
     def apply(self, submissions: DataFrame, batch_id: int) -> None:
         """Journal one batch's items, and rebuild from the journal just the selectors that it touches."""
         items = report_items(with_group(scored(submissions), self.groups), self.specs)
-        append_batch(items, f"{self.run.state_folder}/items", batch_id)
-        journal = read_journal(items, f"{self.run.state_folder}/items")
-        touched = with_key_in(journal, journal.where(F.col("batch_id") == batch_id), TREE_KEY)
-        self.table.upsert(in_category(nest_items(touched)))
+        journal = Journal(f"{self.run.state_folder}/items", items, TREE_KEY, self.run.buckets)
+        arrived, earlier = journal.meet(items, batch_id)
+        totals = F.sum("copies").alias("copies"), F.max("batch_id").alias("batch_id")
+        counted = earlier.groupBy(*items.drop("copies").columns).agg(*totals)
+        self.table.upsert(in_category(nest_items(journal.replace(counted.unionByName(arrived)))))
 
     def read(self) -> DataFrame:
         """The store's present reports."""

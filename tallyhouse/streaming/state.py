@@ -1,86 +1,143 @@
-"""Tables that a stream updates batch by batch, writing in proportion to the batch rather than to the table."""
+"""Tables that a stream updates batch by batch, at a cost that follows the batch rather than the table."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.keyed import last_per_key, lookup, replace_by_key
-from tallyhouse.sources.partitions import Partition, overwrite_and_list_partitions
-from tallyhouse.sources.tables import VersionedTable
+from tallyhouse.operators.keyed import last_per_key, lookup, replace_by_key, with_key_in
+from tallyhouse.scratch import materialize, materialize_and_measure
+from tallyhouse.sources.folders import Folder
+from tallyhouse.sources.partitions import gather_partitions, overwrite_partitions
 
 DELETED = "_deleted"
+DEFAULT_BUCKETS = 16
+
+_BUCKET, _VERSION = "_bucket", "_version"
 
 
 class UpsertTable:
-    """A keyed table stored as a snapshot and the changes since, which a read lays over it.
+    """A keyed table in hash buckets. Each bucket is a snapshot and the changes since, which a read lays over it.
 
-    ``initial`` gives the columns, and the rows before any upsert. The first upsert writes a snapshot, after which
-    the table no longer depends on them. So does the next one once ``compact_after`` sets of changes have piled up,
-    which keeps reads short. Each upsert commits atomically.
+    ``initial`` gives the columns, and the rows before any upsert. The first upsert writes every bucket, and settles
+    their number. Later ones touch only the buckets of their keys, and fold a bucket into a new snapshot once it has
+    ``compact_after`` sets of changes. Each upsert commits atomically, by a note that lists every bucket's versions.
     """
 
-    def __init__(self, folder: str, initial: DataFrame, keys: Sequence[str], compact_after: int = 8):
+    _MARKER = "_version.json"
+
+    def __init__(
+        self,
+        folder: str,
+        initial: DataFrame,
+        keys: Sequence[str],
+        buckets: int = DEFAULT_BUCKETS,
+        compact_after: int = 8,
+    ):
         self.keys = list(keys)
-        self._initial = initial.withColumn(DELETED, F.lit(False))
-        self._versions = VersionedTable(initial.sparkSession, folder)
+        self._initial = initial.withColumns({DELETED: F.lit(False), _VERSION: F.lit(0)})
+        self._folder = Folder(initial.sparkSession, folder)
         self._compact_after = compact_after
+        self._n_buckets = len(self._manifest()["layers"]) or buckets
 
     def read(self) -> DataFrame:
         """The table's present rows."""
-        return self._resolve(*self._snapshot_and_changes()).drop(DELETED)
+        return self._resolve(range(self._n_buckets)).drop(DELETED, _VERSION)
+
+    def read_keys(self, rows: DataFrame) -> DataFrame:
+        """The stored rows whose key is among ``rows``, from just their buckets. ``rows`` is read twice."""
+        touched = rows.agg(F.collect_set(self._bucket())).first()[0]
+        return with_key_in(self._resolve(touched).drop(DELETED, _VERSION), rows, self.keys)
 
     def notes(self) -> Mapping[str, Any]:
         """The notes that were committed with the last upsert."""
-        live = self._versions.live()
-        return live.notes if live else {}
-
-    def upsert(self, changes: DataFrame, **notes: Any) -> None:
-        """Replace all stored rows of each key in ``changes``. Rows with a true ``_deleted`` only remove their key."""
-        if DELETED not in changes.columns:
-            changes = changes.withColumn(DELETED, F.lit(False))
-        changes = changes.to(self._initial.schema.toNullable())
-        snapshot, earlier = self._snapshot_and_changes()
-        if snapshot is not self._initial and len(earlier) < self._compact_after:
-            self._versions.publish(changes, is_snapshot=False, **notes)
-        else:
-            self._versions.publish(self._resolve(snapshot, [*earlier, changes]), is_snapshot=True, **notes)
+        return self._manifest()["notes"]
+
+    def upsert(self, changes: DataFrame, **notes: Any) -> DataFrame:
+        """Replace all stored rows of each key in ``changes``, and return a materialized copy of the changes.
+
+        Rows with a true ``_deleted`` only remove their key.
+        """
+        version, layers = max(self._folder.numbered("v"), default=0) + 1, self._manifest()["layers"]
+        marks = {DELETED: F.col(DELETED) if DELETED in changes.columns else F.lit(False), _VERSION: F.lit(version)}
+        changes = changes.withColumns(marks).to(self._initial.schema.toNullable())
+        changes, seen = materialize_and_measure(changes, buckets=F.collect_set(self._bucket()))
+
+        everything, touched = range(self._n_buckets), seen.get("buckets", ())
+        folded = [at for at in touched if len(layers[at]) > self._compact_after] if layers else everything
+        rows, is_folded = changes, self._bucket().isin(*folded)
+        if folded:
+            snapshots = replace_by_key(self._resolve(folded), changes.where(is_folded), self.keys)
+            snapshots = snapshots.where(~F.col(DELETED)).withColumn(_VERSION, F.lit(0))
+            rows = changes.where(~is_folded).unionByName(snapshots)
+
+        target = Folder(changes.sparkSession, self._path(version))
+        placed = gather_partitions(rows.withColumn(_BUCKET, self._bucket()), [_BUCKET])
+        placed.write.partitionBy(_BUCKET).parquet(target.path)
+        written = target.numbered(f"{_BUCKET}=")
+        layers = [([] if at in folded else layers[at]) + [version] * (at in written) for at in everything]
+        target.write_note(self._MARKER, {"layers": layers, "notes": notes})
+        return changes.drop(DELETED, _VERSION)
 
     def newer(self, candidates: DataFrame, order: Sequence[str]) -> DataFrame:
         """Each key's last candidate by ``order``, unless the stored row is as late. A repeated batch leaves none."""
-        stored = self.read().select(*self.keys, F.struct(*order).alias("_stored"))
-        compared = lookup(last_per_key(candidates, self.keys, order), stored, self.keys)
+        latest = materialize(last_per_key(candidates, self.keys, order))
+        stored = self.read_keys(latest).select(*self.keys, F.struct(*order).alias("_stored"))
+        compared = lookup(latest, stored, self.keys)
         return compared.where(F.col("_stored").isNull() | (F.struct(*order) > F.col("_stored"))).drop("_stored")
 
-    def _snapshot_and_changes(self) -> tuple[DataFrame, list[DataFrame]]:
-        changes = []
-        for version in self._versions.versions():
-            rows = version.read(self._versions.spark)
-            if version.notes["is_snapshot"]:
-                return rows, changes
-            changes.insert(0, rows)
-        return self._initial, changes
-
-    def _resolve(self, rows: DataFrame, changes: Sequence[DataFrame]) -> DataFrame:
-        for change in changes:
-            rows = replace_by_key(rows, change, self.keys)
+    def _bucket(self) -> Column:
+        typed = (F.col(key).cast(self._initial.schema[key].dataType) for key in self.keys)
+        return F.pmod(F.xxhash64(*typed), F.lit(self._n_buckets))
+
+    def _path(self, version: int) -> str:
+        return f"{self._folder.path}/v{version:06d}"
+
+    def _manifest(self) -> Mapping[str, Any]:
+        names = reversed(self._folder.numbered("v").values())
+        notes = (self._folder.read_note(f"{name}/{self._MARKER}") for name in names)
+        return next(filter(None, notes), {"layers": [], "notes": {}})
+
+    def _resolve(self, buckets: Iterable[int]) -> DataFrame:
+        """The live rows of some buckets, by one join. Snapshot rows have version 0, so only changes are grouped."""
+        layers = self._manifest()["layers"]
+        if not layers:
+            return self._initial
+        paths = {at: [f"{self._path(version)}/{_BUCKET}={at}" for version in layers[at]] for at in buckets}
+        if not any(paths.values()):
+            return self._initial.limit(0)
+        reader = self._initial.sparkSession.read.schema(self._initial.schema.toNullable())
+        rows = reader.parquet(*(path for own in paths.values() for path in own))
+        if later := [path for own in paths.values() for path in own[1:]]:
+            newest = reader.parquet(*later).groupBy(*self.keys).agg(F.max(_VERSION).alias("_newest"))
+            rows = lookup(rows, newest, self.keys).where(f"_newest IS NULL OR _newest = {_VERSION}").drop("_newest")
         return rows.where(~F.col(DELETED))
 
 
+class Journal:
+    """What a stream must remember of its input, by key. Rows carry their ``batch_id``, so no batch counts twice."""
+
+    def __init__(self, folder: str, like: DataFrame, keys: Sequence[str], buckets: int = DEFAULT_BUCKETS):
+        self._table = UpsertTable(folder, like.limit(0).withColumn("batch_id", F.lit(0).cast("long")), keys, buckets)
+
+    def meet(self, rows: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """A batch's rows with its id, and what other batches have left under the same keys."""
+        arrived = materialize(rows.withColumn("batch_id", F.lit(batch_id).cast("long")))
+        return arrived, self._table.read_keys(arrived).where(F.col("batch_id") != batch_id)
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Remember only these rows for their keys, and return them. Leaving out what is spent keeps it compact."""
+        return self._table.upsert(rows)
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table, of which the planner knows that it is empty."""
     return spark.createDataFrame([], schema).limit(0)
 
 
-def append_batch(rows: DataFrame, folder: str, batch_id: int, partition_by: Sequence[str] = ()) -> list[Partition]:
-    """Add a batch's rows to a journal and return their partitions. A batch written again replaces its earlier copy."""
-    numbered = rows.withColumn("batch_id", F.lit(batch_id))
-    return [written[:-1] for written in overwrite_and_list_partitions(numbered, folder, [*partition_by, "batch_id"])]
-
-
-def read_journal(like: DataFrame, folder: str) -> DataFrame:
-    """All batches of a journal with the columns of ``like``, and their ``batch_id``."""
-    return like.sparkSession.read.schema(like.withColumn("batch_id", F.lit(0).cast("long")).schema).parquet(folder)
+def append_batch(rows: DataFrame, folder: str, batch_id: int) -> None:
+    """Add a batch's rows to a folder that the stream never reads. A batch written again replaces its earlier copy."""
+    overwrite_partitions(rows.withColumn("batch_id", F.lit(batch_id)), folder, ["batch_id"], "parquet", gathered=True)

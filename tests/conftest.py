@@ -4,7 +4,7 @@ from contextlib import contextmanager
 
 import pytest
 
-from tallyhouse.session import ROWS_PER_TASK_SETTING, local_session
+from tallyhouse.session import local_session
 from tallyhouse.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
 from tests.support import sample_data, write_dataset
@@ -25,13 +25,19 @@ def spark(tmp_path_factory):
     return session
 
 
+class Datasets(dict):
+    """Dataset folders by name. The sample is looked for only when a test asks for it."""
+
+    def __missing__(self, name: str) -> str:
+        return sample_data({"sample": "sf0.001"}[name])
+
+
 @pytest.fixture(scope="session")
-def datasets(spark, tmp_path_factory) -> dict[str, str]:
-    return {
-        "sample": sample_data("sf0.001"),
-        "awkward": write_dataset(tmp_path_factory.mktemp("awkward"), **awkward_tables()),
-        "empty": write_dataset(tmp_path_factory.mktemp("empty")),
-    }
+def datasets(spark, tmp_path_factory) -> Datasets:
+    return Datasets(
+        awkward=write_dataset(tmp_path_factory.mktemp("awkward"), **awkward_tables()),
+        empty=write_dataset(tmp_path_factory.mktemp("empty")),
+    )
 
 
 @pytest.fixture
@@ -62,13 +68,12 @@ def settings(spark):
 
 @pytest.fixture
 def as_if_large(settings):
-    """Makes small inputs take the paths of large ones: split files, shuffled joins and uncoalesced partitions."""
+    """Makes small inputs get the plans of large ones: split files, shuffled joins and uncoalesced partitions."""
     large = {
         "spark.sql.files.maxPartitionBytes": "2048",
         "spark.sql.files.openCostInBytes": "1",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        ROWS_PER_TASK_SETTING: "0",
     }
     with settings(large):
         yield

@@ -68,3 +68,10 @@ def test_payloads_are_checked():
         parse_payload(payload(column_items=("a", "blob")))
     with pytest.raises(ValueError, match="no columns"):
         parse_payload(payload(column_items=("a", "int"), target_items=("b", "int")))
+
+
+def test_whole_number_fields_are_published_whole(spark, tmp_path):
+    warehouse = Warehouse(spark, write_files(tmp_path, {"model.db/a/d=1/f": "d=1\x012\x013\n"}))
+    spec = DeriveSpec.parse(["'_prt_path", "#quantity", "#_packs"], [("units", "quantity * packs")])
+    derive_table(warehouse, "model.a", "ml.t", spec, ["d"])
+    assert [path.read_text() for path in data_files(tmp_path / "ml.db")] == ['{"quantity":2,"units":6}\n']

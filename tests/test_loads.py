@@ -22,27 +22,28 @@ from tests.support import Stopped, assert_matches_sql, bag, data_files, stopping
 def test_a_partition_load_touches_only_the_partitions_that_arrive(warehouse, tmp_path):
     spec = PartitionLoad("ods.dau", {"p_date": 1})
     load_folder(warehouse, spec, write_files(tmp_path / "1", {"a.csv": "id,day,,users\n1,09-01,a,10\n2,09-02,b,20\n"}))
-    first_day = data_files(warehouse.folder("ods.dau") + "/p_date=09-01")
+    first_day = data_files(warehouse.folder("ods.dau") + "/p_date_key=09-01")
     second = write_files(tmp_path / "2", {"a.csv": "id,day,,users\n3,09-02,c,25\n4,09-03,d,30\n"})
     load_folder(warehouse, spec, second)
     load_folder(warehouse, spec, second)
 
     table = warehouse.read("ods.dau")
-    assert table.columns == ["prt_path", "id", "day", "X_3", "users", "p_date"]
+    assert table.columns == ["prt_path", "id", "day", "X_3", "users", "p_date", "p_date_key"]
     expected = [("p_date=09-01", "1"), ("p_date=09-02", "3"), ("p_date=09-03", "4")]
     assert bag(table.select("prt_path", "id")) == bag(expected)
-    assert first_day and first_day == data_files(warehouse.folder("ods.dau") + "/p_date=09-01")
+    assert first_day and first_day == data_files(warehouse.folder("ods.dau") + "/p_date_key=09-01")
 
 
 def test_values_that_cannot_name_a_folder_still_get_their_own_partition(warehouse, tmp_path):
-    days = ["x" * 300, "x" * 301, "/" * 100, "é" * 125, "__HIVE_DEFAULT_PARTITION__", "y" * 253]
+    days = ["x" * 300, "x" * 301, "/" * 100, "é" * 125, "__HIVE_DEFAULT_PARTITION__", "y" * 249, "a\0b"]
     folder = write_files(tmp_path, {"a.csv": "\n".join(["day", *days])})
     load_folder(warehouse, PartitionLoad("ods.t", {"p": 0}), folder)
-    partitions = dict(warehouse.read("ods.t").select("day", "p").collect())
+    partitions = dict(warehouse.read("ods.t").select("day", "p_key").collect())
     assert sorted(partitions) == sorted(days)
     assert len(set(partitions.values()) - {None}) == len(days)
-    assert partitions["y" * 253] == "y" * 253
+    assert partitions["y" * 249] == "y" * 249
     assert bag(PartitionLoad("ods.t", {"p": 0}).read(warehouse).select("p")) == bag((day,) for day in days)
+    assert bag(warehouse.spark.sql(f"SELECT p FROM {warehouse.catalog_name('ods.t')}")) == bag((day,) for day in days)
 
 
 @pytest.mark.parametrize("spec", [FullLoad("ods.t"), PartitionLoad("ods.t", {"p": 1}), MergeLoad("ods.t", [0, 1])])
@@ -167,3 +168,22 @@ def test_random_files_load_as_their_sql_says(spark, tmp_path):
         assert_matches_sql(query(spark, data_dir), SQL_OF_QUERY[query], data_dir)
 
     side_by_side(spark, check, [query for query in SQL_OF_QUERY if query.__module__ == loads.__name__], at_once=5)
+
+
+def test_a_merge_takes_over_a_dimension_of_ctrl_a_text_and_keeps_its_ids(spark, tmp_path):
+    files = {"ods.db/p/000000_0": "\x019\x01B1\x01toys\n\x0110\x01B2\x01food\n", "in/a.csv": 'k,v\nB2,\nB3," a\\"'}
+    warehouse = Warehouse(spark, write_files(tmp_path, files), "text_merge_")
+    assert load_folder(warehouse, MergeLoad("ods.p", [0], file_format="text"), str(tmp_path / "in")).n_records == 2
+    expected = [(9, "B1", "toys"), (10, "B2", None), (11, "B3", '" a\\"')]
+    assert bag(warehouse.read("ods.p").drop("prt_path")) == bag(expected)
+    lines = {line for path in data_files(tmp_path / "ods.db/p") for line in path.read_text().splitlines()}
+    assert lines == {"\x019\x01B1\x01toys", "\x0110\x01B2\x01", '\x0111\x01B3\x01" a\\"'}
+
+
+def test_a_partition_load_into_ctrl_a_text_refuses_what_the_format_cannot_hold(warehouse, tmp_path):
+    bodies = ["01,a\n02,b", "02,", "03,a\x01b", "x" * 300]
+    folder = write_files(tmp_path, {f"load_{at}/a": f"day,v\n{body}" for at, body in enumerate(bodies)})
+    outcomes = load_deliveries(warehouse, PartitionLoad("ods.t", {"p": 0}, file_format="text"), folder)
+    assert [outcome.status for outcome in outcomes] == ["loaded", "loaded", "refused", "refused"]
+    assert bag(warehouse.read("ods.t")) == bag([("p=01", "01", "a", "01"), ("p=02", "02", None, "02")])
+    assert [path.read_text() for path in data_files(warehouse.folder("ods.t") + "/p=01")] == ["p=01\x0101\x01a\n"]

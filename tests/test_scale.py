@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,11 +15,13 @@ from tallyhouse.operators.reports import ReportSpec, build_reports
 from tallyhouse.operators.scores import best_in_group
 from tallyhouse.plans.deliveries import load_folder
 from tallyhouse.plans.loads import PartitionLoad
+from tallyhouse.plans.scorecard import STANDARD_REPORTS, submitted_facts
 from tallyhouse.queries import browse, derive, dimensions, jobs, records, reports, scores, sheets, staging
-from tallyhouse.queries.warehouse import sql_category_revenue
-from tallyhouse.session import side_by_side, spread
+from tallyhouse.queries.warehouse import delimited_round_trip, sql_category_revenue
+from tallyhouse.session import side_by_side
+from tallyhouse.sources.dataset import ORDER_FIELDS, read_table
 from tests.sql_pairs import SQL_OF_QUERY
-from tests.support import assert_matches_sql, bag, data_files, final_plan, shuffled_rows, write_files
+from tests.support import assert_matches_sql, bag, data_files, final_plan, shuffled_rows, write_dataset, write_files
 
 ONE_OF_EACH_KIND = [
     staging.staged_record_audit,
@@ -64,12 +67,6 @@ def test_derived_columns_need_no_shuffle_and_no_python(spark, datasets):
     assert not re.search("Exchange|Python", final_plan(derive.derive_chained_amounts(spark, datasets["sample"])))
 
 
-def test_only_small_tables_are_spread(spark):
-    large = spark.range(100, numPartitions=3)
-    assert spread(large, "id") is large
-    assert spread(large.coalesce(1), "id").rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-
-
 @pytest.mark.parametrize(
     "operator",
     [
@@ -90,7 +87,7 @@ def test_a_large_partition_is_written_by_many_tasks_and_a_small_one_by_one(wareh
     body = "day,n\n" + "".join(f"{number % 100 if number % 3 else 'sale'},{number}\n" for number in range(6000))
     with settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k"}):
         load_folder(warehouse, PartitionLoad("ods.t", {"p": 0}), write_files(tmp_path, {"a.csv": body}))
-    n_files = {day: len(data_files(f"{warehouse.folder('ods.t')}/p={day}")) for day in ["sale", *range(100)]}
+    n_files = {day: len(data_files(f"{warehouse.folder('ods.t')}/p_key={day}")) for day in ["sale", *range(100)]}
     assert n_files["sale"] > 1 == min(n_files.values())
     assert warehouse.read("ods.t").count() == 6000
 
@@ -99,3 +96,28 @@ def test_a_hub_does_not_pair_its_parents_with_its_children(spark):
     edges = spark.range(20_000).selectExpr("stack(2, 'in' || id, 'hub', 'hub', 'out' || id) AS (parent, child)")
     sizes = graphs.waves(graphs.endpoints(edges), edges).groupBy("wave").count()
     assert bag(sizes) == bag([(0, 20_000), (1, 1), (2, 20_000)])
+
+
+@pytest.mark.parametrize("query", [dimensions.orders_with_product_keys, delimited_round_trip])
+def test_partitioned_results_are_clustered_however_their_input_is_split(spark, settings, tmp_path, query):
+    data_dir = write_dataset(tmp_path, product_dim=[(1, "", "1", None, None, "toys")])
+    day = "concat('p_date=', if(id % 3 = 0, 'sale', string(id % 40))) AS prt_path"
+    orders = spark.range(12_000, numPartitions=16).selectExpr(day, *(f"string(id) AS {name}" for name in ORDER_FIELDS))
+    orders.write.parquet(f"{data_dir}/order_lines.parquet", "overwrite")
+    large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "24k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+        "spark.sql.files.minPartitionNum": "16",
+        "spark.sql.shuffle.partitions": "32",
+    }
+    with settings(large):
+        n_files = Counter(path.split("/")[-2].partition("=")[2] for path in query(spark, data_dir).inputFiles())
+    assert n_files.pop("sale") > 1 and 40 == len(n_files) <= n_files.total() < 50
+
+
+def test_reports_take_one_scan_and_no_window_over_a_tree(spark, datasets):
+    submitted, groups = (read_table(spark, datasets["awkward"], name) for name in ("kpi_scores", "bottler_groups"))
+    plan = final_plan(build_reports(submitted_facts(submitted, groups), list(STANDARD_REPORTS.values())))
+    assert len(re.findall(r"FileScan parquet \[sheet_id", plan)) == 1
+    assert not re.search("Window .*selector", plan)

@@ -6,28 +6,31 @@ from datetime import datetime
 import pytest
 from pyspark.errors import PythonException
 
+from tallyhouse.queries import dimensions, loads, staging
+from tallyhouse.session import side_by_side
 from tallyhouse.sources import staged
 from tallyhouse.sources.landing import file_headers, land_files, list_files
-from tests.support import bag, final_plan, write_files
+from tests.support import bag, final_plan, write_dataset, write_files
 
 
 def test_a_file_read_in_many_splits_keeps_its_records_in_order(spark, tmp_path, as_if_large):
     lines = ["k,v" if number % 50 == 7 else f"{number},é" for number in range(2000)]
     delivery = staged.check_delivery(spark, write_files(tmp_path, {"big.csv": "\r\n".join(["k,v", *lines])}))
     records = delivery.records.orderBy("position").collect()
-    assert (delivery.header, delivery.n_files, delivery.n_records) == ("k,v", 1, 2000)
+    assert (delivery.header, delivery.n_files, delivery.count_records()) == ("k,v", 1, 2000)
     assert [record.line for record in records] == lines
     assert len({record.position.split for record in records}) > 5
 
 
-def test_records_of_a_checked_delivery_need_no_shuffle(spark, tmp_path):
-    files = {"a.csv": "k\n1\n", "b/c.csv.gz": gzip.compress(b"k\n2"), "_SUCCESS": "", "bom.csv": "\ufeffk\n3"}
+def test_records_of_a_checked_delivery_need_one_scan_and_no_shuffle(spark, tmp_path):
+    files = {"a.csv": "k\n1\n", "b/c.csv.gz": gzip.compress(b"k\n2"), "_SUCCESS": "", "d.csv": "k\r\nk\n3"}
     records = staged.check_delivery(spark, write_files(tmp_path, files)).records
-    assert bag(records.select("path", "line")) == bag([("a.csv", "1"), ("b/c.csv.gz", "2"), ("bom.csv", "3")])
-    assert "Exchange" not in final_plan(records)
+    expected = [("a.csv", "1"), ("b/c.csv.gz", "2"), ("d.csv", "k"), ("d.csv", "3")]
+    assert bag(records.select("path", "line")) == bag(expected)
+    assert "Exchange" not in final_plan(records) and final_plan(records).count("FileScan") == 1
 
 
-@pytest.mark.parametrize("other", ["K,v\n1", "k,v \n1", "v,k", "\nk,v\n", ""])
+@pytest.mark.parametrize("other", ["K,v\n1", "k,v \n1", "v,k", "\nk,v\n", "", "\ufeffk,v\n1", "k,v\r"])
 def test_any_difference_between_headers_is_a_problem(spark, tmp_path, other):
     delivery = staged.check_delivery(spark, write_files(tmp_path, {"a.csv": "k,v\n1,2\n", "b/b.csv": other}))
     assert "headers differ" in delivery.problem
@@ -40,8 +43,8 @@ def test_a_delivery_needs_files(spark, tmp_path):
 
 
 def test_badly_quoted_lines_are_handed_back(spark, tmp_path):
-    lines = staged.read_lines(spark, write_files(tmp_path, {"a.csv": 'a,b\n"1,5",x\n"open,y\n'}))
-    rows, bad = staged.split_quoted_records(staged.records_in(lines), ["a", "b"])
+    records = staged.read_records(spark, write_files(tmp_path, {"a.csv": 'a,b\n"1,5",x\n"open,y\n'}))
+    rows, bad = staged.split_quoted_records(records, ["a", "b"])
     assert bag(rows) == bag([("1,5", "x")])
     assert bag(bad.select("line")) == bag([('"open,y',)])
 
@@ -64,5 +67,39 @@ def test_files_cannot_land_outside_their_folder(spark, tmp_path):
 def test_headers_are_read_as_the_loads_read_them(spark, tmp_path):
     long = "é" * 20_000
     files = {"a": "k\r\n1", "b.gz": gzip.compress(b"k\n2"), "c": "\ufeffk", "d": "", "e": "\nk", "f": f"{long}\n1"}
-    expected = {"a": "k", "b.gz": "k", "c": "k", "d": "", "e": "", "f": long}
-    assert dict(file_headers(spark, write_files(tmp_path, files)).collect()) == expected
+    expected = {"a": "k", "b.gz": "k", "c": "\ufeffk", "d": "", "e": "", "f": long}
+    assert dict(file_headers(spark, write_files(tmp_path, files)).drop("ends_in_cr").collect()) == expected
+
+
+def test_a_carriage_return_ends_a_line_only_before_a_line_feed(spark, tmp_path):
+    files = {"a": "k\r\n1\r\n2\n3\r", "b": "k\n4\r\r\n", "c.gz": gzip.compress(b"k\n\r")}
+    records = staged.check_delivery(spark, write_files(tmp_path, files)).records.orderBy("path", "position")
+    assert [record.line for record in records.collect()] == ["1", "2", "3\r", "4\r", "\r"]
+
+
+def test_a_file_that_is_still_being_copied_is_not_passed_over(spark, tmp_path):
+    delivery = staged.check_delivery(spark, write_files(tmp_path, {"a.csv": "k\n1", "b.csv._COPYING_": "k\n2"}))
+    assert "still being copied" in delivery.problem
+
+
+def test_the_check_the_previews_and_the_loads_agree_on_awkward_files(spark, tmp_path):
+    files = [
+        (f"{feed}/{name}", feed, load_no, datetime(2016, 3, 1), body)
+        for feed in ("orders", "product_category")
+        for name, load_no, body in [
+            ("a.csv.gz", 1, "k\nzipped"),
+            ("b.csv._COPYING_", 1, "k\nn\0l\nlast\r"),
+            ("c.csv", 2, "k\nrefused"),
+            ("d.csv", 2, "﻿k\nrefused"),
+        ]
+    ]
+    data_dir, keys = write_dataset(tmp_path, staged_files=files), [("zipped",), ("n\0l",), ("last\r",)]
+    cases = [
+        (staging.check_staged_headers, "load_ok", [(True,), (False,), (False,)] * 2),
+        (loads.partition_load_preview, "substring(prt_path, 8)", keys),
+        (loads.load_partitioned_orders, "pay_date", keys),
+        (dimensions.merge_change_preview, "barcode", keys),
+        (loads.load_merged_products, "barcode", keys),
+    ]
+    found = side_by_side(spark, lambda case: bag(case[0](spark, data_dir).selectExpr(case[1])), cases)
+    assert found == [bag(expected) for *_, expected in cases]

@@ -16,7 +16,7 @@ from tallyhouse.streaming.folders import watch_deliveries, watch_files
 from tallyhouse.streaming.loads import SET_ASIDE, DimensionStream, PartitionStream
 from tallyhouse.streaming.runs import StreamRun, backfill
 from tallyhouse.streaming.scores import WorkbookScoreStream
-from tallyhouse.streaming.state import UpsertTable
+from tallyhouse.streaming.state import Journal, UpsertTable
 from tests.brute_force import latest_workbook_scores
 from tests.sql_pairs import SQL_OF_QUERY
 from tests.support import (
@@ -109,15 +109,17 @@ def test_a_late_file_joins_its_delivery_and_other_partitions_are_not_rewritten(s
     table = warehouse.partitioned_table("ods.t", ["p"])
     job = PartitionStream(table, ["day", "v"], {"p": "day"}, StreamRun(str(tmp_path)))
     job.apply(files_of(spark, ("a", 2, "day,v\n1,first\n2,alone")), 0)
-    second_day = data_files(f"{table.folder.path}/p=2")
+    second_day = data_files(f"{table.folder.path}/p_key=2")
     job.apply(files_of(spark, ("b", 2, "day,v\n1,late"), ("c", 1, "day,v\n1,outdated\n3,only")), 1)
     job.apply(files_of(spark, ("d", 3, "other header\n1,never")), 2)
     assert bag(table.read().select("p", "v")) == bag([("1", "first"), ("1", "late"), ("2", "alone"), ("3", "only")])
-    assert second_day and second_day == data_files(f"{table.folder.path}/p=2")
+    assert second_day and second_day == data_files(f"{table.folder.path}/p_key=2")
+    _, remembered = Journal(f"{tmp_path}/records", table.read(), ["p"]).meet(table.read(), batch_id=3)
+    assert bag(remembered.drop("batch_id")) == bag(table.read())
 
 
 def test_upserts_write_only_their_changes_until_they_are_compacted(spark, tmp_path):
-    table = UpsertTable(str(tmp_path), spark.range(50).selectExpr("id", "0 AS v"), ["id"], compact_after=2)
+    table = UpsertTable(str(tmp_path), spark.range(50).selectExpr("id", "0 AS v"), ["id"], buckets=1, compact_after=2)
     expected = dict.fromkeys(range(50), 0)
     for step in range(1, 6):
         table.upsert(spark.sql(f"VALUES ({step - 1}, {step}, false), ({step}, NULL, true) AS (id, v, _deleted)"))
@@ -147,3 +149,14 @@ def test_the_watched_workbook_with_the_latest_time_wins(spark, tmp_path):
         os.utime(Path(write_files(tmp_path / "in", {name: content})) / name, (seconds, seconds))
     job.start(watch_files(spark, str(tmp_path / "in"), files_per_batch=2)).awaitTermination()
     assert bag(job.read()) == bag([("SH", "Retail", "Total", "2016-03", 300.0, "a.xlsx")])
+
+
+def test_a_batch_of_one_key_reads_and_rewrites_only_its_bucket(spark, tmp_path):
+    table = UpsertTable(str(tmp_path), spark.range(800).selectExpr("id", "0 AS v"), ["id"], buckets=8, compact_after=1)
+    for value in (1, 2, 3):
+        table.upsert(spark.sql(f"SELECT 5 AS id, {value} AS v"))
+    first, change, folded = (spark.read.parquet(str(version)) for version in sorted(tmp_path.iterdir()))
+    assert (first.count(), change.count(), len(folded.inputFiles())) == (800, 1, 1) and 50 < folded.count() < 150
+    found = table.read_keys(spark.sql("SELECT 5 AS id"))
+    assert (bag(found), found.inputFiles()) == (bag([(5, 3)]), folded.inputFiles())
+    assert bag(table.read().groupBy("v").count()) == bag([(0, 799), (3, 1)])

@@ -52,9 +52,9 @@ def test_a_new_catalog_can_attach_tables_written_earlier(spark, warehouse):
         assert not later.has_table(name)
         later.attach(name)
         later.attach(name)
-        assert bag(later.read(name)) == bag(rows)
+        assert bag(later.read(name).select("v", "p")) == bag(rows)
 
-    some = later.read("db.parted").where(in_partitions(["p"], [("01",), (None,)]))
+    some = later.read("db.parted").where(in_partitions(["p_key"], [("01",), (None,)]))
     assert bag(some.select("v")) == bag([(1,), (3,)])
     assert "DataFilters: []" in final_plan(some)
 
