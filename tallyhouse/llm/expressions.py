@@ -1,4 +1,4 @@
-"""Building blocks for long native expressions over arrays."""
+"""Prefix sums and maxima of an array, as one native expression."""
 
 from __future__ import annotations
 
@@ -7,14 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with the value computed once per row.
-
-    A column alias is no substitute: Spark copies its expression into any filter that it pushes down, and would then
-    compute it anew for each element of an array.
-    """
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+from tallyhouse.functions.binding import let
 
 
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:

@@ -101,7 +101,7 @@ def _grouped_texts(rows: DataFrame, similarity: Similarity, tile_shingles: int)
 
 def _labels(links: DataFrame) -> DataFrame:
     links = finish_step(links.toDF("parent", "child"))
-    return finish_step(components(endpoints(links), links).select("node", "group"))
+    return components(endpoints(links), links).select("node", "group")
 
 
 def _relabel(rows: DataFrame, name: str, labels: DataFrame, output: str) -> DataFrame:

@@ -12,9 +12,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.binding import let
 from tallyhouse.functions.text import column
 from tallyhouse.llm.boosting import BoostedTrees, platt_scaling, sigmoid
-from tallyhouse.llm.expressions import let, running
+from tallyhouse.llm.expressions import running
 from tallyhouse.llm.pii_candidates import KINDS, candidates
 from tallyhouse.llm.pii_examples import standard_examples
 
@@ -23,6 +24,8 @@ from tallyhouse.llm.pii_examples import standard_examples
 class PiiDetector:
     """Boosted trees over candidate features, their calibration, and the least probability accepted for each kind."""
 
+    proposals: Column
+    """The candidates in a column ``text``."""
     trees: BoostedTrees
     n_features: int
     slope: float
@@ -41,7 +44,8 @@ class PiiDetector:
         At most ``max_candidates``, chosen by hash, reach the driver. Those of a quarter of the texts are held out to
         calibrate the probabilities, and to set each kind's threshold where its spans reach ``precision``.
         """
-        found = labelled.select("text", "spans", F.explode_outer(candidates(F.col("text"))).alias("found"))
+        proposals = candidates(F.coalesce("text", F.lit("")))
+        found = labelled.select("text", "spans", F.explode_outer(proposals).alias("found"))
         kind, start, end = (F.col("found")[name] for name in ("kind", "start", "end"))
         is_true = F.exists("spans", lambda own: (own["kind"] == kind) & (own["start"] <= start) & (end <= own["end"]))
         sample = found.select(
@@ -61,7 +65,7 @@ class PiiDetector:
         slope, intercept = platt_scaling(margins, labels)
         scores = sigmoid(slope * margins + intercept)
         thresholds = {kind: _threshold(scores[kinds == kind], labels[kinds == kind], precision) for kind in KINDS}
-        return cls(trees, features.shape[1], slope, intercept, thresholds)
+        return cls(proposals, trees, features.shape[1], slope, intercept, thresholds)
 
     def find(self, docs: DataFrame, text: str = "text", output: str = "spans") -> DataFrame:
         """Add ``array<struct<kind, start, end, is_certain, score>>`` as ``output``, in place of any such column.
@@ -79,8 +83,8 @@ class PiiDetector:
                     'kind', found.kind, 'start', found.start, 'end', found.end, 'is_certain', found.is_certain,
                     'score', 1 / (1 + exp(-({self.slope!r}D * ({margin}) + {self.intercept!r}D))))),
                 span -> span.is_certain OR span.score >= CASE span.kind {thresholds} END)""")
-        proposed = candidates(F.coalesce(column(text), F.lit("")))
-        rows = docs.select(F.struct("*").alias("doc"), proposed.alias("candidates"))
+        rows = docs.select(F.struct("*").alias("doc"), column(text).alias("text"))
+        rows = rows.withColumn("candidates", self.proposals)
         others = [F.col("doc")[name].alias(name) for name in docs.columns if name.lower() != output.lower()]
         return rows.select(*others, _in_reading_order(_uncovered(accepted)).alias(output))
 

@@ -12,7 +12,8 @@ from operator import add
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.expressions import let, running
+from tallyhouse.functions.binding import let
+from tallyhouse.llm.expressions import running
 
 KINDS = ("email", "ip", "card", "phone", "national_id", "iban", "secret")
 _CONTEXT_CHARS = 32

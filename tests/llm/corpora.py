@@ -24,14 +24,15 @@ SYLLABLES = {
     "fr": "eau oi ment é è ou que ai eux ç elle ier tre aux".split(),
 }
 
-ODD_TEXTS = [None, "", " ", "\n\t\r\v\f", "one", "Two WORDS", "a\x00b     İ ß 😀 中文", "it's  we'll\r\n\r\n 1 23 "]
+ODD_TEXTS = [None, "", " ", "\n\t\r\v\f", "one", "Two WORDS", "a\x00b \xa0 \u2028 İ ß 😀 中文", "it's  we'll\r\n\r\n 1 23 "]
 
 
 def prose(seed: int, n_words: int, lang: str = "en") -> str:
     rng = random.Random(seed)
 
     def word() -> str:
-        return rng.choice(["the", "of", "und", "de"]) if rng.random() < 0.2 else "".join(rng.choices(SYLLABLES[lang], k=3))
+        is_common = rng.random() < 0.2
+        return rng.choice(["the", "of", "und", "de"]) if is_common else "".join(rng.choices(SYLLABLES[lang], k=3))
 
     return "".join(word() + ("\n" if rng.random() < 0.05 else " ") for _ in range(n_words)).strip()
 

@@ -35,7 +35,7 @@ def assert_like_tiktoken(texts: list[str], leaf_bytes: int, name: str = DEFAULT_
 
 @pytest.mark.parametrize("leaf_bytes", [1, 5, 512])
 @settings(deadline=None, database=None, max_examples=40)
-@given(st.lists(st.text("aet's lv\n\t0=é😀\x1c\x85 ", max_size=200), min_size=1, max_size=8))
+@given(st.lists(st.text("aet's lv\n\t0=é😀\x1c\x85\xa0", max_size=200), min_size=1, max_size=8))
 def test_the_tokens_do_not_depend_on_where_the_tree_cuts(leaf_bytes, texts):
     assert_like_tiktoken(texts, leaf_bytes)
 

@@ -67,7 +67,8 @@ def test_odd_items_and_documents_in_one_pass_or_several(spark, part_bytes):
 
 def test_five_percent_is_contaminated(spark):
     item = prose(4, 13)
-    docs = table(spark, [f"{item} {prose(5, 247)}", f"{item} {prose(5, 248)}", None, ""]).withColumnRenamed("new", "overlap")
+    docs = table(spark, [f"{item} {prose(5, 247)}", f"{item} {prose(5, 248)}", None, ""])
+    docs = docs.withColumnRenamed("new", "overlap")
     kept = drop_contaminated(docs, items_table(spark, [(1, item)]))
     assert (kept.columns, in_id_order(kept, "doc_id")) == (docs.columns, [1, 2, 3])
 

@@ -26,7 +26,8 @@ def packed(text: str) -> int:
 @pytest.fixture(scope="module")
 def identifier(spark) -> LanguageIdentifier:
     rows = [(prose(seed, 40, lang), lang) for seed in range(200) for lang in SYLLABLES]
-    return LanguageIdentifier.fit(labelled(spark, [*rows, (None, "xx"), ("123", "yy"), ("abc", None)]), rejected_share=0.1)
+    rows += [(None, "xx"), ("123", "yy"), ("abc", None)]
+    return LanguageIdentifier.fit(labelled(spark, rows), rejected_share=0.1)
 
 
 def test_kneser_ney_sums_to_one_and_counts_contexts_not_occurrences():
@@ -64,7 +65,8 @@ def test_a_tie_goes_to_the_first_name_and_no_labels_leave_all_undetermined(spark
 def test_the_sample_shrinks_until_the_model_fits_its_bound(spark):
     rows = labelled(spark, [(prose(seed, 10, lang), lang) for seed in range(150) for lang in SYLLABLES])
     small = LanguageIdentifier.fit(rows, bytes_per_language=8000, max_grams=3000)
-    assert [found.nearest for found in identified(spark, small, [prose(999, 50, lang) for lang in SYLLABLES])] == [*SYLLABLES]
+    texts = [prose(999, 50, lang) for lang in SYLLABLES]
+    assert [found.nearest for found in identified(spark, small, texts)] == [*SYLLABLES]
 
 
 def test_held_out_accuracy(spark):

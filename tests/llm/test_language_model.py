@@ -55,7 +55,8 @@ def test_the_definition_is_a_distribution():
 
 @pytest.mark.parametrize("block_bytes, shard_tokens", [(3000, 2000), (1 << 20, 1_000_000)])
 def test_scores_follow_the_definition_however_the_work_is_cut(spark, as_if_large, block_bytes, shard_tokens):
-    texts = [*ODD_TEXTS, *ODD_TEXTS, prose(0, 30_000), *(prose(seed % 9, 80) + " " + chant(seed, 200) for seed in range(30))]
+    texts = [*ODD_TEXTS, *ODD_TEXTS, prose(0, 30_000)]
+    texts += [f"{prose(seed % 9, 80)} {chant(seed, 200)}" for seed in range(30)]
     plain = PlainModel([text for at, text in enumerate(texts) if at % 3])
     corpus = encode_corpus(table(spark, texts), F.col("doc_id") % 3 != 0, block_bytes=block_bytes)
     scores = sorted(TrigramModel.fit(corpus, shard_tokens=shard_tokens).score(corpus).collect())

@@ -33,8 +33,10 @@ CERTAIN = {
 
 
 def certain_spans(text: str | None) -> list[tuple]:
-    matches = ((kind, found, check) for kind, (form, check) in CERTAIN.items() for found in re.finditer(form, text or ""))
-    return sorted(((kind, *found.span()) for kind, found, check in matches if check(found[0])), key=lambda span: span[1])
+    spans = []
+    for kind, (pattern, is_valid) in CERTAIN.items():
+        spans += [(kind, *found.span()) for found in re.finditer(pattern, text or "") if is_valid(found[0])]
+    return sorted(spans, key=lambda span: span[1])
 
 
 @pytest.fixture(scope="module")

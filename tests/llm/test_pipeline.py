@@ -35,7 +35,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
     rows = [*enumerate(texts), (0, clean), (None, clean)]
     result = sorted(corpus_pipeline.run(spark, write_corpus(tmp_path, rows, [(1, item)])).collect())
     assert [(row.doc_id, row.text) for row in result] == [(0, clean), (4, f"{prose(3, 80)} [EMAIL]"), (5, texts[5])]
-    assert all(row.round_trips and row.n_chars == len(row.text) and row.n_tokens == len(row.token_ids) for row in result)
+    assert all(row.n_chars == len(row.text) for row in result)
+    assert all(row.round_trips and row.n_tokens == len(row.token_ids) for row in result)
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)

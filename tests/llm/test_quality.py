@@ -30,7 +30,7 @@ def verdicts(spark, texts, **options):
 
 def test_counts_agree_with_brute_force(spark):
     rng = random.Random(0)
-    texts = ["".join(rng.choices(["a", "b", "1", "#", "é", "\x01", *"    \n\r"], k=rng.randrange(150))) for _ in range(200)]
+    texts = ["".join(rng.choices("ab1#é\x01    \n\r", k=rng.randrange(150))) for _ in range(200)]
     texts += [*ODD_TEXTS, "a a a", "a a a a", "x\n \n \nx\nx\r\n", prose(1, 150_000), "la " * 100_000]
     for text, verdict in zip(texts, verdicts(spark, texts)):
         expected = brute_force(text)

@@ -22,18 +22,22 @@ DATE = "2020-01-02T03:04:05Z"
 
 
 def responses(spark, rows: list[tuple]):
-    return response_records(spark.createDataFrame(rows, "capture_id long, url string, date string, http_head string, body string"))
+    schema = "capture_id long, url string, date string, http_head string, body string"
+    return response_records(spark.createDataFrame(rows, schema))
 
 
 def derived_from(spark, records: list[bytes | None]) -> list:
-    rows = spark.createDataFrame([(record, "own", "own") for record in records], "record binary, text string, error string")
-    return derive_records(rows).collect()
+    rows = [(record, "own", "own") for record in records]
+    return derive_records(spark.createDataFrame(rows, "record binary, text string, error string")).collect()
 
 
 def test_a_page_gives_its_visible_text_and_links():
     page = read_page(PAGE)
     assert (page.text, page.metas) == (TEXT, [{"name": "author", "content": "A & B"}])
-    assert page.links == [{"path": "A@/href", "url": "/x?a=1&b=2", "text": "the list"}, {"path": "IMG@/src", "url": "cup.png"}]
+    assert page.links == [
+        {"path": "A@/href", "url": "/x?a=1&b=2", "text": "the list"},
+        {"path": "IMG@/src", "url": "cup.png"},
+    ]
 
 
 @pytest.mark.parametrize("opening", ["<script>", "<!--", "<a href='", "<a b=", "<title"])
@@ -44,7 +48,7 @@ def test_markup_that_never_closes_takes_linear_time(opening):
 def test_bodies_are_unchunked_inflated_and_decoded():
     packed = gzip.compress("café".encode("latin-1"))
     chunked = b"5\r\n%b\r\n%x;x=1\r\n%b\r\n0\r\n\r\n" % (packed[:5], len(packed) - 5, packed[5:])
-    headers = [("transfer-encoding", "chunked"), ("Content-Encoding", "gzip"), ("Content-Type", "a/b; charset=ISO-8859-1")]
+    headers = [("transfer-encoding", "chunked"), ("Content-Encoding", "gzip"), ("Content-Type", "a/b; charset=latin1")]
     assert decode_body(headers, chunked) == "café"
     assert decode_body([("Content-Type", "a/b; charset=none")], b"<meta charset='cp1252'>\x80")[-1] == "€"
 
@@ -55,7 +59,8 @@ def test_derivatives_are_linked_and_keep_headers_and_digests(spark):
     rows = derive_records(records).collect()
     metadata, conversion = (Record.parse(row.record) for row in rows)
     for row, made in zip(rows, (metadata, conversion)):
-        assert row.refers_to == made["WARC-Refers-To"] == source["WARC-Record-ID"] != made["WARC-Record-ID"] == row.record_id
+        assert row.refers_to == made["WARC-Refers-To"] == source["WARC-Record-ID"]
+        assert row.record_id == made["WARC-Record-ID"] != source["WARC-Record-ID"]
         assert row.block_digest == made["WARC-Block-Digest"] == digest(made.block)
         assert row.payload_digest == made["Source-Payload-Digest"] == digest(PAGE.encode())
         assert (made["WARC-Date"], made["WARC-Target-URI"], row.source_intact) == (DATE, "http://a.example/", True)
@@ -67,7 +72,8 @@ def test_derivatives_are_linked_and_keep_headers_and_digests(spark):
 
 
 def test_odd_long_and_repeated_captures_survive_an_archive(spark, tmp_path):
-    captures = [(None,) * 5, (1, "http://a/\r\nWARC-Type: x", DATE, HEAD, ""), (2, None, None, HEAD, "<p>word" * 300_000)]
+    captures = [(None,) * 5, (1, "http://a/\r\nWARC-Type: x", DATE, HEAD, "")]
+    captures += [(2, None, None, HEAD, "<p>word" * 300_000)]
     records = responses(spark, captures + [(3, "http://é/", DATE, HEAD, "a\r\n\r\nWARC/1.1\r\n")] * 2)
     files = write_archives(records, str(tmp_path / "a crawl"))
     stored = read_archives(spark, str(tmp_path / "a crawl"))
@@ -87,7 +93,8 @@ def test_damaged_and_other_records(spark):
 
     plain, request = response(b"Content-Type: text/plain"), bytes(Record.create({"WARC-Type": "request"}, b"GET /"))
     packed = response(b"Content-Type: text/html\r\nContent-Encoding: br")
-    rows = derived_from(spark, [None, plain[:-9], request, response(b"Content-Type: image/png"), packed, plain.replace(b"body", b"bent")])
+    image, altered = response(b"Content-Type: image/png"), plain.replace(b"body", b"bent")
+    rows = derived_from(spark, [None, plain[:-9], request, image, packed, altered])
     assert [(row.record_type, row.source_intact, row.text, row.error) for row in rows] == [
         ("invalid", None, None, "not a WARC record"),
         ("invalid", None, None, "record is cut short"),
