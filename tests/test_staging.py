@@ -90,7 +90,7 @@ def test_the_check_the_previews_and_the_loads_agree_on_awkward_files(spark, tmp_
             ("a.csv.gz", 1, "k\nzipped"),
             ("b.csv._COPYING_", 1, "k\nn\0l\nlast\r"),
             ("c.csv", 2, "k\nrefused"),
-            ("d.csv", 2, "﻿k\nrefused"),
+            ("d.csv", 2, "\ufeffk\nrefused"),
         ]
     ]
     data_dir, keys = write_dataset(tmp_path, staged_files=files), [("zipped",), ("n\0l",), ("last\r",)]
