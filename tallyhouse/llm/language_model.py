@@ -10,7 +10,8 @@ each shard is one trie that reads n-grams backwards. The count of a trigram's co
 is just the back-off weight ``b / (c(u v) + b)``, so that is charged one token earlier, where ``u v`` is looked up
 anyway. A text's log probability is then a sum of one lookup per token, and each shard answers on its own.
 
-Nothing is pruned and no shard is broadcast: blocks of text send their distinct trigrams to the shards, packed.
+The few pairs that would swamp a shard are counted beforehand and known to every task, so their trigrams can be spread
+by all three words. Nothing is pruned and no shard is broadcast: blocks of text send their distinct trigrams, packed.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,6 +46,8 @@ from tallyhouse.scratch import scratch_folder
 from tallyhouse.sources.folders import Folder
 
 _BLOCK_BYTES = 6 << 20
+# Any further pair stays in one shard, which changes no result.
+_MOST_HOT_PAIRS = 500_000
 _REQUESTS = "shard long, block long, last binary, middle binary, first binary, count binary"
 _SHARDS = "shard long, file string"
 _SCORES = "is_training boolean, n_tokens long, n_known long, unigram_score double, score double"
@@ -79,10 +83,22 @@ class _Smoothing:
     n_shards: int
     bigram_prior: float
     trigram_prior: float
+    hot_pairs: list[int]
+    hot_counts: list[int]
 
-    def bigram_strength(self, context_counts: np.ndarray) -> np.ndarray:
-        """The prior grows with a context's count about as the number of words that follow it does."""
-        return self.bigram_prior * (context_counts + 1.0) ** 0.75
+    def hot_count(self, pair_hashes: np.ndarray) -> np.ndarray:
+        """The count of each pair that is spread over the shards, and 0 for any other."""
+        return np.array([*self.hot_counts, 0])[pd.Index(self.hot_pairs, dtype=np.int64).get_indexer(pair_hashes)]
+
+    def bigrams(self, last: np.ndarray, middle: np.ndarray, seen: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+        """The probability and the log back-off weight of pairs that a shard has ``seen`` so often.
+
+        The prior grows with a context's count about as the number of words that follow it does.
+        """
+        counts, context_counts = np.maximum(seen, self.hot_count(_pair_hashes(last, middle))), self.counts.of(middle)
+        strength = self.bigram_prior * (context_counts + 1.0) ** 0.75
+        probabilities = (counts + strength * self.counts.probability(last)) / (context_counts + strength)
+        return probabilities, np.log10(self.trigram_prior / (counts + self.trigram_prior))
 
 
 class TrigramModel:
@@ -112,12 +128,14 @@ class TrigramModel:
         """
         spark, counts = corpus.blocks.sparkSession, corpus.vocabulary.counts
         target = Folder(spark, folder or scratch_folder(spark, "trigrams"))
-        smoothing = _Smoothing(counts, counts.n_tokens // shard_tokens + 1, bigram_prior, trigram_prior)
+        hot = _hot_pairs(corpus, least=shard_tokens // 8)
+        n_shards = counts.n_tokens // shard_tokens + 1
+        smoothing = _Smoothing(counts, n_shards, bigram_prior, trigram_prior, list(hot), list(hot.values()))
         corpus.vocabulary.words.write.parquet(f"{target.path}/words")
         uri = target.uri
 
         def send(batches: Batches) -> Batches:
-            return _send_trigrams(batches, smoothing.n_shards, training_only=True)
+            return _send_trigrams(batches, smoothing, training_only=True)
 
         def build(requests: pa.Table) -> pa.Table:
             # A retried task writes another file, and only the attempt that Spark commits gets its file listed.
@@ -141,7 +159,7 @@ class TrigramModel:
         smoothing, uri = self._smoothing, self._folder.uri
 
         def send(batches: Batches) -> Batches:
-            return _send_trigrams(batches, smoothing.n_shards, training_only=False)
+            return _send_trigrams(batches, smoothing, training_only=False)
 
         def answer(batches: Batches) -> Batches:
             return _answer(batches, uri, smoothing)
@@ -162,20 +180,48 @@ def _documents(block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return ids, *(block[name][0].values.to_numpy(zero_copy_only=False) for name in ("n_tokens", "is_training"))
 
 
-def _trigrams(ids: np.ndarray, n_shards: int) -> list[np.ndarray]:
+def _block_ids(batches: Batches, training_only: bool) -> Iterator[tuple[int, np.ndarray]]:
+    """Each block's number, and the ids of all its tokens or of those that are learned from."""
+    for block in (pa.Table.from_batches([batch[at : at + 1]]) for batch in batches for at in range(len(batch))):
+        ids, n_tokens, is_training = _documents(block)
+        yield block["block"][0].as_py(), ids[np.repeat(is_training, n_tokens)] if training_only else ids
+
+
+def _pair_hashes(last: np.ndarray, middle: np.ndarray) -> np.ndarray:
+    return sequence_hashes([last.view(np.uint64), middle.view(np.uint64)]).view(np.int64)
+
+
+def _hot_pairs(corpus: IdBlocks, least: int) -> dict[int, int]:
+    """The counts of the pairs that occur at least so often, by hash. Only words that frequent can be in one."""
+    counts = corpus.vocabulary.counts
+    steps = zip(counts.first_ids, counts.counts)
+    first_rare = next((first for first, count in steps if first > END and count < least), counts.n_words + 1)
+
+    def count_pairs(batches: Batches) -> Batches:
+        for _, ids in _block_ids(batches, training_only=True):
+            middle = np.roll(ids, 1)
+            are_frequent = np.maximum(ids, middle) < first_rare
+            pairs, seen = np.unique(_pair_hashes(ids[are_frequent], middle[are_frequent]), return_counts=True)
+            yield pa.record_batch({"pair": pairs, "n": seen})
+
+    totals = corpus.blocks.mapInArrow(count_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    return dict(totals.where(F.col("n") >= least).orderBy(F.desc("n"), "pair").limit(_MOST_HOT_PAIRS).collect())
+
+
+def _trigrams(ids: np.ndarray, smoothing: _Smoothing) -> list[np.ndarray]:
     """For each token its shard, itself and the two before it. End marks stand in before the start of a text."""
-    padded = np.concatenate([[END, END], ids])
-    middle = padded[1:-1]
-    first = np.where(middle == END, END, padded[:-2])
-    shards = sequence_hashes([ids.view(np.uint64), middle.view(np.uint64)]) % np.uint64(n_shards)
-    return [shards.view(np.int64), ids, middle, first]
+    middle = np.roll(ids, 1)
+    first = np.where(middle == END, END, np.roll(ids, 2))
+    hashes = _pair_hashes(ids, middle)
+    hot = np.flatnonzero(smoothing.hot_count(hashes))
+    hashes[hot] = _pair_hashes(hashes[hot], first[hot])
+    return [hashes % smoothing.n_shards, ids, middle, first]
 
 
-def _send_trigrams(batches: Batches, n_shards: int, training_only: bool) -> Batches:
+def _send_trigrams(batches: Batches, smoothing: _Smoothing, training_only: bool) -> Batches:
     """One row from each block to each shard, with the block's distinct trigrams in order; last words as differences."""
-    for block in (pa.Table.from_batches([batch[at : at + 1]]) for batch in batches for at in range(len(batch))):
-        ids, n_tokens, is_training = _documents(block)
-        trigrams = _trigrams(ids[np.repeat(is_training, n_tokens)] if training_only else ids, n_shards)
+    for block, ids in _block_ids(batches, training_only):
+        trigrams = _trigrams(ids, smoothing)
         distinct, ranks = distinct_rows(trigrams)
         shards, last, middle, first = (values[distinct] for values in trigrams)
         opens = changes(shards)
@@ -184,7 +230,7 @@ def _send_trigrams(batches: Batches, n_shards: int, training_only: bool) -> Batc
         yield pa.record_batch(
             {
                 "shard": shards[opens],
-                "block": np.full(len(bounds) - 1, block["block"][0].as_py()),
+                "block": np.full(len(bounds) - 1, block),
                 "last": pack_integers(np.where(opens, last, np.diff(last, prepend=0)), bounds),
                 "middle": pack_integers(middle, bounds),
                 "first": pack_integers(first, bounds),
@@ -209,12 +255,9 @@ def _build_trie(requests: pa.Table, smoothing: _Smoothing) -> NgramTrie:
     new_word, new_pair = changes(last), changes(last, middle)
     pair_counts, pairs = sums(trigram_counts, run_bounds(new_pair)), np.cumsum(new_pair) - 1
 
-    context_counts, prior = smoothing.counts.of(middle[new_pair]), smoothing.trigram_prior
-    strength = smoothing.bigram_strength(context_counts)
-    bigrams = (pair_counts + strength * smoothing.counts.probability(last[new_pair])) / (context_counts + strength)
-    back_offs = np.log10(prior / (pair_counts + prior))
+    bigrams, back_offs = smoothing.bigrams(last[new_pair], middle[new_pair], pair_counts)
     inner = middle != END
-    trigrams = trigram_counts[inner] / prior + bigrams[pairs[inner]]
+    trigrams = trigram_counts[inner] / smoothing.trigram_prior + bigrams[pairs[inner]]
 
     trie, words = NgramTrie(), np.cumsum(new_word)[new_pair] - 1
     trie.add_level(0, 1, np.zeros(new_word.sum(), np.int64), last[new_word])
@@ -227,18 +270,16 @@ def _terms(trie: NgramTrie | None, trigrams: list[np.ndarray], smoothing: _Smoot
     """The log probability at the longest match of each trigram, plus the back-off weight that its next token owes."""
     last, middle, _ = trigrams
     new_pair = changes(last, middle)
-    context_counts = smoothing.counts.of(middle[new_pair])
-    strength = smoothing.bigram_strength(context_counts)
-    unseen = np.log10(smoothing.counts.probability(last[new_pair]) * strength / (context_counts + strength))
-    terms = unseen[np.cumsum(new_pair) - 1]
-    if trie is None:
-        return terms
-    nodes = [np.zeros(len(last), np.int64)]
-    for level, words in enumerate(trigrams):
-        nodes.append(trie.children(level, nodes[-1], words))
-    for level in (1, 2):
-        terms = trie.numbers(level, "probability", nodes[level + 1], terms)
-    return terms + np.where(last == END, 0, trie.numbers(1, "back_off", nodes[2], 0.0))
+    bigrams, back_offs = smoothing.bigrams(last[new_pair], middle[new_pair], seen=0)
+    pairs = np.cumsum(new_pair) - 1
+    terms, back_offs = np.log10(bigrams)[pairs], back_offs[pairs]
+    if trie is not None:
+        nodes = [np.zeros(len(last), np.int64)]
+        for level, words in enumerate(trigrams):
+            nodes.append(trie.children(level, nodes[-1], words))
+        terms = trie.numbers(2, "probability", nodes[3], trie.numbers(1, "probability", nodes[2], terms))
+        back_offs = trie.numbers(1, "back_off", nodes[2], back_offs)
+    return terms + np.where(last == END, 0, back_offs)
 
 
 def _answer(batches: Batches, uri: str, smoothing: _Smoothing) -> Batches:
@@ -258,7 +299,7 @@ def _answer(batches: Batches, uri: str, smoothing: _Smoothing) -> Batches:
 
 def _add_up(block: pa.Table, answers: pa.Table, smoothing: _Smoothing) -> pa.Table:
     ids, n_tokens, is_training = _documents(block)
-    _, ranks = distinct_rows(_trigrams(ids, smoothing.n_shards))
+    _, ranks = distinct_rows(_trigrams(ids, smoothing))
     steps, _ = unpack_integers(answers.sort_by("shard")["terms"].combine_chunks())
     counts, bounds = smoothing.counts.of(ids), bounds_of(n_tokens)
     n_outcomes = smoothing.counts.n_tokens + smoothing.counts.n_words + 1

@@ -90,3 +90,13 @@ def test_a_mapped_trie_finds_children_only_under_their_own_parent(tmp_path):
     mapped = NgramTrie.open((tmp_path / "trie").as_uri())
     nodes = mapped.children(0, np.array([0, 0, 0, 1, 2, 2, 3, MISSING]), np.array([0, 5, 6, 0, 0, 9, 0, 0]))
     assert mapped.numbers(0, "weight", nodes, 0.0).tolist() == [-1, -2, 0, 0, -3, -4, 0, 0]
+
+
+def test_a_pair_that_makes_up_most_of_the_corpus_is_spread_over_the_shards(spark, tmp_path):
+    text = " ".join(f"w{at} hot pair" for at in range(20_000))
+    corpus, plain = encode_corpus(table(spark, [text])), PlainModel([text])
+    model = TrigramModel.fit(corpus, str(tmp_path), shard_tokens=8000)
+    sizes = [path.stat().st_size for path in tmp_path.glob("*.trie")]
+    assert len(sizes) == 8 and max(sizes) < 1.2 * min(sizes)
+    exact = sum(math.log10(plain.probability(*trigram)) for trigram in plain.trigrams(text))
+    assert model.score(corpus).first().score == pytest.approx(exact, rel=0.002)
