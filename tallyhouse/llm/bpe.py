@@ -156,7 +156,8 @@ class _TreeEncoder:
             seams = (starts + ends) // 2
             levels.append((starts, seams, ends))
             starts, ends = np.concatenate([starts, seams]), np.concatenate([seams, ends])
-        self._encode_directly(*np.hstack(leaves))
+        for some in np.array_split(np.hstack(leaves), len(self._data) // (_BLOCK_BYTES + 1) + 1, axis=1):
+            self._encode_directly(*some)
         for level in reversed(levels):
             self._join(*level)
         return self._tokens[:-1]

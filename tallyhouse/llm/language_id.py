@@ -93,7 +93,7 @@ class LanguageIdentifier:
         """Learn from the rows that have a language and a letter, a repeated text once.
 
         Of a language with more than ``bytes_per_language``, whole texts of about that size are chosen by hash. The
-        bound is halved until at most ``max_grams`` counts remain, which is measured before any reach the driver.
+        bound is halved until at most ``max_grams`` counts remain, which is measured before any are collected.
         A tenth of the texts, judged by models of the others, calibrates the scores and sets each language's limit so
         that about ``rejected_share`` of its own texts exceed it.
         """

@@ -41,7 +41,7 @@ class PiiDetector:
     def fit(cls, labelled: DataFrame, precision: float = 0.98, max_candidates: int = 50_000) -> PiiDetector:
         """Learn from ``text`` and its true ``spans``, an array of ``struct(kind, start, end)`` in which null is none.
 
-        At most ``max_candidates``, chosen by hash, reach the driver. Those of a quarter of the texts are held out to
+        At most ``max_candidates``, chosen by hash, are collected. Those of a quarter of the texts are held out to
         calibrate the probabilities, and to set each kind's threshold where its spans reach ``precision``.
         """
         proposals = candidates(F.coalesce("text", F.lit("")))

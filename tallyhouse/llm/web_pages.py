@@ -10,6 +10,8 @@ from dataclasses import dataclass, field
 
 from tallyhouse.llm.warc import Fields, field_value
 
+# A small compressed body can be built to unpack into more than any task can hold.
+_LARGEST_INFLATED = 256 << 20
 _CHARSET = re.compile(r"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE)
 _CHUNK_SIZE = re.compile(rb"\s*([0-9A-Fa-f]+)[^\n]*\n")
 # A comment, an element whose content is no markup, or any tag. Each may run to the end of a page that was cut off.
@@ -42,7 +44,7 @@ class Page:
 def decode_body(headers: Fields, body: bytes) -> str:
     """Undo chunking and compression, then decode by the charset of the header, of the page, or else as UTF-8.
 
-    Raises ValueError if the body is compressed in an unknown way or damaged.
+    Raises ValueError if the body is compressed in an unknown way, is damaged or is a decompression bomb.
     """
     if "chunked" in (field_value(headers, "Transfer-Encoding") or "").lower():
         body = _join_chunks(body)
@@ -69,7 +71,10 @@ def _inflate(body: bytes, coding: str) -> bytes:
     if coding in ("gzip", "x-gzip", "deflate"):
         for framing in (zlib.MAX_WBITS | 32, -zlib.MAX_WBITS):
             with suppress(zlib.error):
-                return zlib.decompress(body, framing)
+                stream = zlib.decompressobj(framing)
+                inflated = stream.decompress(body, _LARGEST_INFLATED)
+                if stream.eof:
+                    return inflated
     raise ValueError(f"cannot undo content encoding {coding}")
 
 
