@@ -39,7 +39,8 @@ def _records(spark: SparkSession, folder: str, ending_in_cr: Sequence[str]) -> D
 
     def cut_at(separator: str) -> DataFrame:
         text = spark.read.text(folder, lineSep=separator, recursiveFileLookup=True)
-        return text.select(relative_path(spark, folder).alias("path"), "_metadata.file_block_start", "value")
+        path = relative_path(spark, folder).alias("path")
+        return text.select(path, "_metadata.file_path", "_metadata.file_block_start", "value")
 
     without_cr = F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value)")
     is_exception = F.col("path").isin(*ending_in_cr)
@@ -60,7 +61,7 @@ def _after_first_lines(lines: DataFrame) -> DataFrame:
             yield pa.array(np.diff(values, prepend=before) != 0)
             before = values[-1]
 
-    opens_split = F.arrow_udf(is_new, "boolean").asNondeterministic()(F.xxhash64("path", "file_block_start"))
+    opens_split = F.arrow_udf(is_new, "boolean").asNondeterministic()(F.xxhash64("file_path", "file_block_start"))
     position = F.expr("struct(file_block_start AS split, monotonically_increasing_id() AS row)")
     marked = lines.select("path", position.alias("position"), "line", opens_split.alias("opens_split"))
     return marked.where("line != '' AND NOT (opens_split AND position.split = 0)").drop("opens_split")
