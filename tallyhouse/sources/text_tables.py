@@ -15,7 +15,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyhouse.functions.paths import PARTITION_PATH, partition_values
 from tallyhouse.functions.text import column, join_fields, named_fields, split_fields
-from tallyhouse.sources.partitions import folder_value, overwrite_partitions
+from tallyhouse.sources.partitions import folder_value, gather_partitions, overwrite_partitions
 
 # The field separator of Hive text tables, Ctrl-A.
 SEPARATOR = "\x01"
@@ -45,12 +45,13 @@ def write_delimited(
     content = F.concat_ws("", *values)
     forbidden = [SEPARATOR, "\n"] if allow_carriage_return else [SEPARATOR, "\n", "\r"]
     unwritable = reduce(or_, map(content.contains, forbidden))
-    observation = Observation()
-    marked = rows.withColumn("_unwritable", unwritable).observe(observation, F.bool_or("_unwritable").alias("any"))
-    placed = with_partition_columns(marked.where("NOT _unwritable"), partition_by)
-    lines = placed.select(join_fields(values, SEPARATOR).alias("_line"), *map(column, partition_by))
+    observation, keys = Observation(), list(map(column, partition_by))
+    line = F.when(~unwritable, join_fields(values, SEPARATOR)).alias("_line")
+    lines = with_partition_columns(rows, partition_by).select(line, *keys)
+    lines = gather_partitions(lines, partition_by) if partition_by else lines
+    lines = lines.observe(observation, F.bool_or(F.isnull("_line")).alias("any")).where("_line IS NOT NULL")
     if partition_by:
-        overwrite_partitions(lines, folder, partition_by, "text")
+        overwrite_partitions(lines, folder, partition_by, "text", gathered=True)
     else:
         lines.write.text(folder)
     return rows.where(unwritable) if observation.get.get("any") else rows.limit(0)

@@ -109,7 +109,7 @@ def test_partitioned_results_are_clustered_however_their_input_is_split(spark, s
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "24k",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
         "spark.sql.files.minPartitionNum": "16",
-        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.shuffle.partitions": "200",
     }
     with settings(large):
         n_files = Counter(path.split("/")[-2].partition("=")[2] for path in query(spark, data_dir).inputFiles())
