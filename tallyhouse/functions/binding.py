@@ -15,3 +15,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     compute it anew for each element of an array.
     """
     return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def fenced(value: Column) -> Column:
+    """The value as a column of a ``select`` that the optimizer cannot copy into later steps.
+
+    Results of nested array functions need this: Spark fails to plan a Python function whose argument holds one.
+    """
+    return F.explode(F.array(value))
