@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.binding import let
+from tallyhouse.functions.binding import fenced, let
 from tallyhouse.functions.text import column
 from tallyhouse.llm.boosting import BoostedTrees, platt_scaling, sigmoid
 from tallyhouse.llm.expressions import running
@@ -86,7 +86,7 @@ class PiiDetector:
         rows = docs.select(F.struct("*").alias("doc"), column(text).alias("text"))
         rows = rows.withColumn("candidates", self.proposals)
         others = [F.col("doc")[name].alias(name) for name in docs.columns if name.lower() != output.lower()]
-        return rows.select(*others, _in_reading_order(_uncovered(accepted)).alias(output))
+        return rows.select(*others, fenced(_in_reading_order(_uncovered(accepted))).alias(output))
 
     def redact(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """Replace each span of the text column by a mark such as ``[EMAIL]``. Overlapping spans share one mark.
@@ -94,7 +94,7 @@ class PiiDetector:
         All rows and other columns stay as they are, and so does a text without spans, null included.
         """
         rows = self.find(docs.select(F.struct("*").alias("doc"), column(text).alias("text")))
-        masked = let(F.col("spans"), lambda spans: _masked(F.col("text"), spans))
+        masked = fenced(_masked(F.col("text"), F.col("spans")))
         return rows.select(*((masked if name == text else F.col("doc")[name]).alias(name) for name in docs.columns))
 
 
