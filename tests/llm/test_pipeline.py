@@ -3,12 +3,13 @@ from __future__ import annotations
 import hashlib
 import zlib
 
+import duckdb
 import pytest
 
 import corpus_pipeline
-from tallyhouse.llm import queries
+from tallyhouse.llm import queries, queries_sql
 from tests.llm.corpora import ODD_TEXTS, assert_other_columns_are_kept, edited, in_id_order, prose, table, write_corpus
-from tests.support import bag
+from tests.support import bag, sample_data
 
 QUERIES = [
     queries.token_round_trip,
@@ -21,6 +22,10 @@ QUERIES = [
     queries.trigram_scores,
     queries.language_predictions,
 ]
+SQL_OF_QUERY = {
+    queries.benchmark_overlap: queries_sql.BENCHMARK_OVERLAP,
+    queries.near_duplicates: queries_sql.NEAR_DUPLICATE_GROUPS,
+}
 
 
 def sha256(text: str) -> str:
@@ -70,3 +75,13 @@ def test_reports_worked_by_hand(spark, tmp_path):
     for query, (first, second) in expected.items():
         rows = [row[: len(first) + 1] for row in query(spark, data_dir).collect()]
         assert bag(rows) == bag([(1, *first), (None, *second)]), query.__name__
+
+
+@pytest.mark.parametrize("query", SQL_OF_QUERY)
+def test_query_matches_its_sql(spark, query):
+    data_dir = sample_data("sf0.001")
+    with duckdb.connect() as connection:
+        for name in ("documents", "benchmark"):
+            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        expected, result = connection.sql(SQL_OF_QUERY[query]), query(spark, data_dir)
+        assert (result.columns, bag(result)) == (expected.columns, bag(expected.fetchall()))
