@@ -39,7 +39,7 @@ from tallyhouse.llm.arrays import (
     unpack_integers,
 )
 from tallyhouse.llm.ngram_trie import NgramTrie
-from tallyhouse.llm.steps import releasing_shuffles
+from tallyhouse.llm.steps import finish_step, releasing_shuffles
 from tallyhouse.llm.texts import utf8
 from tallyhouse.llm.word_ids import END, IdBlocks, Vocabulary, WordCounts, to_id_blocks
 from tallyhouse.scratch import scratch_folder
@@ -168,7 +168,7 @@ class TrigramModel:
             return _add_up(block, answers, smoothing)
 
         requests = corpus.blocks.mapInArrow(send, _REQUESTS).join(self._shards.hint("merge"), "shard", "left")
-        answers = requests.mapInArrow(answer, "block long, shard long, terms binary")
+        answers = finish_step(requests.mapInArrow(answer, "block long, shard long, terms binary"))
         id_type = corpus.blocks.schema["doc_ids"].dataType.elementType.simpleString()
         scores = f"doc_id {id_type}, {_SCORES}"
         return corpus.blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(add_up, scores)

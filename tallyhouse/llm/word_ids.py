@@ -78,7 +78,7 @@ def to_id_blocks(texts: DataFrame, block_bytes: int, vocabulary: Vocabulary | No
         vocabulary = vocabulary or _count_words(local, words_folder)
 
         asked = local.select(F.col("block").alias("asker"), F.posexplode("words").alias("position", "word"))
-        answers = lookup(asked, vocabulary.words, ["word"], "inner").drop("word")
+        answers = finish_step(lookup(asked, vocabulary.words, ["word"], "inner").drop("word"))
         waiting = local.select("block", "doc_ids", "is_training", "n_tokens", "tokens")
         schema = f"block long, {documents}"
         encoded = waiting.groupBy("block").cogroup(answers.groupBy("asker")).applyInArrow(_with_global_ids, schema)
