@@ -310,6 +310,7 @@ def _add_up(block: pa.Table, answers: pa.Table, smoothing: _Smoothing) -> pa.Tab
             "n_tokens": n_tokens,
             "n_known": sums(counts > 0, bounds),
             "unigram_score": sums(np.log10((counts + 1) / n_outcomes), bounds),
-            "score": _HIGHEST_TERM * n_tokens - _STEP * sums(steps[ranks], bounds),
+            # Rounding must not lift a text that is all but certain above probability 1.
+            "score": np.minimum(_HIGHEST_TERM * n_tokens - _STEP * sums(steps[ranks], bounds), 0.0),
         }
     )
