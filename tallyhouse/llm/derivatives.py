@@ -70,13 +70,14 @@ def _rows(raw: bytes | None) -> Iterator[dict]:
     except ValueError as fault:
         page, error = None, str(fault)
 
-    stated_digest = source["WARC-Payload-Digest"]
-    checks = {matches_digest(source.block, source["WARC-Block-Digest"]), matches_digest(body, stated_digest)} - {None}
+    stated_digest, body_digest = source["WARC-Payload-Digest"], digest(body)
+    body_matches = stated_digest == body_digest or matches_digest(body, stated_digest)
+    checks = {matches_digest(source.block, source["WARC-Block-Digest"]), body_matches} - {None}
     shared = {
         "capture_id": source["Capture-ID"],
         "refers_to": source["WARC-Record-ID"],
         "target_uri": source["WARC-Target-URI"],
-        "payload_digest": stated_digest or digest(body),
+        "payload_digest": stated_digest or body_digest,
         "source_intact": all(checks) if checks else None,
     }
     links = {
@@ -93,7 +94,7 @@ def _rows(raw: bytes | None) -> Iterator[dict]:
         own = {"record_id": made["WARC-Record-ID"], "block_digest": made["WARC-Block-Digest"], "record": bytes(made)}
         return {**shared, **own, "record_type": record_type, "text": made.block.decode() if sibling else None}
 
-    response = _describe(status_line, headers, page) | {"Entity-Length": len(body), "Entity-Digest": digest(body)}
+    response = _describe(status_line, headers, page) | {"Entity-Length": len(body), "Entity-Digest": body_digest}
     envelope = {
         "WARC-Header-Metadata": _by_name(source.fields),
         "Payload-Metadata": {"HTTP-Response-Metadata": response},

@@ -25,7 +25,6 @@ from tallyhouse.sources.folders import Folder, task_file_system
 Fields = Sequence[tuple[str, str]]
 Batches = Iterator[pa.RecordBatch]
 
-_LINE_BREAKS = str.maketrans({"\r": "%0D", "\n": "%0A"})
 _READ_AT_ONCE = 4 << 20
 _READ = pa.schema({"file": pa.string(), "position": pa.int64(), "record": pa.binary(), "error": pa.string()})
 
@@ -43,7 +42,7 @@ class Record:
 
         The id follows from the fields, the block and ``origin``, so a task that is run again makes the same record.
         """
-        given = [(name, value.translate(_LINE_BREAKS).strip()) for name, value in fields.items() if value is not None]
+        given = [(name, _on_one_line(value)) for name, value in fields.items() if value is not None]
         given += [("WARC-Block-Digest", digest(block)), ("Content-Length", str(len(block)))]
         record_id = uuid.uuid5(uuid.NAMESPACE_URL, repr((origin, given)))
         return cls([given[0], ("WARC-Record-ID", f"<{record_id.urn}>"), *given[1:]], block)
@@ -65,6 +64,10 @@ class Record:
         return b"WARC/1.1\r\n%b\r\n%b\r\n\r\n" % (head.encode(), self.block)
 
 
+def _on_one_line(value: str) -> str:
+    return value.replace("\r", "%0D").replace("\n", "%0A").strip()
+
+
 def digest(content: bytes, algorithm: str = "sha1") -> str:
     """A labelled digest in Base32, as crawlers write it."""
     return f"{algorithm}:{base64.b32encode(hashlib.new(algorithm, content).digest()).decode()}"
@@ -82,7 +85,10 @@ def matches_digest(content: bytes, labelled: str | None) -> bool | None:
 def field_value(fields: Fields, name: str) -> str | None:
     """The first value of a field, whatever the case of its name."""
     wanted = name.lower()
-    return next((value for found, value in fields if found.lower() == wanted), None)
+    for found, value in fields:
+        if found.lower() == wanted:
+            return value
+    return None
 
 
 def split_message(data: bytes) -> tuple[str, Fields, bytes]:
