@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import named_fields, split_fields
+from tallyhouse.functions.text import named_fields, split_fields, split_once
 from tallyhouse.operators import graphs
 from tallyhouse.operators.keyed import lookup, without_key_in
 
@@ -59,6 +59,19 @@ class JobGraph:
         mentions = lines.selectExpr("stack(2, job, NULL, if(tag = 'link', third, NULL), job) AS (node, parent)")
         return mentions.where("node IS NOT NULL")
 
+    def project_maps(self) -> DataFrame:
+        """Rows ``(project, children)`` that together map each project's jobs to their children, by short names.
+
+        Each line gives a row of its own, so no value grows with its project. Jobs without a project and links between
+        projects are left out.
+        """
+        lines = self._fields(self.lines)
+        (project, job), (child_project, child) = split_once(F.col("job"), "-"), split_once(F.col("third"), "-")
+        is_link = (F.col("tag") == "link") & child.isNotNull() & (child_project == project)
+        children = F.create_map(job, F.when(is_link, F.array(child)).otherwise(F.array()))
+        entries = lines.where(job.isNotNull() & (is_link | (F.col("tag") == "node")))
+        return entries.select(project.alias("project"), children.alias("children"))
+
     def project_records(self, project: str) -> DataFrame:
         """``(line_no, tag, job, child)`` for the numbered lines that declare the project's jobs or link from them."""
         line = F.col("line")

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.job_graph import JobGraph
+from tallyhouse.plans.projects import create_projects
 from tallyhouse.sources.dataset import read_table
+from tallyhouse.sources.warehouse import Warehouse
 
 
 def _job_graph(spark: SparkSession, data_dir: str) -> JobGraph:
@@ -17,6 +19,12 @@ def project_job_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return _job_graph(spark, data_dir).plan()
 
 
+def create_project_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The job definitions, with command and either schedule or parents, that create each project in a scheduler."""
+    folder = Warehouse.scratch(spark).folder("scheduler.definitions")
+    return create_projects(_job_graph(spark, data_dir).project_maps(), folder)
+
+
 def project_start_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every project, the jobs to start so that all of it runs."""
     return _job_graph(spark, data_dir).start_jobs()

@@ -19,6 +19,19 @@ SELECT job, if(contains(job, '-'), split_part(job, '-', 1), NULL) AS project,
 FROM jobs LEFT JOIN links ON child = job GROUP BY job
 """
 
+JOB_DEFINITIONS = f"""
+WITH {_GRAPH},
+inside AS (
+    SELECT * FROM links WHERE contains(parent, '-') AND starts_with(child, split_part(parent, '-', 1) || '-')),
+names AS (
+    SELECT job AS name FROM nodes WHERE contains(job, '-')
+    UNION SELECT parent FROM inside UNION SELECT child FROM inside)
+SELECT split_part(name, '-', 1) AS project, name, 'echo dummy' AS command,
+       if(count(parent) = 0, 'R10//P', NULL) AS schedule,
+       coalesce(list(parent ORDER BY parent) FILTER (parent IS NOT NULL), []) AS parents
+FROM names LEFT JOIN inside ON child = name GROUP BY name
+"""
+
 START_JOBS = f"""
 WITH {_GRAPH}, owned AS (SELECT split_part(parent, '-', 1) AS project, * FROM links WHERE contains(parent, '-'))
 SELECT project, parent AS job FROM owned EXCEPT SELECT project, child FROM owned
