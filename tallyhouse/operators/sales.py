@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_text, to_day
 from tallyhouse.functions.numbers import is_numeral, product_in_cents, to_number
 from tallyhouse.functions.text import null_if_empty
-from tallyhouse.operators.dimensions import attach_attributes
+from tallyhouse.operators.dimensions import SURROGATE_KEY, attach_attributes
 from tallyhouse.operators.keyed import lookup
 from tallyhouse.operators.periods import period_changes
 
 MONEY = "decimal(28,2)"
 
+# The ways in which a show leads to a sale, each with the field of an order line that names the show.
+SHOW_ROLES = {"live": "show_id", "preview": "preview_show_id", "replay": "replay_show_id"}
+
 
 def priced_lines(orders: DataFrame) -> DataFrame:
     """The lines with a real date and a numeric quantity and price, with their ``day`` and ``amount`` in cents."""
@@ -41,6 +47,32 @@ def revenue_scorecard(orders: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def show_sales(orders: DataFrame, shows: DataFrame) -> DataFrame:
+    """Per ``show_id`` and ``role``: the show's key and name, null if unknown, and its lines, buyers and revenue.
+
+    A line counts once in each role for which it names a show, and adds no revenue without a numeric quantity and
+    price. Lines are summed per buyer first, which spreads a popular show, and only the totals meet the dimension.
+    """
+    quantity, price = F.col("quantity"), F.col("price")
+    amount = F.when(is_numeral(quantity) & is_numeral(price), product_in_cents(quantity, price))
+    lines = orders.where(reduce(or_, (F.col(field) != "" for field in SHOW_ROLES.values()))).select(
+        null_if_empty(F.col("user_id")).alias("buyer"), amount.alias("amount"), *SHOW_ROLES.values()
+    )
+    roles = [F.struct(F.col(field).alias("show_id"), F.lit(role).alias("role")) for role, field in SHOW_ROLES.items()]
+    credited = lines.select(F.inline(F.array(*roles)), "buyer", "amount").where("show_id != ''")
+    bought = credited.groupBy("show_id", "role", "buyer").agg(
+        F.count("*").alias("n_lines"), F.sum("amount").alias("amount")
+    )
+    figures = {
+        "n_lines": F.sum("n_lines"),
+        "n_buyers": F.count("buyer"),
+        "revenue": F.coalesce(F.sum("amount"), F.lit(0)).cast(MONEY),
+    }
+    totals = bought.groupBy("show_id", "role").agg(*(figure.alias(name) for name, figure in figures.items()))
+    attributes = [SURROGATE_KEY, "show_name"]
+    return attach_attributes(totals, shows, "show_id", attributes).select("show_id", "role", *attributes, *figures)
+
+
 def daily_sales(orders: DataFrame) -> DataFrame:
     """Per day and warehouse, and per day in total: lines, orders, buyers and money, with two weekly comparisons.
 

@@ -13,7 +13,9 @@ from tallyhouse.operators.dimensions import (
 )
 from tallyhouse.operators.keyed import first_per_key
 from tallyhouse.operators.numbering import number_rows
+from tallyhouse.operators.sales import show_sales
 from tallyhouse.queries.feeds import PRODUCT_FIELDS, feed_files
+from tallyhouse.queries.loads import load_merged_shows
 from tallyhouse.sources.dataset import read_table
 from tallyhouse.sources.staged import body_records, in_agreeing_deliveries, split_records
 from tallyhouse.sources.text_tables import with_partition_values
@@ -62,6 +64,11 @@ def orders_with_product_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().drop("p_date")
 
 
+def show_sales_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each show sold live, in preview and in replay, with its key and name from the merged show dimension."""
+    return show_sales(read_table(spark, data_dir, "order_lines"), load_merged_shows(spark, data_dir))
+
+
 def surrogate_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the product dimension is not one row per id and barcode, so that joins to it would multiply rows."""
     return key_conflicts(read_table(spark, data_dir, "product_dim"), ["barcode"])

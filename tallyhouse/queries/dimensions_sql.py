@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from tallyhouse.queries.feeds import PRODUCT_FIELDS
-from tallyhouse.queries.shared_sql import STAGED_RECORDS, fields_as
+from tallyhouse.queries.loads_sql import MERGED_SHOWS
+from tallyhouse.queries.shared_sql import STAGED_RECORDS, fields_as, number
 
 PRODUCT_MERGE_PREVIEW = f"""
 WITH {STAGED_RECORDS},
@@ -46,6 +47,19 @@ FROM order_lines o LEFT JOIN (
 ) p ON p.barcode = o.barcode
 """
 
+SHOW_SALES = f"""
+WITH priced AS (
+    SELECT *, round({number("quantity", "DECIMAL(19,6)")} * {number("price", "DECIMAL(19,6)")}, 2) AS amount
+    FROM order_lines),
+credited AS (
+    SELECT show_id, 'live' AS role, user_id, amount FROM priced
+    UNION ALL SELECT preview_show_id, 'preview', user_id, amount FROM priced
+    UNION ALL SELECT replay_show_id, 'replay', user_id, amount FROM priced)
+SELECT show_id, role, dw_id, show_name, count(*) AS n_lines, count(DISTINCT nullif(user_id, '')) AS n_buyers,
+       coalesce(sum(amount), 0)::DECIMAL(28,2) AS revenue
+FROM credited LEFT JOIN ({MERGED_SHOWS}) USING (show_id) WHERE show_id <> '' GROUP BY ALL
+"""
+
 KEY_CONFLICTS = """
 SELECT dw_id, barcode, count(*) AS n_rows, count(*) OVER (PARTITION BY barcode) AS n_ids,
        count(*) OVER (PARTITION BY dw_id) AS n_keys
