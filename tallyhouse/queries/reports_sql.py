@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from tallyhouse.queries.browse_sql import STALE_KEYS
 from tallyhouse.queries.scores_sql import SCORES, with_earlier_scores
 from tallyhouse.queries.shared_sql import GROUP_OF_BOTTLER
 
@@ -101,3 +102,17 @@ _TOTAL_AND_PRICE = trees(
 TOTAL_AND_PRICE_BY_CHANNEL = f"WITH {FACTS} SELECT report, selector, data FROM ({_TOTAL_AND_PRICE})"
 
 GROUP_DRILLDOWN = f"WITH {FACTS} " + trees(["bottler", "channel", "kpi"], "true", selector=["date", "bottler_group"])
+
+REGROUPED_STORE = f"""
+WITH wishes AS (
+    SELECT category, report, selector,
+           to_json([['date', selector ->> '$[0][1]'], ['bottler_group', current_group],
+                    ['bottler', selector ->> '$[2][1]']])::VARCHAR AS target
+    FROM ({STALE_KEYS}) WHERE problem = 'regrouped'),
+moves AS (
+    SELECT w.category, w.report, min(w.selector) AS selector, target
+    FROM wishes w ANTI JOIN report_store s ON (s.category, s.report, s.selector) = (w.category, w.report, target)
+    WHERE length(target) <= 512 GROUP BY ALL)
+SELECT s.category, s.report, coalesce(target, s.selector) AS selector, data, m.selector AS former_selector
+FROM report_store s LEFT JOIN moves m USING (category, report, selector)
+"""

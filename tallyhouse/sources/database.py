@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import re
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from typing import Any
@@ -26,6 +26,9 @@ _PADDING_DATABASES = ("jdbc:derby:", *_MYSQL_FAMILY)
 # Fewer batches than this are not worth a connection of their own.
 _SHORTEST_RUN = 16
 
+# Applies one batch, given a connection, the staging table and the batch's number.
+BatchStep = Callable[[Any, str, int], None]
+
 
 @dataclass(frozen=True)
 class Database:
@@ -127,7 +130,7 @@ class KeyedTable:
         Some databases ignore trailing spaces in keys. If there will be such ``padded_keys``, those databases also get
         the keys' lengths into the primary key, as columns that they fill themselves.
         """
-        definitions, key = self._column_definitions(), list(self.keys)
+        definitions, key = self._column_definitions(self.limits), list(self.keys)
         if padded_keys and self.database.url.startswith(_PADDING_DATABASES):
             stored = "" if self.database.url.startswith("jdbc:derby:") else " STORED"
             definitions += [f"{name}_length INTEGER GENERATED ALWAYS AS (LENGTH({name})){stored}" for name in key]
@@ -146,25 +149,27 @@ class KeyedTable:
         batches, each in its own transaction. A row is therefore always either old or new, a task that ran twice does
         no harm, and a stopped run can be repeated.
         """
-        spark, staging = rows.sparkSession, f"{self.name}_{uuid.uuid4().hex[:12]}"
         values = [name for name in self.limits if name not in self.keys]
         # Nulls travel as flags, because Spark binds a null string as a CLOB, which some databases refuse for VARCHAR.
-        extras = {f"{name}_is_null": F.col(name).isNull().cast("long") for name in values}
-        extras["batch_no"] = F.expr(f"(batch_no - 1) DIV {self.batch_size}")
-        definitions = [*self._column_definitions(), *(f"{name} BIGINT" for name in extras)]
-
-        with scratch_scope(spark), self.database.connect(spark) as connection:
-            numbered, n_rows = number_rows(rows.select(*self.limits), self.keys, "batch_no")
+        flags = {f"{name}_is_null": F.col(name).isNull().cast("long") for name in values}
+        definitions = [*self._column_definitions(self.limits), *(f"{name} BIGINT" for name in flags)]
+        with scratch_scope(rows.sparkSession):
+            numbered, n_batches = self._in_batches(rows.select(*self.limits))
             padded = numbered.where(F.exists(F.array(*self.keys), lambda key: key.endswith(" ")))
-            self.create(spark, padded_keys=not padded.isEmpty())
-            _execute(connection, f"CREATE TABLE {staging} ({', '.join(definitions)})")
-            try:
-                self._insert(numbered.withColumns(extras).fillna("", values), staging)
-                index = f"{staging.rpartition('.')[2]}_batch ON {staging} (batch_no, {', '.join(self.keys)})"
-                _execute(connection, f"CREATE INDEX {index}")
-                self._replace_batches(spark, staging, range(math.ceil(n_rows / self.batch_size)))
-            finally:
-                _execute(connection, f"DROP TABLE {staging}")
+            self.create(rows.sparkSession, padded_keys=not padded.isEmpty())
+            self._apply(numbered.withColumns(flags).fillna("", values), definitions, n_batches, self._replace_batch)
+
+    def rekey(self, moves: DataFrame) -> None:
+        """Give stored rows another value of the last key ``k``. ``moves`` has their keys and the value as ``new_k``.
+
+        New keys must be free and distinct. Only keys travel, in batches as for :meth:`upsert`, and the database updates
+        each row in place, so wherever a run stops, a row lies under exactly one of its two keys.
+        """
+        new_key = f"new_{self.keys[-1]}"
+        definitions = [*self._column_definitions(self.keys), f"{new_key} VARCHAR({self.limits[self.keys[-1]]})"]
+        with scratch_scope(moves.sparkSession):
+            numbered, n_batches = self._in_batches(moves.select(*self.keys, new_key))
+            self._apply(numbered, definitions, n_batches, self._rekey_batch)
 
     def read(self, spark: SparkSession, **equal_to: str) -> DataFrame:
         """The rows that have exactly the given values, read over several connections by ranges of the last key.
@@ -192,15 +197,34 @@ class KeyedTable:
         below = [*(f"{key} < '{literal}'" for literal in literals), "1 = 1"]
         return [" AND ".join([own, *(f"NOT ({other})" for other in below[:at])]) for at, own in enumerate(below)]
 
-    def _column_definitions(self) -> list[str]:
+    def _column_definitions(self, names: Iterable[str]) -> list[str]:
         as_key = f" COLLATE {self.collation} NOT NULL" if self.collation else " NOT NULL"
-        return [f"{name} VARCHAR({size}){as_key * (name in self.keys)}" for name, size in self.limits.items()]
+        return [f"{name} VARCHAR({self.limits[name]}){as_key * (name in self.keys)}" for name in names]
+
+    def _in_batches(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """The rows with a ``batch_no`` that follows their key order, and the number of batches."""
+        numbered, n_rows = number_rows(rows, self.keys, "batch_no")
+        batch_no = F.expr(f"(batch_no - 1) DIV {self.batch_size}")
+        return numbered.withColumn("batch_no", batch_no), math.ceil(n_rows / self.batch_size)
+
+    def _apply(self, numbered: DataFrame, definitions: Sequence[str], n_batches: int, step: BatchStep) -> None:
+        """Send batches to a staging table of the defined columns, which lasts until ``step`` has applied them all."""
+        spark, staging = numbered.sparkSession, f"{self.name}_{uuid.uuid4().hex[:12]}"
+        with self.database.connect(spark) as connection:
+            _execute(connection, f"CREATE TABLE {staging} ({', '.join(definitions)}, batch_no BIGINT)")
+            try:
+                self._insert(numbered, staging)
+                index = f"{staging.rpartition('.')[2]}_batch ON {staging} (batch_no, {', '.join(self.keys)})"
+                _execute(connection, f"CREATE INDEX {index}")
+                self._apply_batches(spark, staging, range(n_batches), step)
+            finally:
+                _execute(connection, f"DROP TABLE {staging}")
 
     def _insert(self, rows: DataFrame, staging: str) -> None:
         parallel = {"batchsize": self.batch_size, "numPartitions": self.database.connections}
         rows.write.save(format="jdbc", mode="append", dbtable=staging, **parallel, **self.database.options)
 
-    def _replace_batches(self, spark: SparkSession, staging: str, batches: Sequence[int]) -> None:
+    def _apply_batches(self, spark: SparkSession, staging: str, batches: Sequence[int], step: BatchStep) -> None:
         """Give each connection a run of neighbouring batches, so that they work on different parts of the table.
 
         A database that locks ranges may still fail one of them for a deadlock. What is left is then moved over a
@@ -208,27 +232,33 @@ class KeyedTable:
         """
         moved = set()
 
-        def replace_run(run: Sequence[int]) -> None:
+        def apply_run(run: Sequence[int]) -> None:
             with self.database.connect(spark) as connection:
                 for batch in run:
-                    self._replace_batch(connection, staging, batch)
+                    step(connection, staging, batch)
                     moved.add(batch)
 
         length = max(_SHORTEST_RUN, math.ceil(len(batches) / self.database.connections))
         runs = [batches[start : start + length] for start in range(0, len(batches), length)]
         try:
-            side_by_side(spark, replace_run, runs, at_once=self.database.connections)
+            side_by_side(spark, apply_run, runs, at_once=self.database.connections)
         except Py4JJavaError:
-            replace_run([batch for batch in batches if batch not in moved])
+            apply_run([batch for batch in batches if batch not in moved])
 
-    def _replace_batch(self, connection: Any, staging: str, batch_no: int) -> None:
-        """Move one batch into the table. All batches share the statements' text, so the database plans them once.
+    def _batch_clauses(self, staging: str) -> tuple[str, str, str]:
+        """SQL for the rows of a batch, for those with a stored row's key, and for whether a stored row has any.
 
-        A batch holds neighbouring keys, and naming their range keeps the database to that part of its index.
+        All batches share this text, so the database plans it once. A batch holds neighbouring keys, and naming their
+        range keeps the database to that part of its index.
         """
         batch = f"FROM {staging} s WHERE s.batch_no = ?"
         in_range = (f"{key} BETWEEN (SELECT MIN({key}) {batch}) AND (SELECT MAX({key}) {batch})" for key in self.keys)
         same_key = (f"s.{key} = {self.name}.{key} AND LENGTH(s.{key}) = LENGTH({self.name}.{key})" for key in self.keys)
+        matches = " AND ".join([batch, *same_key])
+        return batch, matches, " AND ".join([*in_range, f"EXISTS (SELECT 1 {matches})"])
+
+    def _replace_batch(self, connection: Any, staging: str, batch_no: int) -> None:
+        batch, _, is_matched = self._batch_clauses(staging)
         columns = ", ".join(self.limits)
         exact = [
             f"{name}, LENGTH({name}) AS {name}_length"
@@ -236,10 +266,14 @@ class KeyedTable:
             else f"CASE WHEN {name}_is_null = 0 THEN {name} END AS {name}"
             for name in self.limits
         ]
-        is_replaced = " AND ".join([*in_range, f"EXISTS (SELECT 1 {batch} AND {' AND '.join(same_key)})"])
         _execute(
             connection,
-            f"DELETE FROM {self.name} WHERE {is_replaced}",
+            f"DELETE FROM {self.name} WHERE {is_matched}",
             f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM (SELECT DISTINCT {', '.join(exact)} {batch}) d",
             bound=batch_no,
         )
+
+    def _rekey_batch(self, connection: Any, staging: str, batch_no: int) -> None:
+        _, matches, is_matched = self._batch_clauses(staging)
+        change = f"{self.keys[-1]} = (SELECT MIN(s.new_{self.keys[-1]}) {matches})"
+        _execute(connection, f"UPDATE {self.name} SET {change} WHERE {is_matched}", bound=batch_no)
