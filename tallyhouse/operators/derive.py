@@ -22,13 +22,17 @@ from tallyhouse.functions.numbers import to_number, to_whole_number
 from tallyhouse.functions.text import column, names_where
 
 # In compact column specs, a leading mark gives the type, and an underscore after it marks a scratch column.
-TYPE_MARKS = {"'": "string", "#": "bigint"}
+TYPE_MARKS = {"'": "string", "#": "bigint", "~": "number"}
 SCRATCH_MARK = "_"
 
 
 @dataclass(frozen=True)
 class Field:
-    """A text field and the type it is read as: string, boolean, date, int, bigint, double or decimal(p,s)."""
+    """A text field and the type it is read as: string, boolean, date, int, bigint, double, decimal(p,s) or number.
+
+    Assignments see a ``number`` as a finite double. It is published value by value, as a variant: an integer if it was
+    written without point or exponent and fits 32 bits, and a double otherwise.
+    """
 
     name: str
     data_type: str = "double"
@@ -36,14 +40,14 @@ class Field:
     """Whether the field is only there for assignments to use, and left out of the result."""
 
     def __post_init__(self) -> None:
-        if not re.fullmatch(r"string|boolean|date|int|bigint|double|decimal\(\d+, ?\d+\)", self.data_type):
+        if not re.fullmatch(r"string|boolean|date|int|bigint|double|number|decimal\(\d+, ?\d+\)", self.data_type):
             raise ValueError(f"{self.name} has the unsupported type {self.data_type!r}")
 
     @classmethod
     def parse(cls, spec: str) -> Field:
         """A field from its compact form: ``price``, ``'barcode`` for text, ``#quantity`` for whole numbers.
 
-        ``_tax`` or ``'_user_id`` is scratch.
+        ``~quantity`` is a number that stays whole where it was written so. ``_tax`` or ``'_user_id`` is scratch.
         """
         data_type = TYPE_MARKS.get(spec[:1], "double")
         marked = spec if data_type == "double" else spec[1:]
@@ -61,8 +65,15 @@ class Field:
                 return to_day(text)
             case "int" | "bigint":
                 return to_whole_number(text, self.data_type)
+            case "number":
+                return F.when(F.abs(text.try_cast("double")) < float("inf"), to_number(text))
         return to_number(text, self.data_type)
 
+    def as_written(self) -> Column:
+        """A ``number`` as the variant that is published for it."""
+        whole = to_whole_number(F.trim(column(self.name)), "int")
+        return F.coalesce(whole.cast("variant"), self.value().cast("variant"))
+
     def is_bad(self) -> Column:
         """True if the field is filled with text that does not fit its type."""
         return (column(self.name) != "") & self.value().isNull()
@@ -115,13 +126,28 @@ def derive_columns(rows: DataFrame, spec: DeriveSpec, keep: Sequence[str] = ())
     """Apply a spec to rows of text. Values that do not fit their type become null; ``keep`` columns pass through."""
     for function in spec.functions:
         function.register(rows.sparkSession)
-    rows = rows.select(*map(column, keep), *(field.value().alias(field.name) for field in spec.fields))
+    assigned = {marked.removeprefix(SCRATCH_MARK) for marked, _ in spec.assignments}
+    numbers = [field for field in spec.fields if field.data_type == "number" and field.name not in assigned]
+    written = {f"_written_{place}": field for place, field in enumerate(numbers)}
+    rows = rows.select(
+        *map(column, keep),
+        *(field.value().alias(field.name) for field in spec.fields),
+        *(field.as_written().alias(alias) for alias, field in written.items()),
+    )
     is_scratch = {field.name: field.scratch for field in spec.fields}
     for marked, expression in spec.assignments:
         name = marked.removeprefix(SCRATCH_MARK)
         rows = rows.withColumn(name, F.expr(expression))
         is_scratch[name] = marked.startswith(SCRATCH_MARK) or is_scratch.get(name, False)
-    return rows.drop(*(name for name, scratch in is_scratch.items() if scratch))
+    rows = rows.withColumns({field.name: F.col(alias) for alias, field in written.items()})
+    return rows.drop(*written, *(name for name, scratch in is_scratch.items() if scratch))
+
+
+def unpack_numbers(features: DataFrame) -> DataFrame:
+    """The features with each published ``number`` as a double, and ``integer_fields`` naming those that are whole."""
+    numbers = [name for name, data_type in features.dtypes if data_type == "variant"]
+    integers = names_where({name: F.schema_of_variant(column(name)) == "BIGINT" for name in numbers})
+    return features.withColumns({name: column(name).cast("double") for name in numbers} | {"integer_fields": integers})
 
 
 def typed_with_failures(rows: DataFrame, fields: Sequence[Field], keep: Sequence[str] = ()) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, replace
+from functools import reduce
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,7 +37,7 @@ class Outcome:
 def load_folder(warehouse: Warehouse, spec: Load, folder: str | None = None) -> Outcome:
     """Load all files below ``folder``, or the table's staging folder, as one delivery. May raise LoadRefused."""
     delivery = spec.check(warehouse.spark, folder or spec.staging_folder(warehouse))
-    (effect,) = spec.apply(warehouse, [delivery])
+    (effect,) = _apply(warehouse, spec, [delivery])
     if effect.refusal:
         raise LoadRefused(effect.refusal)
     return Outcome(None, "loaded", None, delivery.n_files, effect.n_records, None)
@@ -68,7 +69,7 @@ def load_deliveries(
     outcomes = _earlier_outcomes(spark, ledger) if len(waiting) < len(names) else {}
     warehouse.attach(spec.table)
     for batch in spec.batches(waiting):
-        effects = spec.apply(warehouse, batch)
+        effects = _apply(warehouse, spec, batch)
         sizes = _table_sizes(warehouse, spec.table, effects) if count_rows else [None] * len(batch)
         for delivery, effect, size in zip(batch, effects, sizes):
             if effect.refusal:
@@ -83,6 +84,20 @@ def load_deliveries(
     return [outcomes[load_no] for load_no in names]
 
 
+def _apply(warehouse: Warehouse, spec: Load, batch: Sequence[Delivery]) -> list[Effect]:
+    """List the records that were set aside, and then apply the others."""
+    set_aside = [
+        delivery.set_aside.select("path", "line", F.lit(delivery.load_no).cast("long").alias("load_no"))
+        for delivery in batch
+        if delivery.set_aside is not None
+    ]
+    if set_aside:
+        listing = warehouse.partitioned_table(spec.set_aside_table, ["load_no"])
+        if n_records := listing.replace_partitions(reduce(DataFrame.union, set_aside))[1]:
+            log.warning("%s records for %s were set aside in %s", n_records, spec.table, spec.set_aside_table)
+    return spec.apply(warehouse, batch)
+
+
 def _earlier_outcomes(spark: SparkSession, ledger: Folder) -> dict[int, Outcome]:
     """The notes of all earlier runs, read in one job. Drafts that a stopped run left behind do not count."""
     schema = "load_no long, status string, reason string, n_files long, n_records long, table_rows long"

@@ -13,7 +13,7 @@ from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyhouse.functions.paths import PARTITION_PATH, partition_path
 from tallyhouse.functions.text import column
@@ -25,6 +25,9 @@ from tallyhouse.sources.warehouse import Warehouse
 
 STAGING_DATABASE = "stg"
 
+# The characters that readers of Ctrl-A text take for the end of a field or a row.
+_TEXT_DELIMITER = r"[\x01\r\n]"
+
 
 class LoadRefused(Exception):
     """A delivery cannot be loaded. The table is unchanged."""
@@ -55,11 +58,28 @@ class Load(ABC):
     """Whether fields may be wrapped in double quotes. A delivery with a badly quoted record is then refused."""
     file_format: FormatName = field(default="parquet", kw_only=True)
     """How a new table is stored. ``text`` is Ctrl-A text, and refuses a delivery that it could not hold exactly."""
+    lenient: bool = field(default=False, kw_only=True)
+    """Whether a text table with known ``columns`` takes what it can of such a delivery.
+
+    Records with Ctrl-A or a line end in a value then go to :attr:`set_aside_table`. A partition value that cannot stand
+    in a folder name gets a folder named by its digest, and stays whole in its field and in ``prt_path``.
+    """
+
+    def __post_init__(self) -> None:
+        if self.lenient and not (self.file_format == "text" and self.columns):
+            raise ValueError("only a text table with known columns can be loaded leniently")
+
+    @property
+    def set_aside_table(self) -> str:
+        """The table of ``(path, line, load_no)`` for the records that a lenient load left out."""
+        return f"rejects.{self.table}_set_aside"
 
     def check(self, spark: SparkSession, folder: str) -> Delivery:
         """The files below ``folder`` as a delivery, with the problem that keeps it out of this table, if any."""
         delivery = check_delivery(spark, folder, self.quoted)
         if self.file_format == "text" and not delivery.problem:
+            if self.lenient:
+                return delivery.without_values(_TEXT_DELIMITER, len(self.columns))
             if n_lines := delivery.records.where(F.col("line").contains(SEPARATOR)).count():
                 return replace(delivery, problem=f"{n_lines} records hold Ctrl-A")
         return delivery
@@ -150,6 +170,12 @@ class PartitionLoad(ReplacingLoad):
     def layout(self, fields: Sequence[str]) -> list[str]:
         return [PARTITION_PATH, *fields, *self.partition_by]
 
+    def adopt(self, warehouse: Warehouse) -> None:
+        """Register the partitions that another tool wrote, under the known ``columns``, if the catalog lacks them."""
+        table = warehouse.partitioned_table(self.table, list(self.partition_by), self.file_format)
+        table.declare(StructType([StructField(name, StringType()) for name in self.layout(self.columns)]))
+        warehouse.attach(self.table)
+
     def read(self, warehouse: Warehouse) -> DataFrame:
         """The loaded table through the catalog, without the keys that name its folders."""
         return warehouse.partitioned_table(self.table, list(self.partition_by)).read()
@@ -161,7 +187,7 @@ class PartitionLoad(ReplacingLoad):
             raise LoadRefused(f"the header {delivery.header!r} repeats a column name")
         values = {name: column(names[position]) for name, position in self.partition_by.items()}
         rows = delivery.rows(names).select(partition_path(values).alias(PARTITION_PATH), "*").withColumns(values)
-        if table.file_format == "text":
+        if table.file_format == "text" and not self.lenient:
             in_folders = F.array(*(folder_value(name, value) for name, value in values.items()))
             if not rows.where(in_folders != F.array(*values.values())).isEmpty():
                 raise LoadRefused("a partition value cannot stand in a folder name")

@@ -50,6 +50,7 @@ class MergeLoad(Load):
     """The positions of fields that order a key's records, ahead of file path and line."""
 
     def __post_init__(self) -> None:
+        super().__post_init__()
         if not self.keys or min(self.keys) < 0:
             raise ValueError("a merge needs at least one key field, counted from 0")
         if self.on_duplicate not in ("error", "latest", "keep"):
@@ -63,6 +64,17 @@ class MergeLoad(Load):
     def layout(self, fields: Sequence[str]) -> list[str]:
         return [PARTITION_PATH, SURROGATE_KEY, *fields]
 
+    def adopt(self, warehouse: Warehouse) -> None:
+        """Register the files that another tool wrote, under the known ``columns``, if the catalog lacks the table."""
+        if not warehouse.attach(self.table):
+            warehouse.table(self.table).folder.create()
+            warehouse.register(self.table, self._schema(self.columns), file_format=self.file_format)
+
+    def stored_rows(self, warehouse: Warehouse) -> DataFrame:
+        """An adopted dimension, straight from the files of its live version or, before any merge, the other tool's."""
+        table, schema = warehouse.table(self.table), self._schema(self.columns)
+        return (table.live() or Version(table.folder.path, schema, {}, self.file_format)).read(warehouse.spark)
+
     def batches(self, deliveries: Sequence[Delivery]) -> list[Sequence[Delivery]]:
         # Kept repeats multiply the stored rows that the next delivery meets, so those deliveries cannot be folded.
         size = 1 if self.on_duplicate == "keep" else _DELIVERIES_PER_MERGE

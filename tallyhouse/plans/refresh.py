@@ -28,15 +28,18 @@ _ACCOUNT = pa.schema(
 )
 
 
-def refresh_warehouse(warehouse: Warehouse, feeds: Mapping[str, Load], staging_folder: str) -> DataFrame:
+def refresh_warehouse(
+    warehouse: Warehouse, feeds: Mapping[str, Load], staging_folder: str, count_rows: bool = True
+) -> DataFrame:
     """Load the deliveries in ``staging_folder/<feed>/load_<n>`` and return one row on what became of each.
 
     Feeds are independent: a refusal or failure in one does not hold up the others. The account is published as
     ``audit.deliveries`` only when all feeds have ended, so a new version of that table marks the run as done.
+    Without ``count_rows`` it lacks the tables' sizes, which for text cost a scan after each delivery.
     """
 
     def load_feed(feed: str) -> list[dict]:
-        outcomes = load_deliveries(warehouse, feeds[feed], f"{staging_folder}/{feed}", count_rows=True)
+        outcomes = load_deliveries(warehouse, feeds[feed], f"{staging_folder}/{feed}", count_rows)
         return [{"feed": feed, **asdict(outcome)} for outcome in outcomes]
 
     outcomes = [outcome for feed in side_by_side(warehouse.spark, load_feed, feeds) for outcome in feed]

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators.derive import DeriveSpec, Field, UserFunction, derive_columns, type_errors
+from tallyhouse.operators.derive import DeriveSpec, Field, UserFunction, derive_columns, type_errors, unpack_numbers
 from tallyhouse.plans.derive import BadValues, FeatureTable, derive_table, load_and_derive
+from tallyhouse.plans.text_warehouse import TextRefresh
 from tallyhouse.queries.feeds import FEEDS, land_feeds
 from tallyhouse.sources.dataset import ORDER_FIELDS, read_table
 from tallyhouse.sources.text_tables import write_delimited
@@ -39,6 +42,13 @@ NET_AMOUNTS = DeriveSpec.parse(
     ],
 )
 
+ORDER_PRODUCTS = DeriveSpec.parse(["'prt_path", "'order_id", "'barcode", "#dw_id", "'category", "~quantity", "~price"])
+
+TEXT_REFRESH = TextRefresh(
+    facts=replace(FEEDS["orders"], file_format="text", lenient=True),
+    dimension=replace(FEEDS["product_category"], file_format="text", lenient=True),
+)
+
 
 def ean13_check_digit(barcode: str | None) -> int | None:
     """The digit that should end a barcode of thirteen ASCII digits; None for any other text."""
@@ -92,3 +102,21 @@ def load_then_derive_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     features = FeatureTable(warehouse, "features.retail.orders", ORDER_FLAGS)
     load_and_derive(FEEDS["orders"], f"{land_feeds(warehouse, data_dir, 'orders')}/orders", features)
     return features.read().drop("p_date")
+
+
+def text_warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order features with product keys and whole numbers kept whole, after refreshing a warehouse of Ctrl-A text.
+
+    The stored orders and products are exported as text first. Rows that it cannot hold go to rejects tables.
+    """
+    warehouse, orders, products = Warehouse.scratch(spark), TEXT_REFRESH.facts, TEXT_REFRESH.dimension
+    stored_products = read_table(spark, data_dir, "product_dim").select(*products.layout(products.columns))
+    for load, rows, partition_by in (
+        (orders, read_table(spark, data_dir, "order_lines"), list(orders.partition_by)),
+        (products, stored_products, []),
+    ):
+        unwritable = write_delimited(rows, warehouse.folder(load.table), partition_by)
+        warehouse.table(f"rejects.{load.table}_unwritable").publish(unwritable)
+    features = FeatureTable(warehouse, "features.retail.order_products", ORDER_PRODUCTS)
+    TEXT_REFRESH.run(land_feeds(warehouse, data_dir, "orders", "product_category"), features)
+    return unpack_numbers(features.read().drop("p_date"))

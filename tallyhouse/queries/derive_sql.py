@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tallyhouse.queries.loads_sql import DELIVERED_ORDERS
+from tallyhouse.queries.loads_sql import DELIVERED_ORDERS, PRODUCTS_AFTER_RECORDS
 from tallyhouse.queries.shared_sql import STAGED_RECORDS, is_numeral, number
 
 _FLAGS = f"""
@@ -42,3 +42,28 @@ SELECT order_id, barcode,
        coalesce(check_digit::VARCHAR = barcode[13], false) AS barcode_ok
 FROM order_lines
 """
+
+ORDER_PRODUCTS_THROUGH_TEXT = rf"""
+WITH {STAGED_RECORDS},
+writable_records AS (
+    SELECT * FROM accepted_records
+    WHERE NOT regexp_matches(array_to_string(fields[:if(feed = 'orders', 16, 4)], ''), '[\x01\r]')),
+writable_orders AS (
+    SELECT nullif(COLUMNS(*), '') FROM order_lines WHERE NOT regexp_matches(coalesce(COLUMNS(*), ''), '[\x01\r\n]')),
+writable_products AS (
+    SELECT dw_id, nullif(COLUMNS(* EXCLUDE (dw_id)), '') FROM product_dim
+    WHERE NOT regexp_matches(concat(prt_path, barcode, product_name, brand, category), '[\x01\r\n]')),
+orders AS (
+    WITH accepted_records AS (FROM writable_records), {DELIVERED_ORDERS}
+    SELECT * FROM delivered UNION ALL SELECT * FROM writable_orders ANTI JOIN delivered USING (prt_path)),
+products AS (
+    WITH accepted_records AS (FROM writable_records), product_dim AS (FROM writable_products)
+    SELECT barcode, dw_id, category FROM ({PRODUCTS_AFTER_RECORDS})
+    QUALIFY row_number() OVER (PARTITION BY barcode ORDER BY dw_id, category NULLS LAST) = 1)
+SELECT prt_path, order_id, barcode, dw_id, category,
+       if(isfinite({number("o.quantity")}), {number("o.quantity")}, NULL) AS quantity,
+       if(isfinite({number("o.price")}), {number("o.price")}, NULL) AS price,
+       [field[1] FOR field IN [['quantity', o.quantity], ['price', o.price]]
+        IF regexp_full_match(field[2], ' *[+-]?\d+ *') AND try_cast(field[2] AS INT) IS NOT NULL] AS integer_fields
+FROM orders o LEFT JOIN products USING (barcode)
+"""

@@ -41,9 +41,9 @@ SELECT '' AS prt_path, {fields_as(EVENT_FIELDS)} FROM records
 WHERE feed = 'events' AND load_no = (SELECT max(load_no) FROM accepted WHERE feed = 'events')
 """
 
-MERGED_PRODUCTS = f"""
-WITH {STAGED_RECORDS},
-winners AS (
+# A statement over product_dim and accepted_records.
+PRODUCTS_AFTER_RECORDS = f"""
+WITH winners AS (
     SELECT {fields_as(PRODUCT_FIELDS)}, min(load_no) OVER (PARTITION BY fields[1]) AS first_load
     FROM accepted_records WHERE feed = 'product_category'
     QUALIFY row_number() OVER (PARTITION BY fields[1] ORDER BY load_no DESC, path DESC, line_no DESC) = 1)
@@ -57,6 +57,8 @@ SELECT '', (SELECT coalesce(max(dw_id), 0) FROM product_dim)
 FROM winners w ANTI JOIN product_dim d ON d.barcode IS NOT DISTINCT FROM w.barcode
 """
 
+MERGED_PRODUCTS = f"WITH {STAGED_RECORDS} SELECT * FROM ({PRODUCTS_AFTER_RECORDS})"
+
 MERGED_SHOWS = f"""
 WITH {STAGED_RECORDS},
 shows AS (SELECT load_no, {fields_as(SHOW_FIELDS)} FROM accepted_records WHERE feed = 'shows'),

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import csv
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -95,6 +95,15 @@ class Delivery:
     quoted: bool = False
     load_no: int | None = None
     """The delivery's place in its feed, if the feed numbers them."""
+    set_aside: DataFrame | None = None
+    """The records that :meth:`without_values` took out."""
+
+    def without_values(self, pattern: str, n_fields: int) -> Delivery:
+        """The delivery without the records that have a character of the pattern in their first ``n_fields`` fields."""
+        line = F.col("line")
+        fields = F.slice((split_quoted_fields if self.quoted else split_fields)(line), 1, n_fields)
+        found = line.rlike(pattern) & F.array_join(fields, "").rlike(pattern)
+        return replace(self, records=self.records.where(~found), set_aside=self.records.where(found))
 
     def rows(self, names: Sequence[str] | None = None, keep: Sequence[Column | str] = ()) -> DataFrame:
         """The ``keep`` columns of the records, then their fields as text, named by position or from the header."""

@@ -191,16 +191,20 @@ class PartitionedTable:
             raise ValueError(f"{self.folder.path} is partitioned by {layout['partition_by']}, not {self.partition_by}")
         return layout and StructType.fromJson(layout["schema"])
 
+    def declare(self, schema: StructType) -> StructType:
+        """Settle the table's columns, unless it has them already, and return those that hold."""
+        if stored := self.schema():
+            return stored
+        layout = {"partition_by": self.partition_by, "folder_columns": self.folder_columns}
+        self.folder.write_note(self._LAYOUT, {"schema": schema.jsonValue(), "format": self.file_format, **layout})
+        return schema
+
     def replace_partitions(self, rows: DataFrame) -> tuple[list[Partition], int]:
         """Replace the partitions that ``rows`` has records for and make new ones visible to queries.
 
         Returns the keys of those partitions, and the number of rows written.
         """
-        schema = self.schema()
-        if schema is None:
-            schema = rows.schema
-            layout = {"partition_by": self.partition_by, "folder_columns": self.folder_columns}
-            self.folder.write_note(self._LAYOUT, {"schema": schema.jsonValue(), "format": self.file_format, **layout})
+        schema = self.declare(rows.schema)
         keys = {
             key: folder_value(key, null_if_empty(column(name).cast("string")))
             for name, key in zip(self.partition_by, self.folder_columns)

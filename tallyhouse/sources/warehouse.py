@@ -67,10 +67,12 @@ class Warehouse:
         self.create_database(_name_parts(name)[0])
         return PartitionedTable(self.spark, self.folder(name), self.catalog_name(name), partition_by, file_format)
 
-    def register(self, name: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
-        """Register Parquet files that already lie in the table's folder, if the catalog does not know the table."""
+    def register(
+        self, name: str, schema: StructType, partition_by: Sequence[str] = (), file_format: FormatName = "parquet"
+    ) -> None:
+        """Register files that already lie in the table's folder, if the catalog does not know the table."""
         self.create_database(_name_parts(name)[0])
-        register_table(self.spark, self.catalog_name(name), self.folder(name), schema, partition_by)
+        register_table(self.spark, self.catalog_name(name), self.folder(name), schema, partition_by, file_format)
 
     def attach(self, name: str) -> bool:
         """Register a table that an earlier session wrote, if the catalog lacks it. Returns whether there is one."""
