@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse import commands
 from tallyhouse.plans.derive import BadValues
 from tallyhouse.plans.loads import LoadRefused
+from tallyhouse.plans.projects import DEFAULT_SCHEDULE
 from tallyhouse.plans.scorecard import SCORE_SHEET
 from tallyhouse.queries import all_queries
 from tallyhouse.scratch import scratch_scope
@@ -93,12 +94,21 @@ def _add_report_commands(add: AddCommand) -> None:
     for command in (scorecard, browse, add(commands.export)):
         command.add_argument("--store", default=_REPORT_STORE, metavar="TABLE")
 
+    regroup = add(commands.regroup)
+    regroup.add_argument("groups", help="a Parquet table of (list_no, bottler_group, members)")
+    regroup.add_argument("--table", default="report_store", help="the report table's name in the database")
+
 
 def _add_scheduler_commands(add: AddCommand) -> None:
     jobs = add(commands.jobs)
     jobs.add_argument("question", choices=commands.JOB_QUESTIONS)
     jobs.add_argument("export", help="a text file of node and link lines, or a folder of them")
 
+    define = add(commands.define)
+    define.add_argument("projects", help="JSON lines, each with a project, its jobs' children and any commands")
+    define.add_argument("folder", help="a new folder for the definitions")
+    define.add_argument("--schedule", default=DEFAULT_SCHEDULE, help="when the jobs without parents run")
+
     summarize, train, dashboard = map(add, (commands.summarize, commands.train, commands.dashboard))
     dashboard.add_argument("orders", help="the table of order lines")
     for command in (summarize, train):

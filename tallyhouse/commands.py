@@ -19,7 +19,9 @@ from tallyhouse.plans.edits import REJECTED_REQUESTS, RecordStore
 from tallyhouse.plans.loads import FullLoad, Load, PartitionLoad
 from tallyhouse.plans.merges import MergeLoad
 from tallyhouse.plans.payloads import DataSource, parse_payload
+from tallyhouse.plans.projects import create_projects
 from tallyhouse.plans.refresh import refresh_warehouse
+from tallyhouse.plans.regrouping import regroup_reports
 from tallyhouse.plans.scheduled import run_dashboard_job, run_expression_job, run_model_job
 from tallyhouse.plans.scorecard import STORE_KEY, publish_scorecard, relational_store
 from tallyhouse.queries import all_queries
@@ -59,6 +61,13 @@ def _loaded(warehouse: Warehouse, table: str) -> DataFrame:
     return warehouse.read(table)
 
 
+def _database(warehouse: Warehouse) -> Database:
+    database = Database.configured(warehouse.spark)
+    if database is None:
+        raise CommandError("spark.tallyhouse.database.url names no database")
+    return database
+
+
 def _only_source(payload: str) -> tuple[str, DataSource]:
     sources = parse_payload(payload)
     if len(sources) != 1:
@@ -138,10 +147,13 @@ def browse(warehouse: Warehouse, key: Sequence[str], store: str) -> DataFrame:
 
 def export(warehouse: Warehouse, store: str) -> None:
     """Upsert the store into the relational database that spark.tallyhouse.database.url names."""
-    database = Database.configured(warehouse.spark)
-    if database is None:
-        raise CommandError("spark.tallyhouse.database.url names no database")
-    relational_store(database).upsert(warehouse.table(store).read())
+    relational_store(_database(warehouse)).upsert(warehouse.table(store).read())
+
+
+def regroup(warehouse: Warehouse, groups: str, table: str) -> DataFrame:
+    """Move the reports in the relational database under their bottler's current group, and list the moves."""
+    store = relational_store(_database(warehouse), table)
+    return regroup_reports(warehouse, store, warehouse.spark.read.parquet(groups))
 
 
 def jobs(warehouse: Warehouse, question: str, export: str) -> DataFrame:
@@ -149,6 +161,13 @@ def jobs(warehouse: Warehouse, question: str, export: str) -> DataFrame:
     return JOB_QUESTIONS[question](JobGraph(warehouse.spark.read.text(export).toDF("line")))
 
 
+def define(warehouse: Warehouse, projects: str, folder: str, schedule: str) -> DataFrame:
+    """Write the JSON job definitions that create projects in a scheduler."""
+    schema = "project string, children map<string, array<string>>, commands map<string, string>"
+    maps = warehouse.spark.read.json(projects, schema, mode="FAILFAST")
+    return create_projects(maps, folder, maps.selectExpr("project", "explode(commands) AS (job, command)"), schedule)
+
+
 def summarize(warehouse: Warehouse, payload: str, target: str) -> DataFrame:
     """Run an expression job: per target item of a loaded table, how its driving numbers move over time."""
     table, source = _only_source(payload)

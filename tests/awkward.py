@@ -36,6 +36,9 @@ def _order_lines() -> list[tuple]:
         order_line(pay_date=" 01 ", barcode="B3", order_id="\U0001f600", coupon_id='"a",\\b NULL '),
         order_line(pay_date="a=b%20#?*", barcode="B9", order_id="～", coupon_id="line\rbreak"),
         order_line(pay_date="garbled " * 40),
+        order_line(show_id="9", preview_show_id="9", replay_show_id="09", price="1.005"),
+        order_line(show_id="9", user_id="", quantity="\t1"),
+        order_line(replay_show_id="13", user_id=None, price=None),
         order_line(pay_date=None),
         order_line(pay_date=""),
         order_line(prt_path="2016-02-24"),
@@ -184,7 +187,8 @@ def _report_store() -> list[tuple]:
         ('[["date","2016-01"],["bottler","SH"]]', "it's"),
     ]
     keys = [("score", "overall"), ("score", "kpi"), ("score", "channel"), ("Score", "overall"), ("score ", "overall")]
-    return [(*key, *row) for key in keys for row in stored]
+    movable = [("score", "without current", *row) for row in stored[1:]]
+    return [(*key, *row) for key in keys for row in stored] + movable
 
 
 def _graph_lines() -> list[tuple]:

@@ -55,12 +55,14 @@ SQL_OF_QUERY = {
     dimensions.assign_order_keys: dimensions_sql.ORDER_KEYS,
     dimensions.infer_missing_products: dimensions_sql.PRODUCTS_WITH_PLACEHOLDERS,
     dimensions.orders_with_product_keys: dimensions_sql.ORDERS_WITH_PRODUCT_KEYS,
+    dimensions.show_sales_attribution: dimensions_sql.SHOW_SALES,
     dimensions.surrogate_key_conflicts: dimensions_sql.KEY_CONFLICTS,
     derive.derive_order_flags: derive_sql.ORDER_FLAGS,
     derive.derive_type_errors: derive_sql.BAD_NUMBERS,
     derive.derive_chained_amounts: derive_sql.NET_AMOUNTS,
     derive.derive_with_user_function: derive_sql.BARCODE_CHECK,
     derive.load_then_derive_orders: derive_sql.DELIVERED_ORDER_FLAGS,
+    derive.text_warehouse_refresh: derive_sql.ORDER_PRODUCTS_THROUGH_TEXT,
     sheets.label_sheet_rows: sheets_sql.WIDE_RECORDS,
     sheets.unpivot_sheet_scores: sheets_sql.LONG_SCORES,
     sheets.sheet_cell_rejects: sheets_sql.REJECTED_CELLS,
@@ -74,6 +76,7 @@ SQL_OF_QUERY = {
     reports.report_store_upsert: reports_sql.STORE_WITH_FRESH_KPI_REPORTS,
     reports.report_database_upsert: reports_sql.STORE_WITH_FRESH_CHANNEL_REPORTS,
     reports.report_database_scan: reports_sql.STORED_SCORE_REPORTS,
+    reports.regroup_stored_reports: reports_sql.REGROUPED_STORE,
     reports.report_entries: reports_sql.FLAT_ENTRIES,
     reports.shared_spec_reports: reports_sql.TOTAL_AND_PRICE_BY_CHANNEL,
     reports.group_drilldown_report: reports_sql.GROUP_DRILLDOWN,
@@ -90,6 +93,7 @@ SQL_OF_QUERY = {
     records.update_books: records_sql.UPDATED_BOOKS,
     records.delete_cascade: records_sql.SURVIVING_RECORDS,
     jobs.project_job_plan: jobs_sql.JOB_PLAN,
+    jobs.create_project_jobs: jobs_sql.JOB_DEFINITIONS,
     jobs.project_start_jobs: jobs_sql.START_JOBS,
     jobs.project_graph_records: jobs_sql.SHOP_RECORDS,
     jobs.project_removal_impact: jobs_sql.REMOVAL_IMPACT,
