@@ -38,7 +38,8 @@ def product_in_cents(left: Column, right: Column) -> Column:
     The product is exact and is rounded once, since doubles and rounded factors both misplace halves such as 1.005.
     Numerals with more digits than Spark's decimals can multiply are multiplied digit by digit.
     """
-    are_short = (F.greatest(F.length(left), F.length(right)) <= 9) & ~F.lower(F.concat(left, right)).contains("e")
+    both = F.concat(left, right)
+    are_short = (F.greatest(F.length(left), F.length(right)) <= 9) & ~both.contains("e") & ~both.contains("E")
     short = (left.try_cast("decimal(18,9)") * right.try_cast("decimal(18,9)")).cast("decimal(28,2)")
     long = F.when(is_numeral(left) & is_numeral(right), let(F.array(_scientific(left), _scientific(right)), _multiply))
     return F.when(are_short, short).otherwise(long.try_cast("decimal(28,2)"))
