@@ -30,7 +30,8 @@ def test_each_definition_has_either_a_schedule_or_parents(spark, tmp_path):
 
 
 def test_an_export_gives_only_the_jobs_and_links_within_projects(spark):
-    lines = ["link,a-1,b-1", "link,a-2,loose", "link,a-3,a", "node,loose", "link,-,-x-y", "node,a-,a-result", "link,a-4"]
+    lines = ["link,a-1,b-1", "link,a-2,loose", "link,a-3,a", "link,a-4", "node,loose"]
+    lines += ["link,-,-x-y", "node,a-,a-result"]
     maps = JobGraph(spark.createDataFrame([(line,) for line in lines], "line string")).project_maps()
     expected = [("", "-", []), ("", "-x-y", ["-"]), ("a", "a-", [])]
     assert bag(define_jobs(maps).select("project", "name", "parents")) == bag(expected)
