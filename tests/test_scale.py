@@ -27,6 +27,7 @@ ONE_OF_EACH_KIND = [
     staging.staged_record_audit,
     dimensions.merge_change_preview,
     dimensions.assign_order_keys,
+    dimensions.show_sales_attribution,
     sheets.unpivot_sheet_scores,
     sheets.label_sheet_rows,
     scores.score_period_deltas,

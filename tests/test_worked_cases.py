@@ -31,6 +31,24 @@ def test_partition_load_preview(spark, tmp_path):
     }
 
 
+def test_show_sales_attribution(spark, tmp_path):
+    lines = [
+        *[order_line("mon", user_id="a", show_id="7", replay_show_id="7", quantity="1", price="1.005")] * 2,
+        order_line("mon", user_id="b", show_id="7", preview_show_id="", quantity="-1", price="5E-1"),
+        order_line("tue", user_id="", show_id="07", quantity="N/A", price="3"),
+        order_line("tue", user_id="c", quantity="1", price="9"),
+    ]
+    files = [("1.csv", "shows", 1, NOON, "h\n7,News"), ("2.csv", "shows", 2, NOON, "h\n07,Twice\n07,Twice")]
+    data_dir = write_dataset(tmp_path, order_lines=lines, staged_files=files)
+    assert bag(dimensions.show_sales_attribution(spark, data_dir)) == bag(
+        [
+            ("7", "live", 1, "News", 3, 2, Decimal("1.52")),
+            ("7", "replay", 1, "News", 2, 1, Decimal("2.02")),
+            ("07", "live", None, None, 1, 0, Decimal(0)),
+        ]
+    )
+
+
 def test_late_staged_files(spark, tmp_path):
     landings = [("early", "dau", 1, 0), ("late", "dau", 1, 9), ("tied", "dau", 2, 5), ("next", "dau", 3, 5)]
     files = [(path, feed, load_no, NOON.replace(minute=at), "") for path, feed, load_no, at in landings]
